@@ -1,0 +1,126 @@
+"""Make patients with and without first-day insulin comparable, by weighting or by matching."""
+
+import heapq
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardspan.cohort.assembly import RISK_TERMS
+from wardspan.models.logistic import fit_logistic, probability
+from wardspan.operators.scans import Running, running_aggregates
+from wardspan.sources.scratch import materialize
+
+CALIPER = 0.02
+_LEVELS = 100_000
+_LOTTERY_BLOCK_BITS = 8
+_ALLOTMENT = (
+    "src_name int, treated_level long, control_level long,"
+    " treated_from long, control_from long, pairs long"
+)
+_TICKETS_PER_PAGE = 1024
+
+
+def with_propensity(stays: DataFrame) -> DataFrame:
+    """Add each index stay's probability of insulin and its untrimmed stabilized weight."""
+    treated_share = stays.agg(F.avg("insulin")).first()[0]
+    if treated_share in (None, 0, 1):
+        certain = F.col("insulin").cast("double")
+        return stays.withColumns({"propensity": certain, "stabilized_weight": F.lit(1.0)})
+    fit = fit_logistic(stays, RISK_TERMS, "insulin")
+    propensity = F.col("propensity")
+    weight = F.when(F.col("insulin") == 1, treated_share / propensity).otherwise(
+        (1 - treated_share) / (1 - propensity)
+    )
+    scored = stays.withColumn("propensity", probability(RISK_TERMS, fit.coefficients))
+    return scored.withColumn("stabilized_weight", weight)
+
+
+def propensity_matched_pairs(scored: DataFrame, caliper: float = CALIPER) -> DataFrame:
+    """Match treated to untreated patients of their site one to one, closest pairs first.
+
+    Greedy matching is sequential, so it isn't done on patients. Propensities are cut into
+    ``_LEVELS`` narrow levels, and the matching runs on each site's counts per level, a table of
+    bounded size. It allots ranges of tickets, the patients of each level draw their tickets in
+    parallel, and a join pairs them. Unmatched treated patients are kept, with null controls.
+    """
+    patients = scored.select("person_id", "src_name", "insulin", "propensity").withColumn(
+        "level", F.floor(F.col("propensity") * _LEVELS)
+    )
+    levels = patients.groupBy("src_name", "level", "insulin").agg(
+        F.count("*").alias("patients"),
+        F.min("propensity").alias("lowest"),
+        F.max("propensity").alias("highest"),
+    )
+    allotments = levels.groupBy("src_name").applyInPandas(_level_matcher(caliper), _ALLOTMENT)
+    # Listing an allotment's pairs page by page lets Spark spread a huge one over many tasks.
+    pages = F.explode(F.sequence(F.lit(0), F.col("pairs") - 1, F.lit(_TICKETS_PER_PAGE)))
+    on_page = F.sequence(F.col("page") + 1, F.least(F.col("page") + _TICKETS_PER_PAGE, "pairs"))
+    pairs = (
+        allotments.withColumn("page", pages)
+        .hint("rebalance")
+        .withColumn("pair", F.explode(on_page))
+        .selectExpr("*", "treated_from + pair AS treated_ticket", "control_from + pair AS control_ticket")
+    )
+    holders = materialize(_with_tickets(patients))
+
+    def arm(name: str, insulin: int) -> tuple[DataFrame, list[str]]:
+        columns = (f"{c} AS {name}_{c}" for c in ("person_id", "propensity", "level", "ticket"))
+        members = holders.where(F.col("insulin") == insulin).selectExpr("src_name", *columns)
+        return members, ["src_name", f"{name}_level", f"{name}_ticket"]
+
+    treated, treated_seat = arm("treated", 1)
+    return treated.join(pairs.join(*arm("control", 0)), treated_seat, "left").select(
+        "treated_person_id",
+        "control_person_id",
+        "src_name",
+        "treated_propensity",
+        "control_propensity",
+    )
+
+
+def _with_tickets(patients: DataFrame) -> DataFrame:
+    """Number the patients of each site, level and arm from 1, in an arbitrary but fixed order."""
+    drawn = patients.withColumn("lot", F.xxhash64("person_id"))
+    block = F.shiftright("lot", 64 - _LOTTERY_BLOCK_BITS)
+    group, ticket = ["src_name", "level", "insulin"], {"ticket": Running("sum", "1")}
+    return running_aggregates(drawn, group, ["lot", "person_id"], block, ticket)
+
+
+def _level_matcher(caliper: float):
+    """The matching of one site's levels, as a closure so that executors needn't import this package.
+
+    The closest treated and untreated levels are always neighbours in propensity order. So only
+    neighbours are queued, and a level that is used up makes neighbours of those beside it.
+    """
+
+    def match(site: pd.DataFrame) -> pd.DataFrame:
+        levels = list(site.sort_values(["lowest", "insulin"]).itertuples())
+        free = [level.patients for level in levels]
+        before, after = list(range(-1, len(levels))), list(range(1, len(levels) + 2))
+        queue, allotments = [], []
+
+        def offer(left: int, right: int) -> None:
+            if 0 <= left and right < len(levels) and levels[left].insulin != levels[right].insulin:
+                widest = max(levels[left].highest, levels[right].highest) - levels[left].lowest
+                if widest <= caliper:
+                    heapq.heappush(queue, (widest, left, right))
+
+        for place in range(len(levels)):
+            offer(place, place + 1)
+        while queue:
+            _, left, right = heapq.heappop(queue)
+            if not (pairs := min(free[left], free[right])):
+                continue
+            sides = (left, right) if levels[left].insulin else (right, left)
+            used = (levels[side].patients - free[side] for side in sides)
+            numbers = (levels[side].level for side in sides)
+            allotments.append((levels[left].src_name, *numbers, *used, pairs))
+            for side in sides:
+                free[side] -= pairs
+                if not free[side]:
+                    after[before[side]], before[after[side]] = after[side], before[side]
+                    offer(before[side], after[side])
+        return pd.DataFrame(allotments)
+
+    return match
