@@ -22,6 +22,7 @@ from wardspan.session import concurrently
 from wardspan.sources.schemas import CHAIN_MARKERS, Columns
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, WINDOW
+from wardspan.stays.markers import stored_markers
 from wardspan.vocabulary.codes import COMORBIDITIES
 
 MERGED_COHORT: Columns = {
@@ -147,6 +148,12 @@ def icu_cohort(merged: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:
     return valid_glucose_only(icu_only(merged), config)
 
 
+def final_cohort(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
+    """The ``icu_cohort`` straight from the tables, matching events for ICU stays only."""
+    markers = icu_only(stored_markers(tables, config))
+    return icu_cohort(merged_cohort(markers, tables, config), config)
+
+
 def earliest_per_patient(stays: DataFrame) -> DataFrame:
     """Each patient's earliest stay; of two that start together, that at the lower site."""
     return first_per_key(stays, ["person_id"], [F.col("chain_start"), F.col("src_name")])

@@ -10,13 +10,6 @@ from wardspan.stays.chaining import CHAIN, chain_visits, eligible_visits, stored
 from wardspan.stays.markers import stored_markers
 
 
-def final_cohort(spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """The final cohort alone, built for ICU stays only and without writing the study's files."""
-    tables = ClinicalTables(spark, source)
-    markers = assembly.icu_only(stored_markers(tables, config))
-    return assembly.icu_cohort(assembly.merged_cohort(markers, tables, config), config)
-
-
 def tagged_conditions(spark: SparkSession, source: Source) -> DataFrame:
     """Each diagnosis with every comorbidity that it descends from, as evidence for the flags."""
     return comorbidities.tagged_conditions(ClinicalTables(spark, source), "condition_occurrence_id")
@@ -61,7 +54,8 @@ def insulin_band_counts(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """The final cohort's stays per first-day insulin band, in band order."""
-    return summaries.insulin_band_counts(final_cohort(spark, source, config))
+    cohort = assembly.final_cohort(ClinicalTables(spark, source), config)
+    return summaries.insulin_band_counts(cohort)
 
 
 def cohort_attrition(
@@ -85,7 +79,8 @@ def baseline_characteristics(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """How the final cohort's stays with and without first-day insulin differ."""
-    return summaries.baseline_characteristics(final_cohort(spark, source, config))
+    cohort = assembly.final_cohort(ClinicalTables(spark, source), config)
+    return summaries.baseline_characteristics(cohort)
 
 
 def mortality_by_glucose_and_insulin(

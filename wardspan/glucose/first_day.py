@@ -11,12 +11,12 @@ from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import glucose_category, insulin_band, insulin_bin
 from wardspan.functions.numbers import sum_or_zero
 from wardspan.functions.times import HOUR, capped_horizon, elapsed, to_hours
-from wardspan.glucose.events import harmonized_glucose
+from wardspan.glucose.events import glucose_readings, harmonized_glucose
 from wardspan.operators.frames import fill_zero
 from wardspan.operators.intervals import events_in_first_hours, events_in_first_hours_clipped
 from wardspan.operators.timeseries import hold_durations, time_weighted_average
 from wardspan.sources.tables import ClinicalTables
-from wardspan.stays.chaining import CHAIN, WINDOW
+from wardspan.stays.chaining import CHAIN, WINDOW, stored_chains
 
 
 def insulin_count(chains: DataFrame, doses: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:
@@ -49,6 +49,11 @@ def glucose_holds(
     return hold_durations(matched, [CHAIN], "reading_time", "glucose", carry=["chain_start"])
 
 
+def holds_of_all_chains(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
+    """The ``glucose_holds`` of every stay in ``tables``."""
+    return glucose_holds(stored_chains(tables, config), glucose_readings(tables), config)
+
+
 def first_day_glucose(holds: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Each chain's time-weighted glucose, the time of its first usable reading and its category."""
     return (

@@ -10,11 +10,6 @@ from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays.chaining import CHAIN, stored_chains
 
 
-def holds_of_all_chains(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """The first-day glucose holds of every stay in ``tables``."""
-    return first_day.glucose_holds(stored_chains(tables, config), glucose_readings(tables), config)
-
-
 def first_day_insulin(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -27,7 +22,7 @@ def first_day_insulin(
 
 def glucose_holds(spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL) -> DataFrame:
     """First-day glucose readings as the spans for which each value holds."""
-    return holds_of_all_chains(ClinicalTables(spark, source), config).select(
+    return first_day.holds_of_all_chains(ClinicalTables(spark, source), config).select(
         CHAIN, "hold_start", "hold_end", "glucose", to_hours("hold_seconds").alias("hold_hours")
     )
 
@@ -36,7 +31,7 @@ def first_day_glucose(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Each stay's time-weighted first-day glucose and its category."""
-    holds = holds_of_all_chains(ClinicalTables(spark, source), config)
+    holds = first_day.holds_of_all_chains(ClinicalTables(spark, source), config)
     return first_day.first_day_glucose(holds, config)
 
 
@@ -53,7 +48,7 @@ def glucose_time_in_range(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Each stay's first-day time below, in and above the normal range, and its variability."""
-    holds = holds_of_all_chains(ClinicalTables(spark, source), config)
+    holds = first_day.holds_of_all_chains(ClinicalTables(spark, source), config)
     return first_day.glucose_time_in_range(holds, config)
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardspan.cohort import assembly, comorbidities
-from wardspan.cohort.queries import final_cohort, index_stays
+from wardspan.cohort.queries import index_stays
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.glucose.events import glucose_readings, harmonized_glucose, insulin_doses
-from wardspan.glucose.queries import holds_of_all_chains
+from wardspan.glucose.first_day import holds_of_all_chains
 from wardspan.models import (
     bootstrap,
     imputation,
@@ -55,7 +55,8 @@ def bootstrap_mortality_intervals(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Mortality per glucose category, with intervals that allow for patients with several stays."""
-    return bootstrap.bootstrap_mortality_intervals(final_cohort(spark, source, config))
+    cohort = assembly.final_cohort(ClinicalTables(spark, source), config)
+    return bootstrap.bootstrap_mortality_intervals(cohort)
 
 
 def site_standardized_mortality(

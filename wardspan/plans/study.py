@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,11 +177,16 @@ class Study:
             layout = Layout("src_name", "person_id", _ICU_FLAGS, buckets)
             return publish_table(markers, namespace, PUBLISHED_TABLE, layout, location)
 
-    def publish_to_database(self, database: Database) -> None:
-        """Publish the chain table in a database's namespace, indexed for the same lookups."""
+    def publish_to_database(
+        self, database: Database, namespace: str | None = DEFAULT_NAMESPACE
+    ) -> None:
+        """Publish the chain table in a relational database, indexed for the same lookups."""
+        if not namespace:
+            return
         with _step("publish the chain table to the database"):
+            target = replace(database, namespace=namespace)
             indexes = [["src_name"], ["person_id"], _ICU_FLAGS]
-            write_jdbc(self.read(CHAIN_TABLE), database, PUBLISHED_TABLE, indexes)
+            write_jdbc(self.read(CHAIN_TABLE), target, PUBLISHED_TABLE, indexes)
 
     def run(self, cohort: bool = True, namespace: str | None = None) -> DataFrame:
         """Run all jobs in order, stopping at the first that fails, and return the ``inventory``.

@@ -1,7 +1,7 @@
 """Read from and write to the relational database in which a hospital network keeps its records."""
 
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -104,35 +104,31 @@ def connect(spark: SparkSession, database: Database) -> Iterator:
         yield opened
 
 
+def _spelling(connection) -> Callable[[str], str]:
+    """How the database stores a name that was written without quotes."""
+    return str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str.lower
+
+
 def has_table(spark: SparkSession, database: Database, table: str) -> bool:
     """Whether the database's namespace holds a table or view of that name."""
     with connect(spark, database) as connection:
-        catalog = connection.getMetaData()
-        spell = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+        spell = _spelling(connection)
         namespace = spell(database.namespace) if database.namespace else connection.getSchema()
-        return catalog.getTables(None, namespace, spell(table), None).next()
+        return connection.getMetaData().getTables(None, namespace, spell(table), None).next()
 
 
 def write_jdbc(
     rows: DataFrame, database: Database, table: str, indexes: Iterable[Sequence[str]] = ()
 ) -> None:
     """Replace ``table``, creating its namespace if needed, and index the given column lists."""
-    spark, target = rows.sparkSession, database.qualified(table)
-    if database.namespace:
-        with connect(spark, database) as connection:
-            if database.namespace.lower() not in _namespaces(connection):
-                connection.createStatement().execute(f"CREATE SCHEMA {database.namespace}")
-    rows.write.format("jdbc").mode("overwrite").options(
-        **database.options(), dbtable=target, numPartitions=database.connections, batchsize=10_000
-    ).save()
-    with connect(spark, database) as connection:
+    target, namespace = database.qualified(table), database.namespace
+    with connect(rows.sparkSession, database) as connection:
+        spell, execute = _spelling(connection), connection.createStatement().execute
+        if namespace and not connection.getMetaData().getSchemas(None, spell(namespace)).next():
+            execute(f"CREATE SCHEMA {namespace}")
+        # Spark quotes column names, so they are spelled the way that unquoted queries expect.
+        rows.toDF(*map(spell, rows.columns)).write.format("jdbc").options(
+            **database.options(), dbtable=target, numPartitions=database.connections, batchsize=10_000
+        ).save(mode="overwrite")
         for columns in indexes:
-            listed = ", ".join(f'"{column}"' for column in columns)
-            statement = f"CREATE INDEX {table}_by_{columns[0]} ON {target} ({listed})"
-            connection.createStatement().execute(statement)
-
-
-def _namespaces(connection) -> Iterator[str]:
-    found = connection.getMetaData().getSchemas()
-    while found.next():
-        yield found.getString(1).lower()
+            execute(f"CREATE INDEX {table}_by_{columns[0]} ON {target} ({', '.join(columns)})")

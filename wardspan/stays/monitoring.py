@@ -58,40 +58,47 @@ def charting_digests(segments: Segments, events: DataFrame) -> DataFrame:
 
 
 def counts_from_digests(segments: Segments, digests: DataFrame, keys: list[str]) -> DataFrame:
-    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event."""
-    # A cut within a minute can leave that minute in two segments. A window that holds both must
-    # count it once, so a segment notes the earlier one with which it shares its first minute.
-    previous = F.lag(F.struct("measured", "last_minute", SEGMENT_START)).over(
+    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event.
+
+    A segment contributes only what is new since the segment before it, if the window holds that
+    too. So a minute that a cut divides counts once, and common codes aren't repeated endlessly.
+    """
+    previous = F.lag(F.struct("measured", SEGMENT_START, "last_minute", "codes")).over(
         Window.partitionBy("person_id", BLOCK).orderBy("measured", SEGMENT_START)
     )
-    shared = f"""
-        previous.measured = measured AND previous.last_minute = first_minute
-        AND previous.{SEGMENT_START} >= chain_start
-    """
-    summaries = digests.selectExpr(
-        *SEGMENT,
-        "measured",
-        "rows",
-        "codes",
-        "size(minutes) AS minutes",
-        "array_min(minutes) AS first_minute",
-        "array_max(minutes) AS last_minute",
-    ).withColumn("previous", previous)
-    per_code = segments.per_window(summaries).selectExpr(
+    summaries = (
+        digests.selectExpr(
+            *SEGMENT,
+            "measured",
+            "rows",
+            "codes",
+            "size(minutes) AS minutes",
+            "array_min(minutes) AS first_minute",
+            "array_max(minutes) AS last_minute",
+        )
+        .withColumn("previous", previous)
+        .selectExpr(
+            "*",
+            f"if(previous.measured = measured, previous.{SEGMENT_START}, NULL) AS previous_start",
+            "minutes - if(previous.last_minute = first_minute, 1, 0) AS new_minutes",
+            "array_except(codes, previous.codes) AS new_codes",
+        )
+    )
+    contributions = segments.per_window(summaries).selectExpr(
         *keys,
         "measured",
         "rows",
         "first_minute",
-        f"minutes - if({shared}, 1, 0) AS minutes",
-        "posexplode_outer(codes) AS (place, code)",
+        "if(previous_start >= chain_start, new_minutes, minutes) AS minutes",
+        "posexplode_outer(if(previous_start >= chain_start, new_codes, codes)) AS (place, code)",
     )
 
     def total(column: str, kind: str) -> Column:
         return F.expr(f"sum(if({kind} AND coalesce(place, 0) = 0, {column}, 0))")
 
-    return per_code.groupBy(keys).agg(
+    return contributions.groupBy(keys).agg(
         total("rows", "measured").alias("num_measurements"),
-        F.size(F.collect_set("code")).cast("long").alias("num_measurement_types"),
+        F.count_distinct("code").alias("num_measurement_types"),
         total("minutes", "measured").alias("distinct_minute_events"),
         total("rows", "NOT measured").alias("num_observations"),
         total("minutes", "NOT measured").alias("obs_distinct_minute_events"),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardspan.operators.frames import stack
 from wardspan.session import concurrently
 from wardspan.sources import files
-from wardspan.sources.scratch import cached
 from wardspan.streaming.evidence import BatchLog
 from wardspan.streaming.job import StreamJob
 
@@ -18,26 +17,19 @@ _LOAD_MONTH = "coalesce(year(load_date) * 100 + month(load_date), 0)"
 def measurement_ingest(feed: DataFrame, folder: str) -> StreamJob:
     """Store every record of ``feed`` once, in ``QUARANTINE`` if it has no time, else in ``STORED``.
 
-    A resend may come any time later, but it is an exact copy and so has the same ``load_date``.
-    Both tables are therefore sharded by load month and serve as the memory of what has been seen:
-    a batch is compared only with the ids stored for its own months. The result is both tables.
+    The job's result is the rows of both tables.
     """
     spark = feed.sparkSession
-    stored, quarantine = (BatchLog(spark, files.join(folder, name)) for name in (STORED, QUARANTINE))
-    month, timed = F.expr(_LOAD_MONTH), F.col("measurement_datetime").isNotNull()
+    stored = BatchLog(spark, files.join(folder, STORED))
+    quarantine = BatchLog(spark, files.join(folder, QUARANTINE))
+    timed = F.col("measurement_datetime").isNotNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        record = F.col("measurement_id")
-        months, lowest, highest = batch.agg(F.collect_set(month), F.min(record), F.max(record)).first()
-        seen = stack(
-            log.read(feed.schema, log.shards().intersection(months)) for log in (stored, quarantine)
-        ).where((F.col("batch") < batch_id) & record.between(lowest, highest))
-        with cached(batch.distinct().join(seen, "measurement_id", "left_anti")) as new:
-            concurrently(
-                spark,
-                lambda: stored.append(new.where(timed), month, batch_id),
-                lambda: quarantine.append(new.where(~timed), month, batch_id),
-            )
+        concurrently(
+            spark,
+            lambda: _append_unseen(stored, batch.where(timed), batch_id),
+            lambda: _append_unseen(quarantine, batch.where(~timed), batch_id),
+        )
 
     def written() -> DataFrame:
         return stack(log.read(feed.schema) for log in (stored, quarantine)).drop("batch")
@@ -45,6 +37,24 @@ def measurement_ingest(feed: DataFrame, folder: str) -> StreamJob:
     return StreamJob(spark, feed.writeStream.foreachBatch(store), folder, written)
 
 
+def _append_unseen(table: BatchLog, records: DataFrame, batch_id: int) -> None:
+    """Add the records that ``table`` doesn't hold yet.
+
+    A resend may come any time later, but it is an exact copy and so has the same ``load_date``.
+    The table is therefore sharded by load month and is its own memory of what has been seen: only
+    the ids in the batch's own months and range are read.
+    """
+    month, record = F.expr(_LOAD_MONTH), F.col("measurement_id")
+    extents = records.groupBy(month).agg(F.min(record), F.max(record)).collect()
+    if not extents:
+        return
+    months, lowest, highest = zip(*extents)
+    seen = table.read(records.schema, table.shards().intersection(months)).where(
+        (F.col("batch") < batch_id) & record.between(min(lowest), max(highest))
+    )
+    table.append(records.distinct().join(seen, "measurement_id", "left_anti"), month, batch_id)
+
+
 def ingest_report(written: DataFrame) -> DataFrame:
     """Per load date: records stored and quarantined, and the stored ones without a value or late."""
     stored = F.col("measurement_datetime").isNotNull()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardspan.operators.frames import small_frame
 from wardspan.sources.schemas import INPUT_TABLES, ddl
 from wardspan.sources.tables import ClinicalTables
 from wardspan.vocabulary.codes import PROTOCOL_CODE_LISTS
@@ -16,4 +17,4 @@ def code_lists(tables: ClinicalTables, *names: str) -> DataFrame:
     if tables.has("code_list"):
         return tables.read("code_list").where(F.col("list_name").isin(*names))
     rows = [(name, int(code)) for name in names for code in PROTOCOL_CODE_LISTS[name].split()]
-    return tables.spark.createDataFrame(rows, ddl(INPUT_TABLES["code_list"]))
+    return small_frame(tables.spark, rows, ddl(INPUT_TABLES["code_list"]))
