@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.test_models import assert_good_clusters
+from tests.simulation import TERMS, assert_good_clusters, simulate, to_pandas, to_spark
+from tests.support import rows_of
 from wardspan.definitions import definition
-from wardspan.models import queries
+from wardspan.models import checks, prediction, queries, treatment
 from wardspan.reports.thresholds import RATE
 
 
@@ -52,3 +53,31 @@ def test_the_time_varying_model_has_stable_weights(spark, source):
     assert 0 < weighted.deaths == unweighted.deaths < weighted.persons < weighted.person_days
     assert 0 < weighted.ci_low < weighted.hazard_ratio < weighted.ci_high < np.inf
     assert weighted.mean_weight == pytest.approx(1, abs=0.1)
+
+
+def test_balance_equals_its_definition_and_improves_with_adjustment(spark):
+    scored = treatment.with_propensity(to_spark(spark, simulate(2000).assign(male=1)))
+    pairs = treatment.propensity_matched_pairs(scored)
+    found = to_pandas(checks.covariate_balance(scored, pairs), "term").set_index("term")
+    stays, matches = to_pandas(scored, "person_id"), rows_of(pairs.dropna())
+    matched = stays.person_id.isin([person for pair in matches for person in pair[:2]])
+    terms = [term for term in TERMS if term != "male"]
+    deviation = np.sqrt(stays.groupby("insulin")[terms].var().mean())
+    weights = {"crude": stays.male, "weighted": stays.stabilized_weight, "matched": matched}
+    for name, weight in weights.items():
+        sums = stays[terms].mul(weight, axis=0).groupby(stays.insulin).sum()
+        means = sums.div(weight.groupby(stays.insulin).sum(), axis=0)
+        expected = (means.loc[1] - means.loc[0]) / deviation
+        assert_allclose(found.loc[terms, f"smd_{name}"], expected, atol=1e-9)
+    assert found.loc["male"].isna().all()
+    assert found.smd_weighted.abs().max() < 0.1 < found.smd_crude.abs().max()
+
+
+def test_calibration_bands_are_tenths_of_the_risk(spark):
+    scores = prediction.mortality_risk_scores(to_spark(spark, simulate(3000)))
+    found = to_pandas(checks.risk_calibration(scores), "risk_band")
+    scored = to_pandas(scores, "person_id")
+    expected = scored.groupby(pd.qcut(scored.risk, 10, labels=False))
+    assert list(found.persons) == list(expected.size())
+    assert list(found.observed_deaths) == list(expected.status.sum())
+    assert_allclose(found.expected_deaths, expected.risk.sum())

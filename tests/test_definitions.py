@@ -19,7 +19,8 @@ DEFINED_ALIKE = """
     mortality_by_glucose_and_insulin site_summary reason_totals earliest_icu_chains site_thresholds
     site_histogram site_adjusted_icu gap_sensitivity threshold_sweep reason_overlap
     chart_review_sample visit_screening source_quality_checks overlapping_chains
-    linked_visit_episodes survival_curves insulin_logrank_test
+    linked_visit_episodes survival_curves insulin_logrank_test hospital_free_days
+    glucose_unit_audit measurement_coverage
 """.split()
 
 DEFINITIONS = {

@@ -2,56 +2,15 @@
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
+from tests.simulation import TERMS, assert_good_clusters, expit, simulate, to_pandas, to_spark
 from tests.support import assert_same_rows, rows_of
-from wardspan.cohort.assembly import RISK_TERMS
 from wardspan.models import bootstrap, imputation, mixture, prediction, sites, survival, treatment
 from wardspan.models.trajectories import k_means
 from wardspan.reports.thresholds import RATE
 
-TERMS = list(RISK_TERMS)
-
-
-def expit(x):
-    return 1 / (1 + np.exp(-x))
-
-
-def simulate(count: int, seed: int = 0, site_spread: float = 0.7) -> pd.DataFrame:
-    """Made-up index stays, a third of them at one site, with tied survival times."""
-    draw = np.random.default_rng(seed)
-    category = draw.choice(3, count, p=[0.55, 0.1, 0.35])
-    stays = pd.DataFrame(
-        {
-            "person_id": np.arange(count) - count // 2,
-            "src_name": np.maximum(draw.integers(-1, 8, count), 1).astype("int32"),
-            "age_decades": draw.integers(-40, 35, count) / 10,
-            "comorbidity_score": draw.poisson(1.5, count),
-            **{name: draw.integers(0, 2, count) for name in ("male", "icu_procedure", "vasopressor")},
-            "hypoglycemic": (category == 1).astype(int),
-            "hyperglycemic": (category == 2).astype(int),
-            "twa_glucose": np.array([120.0, 50.0, 250.0])[category],
-            "glucose_category_twa": np.array(["Normal", "Hypoglycemic", "Hyperglycemic"])[category],
-        }
-    )
-    risk = stays[TERMS] @ [0.3, 0.1, 0.2, 0.3, 0.6, 0.8, 0.7] - 2.2
-    risk += site_spread * draw.normal(size=9)[stays.src_name]
-    dosing = 2 * stays.hyperglycemic + 0.1 * stays.age_decades - 1
-    stays["insulin"] = (draw.random(count) < expit(dosing)).astype(int)
-    stays["status"] = (draw.random(count) < expit(risk)).astype(int)
-    stays["survival_time"] = np.where(stays.status, draw.integers(0, 449, count) / 16, 28.0)
-    return stays
-
-
-def to_spark(spark, table: pd.DataFrame):
-    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
-
-
-def to_pandas(frame, order: str) -> pd.DataFrame:
-    return frame.toArrow().to_pandas().sort_values(order, ignore_index=True)
-
 
 def design(stays: pd.DataFrame) -> np.ndarray:
     return np.column_stack([np.ones(len(stays)), stays[TERMS]])
@@ -261,18 +220,6 @@ def test_rate_mixture_equals_plain_expectation_maximization(spark):
     assert_same_rows(rows_of(mixture.site_rate_mixture(markers)), expected)
 
 
-def assert_good_clusters(vectors: np.ndarray, labels: np.ndarray) -> None:
-    groups = min(4, len(np.unique(vectors, axis=0)))
-    assert sorted(set(labels)) == list(range(1, groups + 1))
-    centres = np.array([vectors[labels == label].mean(axis=0) for label in range(1, groups + 1)])
-    assert (np.diff(centres.sum(axis=1)) >= -1e-9).all()
-    distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
-    own = distances[np.arange(len(labels)), labels - 1]
-    assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.98
-    bands = np.array_split(vectors[np.argsort(vectors.sum(axis=1))], groups)
-    assert own.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands) + 1e-9
-
-
 @pytest.mark.parametrize(
     "vectors",
     [

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.simulation import expit
 from tests.support import at, rows_of
-from tests.test_models import expit
 from wardspan.models.time_varying import patient_days, time_varying_insulin_effect
 from wardspan.operators.frames import small_frame
 from wardspan.sources.scratch import materialize

@@ -1,11 +1,11 @@
--- The final cohort with and without first-day insulin.
+-- The final cohort with and without first-day insulin; a blank row keeps all lines if it is empty.
 -- uses: icu_cohort
 WITH characteristics AS (
     SELECT insulin_bin = '1' AS treated, (sex = 'Male')::DOUBLE AS male, COLUMNS([
         'age', 'twa_glucose', 'hospital_los_hours', 'comorbidity_score', 'has_procedure', 'has_drugs',
         'diabetes', 'hypertension', 'heart_failure', 'copd', 'cancer', 'sepsis', 'malnutrition', 'vte',
         'aki', 'endstage_renal_failure', 'liver_cirrhosis', 'ischemic_stroke'])::DOUBLE
-    FROM icu_cohort
+    FROM (FROM icu_cohort UNION ALL BY NAME SELECT NULL AS insulin_bin)
 )
 SELECT characteristic,
     count(amount) FILTER (treated) AS n_treated,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import LEVELS
-from wardspan.functions.numbers import indicator
-from wardspan.operators.frames import first_rows, level_rank, stack_labelled
+from wardspan.functions.numbers import indicator, sum_or_zero
+from wardspan.operators.frames import first_rows, level_rank, stack_labelled, with_blank_row
 from wardspan.stays.chaining import CHAIN
 from wardspan.vocabulary.codes import COMORBIDITIES
 
@@ -63,18 +63,20 @@ def cohort_attrition(
         .groupingSets([["person_id", "src_name"], ["person_id"]], "person_id", "src_name")
         .agg(*(F.expr(f"count_if(steps_passed >= {step}) AS left_{step}") for step in steps))
     )
+    left = {step: sum_or_zero(f"left_{step}") for step in steps}
     rows = [
         F.struct(
             F.lit(step).alias("step"),
             F.lit(criterion).alias("criterion"),
-            F.sum(f"left_{step}").alias("chains"),
+            left[step].alias("chains"),
             F.count_if(F.col(f"left_{step}") > 0).alias("persons"),
-            (F.sum(f"left_{max(step - 1, 1)}") - F.sum(f"left_{step}")).alias("dropped"),
+            (left[max(step - 1, 1)] - left[step]).alias("dropped"),
         )
         for step, criterion in steps.items()
     ]
     return (
-        per_patient.groupBy("src_name")
+        with_blank_row(per_patient)
+        .groupBy("src_name")
         .agg(F.array(*rows).alias("rows"))
         .select(F.coalesce("src_name", F.lit(ALL_SITES)).alias("src_name"), F.inline("rows"))
     )
@@ -82,15 +84,17 @@ def cohort_attrition(
 
 def baseline_characteristics(cohort: DataFrame) -> DataFrame:
     """Means and deviations with and without first-day insulin, and their standardized difference."""
-    with_sex = cohort.withColumn("male", F.col("sex") == "Male")
+    with_sex = with_blank_row(cohort).withColumn("male", F.col("sex") == "Male")
     values = with_sex.selectExpr(
         "insulin_bin", *(f"CAST({name} AS double) AS {name}" for name in CHARACTERISTICS)
     ).unpivot("insulin_bin", list(CHARACTERISTICS), "characteristic", "value")
 
     def describe(group: str, insulin_bin: str) -> list[Column]:
         value = F.when(F.col("insulin_bin") == insulin_bin, F.col("value"))
-        statistics = {"n": F.count, "mean": F.avg, "sd": F.stddev_samp}
-        return [statistic(value).alias(f"{name}_{group}") for name, statistic in statistics.items()]
+        # Merging partial results can leave a constant a tiny deviation, which smd would divide by.
+        deviation = F.stddev_samp(value) * indicator(F.min(value) < F.max(value))
+        statistics = {"n": F.count(value), "mean": F.avg(value), "sd": deviation}
+        return [statistic.alias(f"{name}_{group}") for name, statistic in statistics.items()]
 
     pooled = F.sqrt((F.pow("sd_treated", 2) + F.pow("sd_untreated", 2)) / 2)
     return (

@@ -35,7 +35,7 @@ def bootstrap_mortality_intervals(
     original = F.col("resample") == 0
     draws = F.when(original, 1).otherwise(_poisson_draw("uniform"))
     # The patients are few bytes but much work, so Spark must not merge their partitions.
-    tasks = int(cohort.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = cohort.sparkSession.sparkContext.defaultParallelism
     totals = (
         patients.repartition(tasks, "person_id")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.models.newton import Derivatives, Fit, linear_predictor, maximize
-from wardspan.sources.scratch import cached
+from wardspan.sources.scratch import stored_and_cached
 
 FOLDS = 5
 # The intercept of a model whose outcomes are all alike; its true maximum lies at infinity.
@@ -86,7 +86,7 @@ def fit_logistic(
     without rows gets zero coefficients and so predicts one half.
     """
     start = np.zeros((models, 1 + len(terms)))
-    with cached(binomial_cells(rows, terms, outcome, model, weight)) as cells:
+    with stored_and_cached(binomial_cells(rows, terms, outcome, model, weight)) as cells:
         for number, events, trials in cells.groupBy("model").sum("events", "trials").collect():
             start[number, 0] = log_odds(events, trials)
         ridge = np.array([0.0] + [1.0] * len(terms))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardspan.models.newton import linear_predictor
 from wardspan.operators.frames import small_frame
 from wardspan.reports.thresholds import RATE
-from wardspan.sources.scratch import cached
+from wardspan.sources.scratch import stored_and_cached
 
 FEWEST_RATES = 20
 SMALLEST_VARIANCE = 0.01
@@ -37,7 +37,7 @@ def site_rate_mixture(markers: DataFrame, iterations: int = 50) -> DataFrame:
     than ``FEWEST_RATES`` rates, or with only one value, gets nulls.
     """
     values = markers.groupBy("src_name", F.log(RATE).alias("x")).count()
-    with cached(values) as counted:
+    with stored_and_cached(values) as counted:
         sites = sorted(
             markers.select("src_name", F.log(RATE).alias("x"))
             .groupBy("src_name")

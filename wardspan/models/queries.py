@@ -10,6 +10,7 @@ from wardspan.glucose.events import glucose_readings, harmonized_glucose, insuli
 from wardspan.glucose.first_day import holds_of_all_chains
 from wardspan.models import (
     bootstrap,
+    checks,
     imputation,
     mixture,
     prediction,
@@ -89,6 +90,14 @@ def propensity_matched_pairs(
     return treatment.propensity_matched_pairs(scored)
 
 
+def covariate_balance(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """How alike treated and untreated patients are before and after weighting and matching."""
+    scored = treatment.with_propensity(_stored_stays(spark, source, config))
+    return checks.covariate_balance(scored, treatment.propensity_matched_pairs(scored))
+
+
 def mortality_risk_scores(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -96,6 +105,13 @@ def mortality_risk_scores(
     return prediction.mortality_risk_scores(_stored_stays(spark, source, config))
 
 
+def risk_calibration(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Expected against observed deaths in each tenth of the out-of-fold risk scores."""
+    return checks.risk_calibration(mortality_risk_scores(spark, source, config))
+
+
 def icu_treatment_classifier(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from wardspan.cohort.assembly import RISK_TERMS
 from wardspan.models.logistic import binomial_cells, log_odds, logistic_sums
 from wardspan.models.newton import Derivatives, NotConverged
 from wardspan.operators.frames import small_frame
-from wardspan.sources.scratch import cached
+from wardspan.sources.scratch import stored_and_cached
 
 # Age 65 or more, two or more comorbidities, and vasopressor use.
 CASE_MIX_FACTORS = ("age_decades >= 0.5", "comorbidity_score >= 2", "vasopressor = 1")
@@ -61,7 +61,7 @@ def site_random_effects_mortality(stays: DataFrame) -> DataFrame:
     effects = np.zeros(len(totals))
     if 0 < deaths < persons:
         place = f"array_position(array({', '.join(str(site[0]) for site in totals)}), src_name) - 1"
-        with cached(binomial_cells(stays, RISK_TERMS, "status", place)) as cells:
+        with stored_and_cached(binomial_cells(stays, RISK_TERMS, "status", place)) as cells:
             effects = _site_effects(cells, len(totals), log_odds(deaths, persons))
     return small_frame(
         stays.sparkSession,

@@ -12,7 +12,7 @@ from wardspan.functions.times import seconds_between
 from wardspan.models.newton import array_literal
 from wardspan.operators.quantiles import exact_quantiles
 from wardspan.operators.timeseries import time_weighted_average
-from wardspan.sources.scratch import cached
+from wardspan.sources.scratch import stored_and_cached
 from wardspan.stays.chaining import CHAIN
 
 BLOCK_MEANS = ("mean_1", "mean_2", "mean_3", "mean_4")
@@ -52,7 +52,7 @@ def k_means(rows: DataFrame, columns: Sequence[str], groups: int = 4) -> DataFra
     groups by vector sum in place of MLlib's random seeds, so the result doesn't depend on
     partitioning and can only improve on that simple banding. ``rows`` should be stored.
     """
-    with cached(rows.groupBy(*columns).count()) as vectors:
+    with stored_and_cached(rows.groupBy(*columns).count()) as vectors:
         centres = _banded_centres(rows, columns, groups)
         if not len(centres):
             return rows.withColumn("cluster_id", F.lit(1))
@@ -84,10 +84,10 @@ def _nearest(columns: Sequence[str], centres: np.ndarray) -> str:
 
 
 def _banded_centres(rows: DataFrame, columns: Sequence[str], groups: int) -> np.ndarray:
-    summed = rows.select(F.lit(0).alias("all"), *columns, row_sum(map(F.col, columns)).alias("sum"))
+    summed = rows.select(*columns, row_sum(map(F.col, columns)).alias("sum"))
     shares = {f"cut_{band}": band / groups for band in range(1, groups + 1)}
-    cuts = exact_quantiles(summed, ["all"], "sum", shares).select(*shares).first()
-    if cuts is None:
+    cuts = exact_quantiles(summed, [], "sum", shares).select(*shares).first()
+    if None in cuts:
         return np.empty((0, len(columns)))
     band = row_sum((F.col("sum") > cut).cast("int") for cut in cuts)
     bands = sorted(summed.groupBy(band).avg(*columns).collect())

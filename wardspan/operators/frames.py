@@ -51,6 +51,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one all-null row, so that a report with fixed lines has them even without any data."""
+    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, with a first column ``label`` that names each row's frame."""
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

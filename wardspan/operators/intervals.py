@@ -4,6 +4,8 @@ Joining on the person alone compares each of a person's events with each of thei
 task. Here the join key also holds a *cell*: the number of the day, modulo ``CELLS``. A busy person
 is spread over many tasks, and an event meets only the windows that touch its cell. Because the
 numbers wrap around, a window left open until the year 9999 still costs at most ``CELLS`` rows.
+
+The windows are counted before they are joined, so they should be cheap to read.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,7 @@ from wardspan.operators.frames import fill_zero
 
 CELLS = 1024
 CELLS_PER_BLOCK = 32
+MAX_BROADCAST_CELLS = 500_000
 
 PERSON = "person_id"
 BLOCK = "_block"
@@ -26,23 +29,39 @@ _SEGMENT_END = "_segment_end"
 _CELL = "_cell"
 
 
-def _cell_of(time: Column | str, days: int = 1) -> Column:
+def _cell_of(time: Column | str) -> Column:
     # A key that can't be null spares the join a null filter that would compute it a second time.
-    return F.coalesce(time_index(time, days * DAY), F.lit(0)).bitwiseAND(CELLS // days - 1)
+    return F.coalesce(time_index(time, DAY), F.lit(0)).bitwiseAND(CELLS - 1)
 
 
 def _spread(
     rows: DataFrame, start: Column | str, end: Column | str, name: str = _CELL, days: int = 1
 ) -> DataFrame:
     """One copy of each row for every cell of ``days`` days from ``start`` to ``end``."""
-    count = CELLS // days
-    first, last = time_index(start, days * DAY), time_index(end, days * DAY)
-    touched = F.explode(F.sequence(first, F.least(last, first + count - 1)))
-    return rows.withColumn(name, touched).withColumn(name, F.col(name).bitwiseAND(count - 1))
+    most = CELLS // days - 1
+    extent = {"_first": time_index(start, days * DAY), "_last": time_index(end, days * DAY)}
+    return (
+        rows.withColumns(extent)
+        .selectExpr("*", f"explode(sequence(_first, least(_last, _first + {most}))) AS _number")
+        .selectExpr("* EXCEPT (_first, _last, _number)", f"_number & {most} AS {name}")
+    )
+
+
+def _too_large_to_broadcast(cells: DataFrame) -> bool:
+    """Spark takes spread rows for no more than their input, and might broadcast far too many."""
+    return not cells.isStreaming and cells.count() > MAX_BROADCAST_CELLS
+
+
+def _shuffled_if(required: bool, side: DataFrame) -> DataFrame:
+    return side.hint("merge") if required else side
 
 
-def _within(time: str, start: str, end: str) -> Column:
-    return (F.col(time) >= F.col(start)) & (F.col(time) < F.col(end))
+def _sized(cells: DataFrame) -> DataFrame:
+    return _shuffled_if(_too_large_to_broadcast(cells), cells)
+
+
+def _within(time: str, start: str, end: str) -> str:
+    return f"{start} <= {time} AND {time} < {end}"
 
 
 def events_in_window(
@@ -54,7 +73,7 @@ def events_in_window(
     keys: Sequence[str] = (PERSON,),
 ) -> DataFrame:
     """Every pair of a window and an event with ``start <= time < end``; either may be a stream."""
-    cells = _spread(windows.where(F.col(start) < F.col(end)), start, end)
+    cells = _sized(_spread(windows.where(f"{start} < {end}"), start, end))
     return (
         events.withColumn(_CELL, _cell_of(time))
         .join(cells, [*keys, _CELL])
@@ -79,19 +98,15 @@ def events_in_first_hours_clipped(
     return events_in_window(windows, events, time, end="window_end")
 
 
-def _overlap_join(
-    chains: DataFrame, events: DataFrame, start: str, end: str, also: Column, how: str
-) -> DataFrame:
-    chain_cells, event_cells = (
-        _spread(rows, F.least(*bounds), F.greatest(*bounds))
-        for rows, bounds in ((chains, ("chain_start", "chain_end")), (events, (start, end)))
+def _either_way(spans: DataFrame, start: str, end: str) -> DataFrame:
+    return _spread(spans, F.least(start, end), F.greatest(start, end))
+
+
+def _overlap_in_cell(start: str, end: str) -> Column:
+    return F.expr(
+        f"chain.{PERSON} = event.{PERSON} AND chain.{_CELL} = event.{_CELL}"
+        f" AND {start} < chain_end AND {end} >= chain_start"
     )
-    renamed = {PERSON: "_event_person", _CELL: "_event_cell"}
-    same_cell = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    overlap = [F.col(start) < F.col("chain_end"), F.col(end) >= F.col("chain_start")]
-    return chain_cells.join(
-        event_cells.withColumnsRenamed(renamed), [*same_cell, *overlap, also], how
-    ).drop(_CELL, *renamed.values())
 
 
 def events_overlapping(chains: DataFrame, events: DataFrame, start: str, end: str) -> DataFrame:
@@ -99,14 +114,22 @@ def events_overlapping(chains: DataFrame, events: DataFrame, start: str, end: st
 
     The test is applied as it stands to chains and events that end before they start.
     """
+    chain_cells = _sized(_either_way(chains, "chain_start", "chain_end")).alias("chain")
+    event_cells = _sized(_either_way(events, start, end)).alias("event")
     # A pair meets in every cell that both touch and is kept where the overlap begins.
     meeting = F.greatest(F.least("chain_start", "chain_end"), F.least(start, end))
-    return _overlap_join(chains, events, start, end, F.col(_CELL) == _cell_of(meeting), "inner")
+    return (
+        chain_cells.join(event_cells, _overlap_in_cell(start, end))
+        .where(F.col(f"chain.{_CELL}") == _cell_of(meeting))
+        .selectExpr(f"chain.* EXCEPT ({_CELL})", f"event.* EXCEPT ({PERSON}, {_CELL})")
+    )
 
 
 def chains_overlapped(chains: DataFrame, events: DataFrame, start: str, end: str) -> DataFrame:
     """The chains that ``events_overlapping`` would pair, some repeated, without forming pairs."""
-    return _overlap_join(chains, events, start, end, F.lit(True), "left_semi")
+    chain_cells = _either_way(chains, "chain_start", "chain_end").alias("chain")
+    event_cells = _sized(_either_way(events, start, end)).alias("event")
+    return chain_cells.join(event_cells, _overlap_in_cell(start, end), "left_semi").drop(_CELL)
 
 
 class Segments:
@@ -120,27 +143,30 @@ class Segments:
     """
 
     def __init__(self, windows: DataFrame, start: str = "chain_start", end: str = "chain_end"):
+        usable = windows.where(f"{start} < {end}")
         self._bounds = start, end
-        usable = windows.where(F.col(start) < F.col(end))
         self._windows = _spread(usable, start, end, BLOCK, CELLS_PER_BLOCK)
+        self._large = _too_large_to_broadcast(_spread(usable, start, end))
 
     def summarize(
         self, events: DataFrame, time: str, aggregates: Sequence[Column], by: Sequence[str] = ()
     ) -> DataFrame:
-        """Aggregate the events per ``SEGMENT`` and ``by``."""
-        next_cut = Window.partitionBy(PERSON, BLOCK).orderBy(SEGMENT_START)
-        cuts = F.explode(F.array(*self._bounds)).alias(SEGMENT_START)
+        """Aggregate the events that lie in any window, per ``SEGMENT`` and ``by``."""
+        start, end = self._bounds
+        sweep = Window.partitionBy(PERSON, BLOCK).orderBy(SEGMENT_START)
+        cuts = f"stack(2, {start}, 1, {end}, -1) AS ({SEGMENT_START}, _opening)"
+        swept = {_SEGMENT_END: F.lead(SEGMENT_START), "_open": F.sum("_opening")}
         segments = (
-            self._windows.select(PERSON, BLOCK, cuts)
-            .withColumn(_SEGMENT_END, F.lead(SEGMENT_START).over(next_cut))
-            .where(F.col(SEGMENT_START) < F.col(_SEGMENT_END))
+            self._windows.selectExpr(PERSON, BLOCK, cuts)
+            .withColumns({name: value.over(sweep) for name, value in swept.items()})
+            .where(f"{SEGMENT_START} < {_SEGMENT_END} AND _open > 0")
         )
         cells = _spread(segments, SEGMENT_START, _SEGMENT_END).where(
-            F.floor(F.col(_CELL) / CELLS_PER_BLOCK) == F.col(BLOCK)
+            f"{_CELL} div {CELLS_PER_BLOCK} = {BLOCK}"
         )
         return (
             events.withColumn(_CELL, _cell_of(time))
-            .join(cells, [PERSON, _CELL])
+            .join(_shuffled_if(self._large, cells), [PERSON, _CELL])
             .where(_within(time, SEGMENT_START, _SEGMENT_END))
             .groupBy(*SEGMENT, *by)
             .agg(*aggregates)
@@ -148,8 +174,8 @@ class Segments:
 
     def per_window(self, summaries: DataFrame) -> DataFrame:
         """Every pair of a window and the summary of a segment inside it."""
-        inside = _within(SEGMENT_START, *self._bounds)
-        return self._windows.join(summaries, [PERSON, BLOCK]).where(inside)
+        windows = _shuffled_if(self._large, self._windows)
+        return windows.join(summaries, [PERSON, BLOCK]).where(_within(SEGMENT_START, *self._bounds))
 
 
 def count_in_windows(

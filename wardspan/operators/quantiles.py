@@ -25,11 +25,15 @@ def exact_quantiles(
     value are ignored, and ``rows`` is read twice.
     """
     values = rows.select(*keys, F.col(value).alias("value")).dropna()
-    brackets = materialize(_brackets(values, keys, probabilities, accuracy))
+    sketches = materialize(_brackets(values, keys, probabilities, accuracy))
+    if keys:
+        bracketed = values.join(sketches, list(keys))
+    else:
+        bracketed = values.withColumn("brackets", sketches.scalar())
     quantile = [*keys, "n", "name", "rank"]
     # Values below the bracket matter only through their number, so they join its lowest value.
     counts = (
-        values.join(brackets, list(keys))
+        bracketed.select(*keys, "value", F.inline("brackets"))
         .where(F.col("value") <= F.col("high"))
         .groupBy(*quantile, F.greatest("value", "low").alias("value"))
         .count()
@@ -56,7 +60,7 @@ def exact_quantiles(
 def _brackets(
     values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], accuracy: int
 ) -> DataFrame:
-    """Per group and quantile: its ``rank`` from 0, and ``low`` and ``high`` values around it."""
+    """Per group, each quantile's ``rank`` from 0 among ``n``, and ``low`` and ``high`` around it."""
     # The sketch is off by at most n / accuracy ranks. Once n reaches the accuracy, the rest of
     # the margin is at least the three ranks that interpolation and rounding can add.
     margin = 4 / accuracy
@@ -66,14 +70,11 @@ def _brackets(
     brackets = [
         F.struct(
             F.lit(name).alias("name"),
+            n.alias("n"),
             ((n - 1) * float(p)).alias("rank"),
             F.when(n >= accuracy, sketch[2 * i]).otherwise(lowest).alias("low"),
             F.when(n >= accuracy, sketch[2 * i + 1]).otherwise(highest).alias("high"),
         )
         for i, (name, p) in enumerate(probabilities.items())
     ]
-    return (
-        values.groupBy(*keys)
-        .agg(n.alias("n"), F.array(*brackets).alias("brackets"))
-        .select(*keys, "n", F.inline("brackets"))
-    )
+    return values.groupBy(*keys).agg(F.array(*brackets).alias("brackets"))

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from wardspan.functions.times import MINUTE, time_index
 from wardspan.operators.intervals import events_in_window
-from wardspan.operators.islands import merge_spans
 from wardspan.sources.scratch import materialize
-from wardspan.stays.chaining import PATIENT_AT_SITE
+from wardspan.stays.chaining import presences
 
-# 2**13 registers give a standard error of about 1%; the quantiles are off by at most 0.1% in rank.
+# 2**13 registers give a standard error of about 1%; quantiles are off by at most 0.02% in rank.
 _LOG2_REGISTERS = 13
-_QUANTILE_ACCURACY = 1_000
+_QUANTILE_ACCURACY = 5_000
 _QUANTILES = {"p01": 0.01, "p50": 0.50, "p99": 0.99}
 
 
@@ -40,12 +39,10 @@ def approx_site_charting_trend(chains: DataFrame, measurements: DataFrame) -> Da
 
     A patient's chains at a site are united first, so that a row counts once where they overlap.
     """
-    stays = chains.where(F.col("chain_start") < F.col("chain_end"))
-    presences = materialize(merge_spans(stays, PATIENT_AT_SITE, "chain_start", "chain_end"))
     month = F.trunc(F.col("charted_at").cast("date"), "month")
     person_minute = F.xxhash64("person_id", time_index("charted_at", MINUTE))
     return (
-        events_in_window(presences, measurements, "charted_at")
+        events_in_window(materialize(presences(chains)), measurements, "charted_at")
         .withColumns({"month_start": month, "person_minute": person_minute})
         .groupBy("src_name", "month_start")
         .agg(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.quality import profiles, visits
+from wardspan.glucose.events import glucose_readings
+from wardspan.quality import measurements, profiles, visits
 from wardspan.quality import tables as table_checks
 from wardspan.sources.scratch import scratch_path
 from wardspan.sources.tables import ClinicalTables, Source, scan_table
@@ -50,8 +51,8 @@ def linked_visit_episodes(
 def approx_measurement_profile(spark: SparkSession, source: Source) -> DataFrame:
     """A quick profile of every measurement code, to spot wrong units and sentinel values."""
     columns = "person_id", "measurement_concept_id", "value_as_number"
-    measurements = ClinicalTables(spark, source).read("measurement", *columns)
-    return profiles.approx_measurement_profile(measurements)
+    rows = ClinicalTables(spark, source).read("measurement", *columns)
+    return profiles.approx_measurement_profile(rows)
 
 
 def approx_site_charting_trend(
@@ -61,3 +62,22 @@ def approx_site_charting_trend(
     tables = ClinicalTables(spark, source)
     chains = chain_visits(eligible_visits(tables, config), config)
     return profiles.approx_site_charting_trend(chains, charted_measurements(tables))
+
+
+def glucose_unit_audit(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """The units in which each site reports glucose, and what ignoring them costs."""
+    tables = ClinicalTables(spark, source)
+    chains = chain_visits(eligible_visits(tables, config), config)
+    readings = glucose_readings(tables, "unit_source_value")
+    return measurements.glucose_unit_audit(chains, readings, config)
+
+
+def measurement_coverage(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Each month's measurements that fall inside, just outside or far from any stay."""
+    tables = ClinicalTables(spark, source)
+    chains = stored_chains(tables, config)
+    return measurements.measurement_coverage(chains, charted_measurements(tables), config)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.numbers import sum_or_zero
 from wardspan.functions.times import MINUTE
-from wardspan.operators.frames import stack
+from wardspan.operators.frames import with_blank_row
 from wardspan.operators.quantiles import exact_quantiles
 from wardspan.reports.thresholds import RATE
 from wardspan.sources.scratch import materialize
@@ -78,8 +78,7 @@ def threshold_sweep(
         (F.col("has_procedure") | F.col("has_drugs")).alias("treated"),
         *(highest_reached(*axis) for axis in grid.values()),
     ).count()
-    # An empty class keeps every combination in the report when there are no stays.
-    trials = stack([classes, markers.sparkSession.range(1, numPartitions=1).toDF("count")])
+    trials = with_blank_row(classes)
     meets = {}
     for name, (measure, limits) in grid.items():
         trials = trials.withColumn(name, F.explode(F.lit(sorted(set(limits)))))

@@ -59,16 +59,16 @@ def materialize(rows: DataFrame, name: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block reads them repeatedly, then release them.
+def stored_and_cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows``, and keep them on the executors while a block reads them over and over.
 
-    The lineage is kept, so partitions that are lost with an executor are computed again.
+    Partitions that are lost with an executor are read back from the stored table.
     """
-    rows.persist()
+    stored = materialize(rows).persist()
     try:
-        yield rows
+        yield stored
     finally:
-        rows.unpersist()
+        stored.unpersist()
 
 
 def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

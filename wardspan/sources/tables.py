@@ -1,5 +1,6 @@
 """The clinical input tables, wherever they are kept."""
 
+import copy
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -42,13 +43,20 @@ class ClinicalTables:
         self.source = source
         self._frames = dict(frames or {})
         self._opened: dict[str, DataFrame] = {}
+        self._patients: DataFrame | None = None
 
     def replacing(self, **frames: DataFrame) -> "ClinicalTables":
         """The same tables, with the named ones replaced by batch or streaming frames."""
-        changed = ClinicalTables(self.spark, self.source, {**self._frames, **frames})
-        changed._opened = self._opened
+        changed = copy.copy(self)
+        changed._frames = {**self._frames, **frames}
         return changed
 
+    def for_patients(self, patients: DataFrame) -> "ClinicalTables":
+        """The same tables with only the records of ``patients``, a stored frame of ``person_id``."""
+        narrowed = copy.copy(self)
+        narrowed._patients = patients
+        return narrowed
+
     def read(self, name: str, *columns: str, keep_nan: bool = False) -> DataFrame:
         """The given columns of a table, or all declared ones, with NaN turned into null.
 
@@ -57,6 +65,8 @@ class ClinicalTables:
         """
         declared = {column: INPUT_TABLES[name][column] for column in columns or INPUT_TABLES[name]}
         rows = conform(self._scan(name, declared), declared, name)
+        if self._patients is not None and "person_id" in declared:
+            rows = rows.join(self._patients, "person_id", "left_semi").select(*declared)
         numbers = [column for column, kind in declared.items() if kind == "double"]
         if keep_nan or not numbers:
             return rows

@@ -93,10 +93,18 @@ def stored_chains(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> Dat
     return materialize(chain_visits(eligible_visits(tables, config), config))
 
 
+def presences(chains: DataFrame, keys: Sequence[str] = PATIENT_AT_SITE) -> DataFrame:
+    """The time covered by each key's chains, as spans that neither overlap nor touch."""
+    stays = chains.where(F.col("chain_start") < F.col("chain_end"))
+    bounds = "chain_start", "chain_end"
+    return merge_spans(stays, keys, *bounds).select(*keys, *bounds)
+
+
 def chain_membership(eligible: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Each eligible visit's id with the label and bounds of its chain."""
     # Chains can overlap, but the ranges in which their visits start can't.
-    starts = _chains(eligible, config).withColumn("starts_end", F.col("last_start") + MICROSECOND)
+    chains = materialize(_chains(eligible, config))
+    starts = chains.withColumn("starts_end", F.col("last_start") + MICROSECOND)
     return events_in_window(
         starts, eligible, "visit_start_datetime", end="starts_end", keys=PATIENT_AT_SITE
     ).select("visit_occurrence_id", CHAIN, "chain_start", "chain_end")

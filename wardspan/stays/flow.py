@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardspan.functions.numbers import sum_or_zero
-from wardspan.functions.times import MICROSECOND, elapsed
+from wardspan.config import PROTOCOL, StudyConfig
+from wardspan.functions.times import DAY, MICROSECOND, elapsed, event_time, seconds_between
 from wardspan.operators.frames import fill_zero
-from wardspan.operators.islands import merge_spans
+from wardspan.operators.intervals import events_overlapping
 from wardspan.operators.scans import Neighbour, asof_join
-from wardspan.stays.chaining import CHAIN, PATIENT_AT_SITE
+from wardspan.sources.scratch import materialize
+from wardspan.stays.chaining import CHAIN, PATIENT_AT_SITE, presences
 
 READMISSION_WINDOW = timedelta(days=30)
 _HEADCOUNTS = ("patients", "icu_patients")
@@ -25,10 +26,7 @@ def daily_icu_census(markers: DataFrame) -> DataFrame:
     counted_as = F.when(F.col("icu_level_care"), F.lit(list(_HEADCOUNTS))).otherwise(
         F.lit(["patients"])
     )
-    spans = markers.where(F.col("chain_start") < F.col("chain_end")).select(
-        *PATIENT_AT_SITE, "chain_start", "chain_end", F.explode(counted_as).alias("headcount")
-    )
-    presences = merge_spans(spans, [*PATIENT_AT_SITE, "headcount"], "chain_start", "chain_end")
+    counted = markers.withColumn("headcount", F.explode(counted_as))
     moves = [
         F.struct(
             F.date_add((F.col(bound) - MICROSECOND).cast("date"), 1).alias("day"),
@@ -38,11 +36,11 @@ def daily_icu_census(markers: DataFrame) -> DataFrame:
     ]
     # This window holds one row per calendar day, however large the site.
     by_day = Window.partitionBy("src_name").orderBy("day")
-    net = {name: sum_or_zero(F.when(F.col("headcount") == name, F.col("step"))) for name in _HEADCOUNTS}
     levels = (
-        presences.select("src_name", "headcount", F.inline(F.array(*moves)))
+        presences(counted, [*PATIENT_AT_SITE, "headcount"])
+        .select("src_name", "headcount", F.inline(F.array(*moves)))
         .groupBy("src_name", "day")
-        .agg(*(change.alias(name) for name, change in net.items()))
+        .agg(*(F.expr(f"sum(if(headcount = '{name}', step, 0)) AS {name}") for name in _HEADCOUNTS))
         .withColumns({name: F.sum(name).over(by_day) for name in _HEADCOUNTS})
         .withColumn("last_day", F.date_sub(F.lead("day").over(by_day), 1))
     )
@@ -79,3 +77,32 @@ def icu_readmissions(markers: DataFrame, within: timedelta = READMISSION_WINDOW)
             F.col("next.icu_level_care").alias("next_is_icu"),
         )
     )
+
+
+def hospital_free_days(
+    markers: DataFrame, deaths: DataFrame, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """For each ICU chain, the days of the follow-up from admission spent in and out of hospital.
+
+    Transfers and readmissions at any site count as days in hospital, and overlaps count once. As is
+    usual for this outcome, a patient who dies within the follow-up has no free days.
+    """
+    horizon = F.col("chain_start") + config.follow_up_days * DAY
+    followed = markers.where("icu_level_care").select(
+        CHAIN, "person_id", "chain_start", horizon.alias("chain_end")
+    )
+    admitted = materialize(presences(markers, ["person_id"])).toDF("person_id", "came", "went")
+    shared = seconds_between(F.greatest("came", "chain_start"), F.least("went", "chain_end"))
+    in_hospital = (
+        events_overlapping(followed, admitted, "came", "went")
+        .groupBy(CHAIN)
+        .agg((F.sum(shared).cast("double") / DAY.total_seconds()).alias("hospital_days"))
+    )
+    first_death = deaths.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
+    died = (event_time("death_date") <= F.col("chain_end")).eqNullSafe(True)
+    free = F.when(died, 0.0).otherwise(config.follow_up_days - F.col("hospital_days"))
+    return (
+        fill_zero(followed.join(in_hospital, CHAIN, "left"), ["hospital_days"])
+        .join(first_death, "person_id", "left")
+        .select(CHAIN, "hospital_days", died.alias("died"), free.alias("hospital_free_days"))
+    )

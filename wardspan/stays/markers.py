@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import icu_rule
+from wardspan.operators.frames import presence_flag
 from wardspan.session import concurrently
 from wardspan.sources.schemas import CHAIN_MARKERS
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables
-from wardspan.stays.chaining import chain_visits, eligible_visits
+from wardspan.stays.chaining import CHAIN, chain_visits, eligible_visits
 from wardspan.stays.monitoring import charted_events, monitoring_intensity, with_monitoring_rates
 from wardspan.stays.treatment import (
+    chains_with_procedure,
+    chains_with_vasopressor,
     icu_procedures,
     iv_vasopressors,
-    procedure_marker,
-    vasopressor_marker,
 )
 
 
@@ -51,12 +52,17 @@ def mark_chains(
         tables.spark,
         lambda: materialize(chains),
         lambda: icu_procedures(tables, procedure_concepts),
-        lambda: iv_vasopressors(tables, vasopressor_concepts),
+        lambda: materialize(iv_vasopressors(tables, vasopressor_concepts)),
         lambda: charted_events(tables),
     )
-    marked = monitoring_intensity(stored, charted, config)
-    marked = procedure_marker(marked, stored, procedures)
-    marked = vasopressor_marker(marked, stored, drugs)
+    marked, with_procedure, with_drug = concurrently(
+        tables.spark,
+        lambda: monitoring_intensity(stored, charted, config),
+        lambda: chains_with_procedure(stored, procedures),
+        lambda: chains_with_vasopressor(stored, drugs),
+    )
+    marked = presence_flag(marked, with_procedure, [CHAIN], "has_procedure")
+    marked = presence_flag(marked, with_drug, [CHAIN], "has_drugs")
     return with_icu_verdict(marked, config)
 
 

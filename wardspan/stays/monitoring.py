@@ -8,7 +8,7 @@ from wardspan.functions.clinical import combined_rate, monitoring_rule
 from wardspan.functions.numbers import hourly_rate
 from wardspan.functions.times import DAY, MINUTE, elapsed, index_start, minute_bucket, time_index
 from wardspan.operators.frames import fill_zero, stack
-from wardspan.operators.intervals import BLOCK, SEGMENT, SEGMENT_START, Segments
+from wardspan.operators.intervals import BLOCK, SEGMENT_START, Segments
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, WINDOW
@@ -57,52 +57,58 @@ def charting_digests(segments: Segments, events: DataFrame) -> DataFrame:
     return segments.summarize(timed, "charted_at", digest_aggregates(), by=["measured"])
 
 
-def counts_from_digests(segments: Segments, digests: DataFrame, keys: list[str]) -> DataFrame:
-    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event.
-
-    A segment contributes only what is new since the segment before it, if the window holds that
-    too. So a minute that a cut divides counts once, and common codes aren't repeated endlessly.
-    """
+def _with_novelty(digests: DataFrame) -> DataFrame:
+    """Add to each digest the minutes and codes that the one before it in its block lacks."""
     previous = F.lag(F.struct("measured", SEGMENT_START, "last_minute", "codes")).over(
         Window.partitionBy("person_id", BLOCK).orderBy("measured", SEGMENT_START)
     )
-    summaries = (
+    return (
         digests.selectExpr(
-            *SEGMENT,
-            "measured",
-            "rows",
-            "codes",
+            "* EXCEPT (minutes)",
             "size(minutes) AS minutes",
             "array_min(minutes) AS first_minute",
             "array_max(minutes) AS last_minute",
         )
         .withColumn("previous", previous)
         .selectExpr(
-            "*",
+            "* EXCEPT (previous)",
             f"if(previous.measured = measured, previous.{SEGMENT_START}, NULL) AS previous_start",
             "minutes - if(previous.last_minute = first_minute, 1, 0) AS new_minutes",
             "array_except(codes, previous.codes) AS new_codes",
         )
     )
-    contributions = segments.per_window(summaries).selectExpr(
-        *keys,
-        "measured",
-        "rows",
-        "first_minute",
-        "if(previous_start >= chain_start, new_minutes, minutes) AS minutes",
-        "posexplode_outer(if(previous_start >= chain_start, new_codes, codes)) AS (place, code)",
-    )
 
-    def total(column: str, kind: str) -> Column:
-        return F.expr(f"sum(if({kind} AND coalesce(place, 0) = 0, {column}, 0))")
 
-    return contributions.groupBy(keys).agg(
-        total("rows", "measured").alias("num_measurements"),
-        F.count_distinct("code").alias("num_measurement_types"),
-        total("minutes", "measured").alias("distinct_minute_events"),
-        total("rows", "NOT measured").alias("num_observations"),
-        total("minutes", "NOT measured").alias("obs_distinct_minute_events"),
-        F.min("first_minute").alias("first_minute"),
+def counts_from_digests(segments: Segments, digests: DataFrame, keys: list[str]) -> DataFrame:
+    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event.
+
+    A window's first digest in a block counts whole, and each later one adds only what is new. So a
+    minute that a cut divides counts once, and a window collects at most one code list per block.
+    """
+    later = "previous_start >= chain_start"
+    once = "coalesce(place, 0) = 0"
+    per_block = (
+        segments.per_window(_with_novelty(digests))
+        .selectExpr(
+            "*",
+            f"if({later}, NULL, codes) AS first_codes",
+            f"posexplode_outer(if({later}, new_codes, NULL)) AS (place, code)",
+        )
+        .groupBy("person_id", BLOCK, *keys, "measured", "first_codes", "code")
+        .agg(
+            F.expr(f"sum(if({once}, rows, 0)) AS rows"),
+            F.expr(f"sum(if({once}, if({later}, new_minutes, minutes), 0)) AS minutes"),
+            F.expr("min(first_minute) AS first_minute"),
+        )
+    )
+    codes = "array_union(flatten(collect_list(first_codes)), collect_set(code))"
+    return per_block.groupBy(keys).agg(
+        F.expr("sum(if(measured, rows, 0)) AS num_measurements"),
+        F.expr(f"CAST(size({codes}) AS bigint) AS num_measurement_types"),
+        F.expr("sum(if(measured, minutes, 0)) AS distinct_minute_events"),
+        F.expr("sum(if(measured, 0, rows)) AS num_observations"),
+        F.expr("sum(if(measured, 0, minutes)) AS obs_distinct_minute_events"),
+        F.expr("min(first_minute) AS first_minute"),
     )
 
 

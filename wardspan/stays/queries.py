@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.sources.jdbc import Database
+from wardspan.operators.frames import presence_flag
+from wardspan.sources.jdbc import Database, scan_jdbc
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays import chaining, flow, monitoring, treatment
@@ -14,13 +15,21 @@ from wardspan.stays.markers import stored_markers
 
 
 def database_visit_extract(
-    spark: SparkSession, database: Database | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession,
+    database: Database | None = None,
+    config: StudyConfig = PROTOCOL,
+    query: str | None = None,
 ) -> DataFrame:
     """The eligible visits of a database, by default the one named in the environment.
 
-    They are stored at once, so the database is read a single time and isn't needed afterwards.
+    They come from its visit table, or from the result of a ``query`` with the same columns. They
+    are stored at once, so the database is read a single time and isn't needed afterwards.
     """
-    tables = ClinicalTables(spark, database or Database.from_environment())
+    database = database or Database.from_environment()
+    tables = ClinicalTables(spark, database)
+    if query:
+        visits = scan_jdbc(spark, database, query=query, split_by="visit_occurrence_id")
+        tables = tables.replacing(visit_occurrence=visits)
     return materialize(eligible_visits(tables, config))
 
 
@@ -50,8 +59,8 @@ def procedure_marker(
     """Whether an intensive-care procedure was done during each stay."""
     tables = ClinicalTables(spark, source)
     chains = stored_chains(tables, config)
-    procedures = treatment.icu_procedures(tables)
-    return treatment.procedure_marker(chains.select(CHAIN), chains, procedures)
+    matches = treatment.chains_with_procedure(chains, treatment.icu_procedures(tables))
+    return presence_flag(chains.select(CHAIN), matches, [CHAIN], "has_procedure")
 
 
 def vasopressor_marker(
@@ -60,8 +69,9 @@ def vasopressor_marker(
     """Whether each stay overlaps an intravenous vasopressor."""
     tables = ClinicalTables(spark, source)
     chains = stored_chains(tables, config)
-    drugs = treatment.iv_vasopressors(tables)
-    return treatment.vasopressor_marker(chains.select(CHAIN), chains, drugs)
+    drugs = materialize(treatment.iv_vasopressors(tables))
+    matches = treatment.chains_with_vasopressor(chains, drugs)
+    return presence_flag(chains.select(CHAIN), matches, [CHAIN], "has_drugs")
 
 
 def vasopressor_hours(
@@ -103,3 +113,11 @@ def icu_readmissions(
 ) -> DataFrame:
     """Each ICU stay with the patient's next admission within 30 days, at any site."""
     return flow.icu_readmissions(stored_markers(ClinicalTables(spark, source), config))
+
+
+def hospital_free_days(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Each ICU stay's days alive and out of hospital, an outcome that also ranks the survivors."""
+    tables = ClinicalTables(spark, source)
+    return flow.hospital_free_days(stored_markers(tables, config), tables.read("death"), config)

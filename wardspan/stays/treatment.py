@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.functions.times import DAY, elapsed, event_time, seconds_between, time_index, to_hours
-from wardspan.operators.frames import attach_features, fill_zero, presence_flag, stack
+from wardspan.operators.frames import attach_features, fill_zero, stack
 from wardspan.operators.intervals import chains_overlapped, events_in_window, events_overlapping
 from wardspan.operators.islands import merge_spans
 from wardspan.operators.lookups import events_in_concept_set
@@ -56,16 +56,14 @@ def iv_vasopressors(tables: ClinicalTables, concepts: DataFrame | None = None) -
     ).where(F.col("drug_start").isNotNull())
 
 
-def procedure_marker(base: DataFrame, chains: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Add ``has_procedure`` to ``base``: whether a procedure was done during the row's chain."""
-    done = events_in_window(chains.select(*WINDOW), procedures, "procedure_time")
-    return presence_flag(base, done, [CHAIN], "has_procedure")
+def chains_with_procedure(chains: DataFrame, procedures: DataFrame) -> DataFrame:
+    """The labels, with repeats, of the chains during which one of the ``procedures`` was done."""
+    return events_in_window(chains.select(*WINDOW), procedures, "procedure_time").select(CHAIN)
 
 
-def vasopressor_marker(base: DataFrame, chains: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Add ``has_drugs`` to ``base``: whether an exposure overlaps or ends as the row's chain starts."""
-    exposed = chains_overlapped(chains.select(*WINDOW), drugs, "drug_start", "drug_end")
-    return presence_flag(base, exposed, [CHAIN], "has_drugs")
+def chains_with_vasopressor(chains: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The labels, with repeats, of the chains that an exposure overlaps or lasts until."""
+    return chains_overlapped(chains.select(*WINDOW), drugs, "drug_start", "drug_end").select(CHAIN)
 
 
 def vasopressor_hours(chains: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -129,9 +127,8 @@ def _inside_out(chains: DataFrame, drugs: DataFrame) -> DataFrame:
 def _courses(chains: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per chain, the number and total length of uninterrupted stretches on vasopressors."""
     infusions = drugs.where(F.col("drug_start") < F.col("drug_end"))
-    courses = merge_spans(infusions, ["person_id"], "drug_start", "drug_end").selectExpr(
-        "person_id", "chain_start AS course_start", "chain_end AS course_end"
-    )
+    merged = materialize(merge_spans(infusions, ["person_id"], "drug_start", "drug_end"))
+    courses = merged.selectExpr("person_id", "chain_start AS course_start", "chain_end AS course_end")
     clipped = seconds_between(
         F.greatest("course_start", "chain_start"), F.least("course_end", "chain_end")
     )

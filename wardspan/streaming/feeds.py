@@ -23,20 +23,29 @@ def open_feed(
 
 
 def replay(
-    tables: ClinicalTables, table: str, folder: str, batches: int = REPLAY_BATCHES
+    tables: ClinicalTables,
+    table: str,
+    folder: str,
+    batches: int = REPLAY_BATCHES,
+    follow: bool = True,
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A folder of files is streamed where it lies, and later runs pick up the files added to it.
-    Any other table is first cut into files under ``folder``, once for all runs.
+    A folder of files is streamed where it lies if it has enough of them, or if later runs are to
+    ``follow`` the files added to it. Any other table is first cut into files under ``folder``,
+    once for all runs.
     """
     spark, path = tables.spark, tables.path(table)
     rows = tables.read(table, keep_nan=True)
-    if path is None or not files.is_folder(spark, path):
+    in_place = path is not None and files.is_folder(spark, path)
+    if not (in_place and (follow or _file_count(spark, path) >= batches)):
         path = files.join(folder, "feeds", table)
         if not files.is_complete(spark, path):
             per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
             rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="overwrite")
             files.mark_complete(spark, path)
-    waiting = files.listing(spark, [path]).count()
-    return open_feed(spark, path, table, math.ceil(waiting / batches))
+    return open_feed(spark, path, table, math.ceil(_file_count(spark, path) / batches))
+
+
+def _file_count(spark: SparkSession, folder: str) -> int:
+    return files.listing(spark, [folder]).count()

@@ -13,7 +13,7 @@ from wardspan.operators.intervals import BLOCK, SEGMENT, SEGMENT_START, Segments
 from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
-from wardspan.sources.scratch import cached
+from wardspan.sources.scratch import stored_and_cached
 from wardspan.stays import monitoring
 from wardspan.stays.chaining import CHAIN
 from wardspan.streaming.evidence import update_from_evidence
@@ -68,7 +68,7 @@ def chain_monitoring(
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         patients = batch.select("person_id").distinct()
-        with cached(chains.join(patients, "person_id", "left_semi")) as known:
+        with stored_and_cached(chains.join(patients, "person_id", "left_semi")) as known:
             segments = Segments(known)
             touched = update_from_evidence(
                 digests,

@@ -24,7 +24,8 @@ def _streamed(
 ) -> tuple[ClinicalTables, str]:
     """The source's tables with the named ones as streams, and the job's folder."""
     tables, folder = ClinicalTables(spark, source), output or scratch_path(spark, "stream")
-    feeds = concurrently(spark, *(partial(replay, tables, name, folder) for name in names))
+    replays = (partial(replay, tables, name, folder, follow=bool(output)) for name in names)
+    feeds = concurrently(spark, *replays)
     return tables.replacing(**dict(zip(names, feeds))), folder
 
 

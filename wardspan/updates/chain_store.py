@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
+from wardspan.operators.frames import distinct_keys
 from wardspan.operators.intervals import count_in_windows
 from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
@@ -46,9 +47,8 @@ class ChainStore:
 
     def refresh_patients(self, patients: DataFrame, tables: ClinicalTables) -> None:
         """Chain and mark the visits of ``patients`` anew, and drop their chains that vanished."""
-        visits = tables.read("visit_occurrence").join(patients, "person_id", "left_semi")
         outdated = self.current().join(patients, "person_id", "left_semi")
-        self._table.upsert(self._marked(tables.replacing(visit_occurrence=visits)), outdated)
+        self._table.upsert(self._marked(tables.for_patients(patients)), outdated)
 
     def refresh_measurements(self, delivery: DataFrame, tables: ClinicalTables) -> None:
         """Recount the chains that a ``delivery`` falls in, from ``tables`` that already include it."""
@@ -59,7 +59,9 @@ class ChainStore:
             .where("arrived > 0")
             .drop("arrived", *COUNTS)
         )
-        recounted = monitoring_intensity(touched, charted_events(tables), self._config)
+        patients = materialize(distinct_keys(touched, ["person_id"]))
+        events = charted_events(tables.for_patients(patients))
+        recounted = monitoring_intensity(touched, events, self._config)
         self._table.upsert(with_icu_verdict(recounted, self._config))
 
     def _marked(self, tables: ClinicalTables) -> DataFrame:

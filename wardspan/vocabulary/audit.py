@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.functions.numbers import sum_or_zero
-from wardspan.operators.frames import fill_zero, stack, stack_labelled
+from wardspan.operators.frames import distinct_keys, fill_zero, stack, stack_labelled
 from wardspan.operators.graphs import shortest_paths
 from wardspan.operators.lookups import events_in_concept_set
 from wardspan.sources.scratch import materialize
@@ -71,29 +71,28 @@ def concept_usage_rollup(tables: ClinicalTables) -> DataFrame:
     """Records and distinct patients under every concept, its descendants included.
 
     Events are first folded to one row per patient and code, so the hierarchy multiplies those rows
-    and not the events. A patient has at most one such row per code in use, however many events,
-    which makes it safe to gather them and count each patient once without a second wide shuffle.
+    and not the events, and only its part above the codes in use takes part. A patient has at most
+    one such row per code, which makes it safe to store them together; their repeats under a common
+    ancestor then mostly merge before the next shuffle.
     """
+    events = stack(_coded_events(tables, name) for name in EVENT_CODES)
+    usage = materialize(events.groupBy("person_id", "code").count().hint("rebalance", "person_id"))
     concepts = tables.read("concept", "concept_id")
     listed = tables.read("concept_ancestor").toDF("concept_id", "code")
-    itself = concepts.withColumn("code", F.col("concept_id"))
     falls_under = materialize(
-        listed.join(concepts, "concept_id", "left_semi").unionByName(itself).distinct()
+        listed.join(concepts, "concept_id", "left_semi")
+        .unionByName(concepts.withColumn("code", F.col("concept_id")))
+        .join(distinct_keys(usage, ["code"]), "code", "left_semi")
+        .distinct()
     )
-    usage = stack(_coded_events(tables, name) for name in EVENT_CODES)
     direct = F.when(F.col("code") == F.col("concept_id"), F.col("count"))
     return (
-        usage.groupBy("person_id", "code")
-        .count()
-        .repartition("person_id")
-        .join(falls_under, "code")
-        .groupBy("concept_id", "person_id")
-        .agg(F.sum(direct).alias("direct"), F.sum("count").alias("total"))
+        usage.join(falls_under, "code")
         .groupBy("concept_id")
         .agg(
-            sum_or_zero("direct").alias("direct_events"),
-            F.sum("total").alias("total_events"),
-            F.count("*").alias("total_persons"),
+            sum_or_zero(direct).alias("direct_events"),
+            F.sum("count").alias("total_events"),
+            F.count_distinct("person_id").alias("total_persons"),
         )
     )
 
