@@ -20,8 +20,9 @@ from wardspan.sources.schemas import INPUT_TABLES
 
 PATIENTS = [-7, -(2**63), 2**63 - 1, *range(1, 38)]
 # Clocks went forward in the session's zone on 10 March; the later date falls in the same cells.
-ANCHORS = [datetime(2024, 3, 8), datetime(2024, 3, 8) + timedelta(days=CELLS), datetime(1969, 12, 29)]
-LEFT_OPEN = datetime(2031, 12, 31)
+SPRING = datetime(2024, 3, 8)
+ANCHORS = [SPRING, SPRING + timedelta(days=CELLS), datetime(1969, 12, 29)]
+LEFT_OPEN = timedelta(days=2854)
 HOURS = [-30, -7, -1, 0, 0, 0.01, 1, 2, 6, 6, 12, 24, 25, 60, 900]
 NUDGES = [0, 0, 0, 0, 1e-6, 20, 40, 59.999999, 1800]
 VALUES = [None, float("nan"), 0.0, 3.9, 29.9, 30.0, 50.0, 69.9, 70.0, 70.1, 179.9, 180.0, 1000.0]
@@ -40,7 +41,8 @@ class _Records:
         listed = "SELECT concept_id FROM code_list WHERE list_name {}"
         self.glucose = codes(listed.format("= 'glucose'"))
         self.conditions = codes(listed.format("NOT IN ('glucose', 'insulin')"))
-        self.drugs = codes(listed.format("= 'insulin'")) + codes(definition("vasopressor_concept_set"))
+        self.drugs = codes(listed.format("= 'insulin'"))
+        self.drugs += codes(definition("vasopressor_concept_set"))
         self.procedures = codes(definition("procedure_concept_set"))
         self.routes = codes(
             "SELECT concept_id FROM concept"
@@ -60,7 +62,7 @@ class _Records:
     def span(self) -> tuple[datetime, datetime]:
         start = self.instant()
         if self.random.random() < 0.01:
-            return start, max(LEFT_OPEN - ANCHORS[0] + start, start)
+            return start, start + LEFT_OPEN
         return start, start + timedelta(hours=self.pick(HOURS), seconds=self.pick(NUDGES))
 
     def add(self, table: str, *values) -> None:
@@ -89,16 +91,18 @@ class _Records:
             time, code = self.instant(), pick([*self.glucose, 0, 1, 2, 3, 4, 5, None])
             loaded = maybe((time + timedelta(days=pick([1, 2, 200]))).date())
             unit = pick(["mg/dL", " MMOL/l ", "", None])
-            self.add("measurement", patient, code, time.date(), maybe(time), pick(VALUES), unit, loaded)
+            result = maybe(time), pick(VALUES), unit
+            self.add("measurement", patient, code, time.date(), *result, loaded)
         for _ in range(pick([0, 60])):
             time = self.instant()
-            self.add("observation", patient, maybe(1), maybe(time.date()), maybe(time), pick(["", "NA"]))
+            self.add("observation", patient, *map(maybe, (1, time.date(), time)), pick(["", "NA"]))
         for _ in range(pick([0, 4, 40])):
             times = (maybe(value) for time in self.span() for value in (time.date(), time))
-            self.add("drug_exposure", patient, maybe(pick(self.drugs)), maybe(pick(self.routes)), *times)
+            drug, route = maybe(pick(self.drugs)), maybe(pick(self.routes))
+            self.add("drug_exposure", patient, drug, route, *times)
         for _ in range(pick([0, 3])):
-            time = self.instant()
-            self.add("procedure_occurrence", patient, pick(self.procedures), time.date(), maybe(time))
+            time, code = self.instant(), pick(self.procedures)
+            self.add("procedure_occurrence", patient, code, time.date(), maybe(time))
             self.add("condition_occurrence", patient, pick(self.conditions), maybe(time.date()))
 
     def add_correction(self) -> None:
@@ -123,6 +127,7 @@ def add_awkward_rows(sample: Path, folder: Path, seed: int = 0) -> None:
         records.add_correction()
     for name in INPUT_TABLES:
         added = arrow_table(name, records.tables[name])
-        table = pa.concat_tables([pq.read_table(sample / f"{name}.parquet").cast(added.schema), added])
+        given = pq.read_table(sample / f"{name}.parquet").cast(added.schema)
+        table = pa.concat_tables([given, added])
         shuffled = records.random.sample(range(len(table)), len(table))
         pq.write_table(table.take(shuffled), folder / f"{name}.parquet")

@@ -23,7 +23,9 @@ def simulate(count: int, seed: int = 0, site_spread: float = 0.7) -> pd.DataFram
             "src_name": np.maximum(draw.integers(-1, 8, count), 1).astype("int32"),
             "age_decades": draw.integers(-40, 35, count) / 10,
             "comorbidity_score": draw.poisson(1.5, count),
-            **{name: draw.integers(0, 2, count) for name in ("male", "icu_procedure", "vasopressor")},
+            "male": draw.integers(0, 2, count),
+            "icu_procedure": draw.integers(0, 2, count),
+            "vasopressor": draw.integers(0, 2, count),
             "hypoglycemic": (category == 1).astype(int),
             "hyperglycemic": (category == 2).astype(int),
             "twa_glucose": np.array([120.0, 50.0, 250.0])[category],

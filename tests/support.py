@@ -67,7 +67,7 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the source's tables loaded under their names."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [f"{source}/{name}.parquet"])
+        connection.execute(f"CREATE TABLE {name} AS FROM '{source}/{name}.parquet'")
     return connection
 
 

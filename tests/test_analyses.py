@@ -8,13 +8,12 @@ from numpy.testing import assert_allclose
 from tests.simulation import TERMS, assert_good_clusters, simulate, to_pandas, to_spark
 from tests.support import rows_of
 from wardspan.definitions import definition
-from wardspan.models import checks, prediction, queries, treatment
+from wardspan.models import checks, matching, prediction, propensity, queries
 from wardspan.reports.thresholds import RATE
 
 
 def area_under_curve(score: pd.Series, truth: pd.Series) -> float:
-    positives = truth.sum()
-    return (score.rank()[truth].sum() - positives * (positives + 1) / 2) / positives / (~truth).sum()
+    return (score.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
 
 
 def test_the_classifier_is_calibrated_and_beats_the_rate_alone(spark, source, sql):
@@ -56,8 +55,8 @@ def test_the_time_varying_model_has_stable_weights(spark, source):
 
 
 def test_balance_equals_its_definition_and_improves_with_adjustment(spark):
-    scored = treatment.with_propensity(to_spark(spark, simulate(2000).assign(male=1)))
-    pairs = treatment.propensity_matched_pairs(scored)
+    scored = propensity.with_propensity(to_spark(spark, simulate(2000).assign(male=1)))
+    pairs = matching.propensity_matched_pairs(scored)
     found = to_pandas(checks.covariate_balance(scored, pairs), "term").set_index("term")
     stays, matches = to_pandas(scored, "person_id"), rows_of(pairs.dropna())
     matched = stays.person_id.isin([person for pair in matches for person in pair[:2]])

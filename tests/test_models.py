@@ -7,7 +7,16 @@ from numpy.testing import assert_allclose
 
 from tests.simulation import TERMS, assert_good_clusters, expit, simulate, to_pandas, to_spark
 from tests.support import assert_same_rows, rows_of
-from wardspan.models import bootstrap, imputation, mixture, prediction, sites, survival, treatment
+from wardspan.models import (
+    bootstrap,
+    imputation,
+    matching,
+    mixture,
+    prediction,
+    propensity,
+    sites,
+    survival,
+)
 from wardspan.models.trajectories import k_means
 from wardspan.reports.thresholds import RATE
 
@@ -67,8 +76,9 @@ def test_cox_model_without_deaths_finds_no_effect(spark, count):
 
 def test_propensities_and_weights(spark):
     stays = simulate(500)
-    found = to_pandas(treatment.with_propensity(to_spark(spark, stays)), "person_id")
-    expected, share = expit(design(stays) @ logistic_by_hand(stays, "insulin")), stays.insulin.mean()
+    found = to_pandas(propensity.with_propensity(to_spark(spark, stays)), "person_id")
+    expected = expit(design(stays) @ logistic_by_hand(stays, "insulin"))
+    share = stays.insulin.mean()
     assert_allclose(found.propensity, expected, rtol=1e-5)
     assert found.propensity.mean() == pytest.approx(share, abs=1e-9)
     weights = np.where(stays.insulin, share / expected, (1 - share) / (1 - expected))
@@ -77,9 +87,9 @@ def test_propensities_and_weights(spark):
 
 @pytest.mark.parametrize("insulin", [0, 1])
 def test_propensity_is_certain_if_all_are_treated_alike(spark, insulin):
-    scored = treatment.with_propensity(to_spark(spark, simulate(9).assign(insulin=insulin)))
+    scored = propensity.with_propensity(to_spark(spark, simulate(9).assign(insulin=insulin)))
     assert set(rows_of(scored.select("propensity", "stabilized_weight"))) == {(insulin, 1.0)}
-    assert treatment.propensity_matched_pairs(scored).count() == 9 * insulin
+    assert matching.propensity_matched_pairs(scored).count() == 9 * insulin
 
 
 def test_matching_leaves_no_closer_pair_behind(spark):
@@ -88,8 +98,8 @@ def test_matching_leaves_no_closer_pair_behind(spark):
     stays.loc[crowded, "src_name"] = 1
     stays["propensity"] = np.where(crowded, 0.5, draw.beta(2 + stays.insulin, 3))
     scored = to_spark(spark, stays)
-    pairs = sorted(rows_of(treatment.propensity_matched_pairs(scored)))
-    assert pairs == sorted(rows_of(treatment.propensity_matched_pairs(scored.repartition(3))))
+    pairs = sorted(rows_of(matching.propensity_matched_pairs(scored)))
+    assert pairs == sorted(rows_of(matching.propensity_matched_pairs(scored.repartition(3))))
 
     people = stays.set_index("person_id").assign(distance=np.inf)
     assert [pair[0] for pair in pairs] == list(people.index[people.insulin == 1])
@@ -98,13 +108,13 @@ def test_matching_leaves_no_closer_pair_behind(spark):
     assert list(people.src_name[controls]) == list(people.src_name[treated]) == site
     assert (list(people.propensity[treated]), list(people.propensity[controls])) == (own, other)
     distances = np.abs(np.subtract(own, other))
-    assert distances.max() <= treatment.CALIPER
+    assert distances.max() <= matching.CALIPER
     people.loc[treated, "distance"] = people.loc[controls, "distance"] = distances
     for _, group in people.groupby("src_name"):
         a, b = (group[group.insulin == arm] for arm in (1, 0))
         apart = np.abs(np.subtract.outer(a.propensity.to_numpy(), b.propensity.to_numpy()))
         settled = np.minimum.outer(a.distance.to_numpy(), b.distance.to_numpy())
-        assert not (apart + 5e-5 < np.minimum(settled, treatment.CALIPER)).any()
+        assert not (apart + 5e-5 < np.minimum(settled, matching.CALIPER)).any()
 
 
 def test_risks_come_from_the_other_folds_alone(spark):
@@ -135,12 +145,12 @@ def test_raking_equals_raking_every_row(spark):
     factors = [stays.age_decades >= 0.5, stays.comorbidity_score >= 2, stays.vasopressor == 1]
     weight, site = pd.Series(1.0, stays.index), stays.src_name
     for factor in factors * 25:
-        share = weight.groupby([site, factor]).transform("sum") / weight.groupby(site).transform("sum")
-        weight *= factor.map(factor.value_counts(normalize=True)) / share
-    total = weight.groupby(site).sum()
+        level, whole = (weight.groupby(keys).transform("sum") for keys in ([site, factor], site))
+        weight *= factor.map(factor.value_counts(normalize=True)) / (level / whole)
+    total, dead = weight.groupby(site).sum(), (weight * stays.status).groupby(site).sum()
     found = to_pandas(sites.site_standardized_mortality(to_spark(spark, stays)), "src_name")
     assert_allclose(found.crude_mortality, stays.status.groupby(site).mean())
-    assert_allclose(found.standardized_mortality, (weight * stays.status).groupby(site).sum() / total)
+    assert_allclose(found.standardized_mortality, dead / total)
     assert_allclose(found.effective_persons, total**2 / (weight**2).groupby(site).sum())
 
 

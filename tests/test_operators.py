@@ -94,7 +94,7 @@ def test_interval_joins(spark, seed):
 def test_running_aggregates_equal_plain_windows(spark, seed):
     draw = random.Random(seed)
     values = [None, None, *range(-5, 5)]
-    rows = [(key, place, draw.choice(values)) for key in "ab" for place in draw.sample(range(99), 40)]
+    rows = [(key, n, draw.choice(values)) for key in "ab" for n in draw.sample(range(99), 40)]
     frame = small_frame(spark, rows, "key string, place int, value long")
     specs = {
         f"{fold}_{following}_{inclusive}": scans.Running(fold, "value", following, inclusive)
@@ -127,9 +127,13 @@ def test_asof_join_respects_direction_ties_and_reach(spark):
         ["key"],
         "asked",
         "seen",
-        {"earlier": scans.Neighbour(False, True, reach), "later": scans.Neighbour(True, False, reach)},
+        {
+            "earlier": scans.Neighbour(later=False, inclusive=True, within=reach),
+            "later": scans.Neighbour(later=True, inclusive=False, within=reach),
+        },
     )
-    expected = [(None, None), (5, None), (5, None), (None, 9), (9, None), (None, None), (None, None)]
+    neither = (None, None)
+    expected = [neither, (5, None), (5, None), (None, 9), (9, None), neither, neither]
     assert_same_rows(
         rows_of(joined.select("key", "asked", "earlier.value", "later.value")),
         [probe + found for probe, found in zip(probes, expected)],

@@ -41,7 +41,8 @@ def test_histogram_bins_include_their_upper_edge(spark, values, expected):
 def test_totals_and_sweep_have_rows_even_without_stays(spark):
     nothing = small_frame(spark, [], ddl(CHAIN_MARKERS))
     assert rows_of(diagnostics.reason_totals(nothing)) == [(0, 0, 0, 0)]
-    assert [row[3:] for row in rows_of(tuning.threshold_sweep(nothing))] == [(0, 0, None, None)] * 48
+    sweep = rows_of(tuning.threshold_sweep(nothing))
+    assert [row[3:] for row in sweep] == [(0, 0, None, None)] * 48
 
 
 def test_approximate_thresholds_of_a_site_larger_than_the_sketch(spark):

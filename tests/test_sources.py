@@ -14,7 +14,7 @@ from tests.ward import Ward
 from wardspan import ClinicalTables, Database, Namespace
 from wardspan.operators.frames import small_frame
 from wardspan.quality.queries import visit_screening
-from wardspan.sources import jdbc, scratch
+from wardspan.sources import files, jdbc, scratch
 from wardspan.sources.catalog import Layout, publish_table
 from wardspan.sources.csv_files import read_csv, write_csv
 from wardspan.sources.keyed_table import KeyedTable
@@ -84,7 +84,8 @@ def test_csv_keeps_every_value_and_replaces_earlier_files(spark, tmp_path):
 def test_csv_from_other_tools_is_read_but_a_wrong_header_is_not(spark, tmp_path):
     path = tmp_path / "other.csv"
     path.write_text("id,time,rate,flag\n1,2024-01-01T10:00:00Z,2,TRUE\n")
-    assert rows_of(read_csv(spark, str(path), COLUMNS)) == [(1, datetime(2024, 1, 1, 10), 2.0, True)]
+    (row,) = rows_of(read_csv(spark, str(path), COLUMNS))
+    assert row == (1, datetime(2024, 1, 1, 10), 2.0, True)
     path.write_text("rate,time,id,flag\n1,2024-01-01T10:00:00Z,2,TRUE\n")
     with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
         read_csv(spark, str(path), COLUMNS).collect()
@@ -101,6 +102,13 @@ def test_publishing_replaces_everything_and_lays_the_table_out(spark):
     assert publish_table(table, None, "stays") is None
 
 
+def test_publishing_replaces_the_files_of_a_table_that_the_catalog_forgot(spark, tmp_path):
+    publish_table(spark.range(5), "forgotten", "stays", folder=str(tmp_path))
+    spark.sql("DROP TABLE forgotten.stays")
+    assert list(tmp_path.rglob("*.parquet"))
+    assert publish_table(spark.range(2), "forgotten", "stays", folder=str(tmp_path)).count() == 2
+
+
 def test_tables_can_be_read_from_a_catalog_namespace(spark, small_source):
     deaths = ClinicalTables(spark, small_source).read("death")
     publish_table(deaths, "records", "death")
@@ -118,20 +126,22 @@ def test_a_database_table_or_query_comes_back_unchanged(spark, database):
     assert_same_rows(rows_of(table), DELICATE)
     query = jdbc.scan_jdbc(spark, database, query="SELECT id, taken FROM omop.delicate WHERE flag")
     assert rows_of(query) == [DELICATE[0][:2]]
-    assert jdbc.has_table(spark, database, "delicate") and not jdbc.has_table(spark, database, "other")
+    assert jdbc.has_table(spark, database, "delicate")
+    assert not jdbc.has_table(spark, database, "other")
 
 
 def test_visits_from_a_database_equal_those_from_files(spark, source, database):
     tables = ClinicalTables(spark, source)
     jdbc.write_jdbc(tables.read("visit_occurrence"), database, "visit_occurrence")
-    extract = database_visit_extract(spark, database)
-    assert_same_rows(rows_of(extract), rows_of(eligible_visits(tables)))
+    for query in (None, "SELECT * FROM omop.visit_occurrence WHERE visit_concept_id > 0"):
+        extract = database_visit_extract(spark, database, query=query)
+        assert_same_rows(rows_of(extract), rows_of(eligible_visits(tables)))
 
 
 def test_a_connection_is_closed_after_a_failure(spark, database):
-    with pytest.raises(Exception, match="Syntax error"), jdbc.connect(spark, database) as connection:
-        connection.createStatement().execute("nonsense")
-    assert connection.isClosed()
+    with pytest.raises(Exception, match="Syntax error"), jdbc.connect(spark, database) as opened:
+        opened.createStatement().execute("nonsense")
+    assert opened.isClosed()
 
 
 def test_database_settings_come_from_the_environment_and_stay_out_of_logs():
@@ -151,6 +161,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.table("three_numbers").count() == 3
 
 
+def test_a_working_copy_leaves_nothing_behind(spark):
+    copies = files.join(scratch.shared_folder(spark), "*", "working-copy-*")
+    with scratch.working_copy(spark.range(3)) as numbers:
+        assert numbers.count() == 3 and files.glob(spark, copies)
+    assert not numbers.storageLevel.useMemory and not files.glob(spark, copies)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,4 @@
-"""Streams that get their rows in random order, stop in mid-batch and resume lose and double nothing."""
+"""Streams lose and double nothing when rows come in random order and a batch is interrupted."""
 
 import random
 import shutil

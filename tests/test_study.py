@@ -17,8 +17,8 @@ from wardspan.sources.jdbc import scan_jdbc
 
 
 def two_site_ward() -> Ward:
-    ward = Ward().patient("first").visits((0, 10), (18, 30), site="10").procedure(1).glucose((1, 99))
-    return ward.patient("second").visits((0, 5), site="2")
+    ward = Ward().patient("first").visits((0, 10), (18, 30), site="10")
+    return ward.procedure(1).glucose((1, 99)).patient("second").visits((0, 5), site="2")
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -39,10 +39,10 @@ def ward_source(tmp_path):
     return two_site_ward().write(tmp_path / "source")
 
 
-def test_one_command_runs_the_study_and_steps_can_follow_alone(spark, ward_source, tmp_path, caplog):
+def test_one_command_runs_the_study_and_steps_can_follow(spark, ward_source, tmp_path, caplog):
     out = tmp_path / "new" / "folder"
     options = ["--source", ward_source, "--output", str(out)]
-    with caplog.at_level(logging.INFO):
+    with caplog.at_level(logging.INFO, "wardspan"):
         assert main(["run", *options, "--gap-hours", "8", "--no-cohort", "--publish", "trial"]) == 0
     assert "The chain table has 2 chains" in caplog.text
     assert [row["src_name"] for row in csv_rows(out / outputs.SITE_SUMMARY)] == ["2", "10"]

@@ -12,7 +12,8 @@ from wardspan.sources.scratch import materialize
 
 
 def days_of(spark, stays, readings, doses, deaths):
-    admitted = small_frame(spark, stays, "person_id long, chain_start timestamp_ntz, chain_end timestamp_ntz")
+    bounds = "chain_start timestamp_ntz, chain_end timestamp_ntz"
+    admitted = small_frame(spark, stays, f"person_id long, {bounds}")
     return patient_days(
         admitted.withColumns(dict.fromkeys(["age_decades", "male", "prior_score"], F.lit(0))),
         small_frame(spark, readings, "person_id long, reading_time timestamp_ntz, glucose double"),
@@ -29,8 +30,8 @@ def test_a_day_knows_only_what_came_before_it(spark):
         doses=[(1, at(21)), (1, at(50)), (1, at(51)), (1, at(90))],
         deaths=[(1, at(120).date()), (1, at(240).date()), (2, at(24).date())],
     )
-    columns = "insulin", "insulin_days", "glucose_high", "glucose_low", "in_hospital", "dies_next_day"
-    assert sorted(rows_of(days.select("day", *columns))) == [
+    terms = "insulin", "insulin_days", "glucose_high", "glucose_low"
+    assert sorted(rows_of(days.select("day", *terms, "in_hospital", "dies_next_day"))) == [
         (1, 0, 0, 0, 0, True, 0),
         (2, 1, 1, 1, 0, True, 0),
         (3, 0, 1, 1, 0, True, 0),
@@ -52,7 +53,8 @@ def test_weighting_clears_insulin_of_the_harm_done_by_the_illness_it_treats(spar
             dosed = alive & (draw.random(count) < expit(1.5 * high - 1))
             high = draw.random(count) < expit(3 * sick - 0.7 * dosed - 1.2)
             doses += [(person, at(24 * day + 8)) for person in np.flatnonzero(dosed)]
-            readings += [(p, at(24 * day + 9), 250.0 if high[p] else 120.0) for p in np.flatnonzero(alive)]
+            glucose = np.where(high, 250.0, 120.0)
+            readings += [(p, at(24 * day + 9), glucose[p]) for p in np.flatnonzero(alive)]
     stays = [(person, at(12), at(24 * 6)) for person in range(count)]
     days = materialize(days_of(spark, stays, readings, doses, deaths))
     weighted, unweighted = time_varying_insulin_effect(days).collect()

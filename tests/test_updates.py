@@ -49,7 +49,8 @@ def test_a_chain_refresh_survives_a_stop_and_a_repeat(spark, small_source, tmp_p
 
     touched = """
         SELECT person_id FROM visit_correction
-        UNION SELECT person_id FROM visit_occurrence SEMI JOIN visit_correction USING (visit_occurrence_id)
+        UNION SELECT person_id FROM visit_occurrence
+        SEMI JOIN visit_correction USING (visit_occurrence_id)
     """
     first, _, last = sorted(Path(tmp_path, "chains").glob("*.changes"))
     rewritten = rows_of(spark.read.parquet(str(first)).select("person_id").dropna())
@@ -58,6 +59,7 @@ def test_a_chain_refresh_survives_a_stop_and_a_repeat(spark, small_source, tmp_p
 
 
 def test_a_late_delivery_applied_twice_counts_once(spark, small_source, tmp_path):
+    folder = str(tmp_path)
     for _ in range(2):
-        changes = queries.refresh_markers_late_measurements(spark, small_source, output=str(tmp_path))
+        changes = queries.refresh_markers_late_measurements(spark, small_source, output=folder)
     assert assert_as_defined(changes, connect(small_source), "late_measurement_changes") > 0

@@ -58,17 +58,20 @@ case("never discharged", num_measurements=[3]).visits((0, YEAR_9999)).vitals(
 )
 case("procedure at admission", has_procedure=[True]).visits((8, 20)).procedure(8)
 case("procedure at discharge", has_procedure=[False]).visits((8, 20)).procedure(20)
-case("procedure without time", has_procedure=[False]).visits((8, 20)).procedure(None, date(2024, 1, 1))
+case("procedure without time", has_procedure=[False]).visits((8, 20)).procedure(
+    None, date(2024, 1, 1)
+)
 case("drug until admission", has_drugs=[True]).visits((8, 20)).infusion(2, 8)
 case("drug from discharge", has_drugs=[False]).visits((8, 20)).infusion(20, 22)
 case("drug never stopped", has_drugs=[True]).visits((9000, 9010)).infusion(2, YEAR_9999)
-case("drug not by vein", has_drugs=[False]).visits((8, 20)).infusion(9, 10, ORAL).infusion(9, 10, None)
+case("drug by mouth", has_drugs=[False]).visits((8, 20)).infusion(9, 10, ORAL)
+case("drug without a route", has_drugs=[False]).visits((8, 20)).infusion(9, 10, None)
 case("zero length", has_drugs=[True], meas_per_hour=[0.0]).visits((5, 5)).infusion(4, 6)
 case("reversed", hospital_los_hours=[-6.0], meas_per_hour=[0.0]).visits((10, 4))
 case("insulin after discharge", insulin_count=[2], insulin_adm_cat_24h=["1-2"]).visits(
     (0, 10)
 ).insulin(0, 23, 24)
-case("weighted average", twa_glucose=[3600 / 22], first_measurement=[at(2)]).visits((0, 48)).glucose(
+case("weighted mean", twa_glucose=[3600 / 22], first_measurement=[at(2)]).visits((0, 48)).glucose(
     (2, 100), (8, 200), (20, 150), (24, 999)
 )
 case("null reading", twa_glucose=[1000 / 6]).visits((0, 10)).glucose((0, 100), (2, None), (6, 200))

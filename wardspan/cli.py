@@ -96,8 +96,8 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
     offered = {"config": _config(arguments), "output": arguments.output}
-    accepted = offered.keys() & inspect.signature(job).parameters
-    result = job(spark, parse_source(arguments.source), **{name: offered[name] for name in accepted})
+    accepted = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
+    result = job(spark, parse_source(arguments.source), **accepted)
     path = files.join(arguments.output, arguments.name)
     write_csv(materialize(result), path)
     logger.info("Wrote %s", path)

@@ -127,7 +127,7 @@ def adult_stays(
 def survival_outcomes(
     stays: DataFrame, deaths: DataFrame, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Add ``index_time``, ``death_date``, ``survival_time`` and ``status``, once per death report."""
+    """Add ``index_time``, ``death_date``, ``survival_time`` and ``status`` per death report."""
     index = clinical.index_time(F.col("first_measurement"), F.col("chain_start"))
     survival_time, status = clinical.censored_outcome(index, F.col("death_date"), config)
     return stays.join(deaths, "person_id", "left").withColumns(

@@ -2,8 +2,10 @@
 -- uses: icu_cohort
 WITH characteristics AS (
     SELECT insulin_bin = '1' AS treated, (sex = 'Male')::DOUBLE AS male, COLUMNS([
-        'age', 'twa_glucose', 'hospital_los_hours', 'comorbidity_score', 'has_procedure', 'has_drugs',
-        'diabetes', 'hypertension', 'heart_failure', 'copd', 'cancer', 'sepsis', 'malnutrition', 'vte',
+        'age', 'twa_glucose', 'hospital_los_hours', 'comorbidity_score', 'has_procedure',
+        'has_drugs',
+        'diabetes', 'hypertension', 'heart_failure', 'copd', 'cancer', 'sepsis', 'malnutrition',
+        'vte',
         'aki', 'endstage_renal_failure', 'liver_cirrhosis', 'ischemic_stroke'])::DOUBLE
     FROM (FROM icu_cohort UNION ALL BY NAME SELECT NULL AS insulin_bin)
 )
@@ -14,6 +16,8 @@ SELECT characteristic,
     count(amount) FILTER (NOT treated) AS n_untreated,
     avg(amount) FILTER (NOT treated) AS mean_untreated,
     stddev_samp(amount) FILTER (NOT treated) AS sd_untreated,
-    (mean_treated - mean_untreated) / nullif(sqrt((sd_treated ^ 2 + sd_untreated ^ 2) / 2), 0) AS smd
-FROM characteristics UNPIVOT INCLUDE NULLS (amount FOR characteristic IN (COLUMNS(* EXCLUDE (treated))))
+    (mean_treated - mean_untreated) / nullif(sqrt((sd_treated ^ 2 + sd_untreated ^ 2) / 2), 0)
+        AS smd
+FROM characteristics
+    UNPIVOT INCLUDE NULLS (amount FOR characteristic IN (COLUMNS(* EXCLUDE (treated))))
 GROUP BY characteristic

@@ -3,7 +3,8 @@
 WITH found AS (
     SELECT global_chain_id, comorbidity,
         coalesce(min(condition_start_date) <= min(chain_start)::DATE, false)::INT AS known,
-        (sum(known) OVER stay)::INT AS prior_score, (count(comorbidity) OVER stay)::INT AS ever_score
+        (sum(known) OVER stay)::INT AS prior_score,
+        (count(comorbidity) OVER stay)::INT AS ever_score
     FROM chain_visits
         LEFT JOIN (tagged_conditions NATURAL JOIN condition_occurrence) USING (person_id)
     GROUP BY global_chain_id, comorbidity

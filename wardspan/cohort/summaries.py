@@ -83,7 +83,7 @@ def cohort_attrition(
 
 
 def baseline_characteristics(cohort: DataFrame) -> DataFrame:
-    """Means and deviations with and without first-day insulin, and their standardized difference."""
+    """Means and deviations with and without first-day insulin, and standardized differences."""
     with_sex = with_blank_row(cohort).withColumn("male", F.col("sex") == "Male")
     values = with_sex.selectExpr(
         "insulin_bin", *(f"CAST({name} AS double) AS {name}" for name in CHARACTERISTICS)
@@ -105,7 +105,7 @@ def baseline_characteristics(cohort: DataFrame) -> DataFrame:
 
 
 def mortality_by_glucose_and_insulin(stays: DataFrame) -> DataFrame:
-    """Mortality and death rates of index stays by glucose category and insulin band, with margins."""
+    """Index stays' mortality and death rates by glucose category and insulin band, with margins."""
     factors = ["glucose_category_twa", "insulin_adm_cat_24h"]
     deaths, days = F.sum("status"), F.sum("survival_time")
     return (

@@ -18,7 +18,7 @@ RESPONSE_WINDOW = timedelta(hours=6)
 def insulin_glucose_response(
     doses: DataFrame, readings: DataFrame, within: timedelta = RESPONSE_WINDOW
 ) -> DataFrame:
-    """Each dose with the last reading at or before it and the first one after, if ``within`` reach."""
+    """Each dose with the last reading at or before it and the first after, if ``within`` reach."""
     sides = {
         "before": Neighbour(later=False, inclusive=True, within=within),
         "after": Neighbour(later=True, inclusive=False, within=within),

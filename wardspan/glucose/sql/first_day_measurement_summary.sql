@@ -4,10 +4,12 @@ WITH standing AS (
     SELECT global_chain_id, measurement_concept_id, measurement_datetime AS starts,
         least(chain_start + INTERVAL 24 HOUR, chain_end) AS day_end,
         max(if(isnan(value_as_number), NULL, value_as_number)) AS reading
-    FROM chain_measurements WHERE starts < day_end AND measurement_concept_id IS NOT NULL GROUP BY ALL
+    FROM chain_measurements WHERE starts < day_end AND measurement_concept_id IS NOT NULL
+    GROUP BY ALL
 ), held AS (
     SELECT *, epoch_us(lead(starts, 1, day_end) OVER (
-        PARTITION BY global_chain_id, measurement_concept_id ORDER BY starts)) - epoch_us(starts) AS duration
+        PARTITION BY global_chain_id,
+        measurement_concept_id ORDER BY starts)) - epoch_us(starts) AS duration
     FROM standing
     QUALIFY reading IS NOT NULL
 )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.models.newton import Derivatives, Fit, linear_predictor, maximize
-from wardspan.sources.scratch import stored_and_cached
+from wardspan.sources.scratch import working_copy
 
 FOLDS = 5
 # The intercept of a model whose outcomes are all alike; its true maximum lies at infinity.
@@ -38,30 +38,31 @@ def logistic_sums(
 ) -> tuple[Derivatives, np.ndarray]:
     """Each model's derivatives, and the gradient of the information about its intercept."""
     design = ["1D", *terms]
-    sums = [
-        "events * eta - trials * (greatest(eta, 0) + log1p(tail))",
-        "term * (events * (1 - p) - (trials - events) * p)",
-        "term * curvature * (1 - 2 * p)",
-        *(f"term * curvature * {other}" for other in design),
-    ]
+    scored = cells.selectExpr(
+        "*",
+        f"{linear_predictor(design, coefficients)} AS eta",
+        "1 / (1 + exp(-eta)) AS p",
+        "1 / (1 + exp(eta)) AS q",
+        "events * eta - trials * (greatest(eta, 0) + log1p(exp(-abs(eta)))) AS likelihood",
+        "events * q - (trials - events) * p AS residual",
+        "trials * p * q AS curvature",
+    )
+    information_row = ", ".join(f"sum(term * curvature * {other})" for other in design)
     # One row per term keeps the aggregate narrow enough for generated code.
     found = (
-        cells.selectExpr(
-            "*",
-            f"{linear_predictor(design, coefficients)} AS eta",
-            "exp(-abs(eta)) AS tail",
-            "if(eta > 0, 1, tail) / (1 + tail) AS p",
-            "trials * tail / pow(1 + tail, 2) AS curvature",
-            f"{sums[0]} AS likelihood",
-        )
-        .selectExpr("*", f"posexplode(array({', '.join(design)})) AS (place, term)")
+        scored.selectExpr("*", f"posexplode(array({', '.join(design)})) AS (place, term)")
         .groupBy("model", "place")
-        .agg(F.expr(f"array(sum(likelihood), {', '.join(f'sum({item})' for item in sums[1:])})"))
+        .agg(
+            F.expr("sum(likelihood)"),
+            F.expr("sum(term * residual)"),
+            F.expr("sum(term * curvature * (q - p))"),
+            F.expr(f"array({information_row})"),
+        )
         .collect()
     )
-    table = np.zeros((*coefficients.shape, len(sums)))
-    for model, place, totals in found:
-        table[model, place] = totals
+    table = np.zeros((*coefficients.shape, 3 + len(design)))
+    for model, place, likelihood, gradient, bend, information in found:
+        table[model, place] = likelihood, gradient, bend, *information
     return Derivatives(table[:, 0, 0], table[:, :, 1], table[:, :, 3:]), table[:, :, 2]
 
 
@@ -86,7 +87,7 @@ def fit_logistic(
     without rows gets zero coefficients and so predicts one half.
     """
     start = np.zeros((models, 1 + len(terms)))
-    with stored_and_cached(binomial_cells(rows, terms, outcome, model, weight)) as cells:
+    with working_copy(binomial_cells(rows, terms, outcome, model, weight)) as cells:
         for number, events, trials in cells.groupBy("model").sum("events", "trials").collect():
             start[number, 0] = log_odds(events, trials)
         ridge = np.array([0.0] + [1.0] * len(terms))
@@ -96,7 +97,7 @@ def fit_logistic(
 def clustered_covariance(
     rows: DataFrame, terms: Sequence[str], outcome: str, fit: Fit, model: str, weight: str
 ) -> np.ndarray:
-    """The sandwich covariance of a fit, which allows for weights and for a patient's several rows."""
+    """A fit's sandwich covariance, which allows for weights and for a patient's several rows."""
     size = 1 + len(terms)
     residual = (F.col(outcome) - probability(terms, fit.coefficients, model)) * F.col(weight)
     scores = ", ".join(f"sum(residual * {term})" for term in ["1", *terms])

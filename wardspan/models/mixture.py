@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardspan.models.newton import linear_predictor
 from wardspan.operators.frames import small_frame
 from wardspan.reports.thresholds import RATE
-from wardspan.sources.scratch import stored_and_cached
+from wardspan.sources.scratch import working_copy
 
 FEWEST_RATES = 20
 SMALLEST_VARIANCE = 0.01
@@ -36,21 +36,16 @@ def site_rate_mixture(markers: DataFrame, iterations: int = 50) -> DataFrame:
     by expectation-maximization. One aggregation per iteration serves all sites. A site with fewer
     than ``FEWEST_RATES`` rates, or with only one value, gets nulls.
     """
-    values = markers.groupBy("src_name", F.log(RATE).alias("x")).count()
-    with stored_and_cached(values) as counted:
-        sites = sorted(
-            markers.select("src_name", F.log(RATE).alias("x"))
-            .groupBy("src_name")
-            .agg(
-                F.count("x").alias("n"),
-                F.avg("x").alias("mean"),
-                F.var_pop("x").alias("variance"),
-                (F.min("x") < F.max("x")).alias("varies"),
-            )
-            .collect()
-        )
-        fitted = [site for site in sites if site.n >= FEWEST_RATES and site.varies]
-        estimates = _describe(_fit(counted, fitted, iterations)) if fitted else []
+    logs = markers.select("src_name", F.log(RATE).alias("x"))
+    moments = logs.groupBy("src_name").agg(
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.var_pop("x").alias("variance"),
+        (F.min("x") < F.max("x")).alias("varies"),
+    )
+    sites = sorted(moments.collect())
+    fitted = [site for site in sites if site.n >= FEWEST_RATES and site.varies]
+    estimates = _describe(_fit(logs, fitted, iterations)) if fitted else []
     by_site = {site.src_name: estimate for site, estimate in zip(fitted, estimates)}
     return small_frame(
         markers.sparkSession,
@@ -60,33 +55,39 @@ def site_rate_mixture(markers: DataFrame, iterations: int = 50) -> DataFrame:
     )
 
 
-def _fit(counted: DataFrame, sites: list[Row], iterations: int) -> _Mixtures:
+def _fit(logs: DataFrame, sites: list[Row], iterations: int) -> _Mixtures:
     mean, variance = np.array([(site.mean, site.variance) for site in sites]).T
-    numbers = F.lit([site.src_name for site in sites])
-    values = counted.withColumn("model", F.array_position(numbers, F.col("src_name")).cast("int") - 1)
-    values = values.where("model >= 0 AND x IS NOT NULL")
-    moments = F.expr("array(sum(low), sum(high), sum(low * x), sum(high * x))")
     mixtures = _Mixtures(
         np.full((len(sites), 2), 0.5),
         mean[:, None] + np.sqrt(variance)[:, None] * [-1, 1],
         np.maximum(variance, SMALLEST_VARIANCE),
     )
-    for _ in range(iterations):
-        shared_out = values.selectExpr(
-            "model",
-            "x",
-            f"{linear_predictor(['1', 'x'], mixtures.log_odds_line())} AS log_odds",
-            "count / (1 + exp(log_odds)) AS low",
-            "count / (1 + exp(-log_odds)) AS high",
-        )
-        sums = np.array([row[1] for row in sorted(shared_out.groupBy("model").agg(moments).collect())])
-        weights = sums[:, :2] / sums[:, :2].sum(axis=1, keepdims=True)
-        means = sums[:, 2:] / sums[:, :2]
-        between = weights.prod(axis=1) * (means[:, 1] - means[:, 0]) ** 2
-        mixtures = _Mixtures(weights, means, np.maximum(variance - between, SMALLEST_VARIANCE))
+    place = F.array_position(F.lit([site.src_name for site in sites]), F.col("src_name")) - 1
+    numbered = logs.select(place.cast("int").alias("model"), "x").where("model >= 0").dropna()
+    with working_copy(numbered.groupBy("model", "x").count()) as values:
+        for _ in range(iterations):
+            sizes, totals = _share_out(values, mixtures)
+            weights, means = sizes / sizes.sum(axis=1, keepdims=True), totals / sizes
+            between = weights.prod(axis=1) * (means[:, 1] - means[:, 0]) ** 2
+            mixtures = _Mixtures(weights, means, np.maximum(variance - between, SMALLEST_VARIANCE))
     return mixtures
 
 
+def _share_out(values: DataFrame, mixtures: _Mixtures) -> tuple[np.ndarray, np.ndarray]:
+    """The expected number and sum of the values in each site's two components."""
+    shares = values.selectExpr(
+        "model",
+        f"{linear_predictor(['1', 'x'], mixtures.log_odds_line())} AS log_odds",
+        "count / (1 + exp(log_odds)) AS low",
+        "count / (1 + exp(-log_odds)) AS high",
+        "low * x AS low_total",
+        "high * x AS high_total",
+    )
+    totals = shares.groupBy("model").sum("low", "high", "low_total", "high_total")
+    sums = np.array(sorted(totals.collect()))
+    return sums[:, 1:3], sums[:, 3:]
+
+
 def _describe(mixtures: _Mixtures) -> list[tuple]:
     """The low rate, high rate, high share and cut-off of each mixture."""
     described = []

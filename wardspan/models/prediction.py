@@ -1,4 +1,4 @@
-"""Out-of-fold predictions: death risk per patient, and intensive treatment from monitoring alone."""
+"""Out-of-fold predictions: a patient's risk of death, and ICU treatment from monitoring alone."""
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,7 @@ def mortality_risk_scores(stays: DataFrame) -> DataFrame:
 
 
 def icu_treatment_classifier(markers: DataFrame) -> DataFrame:
-    """Each stay's probability of ICU treatment judged by its charting, as learnt from other patients.
+    """Each stay's probability of ICU treatment given its charting, learnt from other patients.
 
     Counts and rates are very skewed, so they enter as logarithms. The site isn't used, which lets
     the model score a site that has just joined.

@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from wardspan.cohort import assembly, comorbidities
 from wardspan.cohort.queries import index_stays
 from wardspan.config import PROTOCOL, StudyConfig
+from wardspan.functions.clinical import LEVELS
 from wardspan.glucose.events import glucose_readings, harmonized_glucose, insulin_doses
 from wardspan.glucose.first_day import holds_of_all_chains
 from wardspan.models import (
     bootstrap,
     checks,
     imputation,
+    matching,
     mixture,
     prediction,
+    propensity,
     sites,
     survival,
     time_varying,
     trajectories,
-    treatment,
 )
+from wardspan.operators.frames import order_by_level
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays.chaining import CHAIN
@@ -30,6 +33,10 @@ def _stored_stays(spark: SparkSession, source: Source, config: StudyConfig) -> D
     return materialize(index_stays(spark, source, config))
 
 
+def _by_category(report: DataFrame) -> DataFrame:
+    return order_by_level(report, "glucose_category_twa", LEVELS["glucose_category_twa"])
+
+
 def survival_curves(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -41,7 +48,7 @@ def insulin_logrank_test(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Whether survival differs with first-day insulin within each glucose category."""
-    return survival.insulin_logrank_test(_stored_stays(spark, source, config))
+    return _by_category(survival.insulin_logrank_test(_stored_stays(spark, source, config)))
 
 
 def mortality_hazard_model(
@@ -57,7 +64,7 @@ def bootstrap_mortality_intervals(
 ) -> DataFrame:
     """Mortality per glucose category, with intervals that allow for patients with several stays."""
     cohort = assembly.final_cohort(ClinicalTables(spark, source), config)
-    return bootstrap.bootstrap_mortality_intervals(cohort)
+    return _by_category(bootstrap.bootstrap_mortality_intervals(cohort))
 
 
 def site_standardized_mortality(
@@ -78,7 +85,7 @@ def insulin_propensity_weights(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Each patient's probability of first-day insulin and the weight that balances the groups."""
-    scored = treatment.with_propensity(_stored_stays(spark, source, config))
+    scored = propensity.with_propensity(_stored_stays(spark, source, config))
     return scored.select("person_id", "insulin", "propensity", "stabilized_weight")
 
 
@@ -86,16 +93,16 @@ def propensity_matched_pairs(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Insulin-treated patients matched one to one with similar untreated ones of their site."""
-    scored = treatment.with_propensity(_stored_stays(spark, source, config))
-    return treatment.propensity_matched_pairs(scored)
+    scored = propensity.with_propensity(_stored_stays(spark, source, config))
+    return matching.propensity_matched_pairs(scored)
 
 
 def covariate_balance(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """How alike treated and untreated patients are before and after weighting and matching."""
-    scored = treatment.with_propensity(_stored_stays(spark, source, config))
-    return checks.covariate_balance(scored, treatment.propensity_matched_pairs(scored))
+    scored = propensity.with_propensity(_stored_stays(spark, source, config))
+    return checks.covariate_balance(scored, matching.propensity_matched_pairs(scored))
 
 
 def mortality_risk_scores(

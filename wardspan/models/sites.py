@@ -10,7 +10,7 @@ from wardspan.cohort.assembly import RISK_TERMS
 from wardspan.models.logistic import binomial_cells, log_odds, logistic_sums
 from wardspan.models.newton import Derivatives, NotConverged
 from wardspan.operators.frames import small_frame
-from wardspan.sources.scratch import stored_and_cached
+from wardspan.sources.scratch import working_copy
 
 # Age 65 or more, two or more comorbidities, and vasopressor use.
 CASE_MIX_FACTORS = ("age_decades >= 0.5", "comorbidity_score >= 2", "vasopressor = 1")
@@ -61,7 +61,7 @@ def site_random_effects_mortality(stays: DataFrame) -> DataFrame:
     effects = np.zeros(len(totals))
     if 0 < deaths < persons:
         place = f"array_position(array({', '.join(str(site[0]) for site in totals)}), src_name) - 1"
-        with stored_and_cached(binomial_cells(stays, RISK_TERMS, "status", place)) as cells:
+        with working_copy(binomial_cells(stays, RISK_TERMS, "status", place)) as cells:
             effects = _site_effects(cells, len(totals), log_odds(deaths, persons))
     return small_frame(
         stays.sparkSession,
@@ -71,7 +71,7 @@ def site_random_effects_mortality(stays: DataFrame) -> DataFrame:
 
 
 def _site_effects(cells: DataFrame, sites: int, intercept: float) -> np.ndarray:
-    """Expand each site's likelihood in one pass, maximize the expansion, and repeat until it holds."""
+    """Expand each site's likelihood in one pass, maximize that, and repeat until nothing moves."""
     shared = np.array([intercept] + [0.0] * len(RISK_TERMS))
     effects, stride, last_move = np.zeros(sites), 1.0, np.inf
     for _ in range(_MOST_PASSES):
@@ -96,7 +96,7 @@ class _Solution(NamedTuple):
 
 
 class _Expansion:
-    """The marginal likelihood, with each site's log likelihood taken as quadratic around a point."""
+    """The marginal likelihood, taking each site's log likelihood as quadratic around a point."""
 
     def __init__(self, at: np.ndarray, found: Derivatives, curvature_gradient: np.ndarray):
         self._information = found.information
@@ -104,7 +104,7 @@ class _Expansion:
         self._curvature_gradient = curvature_gradient
 
     def solve(self, deviation: float) -> _Solution:
-        """The best coefficients and effects for one deviation, and the slope in the variance there."""
+        """The best coefficients and effects for one deviation, and the slope in the variance."""
         variance = deviation**2
         coupling, pull = self._information[:, 0], self._gradient_at_zero[:, 0]
         curvature, bend = coupling[:, 0], self._curvature_gradient[:, 0]

@@ -7,7 +7,8 @@ WITH step AS (
     FROM index_stays GROUP BY glucose_category_twa, src_name, survival_time
     WINDOW onward AS (PARTITION BY glucose_category_twa, src_name ORDER BY survival_time DESC)
 )
-SELECT glucose_category_twa, sum(leaving)::BIGINT AS persons, sum(dying_treated)::BIGINT AS observed_deaths,
+SELECT glucose_category_twa, sum(leaving)::BIGINT AS persons,
+    sum(dying_treated)::BIGINT AS observed_deaths,
     sum(dying * share) AS expected_deaths,
     sum(if(exposed = 1, 0, dying * share * (1 - share) * (exposed - dying) / (exposed - 1)))
         AS logrank_variance,

@@ -2,7 +2,8 @@
 -- uses: index_stays
 WITH step AS (
     SELECT glucose_category_twa, insulin, survival_time, count(*) AS leaving, sum(status) AS dying,
-        sum(count(*)) OVER (PARTITION BY glucose_category_twa, insulin ORDER BY survival_time DESC) AS exposed
+        sum(count(*)) OVER (PARTITION BY glucose_category_twa, insulin ORDER BY survival_time DESC)
+            AS exposed
     FROM index_stays GROUP BY glucose_category_twa, insulin, survival_time
 ), daily AS (
     SELECT *, if(survival_time <= follow_up_day, dying, 0) AS died

@@ -16,7 +16,7 @@ from wardspan.functions.numbers import sum_or_zero
 from wardspan.models.newton import Derivatives, linear_predictor, maximize
 from wardspan.operators.frames import small_frame
 from wardspan.operators.scans import Running, running_aggregates
-from wardspan.sources.scratch import stored_and_cached
+from wardspan.sources.scratch import working_copy
 
 _BLOCKS_PER_DAY = 8
 
@@ -103,11 +103,12 @@ def cox_model(stays: DataFrame, terms: Sequence[str]) -> DataFrame:
     folded = stays.groupBy(F.lit(0).alias("model"), "src_name", "survival_time", *terms).agg(
         F.count("*").alias("patients"), F.sum("status").alias("deaths")
     )
-    with stored_and_cached(folded) as cells:
+    with working_copy(folded) as cells:
         start, ridge = np.zeros((1, len(terms))), np.ones(len(terms))
         fit = maximize(lambda at: _partial_likelihood(cells, terms, at), start, ridge)
     rows = zip(terms, np.exp(fit.coefficients[0]), np.sqrt(fit.variances[0]))
-    return small_frame(stays.sparkSession, rows, "term string, hazard_ratio double, std_error double")
+    columns = "term string, hazard_ratio double, std_error double"
+    return small_frame(stays.sparkSession, rows, columns)
 
 
 def _partial_likelihood(cells: DataFrame, terms: Sequence[str], at: np.ndarray) -> Derivatives:

@@ -11,7 +11,7 @@ is death on the following day.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
@@ -50,39 +50,58 @@ def patient_days(
 ) -> DataFrame:
     """One row per patient and survived ``day`` of follow-up after admission, with its terms.
 
-    ``stays`` has one stay per patient with ``age_decades``, ``male`` and ``prior_score``. A day's
-    glucose is the mean of the last earlier day that had readings. Follow-up goes on after discharge,
-    without insulin, so leaving hospital doesn't end it.
+    ``stays`` has one stay per patient with ``age_decades``, ``male`` and ``prior_score``. Follow-up
+    goes on after discharge, without insulin, so leaving hospital doesn't end it.
     """
-    admitted = F.col("chain_start").cast("date")
+    died = deaths.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
+    day, death_day = F.col("day"), _day_of_stay(F.col("death_date"))
+    terms = {
+        **_history_terms(config),
+        "log_day": F.log(day),
+        "weeks": day / 7,
+        "in_hospital": day <= _day_of_stay(F.col("chain_end") - MICROSECOND),
+        "dies_next_day": indicator(death_day == day + 1),
+    }
+    return (
+        stays.join(died, "person_id", "left")
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(config.follow_up_days - 1))))
+        .where(death_day.isNull() | (day < death_day))
+        .join(_daily_charting(stays, readings, doses), ["person_id", "day"], "left")
+        .fillna({"insulin": 0})
+        .withColumns(terms)
+        .where(day > 0)
+        .select("person_id", "day", "insulin", "age_decades", "male", "prior_score", *terms)
+    )
+
+
+def _day_of_stay(time: Column) -> Column:
+    return F.datediff(time.cast("date"), F.col("chain_start").cast("date"))
+
+
+def _daily_charting(stays: DataFrame, readings: DataFrame, doses: DataFrame) -> DataFrame:
+    """The mean ``glucose`` of each day of a stay, and a 1 for ``insulin`` if any was given."""
     events = stack(
         [
             readings.selectExpr("person_id", "reading_time AS time", "glucose"),
             doses.selectExpr("person_id", "dose_time AS time", "1 AS insulin"),
         ]
     )
-    charted = (
+    return (
         events_in_window(stays.select("person_id", "chain_start", "chain_end"), events, "time")
-        .groupBy("person_id", F.datediff(F.col("time").cast("date"), admitted).alias("day"))
+        .groupBy("person_id", _day_of_stay(F.col("time")).alias("day"))
         .agg(F.avg("glucose").alias("glucose"), F.max("insulin").alias("insulin"))
     )
-    died = deaths.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
-    last_in_hospital = F.datediff((F.col("chain_end") - MICROSECOND).cast("date"), admitted)
-    day, death_day = F.col("day"), F.datediff("death_date", admitted)
-    days = (
-        stays.join(died, "person_id", "left")
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(config.follow_up_days - 1))))
-        .where(death_day.isNull() | (day < death_day))
-        .join(charted, ["person_id", "day"], "left")
-        .fillna({"insulin": 0})
-    )
+
+
+def _history_terms(config: StudyConfig) -> dict[str, Column]:
+    """The terms that look back; a day's glucose is that of the last earlier day with readings."""
     # A patient has one row per day of follow-up at most.
     so_far = Window.partitionBy("person_id").orderBy("day")
     before_today = so_far.rowsBetween(Window.unboundedPreceding, -1)
     latest = F.last("glucose", ignorenulls=True).over(before_today)
     first_glucose, first_insulin = (F.first(name).over(so_far) for name in ("glucose", "insulin"))
     low, high = config.normal_glucose
-    terms = {
+    return {
         "admission_insulin": first_insulin,
         "admission_high": indicator(first_glucose > high),
         "admission_low": indicator(first_glucose < low),
@@ -92,13 +111,7 @@ def patient_days(
         "glucose_low": indicator(latest < low),
         "insulin_yesterday": F.lag("insulin").over(so_far),
         "insulin_days": F.sum("insulin").over(so_far) - first_insulin,
-        "log_day": F.log(day),
-        "weeks": day / 7,
-        "in_hospital": day <= last_in_hospital,
-        "dies_next_day": indicator(death_day == day + 1),
     }
-    kept = "person_id", "day", "insulin", "age_decades", "male", "prior_score"
-    return days.withColumns(terms).where(day > 0).select(*kept, *terms)
 
 
 def with_treatment_weights(days: DataFrame) -> DataFrame:

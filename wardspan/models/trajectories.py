@@ -12,7 +12,7 @@ from wardspan.functions.times import seconds_between
 from wardspan.models.newton import array_literal
 from wardspan.operators.quantiles import exact_quantiles
 from wardspan.operators.timeseries import time_weighted_average
-from wardspan.sources.scratch import stored_and_cached
+from wardspan.sources.scratch import working_copy
 from wardspan.stays.chaining import CHAIN
 
 BLOCK_MEANS = ("mean_1", "mean_2", "mean_3", "mean_4")
@@ -24,7 +24,7 @@ _DECIMALS = 9
 
 
 def glucose_trajectories(holds: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """The ``BLOCK_MEANS`` of each chain with only plausible values and some in every quarter-day."""
+    """The ``BLOCK_MEANS`` of each chain with values in every quarter-day, all of them plausible."""
     length = config.exposure / len(BLOCK_MEANS)
     opens = F.col("chain_start") + F.lit(length) * F.col("block")
     inside = seconds_between(F.greatest("hold_start", opens), F.least("hold_end", opens + length))
@@ -52,7 +52,7 @@ def k_means(rows: DataFrame, columns: Sequence[str], groups: int = 4) -> DataFra
     groups by vector sum in place of MLlib's random seeds, so the result doesn't depend on
     partitioning and can only improve on that simple banding. ``rows`` should be stored.
     """
-    with stored_and_cached(rows.groupBy(*columns).count()) as vectors:
+    with working_copy(rows.groupBy(*columns).count()) as vectors:
         centres = _banded_centres(rows, columns, groups)
         if not len(centres):
             return rows.withColumn("cluster_id", F.lit(1))
@@ -97,7 +97,7 @@ def _banded_centres(rows: DataFrame, columns: Sequence[str], groups: int) -> np.
 def _assign(
     vectors: DataFrame, columns: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each centre's rows, the means of those that have any, and how many ``earlier`` placed otherwise."""
+    """The rows nearest each centre, their means, and how many have moved since ``earlier``."""
     before = _nearest(columns, centres if earlier is None else earlier)
     means = ", ".join(f"sum(count * {name}) / sum(count)" for name in columns)
     totals = "sum(count)", f"sum(if(nearest = {before}, 0, count))", f"array({means})"

@@ -52,11 +52,11 @@ def linked_components(links: DataFrame) -> DataFrame:
     )
     unfinished = F.col("component").isNull()
     # A node that is the lowest of two consecutive stretches was passed twice, so it lies on a loop.
-    component = F.expr("""
+    component = """
         CASE WHEN onward IS NULL THEN ahead
              WHEN onward.component IS NOT NULL THEN onward.component
              WHEN onward.lowest = lowest THEN lowest END AS component
-    """)
+    """
     finished, remaining = [], True
     while remaining:
         onward = stack([*finished, walks]).selectExpr(
@@ -65,9 +65,7 @@ def linked_components(links: DataFrame) -> DataFrame:
         doubled = (
             walks.where(unfinished)
             .join(onward, "ahead", "left")
-            .select(
-                "node", "onward.ahead", F.least("lowest", "onward.lowest").alias("lowest"), component
-            )
+            .selectExpr("node", "onward.ahead", "least(lowest, onward.lowest) AS lowest", component)
         )
         finished.append(walks.where(~unfinished))
         walks, remaining = materialize_and_count(doubled, unfinished)

@@ -17,7 +17,7 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Per group, the linearly interpolated quantiles named in ``probabilities``, and the count ``n``.
+    """Per group, the named quantiles with linear interpolation, and the count ``n``.
 
     Spark's ``percentile`` keeps all distinct values of a group in memory. Here a sketch with a
     guaranteed rank error first brackets each quantile. A second pass counts the values below the
@@ -60,7 +60,7 @@ def exact_quantiles(
 def _brackets(
     values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], accuracy: int
 ) -> DataFrame:
-    """Per group, each quantile's ``rank`` from 0 among ``n``, and ``low`` and ``high`` around it."""
+    """Each quantile's ``rank`` from 0 among a group's ``n``, and ``low`` and ``high`` around it."""
     # The sketch is off by at most n / accuracy ranks. Once n reaches the accuracy, the rest of
     # the margin is at least the three ranks that interpolation and rounding can add.
     margin = 4 / accuracy

@@ -14,7 +14,11 @@ from wardspan.sources.scratch import materialize
 _BLOCK = "_block"
 
 # How a result carried over from other blocks is merged with that of the row's own block.
-_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({}, {})", "max": "greatest({}, {})"}
+_MERGES = {
+    "sum": "coalesce({carried} + {local}, {carried}, {local})",
+    "min": "least({carried}, {local})",
+    "max": "greatest({carried}, {local})",
+}
 
 
 class Running(NamedTuple):
@@ -67,7 +71,8 @@ def running_aggregates(
         totals.append(f"{spec.fold}({spec.value}) AS {name}")
         carried.append(f"{across.over(keys, [_BLOCK])} AS _carried_{name}")
         local.append(f"{spec.over(block_keys, order)} AS _local_{name}")
-        merged.append(f"{_MERGES[spec.fold].format(f'_carried_{name}', f'_local_{name}')} AS {name}")
+        merge = _MERGES[spec.fold].format(carried=f"_carried_{name}", local=f"_local_{name}")
+        merged.append(f"{merge} AS {name}")
     carries = (
         blocked.groupBy(block_keys)
         .agg(F.expr(f"struct({', '.join(totals)}) AS _totals"))

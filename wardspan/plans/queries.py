@@ -11,7 +11,6 @@ from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.plans.outputs import CHAIN_TABLE
 from wardspan.plans.study import DEFAULT_NAMESPACE, Study
 from wardspan.reports import diagnostics
-from wardspan.sources.scratch import scratch_path
 from wardspan.sources.tables import Source
 
 
@@ -86,15 +85,8 @@ def publish_chain_table(
     output: str | None = None,
     namespace: str | None = DEFAULT_NAMESPACE,
 ) -> DataFrame | None:
-    """Publish the chain table in ``namespace`` and return it as read from the catalog.
-
-    A namespace that doesn't exist yet is created in the catalog's warehouse. A catalog that is only
-    kept in memory forgets its tables when the application ends, and their files would then block
-    the next run, so in that case the namespace is placed in a scratch folder.
-    """
-    forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    location = scratch_path(spark, "warehouse") if forgetful else None
-    return _chained(spark, source, config, output).publish(namespace, location)
+    """Publish the chain table in ``namespace`` and return it as read from the catalog."""
+    return _chained(spark, source, config, output).publish(namespace)
 
 
 def merged_cohort(

@@ -128,7 +128,8 @@ class Study:
     def build_site_summary(self) -> DataFrame:
         """Write each site's counts and percentages."""
         with _step("summarize the sites"):
-            return self._write_report(SITE_SUMMARY, diagnostics.site_summary(self.read(CHAIN_TABLE)))
+            report = diagnostics.site_summary(self.read(CHAIN_TABLE))
+            return self._write_report(SITE_SUMMARY, report)
 
     def log_diagnostics(self) -> None:
         """Log the totals per ICU reason. No patient's row goes to the log."""
@@ -165,17 +166,15 @@ class Study:
             )
         return final
 
-    def publish(
-        self, namespace: str | None = DEFAULT_NAMESPACE, location: str | None = None
-    ) -> DataFrame | None:
-        """Publish the chain table in Spark's catalog, laid out for lookups; None publishes nothing."""
+    def publish(self, namespace: str | None = DEFAULT_NAMESPACE) -> DataFrame | None:
+        """Publish the chain table in Spark's catalog, laid out for lookups; None skips this."""
         if not namespace:
             return None
         with _step("publish the chain table"):
             markers = self.read(CHAIN_TABLE)
             buckets = max(markers.count() // _CHAINS_PER_BUCKET, _FEWEST_BUCKETS)
             layout = Layout("src_name", "person_id", _ICU_FLAGS, buckets)
-            return publish_table(markers, namespace, PUBLISHED_TABLE, layout, location)
+            return publish_table(markers, namespace, PUBLISHED_TABLE, layout, self.output)
 
     def publish_to_database(
         self, database: Database, namespace: str | None = DEFAULT_NAMESPACE

@@ -45,7 +45,7 @@ def measurement_coverage(
     """Per month: the timed measurements inside a stay, just outside one, and far from any.
 
     Just outside means within the chaining gap. Many of those point to admission times that lag the
-    care, and many far ones to missing visits or wrong clocks. Either way the study doesn't see them.
+    care, and many far ones to missing visits or wrong clocks. The study sees neither.
     """
     stays = chains.where(F.col("chain_start") < F.col("chain_end"))
     margins = {

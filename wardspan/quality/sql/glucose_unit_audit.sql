@@ -3,12 +3,14 @@
 WITH placed AS (
     SELECT DISTINCT row_id, src_name, glucose,
         coalesce(nullif(lower(trim(unit_source_value, ' ')), ''), '(none)') AS unit
-    FROM (SELECT *, row_number() OVER () AS row_id FROM glucose_readings) JOIN chain_visits USING (person_id)
+    FROM (SELECT *, row_number() OVER () AS row_id FROM glucose_readings)
+        JOIN chain_visits USING (person_id)
     WHERE glucose IS NOT NULL AND reading_time >= chain_start AND reading_time < chain_end
 )
 SELECT src_name, unit, count(*) AS n_readings,
     count(*) FILTER (glucose NOT BETWEEN 30 AND 1000) AS n_implausible,
-    count(*) FILTER (glucose * if(unit = 'mmol/l', 18, 1) NOT BETWEEN 30 AND 1000) AS n_implausible_converted,
+    count(*) FILTER (glucose * if(unit = 'mmol/l', 18, 1) NOT BETWEEN 30 AND 1000)
+        AS n_implausible_converted,
     median(glucose) AS median_glucose
 FROM placed
 GROUP BY src_name, unit

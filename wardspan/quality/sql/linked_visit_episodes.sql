@@ -10,7 +10,8 @@ WITH RECURSIVE link AS (
     UNION
     SELECT there, origin FROM reached JOIN link ON here = visit_occurrence_id WHERE origin < there
 )
-SELECT episode_id, visit.person_id, count(*) AS n_visits, min(visit_start_datetime) AS episode_start,
+SELECT episode_id, visit.person_id, count(*) AS n_visits,
+    min(visit_start_datetime) AS episode_start,
     max(visit_end_datetime) AS episode_end, count(DISTINCT global_chain_id) AS n_chains
 FROM visit_occurrence AS visit
     JOIN (SELECT visit_occurrence_id, min(origin) AS episode_id FROM reached GROUP BY ALL)

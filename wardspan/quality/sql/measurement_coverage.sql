@@ -5,11 +5,13 @@ WITH placed AS (
         EXISTS (FROM chain_visits AS stay WHERE stay.person_id = timed.person_id
             AND chain_start <= taken AND taken < chain_end) AS inside,
         EXISTS (FROM chain_visits AS stay, chaining_gap WHERE stay.person_id = timed.person_id
-            AND chain_start < chain_end AND chain_start - gap <= taken AND taken < chain_end + gap) AS around
+            AND chain_start < chain_end AND chain_start - gap <= taken AND taken < chain_end + gap)
+                AS around
     FROM (SELECT person_id, measurement_datetime AS taken FROM measurement) AS timed
     WHERE taken IS NOT NULL
 )
 SELECT month_start, count(*) AS n_rows, count(*) FILTER (inside) AS n_in_stay,
-    count(*) FILTER (around AND NOT inside) AS n_near_stay, count(*) FILTER (NOT around) AS n_elsewhere
+    count(*) FILTER (around AND NOT inside) AS n_near_stay,
+    count(*) FILTER (NOT around) AS n_elsewhere
 FROM placed
 GROUP BY month_start

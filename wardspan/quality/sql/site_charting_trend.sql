@@ -1,6 +1,7 @@
 -- The exact counts that the monthly trend estimates.
 -- uses: chain_measurements
-SELECT src_name, date_trunc('month', charted_minute)::DATE AS month_start, sum(copies)::BIGINT AS n_rows,
+SELECT src_name, date_trunc('month', charted_minute)::DATE AS month_start,
+    sum(copies)::BIGINT AS n_rows,
     count(DISTINCT person_id) AS persons, count(DISTINCT measurement_concept_id) AS types,
     count(DISTINCT (person_id, charted_minute)) AS person_minutes
 FROM (

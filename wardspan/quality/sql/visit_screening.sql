@@ -6,7 +6,8 @@ WITH judged AS (
         if(visit_end_datetime IS NULL, 'no_end', NULL),
         if(src_name IS NULL, 'no_site', NULL),
         if(NOT whole, 'site_not_integer', NULL),
-        if(whole AND ifnull(try_cast(src_name AS INT), 0) NOT BETWEEN 1 AND 13, 'site_out_of_range', NULL)
+        if(whole AND ifnull(try_cast(src_name AS INT), 0) NOT BETWEEN 1 AND 13, 'site_out_of_range',
+            NULL)
     ) AS reasons
     FROM visit_occurrence
 )

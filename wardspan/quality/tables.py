@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.functions.numbers import sum_or_zero
+from wardspan.functions.times import event_time
 from wardspan.operators.frames import stack, stack_labelled
 from wardspan.sources.schemas import OMOP_TABLES
 from wardspan.sources.tables import ClinicalTables
@@ -53,11 +54,12 @@ def source_quality_checks(tables: ClinicalTables) -> DataFrame:
 
 def _distinct_rows(tables: ClinicalTables) -> DataFrame:
     """Each table's number of different rows, not counting the id as a difference."""
-    contents = {name: tables.read(name, keep_nan=True).drop(f"{name}_id") for name in _CODES}
-    counts = {
-        name: rows.distinct().selectExpr("count(*) AS n_distinct") for name, rows in contents.items()
-    }
-    return stack_labelled(counts, "table_name")
+
+    def count(name: str) -> DataFrame:
+        content = tables.read(name, keep_nan=True).drop(f"{name}_id")
+        return content.distinct().agg(F.count("*").alias("n_distinct"))
+
+    return stack_labelled({name: count(name) for name in _CODES}, "table_name")
 
 
 def _code_findings(tables: ClinicalTables) -> DataFrame:
@@ -75,7 +77,7 @@ def _code_findings(tables: ClinicalTables) -> DataFrame:
 def _patient_findings(tables: ClinicalTables) -> DataFrame:
     dated = {
         name: tables.read(name, "person_id", *columns).select(
-            "person_id", F.coalesce(*(F.col(column).cast("date") for column in columns)).alias("day")
+            "person_id", event_time(*columns).cast("date").alias("day")
         )
         for name, columns in _DAYS.items()
     }

@@ -90,7 +90,8 @@ def linked_visit_episodes(visits: DataFrame, membership: DataFrame) -> DataFrame
     """
     visit, link = "visit_occurrence_id", "preceding_visit_occurrence_id"
     targets = visits.select("person_id", F.col(visit).alias(link))
-    links = visits.where(F.col(link) != F.col(visit)).join(targets, ["person_id", link], "left_semi")
+    linking = visits.where(F.col(link) != F.col(visit))
+    links = linking.join(targets, ["person_id", link], "left_semi")
     components = linked_components(links.select(visit, link).toDF("node", "parent"))
     features = [components.withColumnRenamed("node", visit), membership]
     return (

@@ -8,7 +8,9 @@ from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays.markers import chain_markers, stored_markers
 
 
-def reason_overlap(spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL) -> DataFrame:
+def reason_overlap(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """How the four ICU reasons overlap at each site, the raw-rate rule included."""
     return diagnostics.reason_overlap(chain_markers(ClinicalTables(spark, source), config), config)
 

@@ -6,7 +6,8 @@ WITH scaled AS (
 ), binned AS (
     SELECT *, if(width = 0, 0, ceil((rate - lowest) / width - 0.5 - 1e-8))::INT AS bin FROM scaled
 )
-SELECT src_name, bin, lowest + (bin - 0.5) * width AS bin_low, lowest + (bin + 0.5) * width AS bin_high,
+SELECT src_name, bin, lowest + (bin - 0.5) * width AS bin_low,
+    lowest + (bin + 0.5) * width AS bin_high,
     count(*) AS chains
 FROM binned
 GROUP BY ALL

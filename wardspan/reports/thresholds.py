@@ -37,7 +37,7 @@ def approx_site_thresholds(markers: DataFrame, config: StudyConfig = PROTOCOL) -
 def site_histogram(
     markers: DataFrame, config: StudyConfig = PROTOCOL, column: str = RATE
 ) -> DataFrame:
-    """Each site's stays per bin of ``column``, in bins that all sites share; empty ones are left out.
+    """Each site's stays per occupied bin of ``column``, in bins that all sites share.
 
     The first and last bin are centred on the extremes, and a bin includes its upper edge.
     """
@@ -66,9 +66,8 @@ def site_adjusted_icu(
     types = F.col("num_measurement_types")
     reaches = F.col(RATE) >= F.col("site_threshold") * (1 - _THRESHOLD_TOLERANCE)
     monitoring = reaches & (types >= config.min_types_threshold)
-    verdict = icu_rule(
-        F.col("has_procedure"), F.col("has_drugs"), monitoring, F.col("meas_per_hour"), types, config
-    )
+    treatment = F.col("has_procedure"), F.col("has_drugs")
+    verdict = icu_rule(*treatment, monitoring, F.col("meas_per_hour"), types, config)
     return markers.join(materialize(thresholds), "src_name").select(
         CHAIN,
         "src_name",

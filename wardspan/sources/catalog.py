@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from wardspan.sources import files
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,21 +43,24 @@ def publish_table(
     namespace: str | None,
     name: str,
     layout: Layout | None = None,
-    location: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame | None:
     """Replace the table ``namespace.name`` and return it; without a namespace, do nothing.
 
-    A missing namespace is created, in ``location`` if one is given and else in the warehouse.
+    A missing namespace is created. With a metastore, the warehouse holds the files. Without one,
+    Spark forgets its tables when the application ends, so the files go to a known place under
+    ``folder``, where they last and where a later application replaces them.
     """
     if not namespace:
         return None
-    spark = rows.sparkSession
-    create = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)"
-    if location:
-        spark.sql(f"{create} LOCATION :location", {"namespace": namespace, "location": location})
-    else:
-        spark.sql(create, {"namespace": namespace})
+    spark, table = rows.sparkSession, f"{namespace}.{name}"
     writer = write_clustered(rows, layout) if layout else rows.write
-    table = f"{namespace}.{name}"
+    create, arguments = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace]
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        home = files.join(folder or spark.conf.get("spark.sql.warehouse.dir"), f"{namespace}.db")
+        home = files.absolute(spark, home)
+        create, arguments = f"{create} LOCATION ?", [namespace, home]
+        writer = writer.options(path=files.join(home, name), partitionOverwriteMode="static")
+    spark.sql(create, arguments)
     writer.saveAsTable(table, format="parquet", mode="overwrite")
     return spark.table(table).select(rows.columns)

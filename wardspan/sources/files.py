@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE = "_COMPLETE"
@@ -15,6 +17,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -69,10 +77,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes when the application ends, or when the result is called."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+    return remove

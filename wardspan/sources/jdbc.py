@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+_ROWS_PER_CALL = 10_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -54,7 +56,7 @@ class Database:
 
 def _reader(spark: SparkSession, database: Database, relation: str) -> DataFrameReader:
     return spark.read.format("jdbc").options(
-        **database.options(), dbtable=relation, preferTimestampNTZ=True, fetchsize=10_000
+        **database.options(), dbtable=relation, preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL
     )
 
 
@@ -127,8 +129,9 @@ def write_jdbc(
         if namespace and not connection.getMetaData().getSchemas(None, spell(namespace)).next():
             execute(f"CREATE SCHEMA {namespace}")
         # Spark quotes column names, so they are spelled the way that unquoted queries expect.
-        rows.toDF(*map(spell, rows.columns)).write.format("jdbc").options(
-            **database.options(), dbtable=target, numPartitions=database.connections, batchsize=10_000
-        ).save(mode="overwrite")
+        writer = rows.toDF(*map(spell, rows.columns)).write.format("jdbc").mode("overwrite")
+        writer.options(**database.options()).save(
+            dbtable=target, numPartitions=database.connections, batchsize=_ROWS_PER_CALL
+        )
         for columns in indexes:
             execute(f"CREATE INDEX {table}_by_{columns[0]} ON {target} ({', '.join(columns)})")

@@ -7,7 +7,7 @@ true size. Spark then broadcasts it only if it is small and otherwise shuffles i
 import tempfile
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,31 +44,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(_run_folders[run], f"{label}-{uuid4().hex}")
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, name: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table.
 
     With a ``name``, later SQL can also read them from a view that replaces any earlier one.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, name or "table")
-    rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = _store(rows, scratch_path(rows.sparkSession, name or "table"))
     if name:
         stored.createOrReplaceTempView(name)
     return stored
 
 
 @contextmanager
-def stored_and_cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Store ``rows``, and keep them on the executors while a block reads them over and over.
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` stored and cached for a block that reads them over and over, then removed.
 
     Partitions that are lost with an executor are read back from the stored table.
     """
-    stored = materialize(rows).persist()
-    try:
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "working-copy")
+    with ExitStack() as cleanup:
+        cleanup.callback(files.make_transient_folder(spark, folder))
+        stored = _store(rows, files.join(folder, "rows")).persist()
+        cleanup.callback(stored.unpersist)
         yield stored
-    finally:
-        stored.unpersist()
 
 
 def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

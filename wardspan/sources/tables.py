@@ -52,7 +52,7 @@ class ClinicalTables:
         return changed
 
     def for_patients(self, patients: DataFrame) -> "ClinicalTables":
-        """The same tables with only the records of ``patients``, a stored frame of ``person_id``."""
+        """The same tables with only the records of ``patients``, a stored frame of ids."""
         narrowed = copy.copy(self)
         narrowed._patients = patients
         return narrowed

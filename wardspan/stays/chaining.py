@@ -29,9 +29,8 @@ def eligible_visits(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> D
     A site that isn't an integer fails the job, since the visit might belong to the study. On a
     visit that is ineligible anyway it does no harm.
     """
-    visits = tables.read(
-        "visit_occurrence", "visit_occurrence_id", "visit_concept_id", *PATIENT_AT_SITE, *VISIT_TIMES
-    )
+    columns = "visit_occurrence_id", "visit_concept_id", *PATIENT_AT_SITE, *VISIT_TIMES
+    visits = tables.read("visit_occurrence", *columns)
     start, end = map(F.col, VISIT_TIMES)
     written = F.col("src_name")
     candidate = (

@@ -7,4 +7,5 @@ FROM chain_markers AS stay LEFT JOIN chain_markers AS later
     ON later.person_id = stay.person_id AND later.chain_start > stay.chain_start
     AND later.chain_start BETWEEN stay.chain_end AND stay.chain_end + INTERVAL 30 DAY
 WHERE stay.icu_level_care
-QUALIFY row_number() OVER (PARTITION BY stay.global_chain_id ORDER BY later.chain_start, later.src_name) = 1
+QUALIFY row_number() OVER (PARTITION BY stay.global_chain_id ORDER BY later.chain_start,
+    later.src_name) = 1

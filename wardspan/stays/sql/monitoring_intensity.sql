@@ -1,7 +1,8 @@
 -- What was charted in each stay.
 -- uses: chain_measurements
 WITH charted AS (
-    SELECT global_chain_id, charted_minute AS measured_in, measurement_concept_id FROM chain_measurements
+    SELECT global_chain_id, charted_minute AS measured_in, measurement_concept_id
+    FROM chain_measurements
     UNION ALL BY NAME
     SELECT global_chain_id, time_bucket(INTERVAL 1 MINUTE, observation_datetime) AS observed_in
     FROM chain_visits JOIN observation USING (person_id)

@@ -7,9 +7,11 @@ WITH candidate AS (
     FROM (SELECT DISTINCT global_chain_id, charted_minute FROM chain_measurements)
 ), peak AS (
     FROM candidate
-    QUALIFY row_number() OVER (PARTITION BY global_chain_id ORDER BY peak_minutes DESC, peak_start) = 1
+    QUALIFY row_number() OVER (PARTITION BY global_chain_id ORDER BY peak_minutes DESC,
+        peak_start) = 1
 )
-SELECT global_chain_id, peak_start, peak_minutes, count(DISTINCT measurement_concept_id) AS peak_types
+SELECT global_chain_id, peak_start, peak_minutes,
+    count(DISTINCT measurement_concept_id) AS peak_types
 FROM peak JOIN chain_measurements USING (global_chain_id)
 WHERE charted_minute >= peak_start AND charted_minute < peak_start + INTERVAL 24 HOUR
 GROUP BY ALL

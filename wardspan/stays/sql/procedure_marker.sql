@@ -5,6 +5,7 @@ WITH done AS (
     FROM procedure_occurrence WHERE procedure_concept_id IN (FROM procedure_concept_set)
 )
 SELECT global_chain_id, EXISTS (
-    FROM done WHERE done.person_id = stay.person_id AND done_at >= chain_start AND done_at < chain_end
+    FROM done WHERE done.person_id = stay.person_id AND done_at >= chain_start
+        AND done_at < chain_end
 ) AS has_procedure
 FROM chain_visits AS stay

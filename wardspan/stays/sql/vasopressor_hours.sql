@@ -13,6 +13,7 @@ WITH clipped AS (
 SELECT global_chain_id, count(*) AS n_exposures,
     (epoch_us(min(starts)) - epoch_us(chain_start)) / 3.6e9 AS hours_to_first,
     count(*) FILTER (starts < ends AND coalesce(starts > covered_to, true)) AS n_courses,
-    sum(greatest(epoch_us(ends) - epoch_us(greatest(starts, covered_to)), 0)) / 3.6e9 AS covered_hours
+    sum(greatest(epoch_us(ends) - epoch_us(greatest(starts, covered_to)), 0)) / 3.6e9
+        AS covered_hours
 FROM swept
 GROUP BY global_chain_id, chain_start

@@ -127,8 +127,10 @@ def _inside_out(chains: DataFrame, drugs: DataFrame) -> DataFrame:
 def _courses(chains: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per chain, the number and total length of uninterrupted stretches on vasopressors."""
     infusions = drugs.where(F.col("drug_start") < F.col("drug_end"))
-    merged = materialize(merge_spans(infusions, ["person_id"], "drug_start", "drug_end"))
-    courses = merged.selectExpr("person_id", "chain_start AS course_start", "chain_end AS course_end")
+    merged = merge_spans(infusions, ["person_id"], "drug_start", "drug_end")
+    courses = materialize(
+        merged.selectExpr("person_id", "chain_start AS course_start", "chain_end AS course_end")
+    )
     clipped = seconds_between(
         F.greatest("course_start", "chain_start"), F.least("course_end", "chain_end")
     )

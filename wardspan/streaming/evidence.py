@@ -33,9 +33,9 @@ class BatchLog:
 
     def shards(self, batch_id: int | None = None) -> set[int]:
         """The shards that hold rows of one batch, or of any."""
-        batch = "*" if batch_id is None else batch_id
-        found = files.glob(self.spark, files.join(self.path, "shard=*", f"batch={batch}"))
-        return {int(folder.split("/")[-2].removeprefix("shard=")) for folder in found}
+        batch = [] if batch_id is None else [f"batch={batch_id}"]
+        found = files.glob(self.spark, files.join(self.path, "shard=*", *batch))
+        return {int(folder.rpartition("/shard=")[2].partition("/")[0]) for folder in found}
 
     def read(self, schema: StructType, shards: Iterable[int] | None = None) -> DataFrame:
         """The logged rows with their ``batch``; no folder outside the given shards is opened."""

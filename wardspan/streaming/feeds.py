@@ -15,7 +15,7 @@ _MOST_ROWS_PER_FILE = 2_000_000
 def open_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The stream of Parquet files that land in ``folder``, with the declared columns of ``table``."""
+    """The stream of Parquet files that land in ``folder``, with the columns of ``table``."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -15,7 +15,7 @@ from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.stays.chaining import CHAIN
 from wardspan.streaming.evidence import update_from_evidence
-from wardspan.streaming.job import StreamJob
+from wardspan.streaming.job import StreamJob, state_on_disk
 
 _ADMISSIONS_PER_SHARD = timedelta(days=32)
 _FIRST_DAY_GLUCOSE = {
@@ -56,19 +56,26 @@ def hypoglycemia_after_insulin(
     folder: str,
     config: StudyConfig = PROTOCOL,
     within: timedelta = RESPONSE_WINDOW,
+    state_partitions: int | None = None,
 ) -> StreamJob:
-    """Record each pair of a dose and a low reading up to ``within`` later, whichever arrives first.
+    """Record each pair of a dose and a low reading up to ``within`` later, in any order of arrival.
 
-    The join's state holds only insulin doses and low readings, a sliver of the two feeds, and
-    Spark's file sink writes each pair exactly once.
+    The join's state holds only insulin doses and low readings, a sliver of the two feeds, by
+    default in one partition per core. Spark's file sink writes each pair exactly once.
     """
-    lows = readings.where(F.col("glucose") < config.normal_glucose[0])
+    spark, path = doses.sparkSession, files.join(folder, "pairs")
+    low = F.col("glucose") < config.normal_glucose[0]
+    lows = readings.where(low).dropDuplicates(["measurement_id"])
     # The window excludes the time of the dose and includes its own end.
     watch_from = F.col("dose_time") + MICROSECOND
     watches = doses.withColumns({"watch_from": watch_from, "watch_to": watch_from + within})
-    pairs = events_in_window(
-        watches, lows.dropDuplicates(["measurement_id"]), "reading_time", "watch_from", "watch_to"
-    ).select("drug_exposure_id", "measurement_id", "person_id", "dose_time", "reading_time", "glucose")
-    spark, path = pairs.sparkSession, files.join(folder, "pairs")
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, folder, lambda: spark.read.schema(pairs.schema).parquet(path))
+    pairs = events_in_window(watches, lows, "reading_time", "watch_from", "watch_to").select(
+        "drug_exposure_id", "measurement_id", "person_id", "dose_time", "reading_time", "glucose"
+    )
+    return StreamJob(
+        spark,
+        pairs.writeStream.format("parquet").option("path", path),
+        folder,
+        lambda: spark.read.schema(pairs.schema).parquet(path),
+        state_on_disk(state_partitions or spark.sparkContext.defaultParallelism),
+    )

@@ -52,11 +52,12 @@ def _append_unseen(table: BatchLog, records: DataFrame, batch_id: int) -> None:
     seen = table.read(records.schema, table.shards().intersection(months)).where(
         (F.col("batch") < batch_id) & record.between(min(lowest), max(highest))
     )
-    table.append(records.distinct().join(seen, "measurement_id", "left_anti"), month, batch_id)
+    unseen = records.dropDuplicates(["measurement_id"]).join(seen, "measurement_id", "left_anti")
+    table.append(unseen, month, batch_id)
 
 
 def ingest_report(written: DataFrame) -> DataFrame:
-    """Per load date: records stored and quarantined, and the stored ones without a value or late."""
+    """Per load date: records stored and quarantined, and stored ones that are empty or late."""
     stored = F.col("measurement_datetime").isNotNull()
     delay = F.datediff("load_date", F.col("measurement_datetime").cast("date"))
     return written.groupBy("load_date").agg(

@@ -1,7 +1,7 @@
 """Start, stop and resume a streaming job."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,13 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardspan.session import temporary_settings
 from wardspan.sources import files
 
-# State that no watermark expires belongs on disk, not on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_on_disk(partitions: int) -> dict[str, str]:
+    """Settings for state that no watermark expires, and that so doesn't belong on the heap.
+
+    The number of partitions is fixed at a job's first start, and each costs a commit per batch.
+    """
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
 
 
 @dataclass(frozen=True)
@@ -29,11 +35,12 @@ class StreamJob:
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer.option("checkpointLocation", files.join(self.folder, "progress"))
-        with temporary_settings(self.spark, _STATE_ON_DISK):
+        with temporary_settings(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -13,7 +13,7 @@ from wardspan.operators.intervals import BLOCK, SEGMENT, SEGMENT_START, Segments
 from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
-from wardspan.sources.scratch import stored_and_cached
+from wardspan.sources.scratch import working_copy
 from wardspan.stays import monitoring
 from wardspan.stays.chaining import CHAIN
 from wardspan.streaming.evidence import update_from_evidence
@@ -45,7 +45,7 @@ _ALERT = {
 
 def _merge_digests(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the digests of several batches: rows add up, and a code or minute counts once."""
-    items = digests.select("*", F.posexplode(F.arrays_zip("codes", "minutes")).alias("place", "item"))
+    items = digests.selectExpr("*", "posexplode(arrays_zip(codes, minutes)) AS (place, item)")
     return items.groupBy(*keys).agg(
         F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("rows"),
         F.collect_set("item.codes").alias("codes"),
@@ -68,7 +68,7 @@ def chain_monitoring(
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         patients = batch.select("person_id").distinct()
-        with stored_and_cached(chains.join(patients, "person_id", "left_semi")) as known:
+        with working_copy(chains.join(patients, "person_id", "left_semi")) as known:
             segments = Segments(known)
             touched = update_from_evidence(
                 digests,

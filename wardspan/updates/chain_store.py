@@ -51,7 +51,7 @@ class ChainStore:
         self._table.upsert(self._marked(tables.for_patients(patients)), outdated)
 
     def refresh_measurements(self, delivery: DataFrame, tables: ClinicalTables) -> None:
-        """Recount the chains that a ``delivery`` falls in, from ``tables`` that already include it."""
+        """Recount the chains that a ``delivery`` falls in, from ``tables`` that include it."""
         arrived = charted_measurements(tables.replacing(measurement=delivery))
         bounds = "chain_start", "chain_end"
         touched = materialize(

@@ -9,6 +9,7 @@ WITH winner AS (
 SELECT *, 'kept' AS origin FROM visit_occurrence ANTI JOIN winner USING (visit_occurrence_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (correction_id, corrected_datetime, change_type),
-    if(visit_occurrence_id IN (SELECT visit_occurrence_id FROM visit_occurrence), 'replaced', 'inserted')
+    if(visit_occurrence_id IN (SELECT visit_occurrence_id FROM visit_occurrence), 'replaced',
+        'inserted')
         AS origin
 FROM winner WHERE change_type = 'upsert'

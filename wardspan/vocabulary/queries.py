@@ -17,7 +17,7 @@ def vasopressor_concept_set(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def concept_set_losses(spark: SparkSession, source: Source) -> DataFrame:
-    """Codes that the validity test drops from the concept sets, and the records missed with them."""
+    """Codes that the validity test drops from the concept sets, and the records thus missed."""
     return audit.concept_set_losses(ClinicalTables(spark, source))
 
 

@@ -16,6 +16,7 @@ WITH seed AS (
     END AS set_name
     FROM concept
 )
-SELECT DISTINCT set_name, unnest([concept_id, coalesce(descendant_concept_id, concept_id)]) AS concept_id
+SELECT DISTINCT set_name,
+    unnest([concept_id, coalesce(descendant_concept_id, concept_id)]) AS concept_id
 FROM seed LEFT JOIN concept_ancestor ON ancestor_concept_id = concept_id
 WHERE set_name IS NOT NULL
