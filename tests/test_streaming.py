@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import assert_as_defined
 from tests.test_definitions import DEFINITIONS
+from tests.ward import Ward
 from wardspan.streaming import queries
 
 FEEDS = {
@@ -61,3 +62,9 @@ def resumed(request, spark, source, tmp_path_factory):
 @pytest.mark.parametrize("job", FEEDS)
 def test_a_resumed_stream_equals_the_batch_result(resumed, sql, job):
     assert assert_as_defined(resumed[job].result(), sql, DEFINITIONS[job]) > 0
+
+
+def test_a_stay_may_reach_into_months_in_which_nothing_was_charted(spark, tmp_path):
+    source = Ward().patient("only").visits((0, 5000)).vitals((1, 7), (2, 8)).write(tmp_path)
+    (stay,) = queries.stream_chain_monitoring(spark, source).collect()
+    assert (stay.num_measurements, stay.num_measurement_types) == (2, 2)

@@ -7,13 +7,15 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, write_source
+from tests.support import assert_as_defined, assert_same_rows, connect, rows_of, write_source
 from tests.ward import Ward
 from wardspan import Database, Study, StudyConfig, resume_study
 from wardspan.cli import jobs, main
 from wardspan.plans import outputs
 from wardspan.plans.study import PUBLISHED_TABLE, StepFailed
-from wardspan.sources.jdbc import scan_jdbc
+from wardspan.sources import jdbc
+from wardspan.sources.schemas import OMOP_TABLES
+from wardspan.sources.tables import scan_table
 
 
 def two_site_ward() -> Ward:
@@ -56,7 +58,7 @@ def test_one_command_runs_the_study_and_steps_can_follow(spark, ward_source, tmp
     study = Study(spark, None, output=str(out))
     database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", "scratch")
     study.publish_to_database(database)
-    exported = scan_jdbc(spark, database, table=PUBLISHED_TABLE)
+    exported = jdbc.scan_jdbc(spark, database, table=PUBLISHED_TABLE)
     assert_same_rows(rows_of(exported), rows_of(study.read(outputs.CHAIN_TABLE)))
 
 
@@ -110,3 +112,23 @@ def test_resuming_redoes_exactly_what_is_damaged_or_out_of_date(spark, ward_sour
     assert restart("site_summary") == ["built", "built"]
     assert restart("site_summary", gap_hours=12) == ["built", "built"]
     assert len(csv_rows(out / outputs.CHAIN_TABLE)) == 2
+
+
+def test_a_study_runs_on_a_plain_omop_database(spark, small_source, monkeypatch, tmp_path):
+    monkeypatch.setenv("OMOP_JDBC_URL", f"jdbc:derby:memory:{uuid4().hex};create=true")
+    monkeypatch.setenv("OMOP_SCHEMA", "omop")
+    database = Database.from_environment()
+    for name in OMOP_TABLES:
+        rows = scan_table(spark, small_source, name).drop("load_date")
+        jdbc.write_jdbc(rows, database, f"stored_{name}")
+        # Spark stores text in this embedded database in a type that the database can't compare.
+        columns = ", ".join(
+            f"CAST({column} AS VARCHAR(30000)) AS {column}" if kind == "string" else column
+            for column, kind in rows.dtypes
+        )
+        with jdbc.connect(spark, database) as connection:
+            view = f"CREATE VIEW omop.{name} AS SELECT {columns} FROM omop.stored_{name}"
+            connection.createStatement().execute(view)
+    assert main(["run", "--resume", "--source", "database", "--output", str(tmp_path)]) == 0
+    cohort = Study(spark, None, output=str(tmp_path)).read(outputs.COHORT)
+    assert assert_as_defined(cohort, connect(small_source), "icu_cohort") > 0

@@ -72,20 +72,22 @@ def site_random_effects_mortality(stays: DataFrame) -> DataFrame:
 
 def _site_effects(cells: DataFrame, sites: int, intercept: float) -> np.ndarray:
     """Expand each site's likelihood in one pass, maximize that, and repeat until nothing moves."""
-    shared = np.array([intercept] + [0.0] * len(RISK_TERMS))
-    effects, stride, last_move = np.zeros(sites), 1.0, np.inf
+    terms = 1 + len(RISK_TERMS)
+    estimate = np.r_[intercept, np.zeros(terms - 1 + sites)]
+    stride, last_move = 1.0, None
     for _ in range(_MOST_PASSES):
-        per_site = np.tile(shared, (sites, 1))
-        per_site[:, 0] += effects
+        per_site = np.tile(estimate[:terms], (sites, 1))
+        per_site[:, 0] += estimate[terms:]
         best = _Expansion(per_site, *logistic_sums(cells, RISK_TERMS, per_site)).maximum()
-        move = max(np.abs(best.shared - shared).max(), np.abs(best.effects - effects).max())
-        if move < _TOLERANCE:
+        move = np.r_[best.shared, best.effects] - estimate
+        if np.abs(move).max() < _TOLERANCE:
             return best.effects
-        # With very few deaths the expansions can overshoot each other in turn.
-        stride, last_move = (max(stride / 2, 0.25) if move >= last_move else stride), move
-        share = stride / max(move, 1)
-        shared = shared + share * (best.shared - shared)
-        effects = effects + share * (best.effects - effects)
+        if last_move is not None:
+            # Aitken's relaxation: with few deaths, full moves would overshoot or creep.
+            change = move - last_move
+            stride = np.clip(-stride * (last_move @ change) / (change @ change), 0.25, 2.0)
+        stride, last_move = min(stride, 1 / np.abs(move).max()), move
+        estimate += stride * move
     raise NotConverged(f"The site effects didn't settle in {_MOST_PASSES} passes")
 
 

@@ -177,6 +177,15 @@ class Segments:
         windows = _shuffled_if(self._large, self._windows)
         return windows.join(summaries, [PERSON, BLOCK]).where(_within(SEGMENT_START, *self._bounds))
 
+    def block_numbers(self) -> list[int]:
+        """The blocks that any window touches; there are at most ``CELLS / CELLS_PER_BLOCK``."""
+        return self._windows.agg(F.collect_set(BLOCK)).first()[0]
+
+    def in_own_blocks(self, summaries: DataFrame) -> DataFrame:
+        """The summaries in blocks that a window of their person touches."""
+        blocks = _shuffled_if(self._large, self._windows)
+        return summaries.join(blocks, [PERSON, BLOCK], "left_semi")
+
 
 def count_in_windows(
     windows: DataFrame, events: DataFrame, time: str, start: str, end: str, name: str

@@ -72,7 +72,8 @@ class Study:
     """One study: a source, its settings, and the folder for its CSV outputs.
 
     Without ``output``, the files go to a scratch folder that lasts until the application ends.
-    A step that fails raises ``StepFailed`` and leaves its earlier output as it was.
+    A step computes its whole result before it replaces an output, and raises ``StepFailed`` if it
+    can't.
     """
 
     def __init__(

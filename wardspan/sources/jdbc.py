@@ -89,7 +89,7 @@ def scan_jdbc(
         low, high = _reader(spark, database, extent).load().first()
         if low is not None:
             reader = reader.options(
-                partitionColumn=split_by,
+                partitionColumn=next(name for name in fields.names if name.lower() == split_by),
                 lowerBound=int(low),
                 upperBound=int(high),
                 numPartitions=database.connections,

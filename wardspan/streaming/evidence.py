@@ -39,14 +39,18 @@ class BatchLog:
 
     def read(self, schema: StructType, shards: Iterable[int] | None = None) -> DataFrame:
         """The logged rows with their ``batch``; no folder outside the given shards is opened."""
-        shards = self.shards() if shards is None else shards
+        present = self.shards() if shards is None else self.shards().intersection(shards)
         columns = StructType(list(schema)).add("batch", "long")
-        folders = [files.join(self.path, f"shard={shard}") for shard in shards]
+        folders = [files.join(self.path, f"shard={shard}") for shard in present]
         if not folders:
             return empty_frame(self.spark, columns)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
         return reader.parquet(*folders).drop("shard")
 
+    def read_batch(self, schema: StructType, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read(schema, self.shards(batch_id)).where(F.col("batch") == batch_id)
+
 
 def update_from_evidence(
     table: KeyedTable,
@@ -54,12 +58,12 @@ def update_from_evidence(
     shard: Column,
     conclude: Callable[[DataFrame], DataFrame],
     batch_id: int,
-) -> DataFrame:
+) -> None:
     """Log a batch's ``evidence`` and replace the rows of the keys that it is about.
 
     ``conclude`` gets all evidence ever logged for those keys and returns their rows, so the table
     depends neither on the order of arrival nor on where batches end. ``shard`` must be the same
-    for all evidence of a key. Returns the keys.
+    for all evidence of a key.
     """
     log = BatchLog(table.spark, f"{table.path}_evidence")
     log.append(evidence, shard, batch_id)
@@ -67,4 +71,3 @@ def update_from_evidence(
     touched = distinct_keys(logged.where(F.col("batch") == batch_id), table.keys)
     history = logged.drop("batch").join(touched, table.keys, "left_semi")
     table.upsert(conclude(history), version=batch_id)
-    return touched

@@ -9,7 +9,7 @@ from wardspan.sources.schemas import INPUT_TABLES, ddl
 from wardspan.sources.tables import ClinicalTables
 
 REPLAY_BATCHES = 3
-_MOST_ROWS_PER_FILE = 2_000_000
+_FEWEST_ROWS_PER_TASK = 100_000
 
 
 def open_feed(
@@ -41,11 +41,18 @@ def replay(
     if not (in_place and (follow or _file_count(spark, path) >= batches)):
         path = files.join(folder, "feeds", table)
         if not files.is_complete(spark, path):
-            per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="overwrite")
-            files.mark_complete(spark, path)
+            _cut_into_files(rows, path, batches)
     return open_feed(spark, path, table, math.ceil(_file_count(spark, path) / batches))
 
 
+def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> None:
+    """Copy ``rows`` in their order into enough files for each batch to keep the cluster busy."""
+    spark, per_batch = rows.sparkSession, math.ceil(rows.count() / batches)
+    per_task = max(per_batch // spark.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_TASK)
+    writer = rows.write.option("maxRecordsPerFile", min(per_batch, per_task))
+    writer.parquet(folder, mode="overwrite")
+    files.mark_complete(spark, folder)
+
+
 def _file_count(spark: SparkSession, folder: str) -> int:
     return files.listing(spark, [folder]).count()

@@ -49,7 +49,7 @@ def _append_unseen(table: BatchLog, records: DataFrame, batch_id: int) -> None:
     if not extents:
         return
     months, lowest, highest = zip(*extents)
-    seen = table.read(records.schema, table.shards().intersection(months)).where(
+    seen = table.read(records.schema, months).where(
         (F.col("batch") < batch_id) & record.between(min(lowest), max(highest))
     )
     unseen = records.dropDuplicates(["measurement_id"]).join(seen, "measurement_id", "left_anti")

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import monitoring_rule
 from wardspan.functions.times import DAY, HOUR, MINUTE, index_start, time_index
-from wardspan.operators.intervals import BLOCK, SEGMENT, SEGMENT_START, Segments
+from wardspan.operators.frames import distinct_keys
+from wardspan.operators.intervals import BLOCK, SEGMENT, Segments
 from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
 from wardspan.sources.scratch import working_copy
 from wardspan.stays import monitoring
 from wardspan.stays.chaining import CHAIN
-from wardspan.streaming.evidence import update_from_evidence
+from wardspan.streaming.evidence import BatchLog, update_from_evidence
 from wardspan.streaming.job import StreamJob
 
 ALERT_WINDOW = DAY
@@ -24,15 +25,6 @@ ALERT_SLIDE = timedelta(hours=6)
 _PANES_PER_WINDOW = ALERT_WINDOW // ALERT_SLIDE
 _WINDOWS_PER_SHARD = 32 * DAY // ALERT_SLIDE
 
-_DIGEST = {
-    "person_id": "bigint",
-    BLOCK: "bigint",
-    SEGMENT_START: "timestamp_ntz",
-    "measured": "boolean",
-    "rows": "bigint",
-    "codes": "array<bigint>",
-    "minutes": "array<bigint>",
-}
 _MONITORED = (CHAIN, *monitoring.COUNTS, "combined_min_events_per_hour", "icu_by_monitoring")
 _ALERT = {
     "person_id": "bigint",
@@ -58,27 +50,25 @@ def chain_monitoring(
 ) -> StreamJob:
     """Maintain the monitoring counts and flag of known ``chains`` from a stream of charted events.
 
-    Each batch updates the digests of the segments that it falls in, and the chains that contain
-    those segments are totalled again. The chains must stay the same from run to run.
+    Each batch logs one digest per segment that it falls in, and the chains that contain those
+    segments are totalled again from their digests. The chains must stay the same from run to run.
     """
     spark = events.sparkSession
     columns = {name: CHAIN_MARKERS[name] for name in _MONITORED}
     monitored = KeyedTable(spark, files.join(folder, "monitoring"), columns, [CHAIN])
-    digests = KeyedTable(spark, files.join(folder, "segments"), _DIGEST, [*SEGMENT, "measured"])
+    log = BatchLog(spark, files.join(folder, "digests"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        patients = batch.select("person_id").distinct()
+        patients = distinct_keys(batch, ["person_id"])
         with working_copy(chains.join(patients, "person_id", "left_semi")) as known:
             segments = Segments(known)
-            touched = update_from_evidence(
-                digests,
-                monitoring.charting_digests(segments, batch),
-                F.col(BLOCK),
-                lambda history: _merge_digests(history, digests.keys),
-                batch_id,
-            )
-            stale = segments.per_window(touched).select(known.columns).distinct()
-            counts = monitoring.counts_from_digests(Segments(stale), digests.read(), [CHAIN])
+            digests = monitoring.charting_digests(segments, batch)
+            log.append(digests, F.col(BLOCK), batch_id)
+            touched = log.read_batch(digests.schema, batch_id)
+            stale = Segments(distinct_keys(segments.per_window(touched), known.columns))
+            history = stale.in_own_blocks(log.read(digests.schema, stale.block_numbers()))
+            merged = _merge_digests(history, [*SEGMENT, "measured"])
+            counts = monitoring.counts_from_digests(stale, merged, [CHAIN])
             counted = monitoring.with_counts(known, counts, config, "inner")
             monitored.upsert(monitoring.with_monitoring_rates(counted, config), version=batch_id)
 
