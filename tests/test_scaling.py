@@ -78,6 +78,7 @@ def test_a_flood_of_copies_is_split_over_tasks_and_counted_whole(spark):
     )
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }

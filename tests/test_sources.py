@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tests.ward import Ward
-from wardspan import ClinicalTables, Database, Namespace
+from wardspan import ClinicalTables, Database, Namespace, StudyConfig
 from wardspan.operators.frames import small_frame
 from wardspan.quality.queries import visit_screening
 from wardspan.sources import files, jdbc, scratch
 from wardspan.sources.catalog import Layout, publish_table
 from wardspan.sources.csv_files import read_csv, write_csv
+from wardspan.sources.job_folder import job_folder
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import SchemaError, ddl
 from wardspan.stays.chaining import eligible_visits
@@ -115,6 +116,17 @@ def test_tables_can_be_read_from_a_catalog_namespace(spark, small_source):
     tables = ClinicalTables(spark, Namespace("records"))
     assert tables.has("death") and not tables.has("code_list")
     assert_same_rows(rows_of(tables.read("death")), rows_of(deaths))
+    before = rows_of(tables.identity("death").select("path"))
+    publish_table(deaths, "records", "death")
+    after = ClinicalTables(spark, Namespace("records")).identity("death")
+    assert before and rows_of(after.select("path")) != before
+
+
+def test_a_job_refuses_a_folder_built_with_other_settings(spark, tmp_path):
+    for gap_hours in (6, 6.0):
+        assert job_folder(spark, str(tmp_path), StudyConfig(gap_hours)) == str(tmp_path)
+    with pytest.raises(ValueError, match="other settings"):
+        job_folder(spark, str(tmp_path), StudyConfig(gap_hours=12))
 
 
 def test_a_database_table_or_query_comes_back_unchanged(spark, database):

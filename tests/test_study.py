@@ -66,7 +66,7 @@ def test_any_job_can_be_listed_and_run(spark, ward_source, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
     assert main(["job", "chain_visits", "--source", ward_source, "--output", str(tmp_path)]) == 0
-    assert len(csv_rows(tmp_path / "chain_visits")) == 3
+    assert len(csv_rows(tmp_path / "chain_visits" / "result")) == 3
 
 
 def test_a_failed_step_stops_the_run_and_keeps_earlier_files(spark, tmp_path):

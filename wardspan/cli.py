@@ -32,13 +32,14 @@ _JOB_PACKAGES = (
     "streaming",
     "models",
 )
+_SOURCE_HELP = "a folder of Parquet tables, catalog:NAMESPACE, or database (set in the environment)"
 _SETTINGS = {
     "gap_hours": {"type": float, "help": "longest pause within a stay"},
     "rate_min_threshold": {"type": float, "help": "charted minutes per hour that mean ICU care"},
     "rate_raw_threshold": {"type": float, "help": "measurement rows per hour that mean ICU care"},
     "min_types_threshold": {"type": int, "help": "distinct measurement codes that both rates need"},
     "chain_mode": {"choices": CHAIN_MODES, "help": "which earlier end a visit is compared with"},
-    "count_measurements_once": {"action": "store_true", "help": "and not once per visit"},
+    "count_measurements_once": {"action": "store_true", "help": "don't multiply rows by visits"},
     "early_death": {"choices": EARLY_DEATH_RULES, "help": "survival time of a death before index"},
 }
 
@@ -55,7 +56,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def parse_source(text: str) -> Source:
-    """``database`` (as set in the environment), ``catalog:NAMESPACE``, or a folder of Parquet."""
+    """The source that a ``--source`` argument names."""
     if text == "database":
         return Database.from_environment()
     if text.startswith("catalog:"):
@@ -95,10 +96,11 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
-    offered = {"config": _config(arguments), "output": arguments.output}
+    folder = files.join(arguments.output, arguments.name)
+    offered = {"config": _config(arguments), "output": folder}
     accepted = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
     result = job(spark, parse_source(arguments.source), **accepted)
-    path = files.join(arguments.output, arguments.name)
+    path = files.join(folder, "result")
     write_csv(materialize(result), path)
     logger.info("Wrote %s", path)
 
@@ -117,15 +119,17 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run, "run the whole study")
-    run.add_argument("--cohort", action=argparse.BooleanOptionalAction, default=True)
+    run.add_argument(
+        "--cohort", action=argparse.BooleanOptionalAction, default=True, help="build the cohort"
+    )
     run.add_argument("--publish", metavar="NAMESPACE", help="also publish the chain table")
     run.add_argument("--resume", action="store_true", help="keep outputs that are up to date")
     step = command("step", _step, "redo one step from the outputs before it")
     step.add_argument("name", choices=STAGES)
-    job = command("job", _job, "run any job and write its result as CSV")
+    job = command("job", _job, "run any job and write CSV to OUTPUT/NAME/result")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="as listed by the jobs command")
     for reader in (run, step, job):
-        reader.add_argument("--source", required=reader is not step, help=parse_source.__doc__)
+        reader.add_argument("--source", required=reader is not step, help=_SOURCE_HELP)
         for name, options in _SETTINGS.items():
             flag = "--" + name.replace("_", "-")
             reader.add_argument(flag, default=getattr(PROTOCOL, name), **options)

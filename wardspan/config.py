@@ -1,6 +1,7 @@
 """The settings that define a study."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 CHAIN_MODES = ("previous_end", "running_max")
@@ -72,6 +73,10 @@ class StudyConfig:
         if not self.quantiles or not all(0 <= p <= 1 for p in self.quantiles):
             raise ValueError("quantiles must be one or more numbers from 0 to 1")
 
+    def as_json(self) -> dict:
+        """The settings as they read back from JSON, to compare with those of an earlier run."""
+        return json.loads(json.dumps(asdict(self)))
+
     @property
     def gap(self) -> timedelta:
         """The chaining gap as a duration."""

@@ -14,7 +14,7 @@ from wardspan.functions.times import HOUR, capped_horizon, elapsed, to_hours
 from wardspan.glucose.events import glucose_readings, harmonized_glucose
 from wardspan.operators.frames import fill_zero
 from wardspan.operators.intervals import events_in_first_hours, events_in_first_hours_clipped
-from wardspan.operators.timeseries import hold_durations, time_weighted_average
+from wardspan.operators.timeseries import hold_durations, standing_readings, time_weighted_average
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, WINDOW, stored_chains
 
@@ -44,9 +44,13 @@ def first_day_readings(
 def glucose_holds(
     chains: DataFrame, readings: DataFrame, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """The spans of each chain's first day for which each glucose value holds."""
-    matched = first_day_readings(chains, readings, config)
-    return hold_durations(matched, [CHAIN], "reading_time", "glucose", carry=["chain_start"])
+    """The spans of each chain's first day for which each glucose value holds.
+
+    Repeats and ties are folded first, so they are neither shuffled nor paired with every chain.
+    """
+    standing = standing_readings(readings, ["person_id"], "reading_time", "glucose")
+    matched = first_day_readings(chains, standing, config)
+    return hold_durations(matched, [CHAIN], "reading_time", "glucose")
 
 
 def holds_of_all_chains(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
@@ -73,9 +77,11 @@ def first_day_glucose_harmonized(
 
     ``readings`` need their ``unit_source_value``.
     """
-    cleaned = harmonized_glucose(F.col("glucose"), F.col("unit_source_value"), config)
-    both = F.create_map(F.lit(False), F.col("glucose"), F.lit(True), cleaned)
-    series = first_day_readings(chains, readings, config).select(
+    harmonized = harmonized_glucose(F.col("glucose"), F.col("unit_source_value"), config)
+    readings = readings.withColumn("harmonized", harmonized)
+    standing = standing_readings(readings, ["person_id"], "reading_time", "glucose", "harmonized")
+    both = F.create_map(F.lit(False), "glucose", F.lit(True), "harmonized")
+    series = first_day_readings(chains, standing, config).select(
         CHAIN, "window_end", "reading_time", F.explode(both).alias("cleaned", "glucose")
     )
     return (
@@ -170,9 +176,11 @@ def first_day_measurement_summary(
         .toDF("person_id", code, "reading_time", "value")
         .where(F.col(code).isNotNull())
     )
+    # Most rows lie beyond a first day, so here it is cheaper to match first and fold afterwards.
     matched = first_day_readings(chains, readings, config)
+    standing = standing_readings(matched, [CHAIN, code, "window_end"], "reading_time", "value")
     return (
-        hold_durations(matched, [CHAIN, code], "reading_time", "value")
+        hold_durations(standing, [CHAIN, code], "reading_time", "value")
         .groupBy(CHAIN, code)
         .agg(
             F.count("*").alias("n_holds"),

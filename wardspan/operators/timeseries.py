@@ -8,32 +8,22 @@ from pyspark.sql import functions as F
 from wardspan.functions.times import seconds_between
 
 
-def standing_readings(readings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def standing_readings(rows: DataFrame, keys: Sequence[str], time: str, *values: str) -> DataFrame:
     """One reading per series and time: the highest, and null only if all are null."""
-    return readings.groupBy(*keys, time).agg(F.max(value).alias(value))
+    return rows.groupBy(*keys, time).agg(*(F.max(value).alias(value) for value in values))
 
 
-def hold_durations(
-    readings: DataFrame, keys: Sequence[str], time: str, value: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The span for which each standing reading holds, the last one until its ``window_end``.
+def hold_durations(standing: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Add ``hold_start``, ``hold_end`` and the exact ``hold_seconds`` to ``standing_readings``.
 
-    A null reading ends the hold before it but has none itself. Each series is sorted in one task
-    after its ties are folded, so ``keys`` should name a short window, such as one day of a stay.
-
-    Returns the keys, the columns to ``carry`` (constant in a series), ``hold_start``, ``hold_end``,
-    ``value`` and the exact ``hold_seconds``.
+    A series' last reading holds until its ``window_end``. A null reading ends the hold before it
+    but has none itself. Each series is sorted in one task, so ``keys`` should name a short window,
+    such as one day of a stay.
     """
     following = F.lead(time).over(Window.partitionBy(*keys).orderBy(time))
     return (
-        standing_readings(readings, [*keys, *carry, "window_end"], time, value)
-        .select(
-            *keys,
-            *carry,
-            F.col(time).alias("hold_start"),
-            F.coalesce(following, "window_end").alias("hold_end"),
-            value,
-        )
+        standing.withColumn("hold_end", F.coalesce(following, "window_end"))
+        .withColumnRenamed(time, "hold_start")
         .where(F.col(value).isNotNull())
         .withColumn("hold_seconds", seconds_between("hold_start", "hold_end"))
     )

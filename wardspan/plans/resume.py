@@ -8,7 +8,6 @@ has no such record, or one that its files no longer match.
 import json
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,9 +66,9 @@ def resume_study(study: Study, stages: Iterable[str] = tuple(STAGES)) -> list[St
     sources = {name for stage in plan.values() for name in stage.inputs} - set(_FROM_CHAINS)
     tables = study.tables
     stamps = _stamps({name: tables.identity(name) for name in sources if tables.has(name)})
-    results = []
+    settings, results = study.config.as_json(), []
     for name, stage in plan.items():
-        recipe = json.dumps([asdict(study.config), {key: stamps.get(key) for key in stage.inputs}])
+        recipe = {"settings": settings, "inputs": {key: stamps.get(key) for key in stage.inputs}}
         record_path = study.path(f"_stages/{name}.json")
         record = _read_record(study, record_path)
         reusable = record.get("recipe") == recipe and record["files"] == _output_stamp(study, stage)

@@ -17,8 +17,8 @@ class KeyedTable:
     Each update is a numbered version in a folder of its own and counts only once it is marked
     complete, so a job that stops halfway leaves the table as it was. A version holds just the
     changed keys, which makes an update cost what it changes. Every ``snapshot_every``-th holds the
-    whole table, which bounds what ``read`` has to merge; versions before it are no longer read
-    and may be expired by the storage's retention rules.
+    whole table, which bounds what ``read`` has to merge; versions before it are needed only to
+    look back, and may be expired by the storage's retention rules.
     """
 
     def __init__(
@@ -83,7 +83,13 @@ class KeyedTable:
         marked = [keys.withColumn("_removal", F.lit(True)) for keys in removals]
         self._commit(stack([rows, *marked]), version, "changes")
         if len(live) >= self.snapshot_every:
-            self._commit(self.read(), version, "snapshot")
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as one plain Parquet folder, without any superseded ones."""
+        live = self._live_versions()
+        if len(live) > 1:
+            self._commit(self.read(), max(live), "snapshot")
 
     def _next_version(self) -> int:
         return max(self._live_versions(), default=-1) + 1

@@ -92,7 +92,10 @@ class ClinicalTables:
         """Rows that change whenever the table does: its file listing, or else its whole content."""
         if path := self.path(name):
             return files.listing(self.spark, [path])
-        return self._scan(name, {}).selectExpr("CAST(struct(*) AS string) AS content")
+        rows = self._scan(name, {})
+        if name not in self._frames and (paths := rows.inputFiles()):
+            return files.listing(self.spark, sorted({path.rpartition("/")[0] for path in paths}))
+        return rows.selectExpr("CAST(struct(*) AS string) AS content")
 
     def _scan(self, name: str, declared: Columns) -> DataFrame:
         if name in self._frames:

@@ -39,11 +39,13 @@ def first_day_glucose(
     series = "reading_time", "glucose"
 
     def average(history: DataFrame) -> DataFrame:
-        return first_day.first_day_glucose(hold_durations(history, [CHAIN], *series), config)
+        standing = standing_readings(history, [CHAIN, "window_end"], *series)
+        return first_day.first_day_glucose(hold_durations(standing, [CHAIN], *series), config)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        matched = first_day.first_day_readings(chains, batch, config)
-        evidence = standing_readings(matched, [CHAIN, "window_end"], *series)
+        standing = standing_readings(batch, ["person_id"], *series)
+        matched = first_day.first_day_readings(chains, standing, config)
+        evidence = matched.select(CHAIN, "window_end", *series)
         shard = time_index("window_end", _ADMISSIONS_PER_SHARD)
         update_from_evidence(averages, evidence, shard, average, batch_id)
 

@@ -1,6 +1,6 @@
 """Streaming jobs that work through a source's tables batch by batch and stop when caught up.
 
-``output`` is the folder for a job's tables and progress; a later run on it resumes from there.
+``output`` is the folder for one job's tables and progress; a later run on it resumes from there.
 Without it they go to a scratch folder.
 """
 
@@ -11,29 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.glucose.events import glucose_readings, insulin_doses
 from wardspan.session import concurrently
-from wardspan.sources.scratch import scratch_path
+from wardspan.sources import files
+from wardspan.sources.job_folder import job_folder, stored_once
+from wardspan.sources.schemas import CHAINS
 from wardspan.sources.tables import ClinicalTables, Source
-from wardspan.stays.chaining import eligible_visits, stored_chains
+from wardspan.stays.chaining import chain_visits, eligible_visits
 from wardspan.stays.monitoring import charted_events, charted_measurements
 from wardspan.streaming import glucose, ingest, monitoring, stays
 from wardspan.streaming.feeds import replay
 
 
 def _streamed(
-    spark: SparkSession, source: Source, output: str | None, *names: str
+    spark: SparkSession, source: Source, config: StudyConfig, output: str | None, *names: str
 ) -> tuple[ClinicalTables, str]:
     """The source's tables with the named ones as streams, and the job's folder."""
-    tables, folder = ClinicalTables(spark, source), output or scratch_path(spark, "stream")
+    tables, folder = ClinicalTables(spark, source), job_folder(spark, output, config)
     replays = (partial(replay, tables, name, folder, follow=bool(output)) for name in names)
     feeds = concurrently(spark, *replays)
     return tables.replacing(**dict(zip(names, feeds))), folder
 
 
+def _known_chains(tables: ClinicalTables, config: StudyConfig, folder: str) -> DataFrame:
+    """The stays as of the job's first run, which all its evidence has been matched with."""
+    return stored_once(
+        tables.spark,
+        files.join(folder, "known_chains"),
+        CHAINS,
+        lambda: chain_visits(eligible_visits(tables, config), config),
+    )
+
+
 def stream_measurement_ingest(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Load measurements without resends, quarantine those without a time, and count both."""
-    tables, folder = _streamed(spark, source, output, "measurement")
+    tables, folder = _streamed(spark, source, PROTOCOL, output, "measurement")
     job = ingest.measurement_ingest(tables.read("measurement"), folder)
     return ingest.ingest_report(job.catch_up())
 
@@ -42,7 +54,7 @@ def stream_visit_chains(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:
     """Keep stays up to date as visits stream in, late and out of order."""
-    tables, folder = _streamed(spark, source, output, "visit_occurrence")
+    tables, folder = _streamed(spark, source, config, output, "visit_occurrence")
     return stays.visit_chains(eligible_visits(tables, config), folder, config).catch_up()
 
 
@@ -50,8 +62,8 @@ def stream_chain_monitoring(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:
     """Update each known stay's monitoring counts and flag as its events stream in."""
-    tables, folder = _streamed(spark, source, output, "measurement", "observation")
-    chains = stored_chains(tables, config)
+    tables, folder = _streamed(spark, source, config, output, "measurement", "observation")
+    chains = _known_chains(tables, config, folder)
     return monitoring.chain_monitoring(chains, charted_events(tables), folder, config).catch_up()
 
 
@@ -59,7 +71,7 @@ def stream_monitoring_alerts(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:
     """Spot intensive monitoring from the measurement feed alone, before any discharge is known."""
-    tables, folder = _streamed(spark, source, output, "measurement")
+    tables, folder = _streamed(spark, source, config, output, "measurement")
     return monitoring.monitoring_alerts(charted_measurements(tables), folder, config).catch_up()
 
 
@@ -67,8 +79,8 @@ def stream_first_day_glucose(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:
     """Maintain each stay's first-day glucose while results arrive late and out of order."""
-    tables, folder = _streamed(spark, source, output, "measurement")
-    chains = stored_chains(tables, config)
+    tables, folder = _streamed(spark, source, config, output, "measurement")
+    chains = _known_chains(tables, config, folder)
     return glucose.first_day_glucose(chains, glucose_readings(tables), folder, config).catch_up()
 
 
@@ -76,7 +88,7 @@ def stream_hypoglycemia_after_insulin(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:
     """Match the drug and measurement feeds to report low glucose within six hours of insulin."""
-    tables, folder = _streamed(spark, source, output, "drug_exposure", "measurement")
+    tables, folder = _streamed(spark, source, config, output, "drug_exposure", "measurement")
     doses = insulin_doses(tables, "drug_exposure_id")
     readings = glucose_readings(tables, "measurement_id")
     return glucose.hypoglycemia_after_insulin(doses, readings, folder, config).catch_up()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.session import concurrently
+from wardspan.sources.job_folder import job_folder
 from wardspan.sources.scratch import materialize, scratch_path
 from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.updates.chain_store import ChainStore, measurement_changes, with_row_state
@@ -35,7 +36,7 @@ def refresh_chains_after_corrections(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:
     """Bring a stored chain table up to date with corrected visits, redoing only their patients."""
-    tables, folder = ClinicalTables(spark, source), output or scratch_path(spark, "refresh")
+    tables, folder = ClinicalTables(spark, source), job_folder(spark, output, config)
     visits, chains = VisitStore(spark, folder), ChainStore(spark, folder, config)
     pending, _ = concurrently(
         spark, lambda: _prepared_corrections(visits, tables), lambda: chains.build(tables)
@@ -58,7 +59,7 @@ def refresh_markers_late_measurements(
     tables = ClinicalTables(spark, source)
     measurements = tables.read("measurement")
     late = F.col("load_date") >= cutoff
-    chains = ChainStore(spark, output or scratch_path(spark, "refresh"), config)
+    chains = ChainStore(spark, job_folder(spark, output, config), config)
     chains.build(tables.replacing(measurement=measurements.where(F.isnull("load_date") | ~late)))
     chains.refresh_measurements(measurements.where(late), tables)
     return measurement_changes(chains.first(), chains.current())

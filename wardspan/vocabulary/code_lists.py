@@ -16,5 +16,5 @@ def code_lists(tables: ClinicalTables, *names: str) -> DataFrame:
     """
     if tables.has("code_list"):
         return tables.read("code_list").where(F.col("list_name").isin(*names))
-    rows = [(name, int(code)) for name in names for code in PROTOCOL_CODE_LISTS[name].split()]
+    rows = [(name, code) for name in names for code in PROTOCOL_CODE_LISTS[name]]
     return small_frame(tables.spark, rows, ddl(INPUT_TABLES["code_list"]))
