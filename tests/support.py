@@ -1,13 +1,15 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan import build_session
@@ -28,7 +30,8 @@ SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def start_session(folder: Path) -> SparkSession:
     """A local session in a zone with clock changes, which no result may depend on."""
     java_options = (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -Xms2g -XX:+UseParallelGC"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         f" -XX:MetaspaceSize=512m -Duser.timezone=UTC -Dderby.stream.error.file={folder}/derby.log"
     )
     settings = {
@@ -44,6 +47,17 @@ def start_session(folder: Path) -> SparkSession:
     return build_session("local[*]", settings)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``run`` for the ``job`` of every selected test that uses the requesting fixture.
+
+    A job on small tables leaves most cores idle, so several at once finish much sooner.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in (item.callspec.params["job"] for item in users)}
+    pool.shutdown(cancel_futures=True)
+
+
 def at(hours: float) -> datetime:
     """The time that many hours after the start of 2024."""
     return datetime(2024, 1, 1) + timedelta(hours=hours)

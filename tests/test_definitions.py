@@ -1,10 +1,8 @@
 """Every job with a SQL definition returns exactly what it says, on sample and on awkward rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, side_by_side
 from wardspan.cli import jobs
 
 DEFINED_ALIKE = """
@@ -43,16 +41,10 @@ DEFINITIONS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, source, sql):
-    """The selected comparisons, run side by side because each leaves most cores idle."""
-
     def compare(job: str) -> int:
         return assert_as_defined(jobs()[job](spark, source), sql, DEFINITIONS[job])
 
-    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
-    names = [item.callspec.params["job"] for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)

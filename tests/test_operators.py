@@ -48,12 +48,13 @@ def chain_by_hand(spans: list[tuple], gap: timedelta, running_max: bool) -> list
     ]
 
 
+@pytest.mark.parametrize("crowded_spans", [18, 1000])
 @pytest.mark.parametrize("running_max", [False, True])
 @given(seeds, st.sampled_from([0, 3, 6, 30]))
-def test_merge_spans(spark, running_max, seed, gap_hours):
+def test_merge_spans(spark, running_max, crowded_spans, seed, gap_hours):
     spans, gap = draw_spans(seed), timedelta(hours=gap_hours)
     frame = small_frame(spark, spans, SPANS.format("a", "b"))
-    merged = islands.merge_spans(frame, ["person_id"], "a", "b", gap, running_max)
+    merged = islands.merge_spans(frame, ["person_id"], "a", "b", gap, running_max, crowded_spans)
     assert_same_rows(rows_of(merged), chain_by_hand(spans, gap, running_max))
 
 

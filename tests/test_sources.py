@@ -82,6 +82,13 @@ def test_csv_keeps_every_value_and_replaces_earlier_files(spark, tmp_path):
     assert lines.count("NA,NA,NA,NA") == 1
 
 
+def test_csv_never_replaces_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_from_other_tools_is_read_but_a_wrong_header_is_not(spark, tmp_path):
     path = tmp_path / "other.csv"
     path.write_text("id,time,rate,flag\n1,2024-01-01T10:00:00Z,2,TRUE\n")

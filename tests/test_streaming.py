@@ -2,13 +2,12 @@
 
 import random
 import shutil
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, side_by_side
 from tests.test_definitions import DEFINITIONS
 from tests.ward import Ward
 from wardspan.streaming import queries
@@ -50,13 +49,8 @@ def run_with_a_crash(spark, source: str, folder: Path, job: str):
 
 @pytest.fixture(scope="module")
 def resumed(request, spark, source, tmp_path_factory):
-    selected = (item for item in request.session.items if "resumed" in item.fixturenames)
-    names = [item.callspec.params["job"] for item in selected]
-    with ThreadPoolExecutor(3) as pool:
-        yield {
-            job: pool.submit(run_with_a_crash, spark, source, tmp_path_factory.mktemp(job), job)
-            for job in names
-        }
+    folder = tmp_path_factory.mktemp("streams")
+    yield from side_by_side(request, lambda job: run_with_a_crash(spark, source, folder / job, job))
 
 
 @pytest.mark.parametrize("job", FEEDS)

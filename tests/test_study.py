@@ -69,6 +69,11 @@ def test_any_job_can_be_listed_and_run(spark, ward_source, tmp_path, capsys):
     assert len(csv_rows(tmp_path / "chain_visits" / "result")) == 3
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_failed_step_stops_the_run_and_keeps_earlier_files(spark, tmp_path):
     broken = two_site_ward().visits((0, 1), site="annex").write(tmp_path / "broken")
     out = tmp_path / "out"

@@ -31,11 +31,11 @@ def test_a_day_knows_only_what_came_before_it(spark):
         deaths=[(1, at(120).date()), (1, at(240).date()), (2, at(24).date())],
     )
     terms = "insulin", "insulin_days", "glucose_high", "glucose_low"
-    assert sorted(rows_of(days.select("day", *terms, "in_hospital", "dies_next_day"))) == [
-        (1, 0, 0, 0, 0, True, 0),
-        (2, 1, 1, 1, 0, True, 0),
-        (3, 0, 1, 1, 0, True, 0),
-        (4, 0, 1, 0, 1, False, 1),
+    assert sorted(rows_of(days.select("day", *terms, "admitted", "dies_next_day"))) == [
+        (1, 0, 0, 0, 0, 1, 0),
+        (2, 1, 1, 1, 0, 1, 0),
+        (3, 0, 1, 1, 0, 1, 0),
+        (4, 0, 1, 0, 1, 0, 1),
     ]
 
 

@@ -118,10 +118,10 @@ def adult_stays(
         lambda: adults_only(demographics(tables, config), config),
     )
     patients = with_comorbidity_score(attach_features(adults, [flags], ["person_id"]))
-    exposed = with_insulin(attach_features(markers, [glucose], [CHAIN]), insulin)
-    return exposed.join(patients, "person_id").withColumn(
-        "chain_id", clinical.parse_chain_number(F.col(CHAIN))
-    )
+    # The joins on the chain come last, so that they spread a busy patient's stays out again.
+    stays = attach_features(markers.join(patients, "person_id"), [glucose], [CHAIN])
+    chain_id = clinical.parse_chain_number(F.col(CHAIN))
+    return with_insulin(stays, insulin).withColumn("chain_id", chain_id)
 
 
 def survival_outcomes(

@@ -7,7 +7,8 @@ insulin history so far. In the weighted data, dosing no longer follows glucose.
 
 Time runs in calendar days, as deaths have no time of day. The day of admission is the baseline.
 On each later day in hospital, insulin depends on what was known before that day, and the outcome
-is death on the following day.
+is death on the following day. Insulin is only recorded in hospital, so patients are compared at
+equal time in hospital; otherwise it would be blamed for the risk of those who stay long.
 """
 
 import numpy as np
@@ -31,9 +32,16 @@ BASELINE_TERMS = (
     "admission_high",
     "admission_low",
 )
-GLUCOSE_TERMS = ("glucose_known", "glucose_level", "glucose_high", "glucose_low")
-_DOSING_TERMS = (*BASELINE_TERMS, "log_day", "insulin_yesterday", *GLUCOSE_TERMS)
-_OUTCOME_TERMS = ("insulin_days", *BASELINE_TERMS, "log_day", "weeks")
+# Starting insulin and going on with it are different decisions, so glucose enters once for each.
+GLUCOSE_TERMS = (
+    "glucose_known",
+    "glucose_high",
+    "glucose_low",
+    "level_before_insulin",
+    "level_on_insulin",
+)
+_DOSING_TERMS = (*BASELINE_TERMS, "log_day", "insulin_begun", "insulin_yesterday", *GLUCOSE_TERMS)
+_OUTCOME_TERMS = ("insulin_days", *BASELINE_TERMS, "log_day", "weeks", "admitted", "days_admitted")
 _ESTIMATORS = ("weighted", "unweighted")
 _REPORT = (
     "estimator string, hazard_ratio double, ci_low double, ci_high double, std_error double,"
@@ -55,11 +63,13 @@ def patient_days(
     """
     died = deaths.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
     day, death_day = F.col("day"), _day_of_stay(F.col("death_date"))
+    last_day = _day_of_stay(F.col("chain_end") - MICROSECOND)
     terms = {
         **_history_terms(config),
         "log_day": F.log(day),
         "weeks": day / 7,
-        "in_hospital": day <= _day_of_stay(F.col("chain_end") - MICROSECOND),
+        "admitted": indicator(day <= last_day),
+        "days_admitted": F.greatest(F.least(day, last_day), F.lit(0)),
         "dies_next_day": indicator(death_day == day + 1),
     }
     return (
@@ -101,14 +111,17 @@ def _history_terms(config: StudyConfig) -> dict[str, Column]:
     latest = F.last("glucose", ignorenulls=True).over(before_today)
     first_glucose, first_insulin = (F.first(name).over(so_far) for name in ("glucose", "insulin"))
     low, high = config.normal_glucose
+    begun, level = F.max("insulin").over(before_today), F.coalesce(F.log(latest / high), F.lit(0.0))
     return {
         "admission_insulin": first_insulin,
         "admission_high": indicator(first_glucose > high),
         "admission_low": indicator(first_glucose < low),
         "glucose_known": indicator(latest.isNotNull()),
-        "glucose_level": F.coalesce(F.log(latest / high), F.lit(0.0)),
         "glucose_high": indicator(latest > high),
         "glucose_low": indicator(latest < low),
+        "level_before_insulin": level * (1 - begun),
+        "level_on_insulin": level * begun,
+        "insulin_begun": begun,
         "insulin_yesterday": F.lag("insulin").over(so_far),
         "insulin_days": F.sum("insulin").over(so_far) - first_insulin,
     }
@@ -118,13 +131,13 @@ def with_treatment_weights(days: DataFrame) -> DataFrame:
     """Add ``weight``: how much likelier the insulin history so far is if glucose is ignored."""
     # The second model is the first with glucose blanked out, so both are fitted in the same passes.
     blinded = {term: F.col(term) * (1 - F.col("blind")) for term in GLUCOSE_TERMS}
-    training = days.where("in_hospital").withColumn("blind", F.explode(F.lit([0, 1])))
+    training = days.where("admitted = 1").withColumn("blind", F.explode(F.lit([0, 1])))
     fit = fit_logistic(training.withColumns(blinded), _DOSING_TERMS, "insulin", "blind", 2)
     informed, blind = (
         F.abs(1 - F.col("insulin") - probability(_DOSING_TERMS, fit.coefficients, model))
         for model in ("0", "1")
     )
-    log_ratio = F.when(F.col("in_hospital"), F.log(blind) - F.log(informed)).otherwise(0.0)
+    log_ratio = F.when(F.col("admitted") == 1, F.log(blind) - F.log(informed)).otherwise(0.0)
     so_far = Window.partitionBy("person_id").orderBy("day")
     return days.withColumn("weight", F.exp(F.sum(log_ratio).over(so_far)))
 

@@ -1,20 +1,22 @@
 """Merge time spans that follow each other closely into chains (gaps and islands).
 
-The work is done on *runs*: consecutive spans already known to share a chain. Merging runs gives
-runs again, so it can be repeated at a growing scale and each step sees only what the last one
-left: first the spans with one start, then those of one day, then a key's whole history. However
-many spans a key has, the last step sees one row per chain and one more per day.
+Spans that start together are folded before anything is sorted. An ordinary key is then numbered by
+a plain window. A key with more than ``CROWDED_SPANS`` spans is numbered day by day in parallel,
+which takes more shuffles but never puts more than one of its days in a task.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.functions.numbers import indicator
 from wardspan.functions.times import DAY, time_index
 from wardspan.operators.scans import Running, running_aggregates
+from wardspan.sources.scratch import materialize
+
+CROWDED_SPANS = 100_000
 
 
 def chain_break(start: Column, prev_end: Column, gap: Column | timedelta) -> Column:
@@ -39,10 +41,10 @@ def previous_end(
     )
 
 
-def starting_runs(
+def distinct_starts(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: Column | timedelta
 ) -> DataFrame:
-    """One run per distinct start, since spans that start together always share a chain.
+    """One row per distinct start, since spans that start together always share a chain.
 
     ``_tied_breaks`` counts the breaks among them. Ordered by end, a span follows a break if the
     one before it ended more than ``gap`` before their common start.
@@ -52,42 +54,39 @@ def starting_runs(
     return (
         spans.groupBy(*keys, start)
         .agg(
-            F.max(end).alias("chain_end"),
+            F.max(end).alias("_end"),
             F.count("*").alias("n_spans"),
             (F.sum(breaks_next) - last_breaks_next).alias("_tied_breaks"),
         )
-        .withColumnRenamed(start, "chain_start")
-        .withColumns({"last_start": F.col("chain_start"), "_last_end": F.col("chain_end")})
+        .withColumnRenamed(start, "_start")
     )
 
 
 def chain_number(
-    runs: DataFrame, keys: Sequence[str], gap: Column | timedelta, running_max: bool
+    starts: DataFrame,
+    keys: Sequence[str],
+    gap: Column | timedelta,
+    running_max: bool,
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add ``chain_id``, the number of the key's breaks up to and including each run's start."""
-    by_start = Window.partitionBy(*keys).orderBy("chain_start")
-    if running_max:
-        earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-        opens = chain_break(F.col("chain_start"), F.max("chain_end").over(earlier), gap)
-        # An earlier span that reaches this start bridges the tied breaks too.
-        breaks = opens * (1 + F.col("_tied_breaks"))
-    else:
-        opens = chain_break(F.col("chain_start"), F.lag("_last_end").over(by_start), gap)
-        breaks = opens + F.col("_tied_breaks")
-    return runs.withColumn("_breaks", breaks).withColumn(
-        "chain_id", F.sum("_breaks").over(by_start)
-    )
-
-
-def chain_windows(numbered_runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the runs that share a ``chain_id`` into one."""
-    return numbered_runs.groupBy(*keys, "chain_id").agg(
-        F.min("chain_start").alias("chain_start"),
-        F.max("chain_end").alias("chain_end"),
-        F.max("last_start").alias("last_start"),
+    """Add ``chain_id``, the number of the key's breaks up to and including each start."""
+    latest = "struct(_end)" if running_max else "struct(_start, _end)"
+    before = {"_before": Running("max", latest, inclusive=False)}
+    opens, tied = chain_break(F.col("_start"), F.col("_before._end"), gap), F.col("_tied_breaks")
+    # Under a running maximum, an earlier span that reaches a start bridges its tied breaks too.
+    breaks = opens * (1 + tied) if running_max else opens + tied
+    order = ["_start"]
+    flagged = running_aggregates(starts, keys, order, block, before).withColumn("_breaks", breaks)
+    return running_aggregates(flagged, keys, order, block, {"chain_id": Running("sum", "_breaks")})
+
+
+def chain_windows(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bounds and size of each chain."""
+    return numbered.groupBy(*keys, "chain_id").agg(
+        F.min("_start").alias("chain_start"),
+        F.max("_end").alias("chain_end"),
+        F.max("_start").alias("last_start"),
         F.sum("n_spans").alias("n_spans"),
-        F.max_by("_last_end", "chain_start").alias("_last_end"),
-        F.min_by("_tied_breaks", "chain_start").alias("_tied_breaks"),
     )
 
 
@@ -98,18 +97,28 @@ def merge_spans(
     end: str,
     gap: Column | timedelta = timedelta(0),
     running_max: bool = True,
+    crowded_spans: int = CROWDED_SPANS,
 ) -> DataFrame:
     """Chain each key's spans; with the defaults, this is their union.
 
     In order of start and end, a span opens a chain if it starts more than ``gap`` after the latest
     end so far or, without ``running_max``, after the end of the span just before it. ``gap`` may be
-    an expression of the keys.
+    an expression of the keys. The spans are counted first, so they should be cheap to read.
 
     Returns the keys, ``chain_id``, ``chain_start``, ``chain_end``, ``last_start`` (the start of
     the chain's last span) and ``n_spans``.
     """
-    runs = starting_runs(spans, keys, start, end, gap)
-    runs = runs.withColumn("_day", time_index("chain_start", DAY))
-    for scope in ([*keys, "_day"], keys):
-        runs = chain_windows(chain_number(runs, scope, gap, running_max), scope)
-    return runs.drop("_last_end", "_tied_breaks")
+    keys = list(keys)
+
+    def chains(starts: DataFrame, block: Column | None = None) -> DataFrame:
+        return chain_windows(chain_number(starts, keys, gap, running_max, block), keys)
+
+    crowded = spans.groupBy(keys).count().where(F.col("count") > crowded_spans).select(keys)
+    if crowded.isEmpty():
+        return chains(distinct_starts(spans, keys, start, end, gap))
+    crowded = materialize(crowded)
+    few, many = (
+        distinct_starts(spans.join(crowded, keys, how), keys, start, end, gap)
+        for how in ("left_anti", "left_semi")
+    )
+    return chains(few).unionByName(chains(materialize(many), time_index("_start", DAY)))

@@ -50,7 +50,7 @@ def running_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     aggregates: Mapping[str, Running],
 ) -> DataFrame:
     """Add running aggregates per ``keys`` along ``order``, as a window would.
@@ -60,8 +60,11 @@ def running_aggregates(
 
     ``keys`` and ``order`` must be non-null and together unique, and ``block`` must never decrease
     along ``order``. ``rows`` is read twice, so it should be a stored table or an aggregate, whose
-    shuffle Spark reuses.
+    shuffle Spark reuses. For keys that are known to be small, no ``block`` means a plain window.
     """
+    if block is None:
+        windows = (f"{spec.over(keys, order)} AS {name}" for name, spec in aggregates.items())
+        return rows.selectExpr("*", *windows)
     block_keys = [*keys, _BLOCK]
     # Were the block nullable, the join would filter one reading of the rows and prevent the reuse.
     blocked = rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0)))

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where a later step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardspan.sources import files
 from wardspan.sources.schemas import Columns, ddl
 
 _DIALECT = {"header": True, "nullValue": "NA", "escape": '"'}
@@ -11,7 +12,14 @@ _ACCEPTED_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers and ``NA`` for null, replacing an earlier one."""
+    """Write a folder of CSV files with headers and ``NA`` for null, replacing an earlier one.
+
+    Raises:
+        FileExistsError: if the folder holds anything that Spark didn't write, which would be lost.
+    """
+    for found in files.glob(rows.sparkSession, files.join(path, "[^_.]*")):
+        if not found.rpartition("/")[2].startswith("part-"):
+            raise FileExistsError(f"Won't replace {path}, which holds {found}")
     rows.write.option("timestampNTZFormat", _WRITTEN_TIME).csv(path, mode="overwrite", **_DIALECT)
 
 
