@@ -6,11 +6,50 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.simulation import TERMS, assert_good_clusters, simulate, to_pandas, to_spark
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, side_by_side
 from wardspan.definitions import definition
 from wardspan.models import checks, matching, prediction, propensity, queries
 from wardspan.reports.thresholds import RATE
 
+# The columns of each job that SQL can state; test_models checks the fitted ones.
+EXACT_PARTS = {
+    "mortality_hazard_model": f"SELECT unnest({[*TERMS, 'insulin']}) AS term",
+    "covariate_balance": f"SELECT unnest({TERMS}) AS term",
+    "insulin_propensity_weights": "SELECT person_id, insulin FROM index_stays",
+    "propensity_matched_pairs": (
+        "SELECT person_id AS treated_person_id, src_name FROM index_stays WHERE insulin = 1"
+    ),
+    "mortality_risk_scores": (
+        "SELECT person_id, (person_id % 5 + 5) % 5 AS fold, status FROM index_stays"
+    ),
+    "risk_calibration": "SELECT unnest(range(1, 11)) AS risk_band",
+    "site_standardized_mortality": (
+        "SELECT src_name, avg(status) AS crude_mortality FROM index_stays GROUP BY ALL"
+    ),
+    "site_random_effects_mortality": (
+        "SELECT src_name, count(*) AS persons, sum(status) AS deaths FROM index_stays GROUP BY ALL"
+    ),
+    "bootstrap_mortality_intervals": (
+        "SELECT glucose_category_twa, avg(status) AS mortality FROM icu_cohort GROUP BY ALL"
+    ),
+    "site_rate_mixture": (
+        f"SELECT src_name, count(*) FILTER ({RATE} > 0) AS n FROM chain_markers GROUP BY ALL"
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, source):
+    yield from side_by_side(request, lambda job: getattr(queries, job)(spark, source))
+
+
+@pytest.mark.parametrize("job", EXACT_PARTS)
+def test_an_analysis_covers_the_right_rows(results, sql, job):
+    steps = ("chain_markers", "icu_cohort", "index_stays")
+    inputs = ", ".join(f"{name} AS ({definition(name)})" for name in steps)
+    expected = sql.sql(f"WITH {inputs} {EXACT_PARTS[job]}")
+    assert_same_rows(rows_of(results[job].result().select(expected.columns)), expected.fetchall())
+
 
 def area_under_curve(score: pd.Series, truth: pd.Series) -> float:
     return (score.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()

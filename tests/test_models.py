@@ -18,6 +18,7 @@ from wardspan.models import (
     survival,
 )
 from wardspan.models.trajectories import k_means
+from wardspan.operators import scans
 from wardspan.reports.thresholds import RATE
 
 
@@ -51,7 +52,9 @@ def logistic_by_hand(stays: pd.DataFrame, outcome: str) -> np.ndarray:
     return climb(objective, np.zeros(x.shape[1]))[0]
 
 
-def test_cox_model_maximizes_the_penalized_partial_likelihood(spark):
+@pytest.mark.parametrize("crowded_rows", [10, 1000])
+def test_cox_model_maximizes_the_penalized_partial_likelihood(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(scans, "CROWDED_ROWS", crowded_rows)
     stays, terms = simulate(300), [*TERMS, "insulin"]
     stays["icu_procedure"] = 1
     x, died = stays[terms].to_numpy(float), stays.status.to_numpy() == 1

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -48,13 +49,14 @@ def chain_by_hand(spans: list[tuple], gap: timedelta, running_max: bool) -> list
     ]
 
 
-@pytest.mark.parametrize("crowded_spans", [18, 1000])
+@pytest.mark.parametrize("crowded_rows", [18, 1000])
 @pytest.mark.parametrize("running_max", [False, True])
 @given(seeds, st.sampled_from([0, 3, 6, 30]))
-def test_merge_spans(spark, running_max, crowded_spans, seed, gap_hours):
+def test_merge_spans(spark, running_max, crowded_rows, seed, gap_hours):
     spans, gap = draw_spans(seed), timedelta(hours=gap_hours)
     frame = small_frame(spark, spans, SPANS.format("a", "b"))
-    merged = islands.merge_spans(frame, ["person_id"], "a", "b", gap, running_max, crowded_spans)
+    with mock.patch.object(scans, "CROWDED_ROWS", crowded_rows):
+        merged = islands.merge_spans(frame, ["person_id"], "a", "b", gap, running_max)
     assert_same_rows(rows_of(merged), chain_by_hand(spans, gap, running_max))
 
 

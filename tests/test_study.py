@@ -86,6 +86,8 @@ def test_a_failed_step_stops_the_run_and_keeps_earlier_files(spark, tmp_path):
     with pytest.raises(StepFailed, match="Could not build the chain table"):
         Study(spark, broken, output=str(out)).build_chain_table()
     assert list(file_stamps(out)) == [earlier]
+    with pytest.raises(StepFailed, match="no complete output"):
+        Study(spark, broken, output=str(out)).build_site_summary()
 
 
 def test_a_study_of_empty_tables_writes_empty_outputs(spark, tmp_path):

@@ -86,12 +86,16 @@ def fit_logistic(
     The column ``model`` assigns each row to one of ``models`` models, numbered from 0. A model
     without rows gets zero coefficients and so predicts one half.
     """
-    start = np.zeros((models, 1 + len(terms)))
     with working_copy(binomial_cells(rows, terms, outcome, model, weight)) as cells:
-        for number, events, trials in cells.groupBy("model").sum("events", "trials").collect():
-            start[number, 0] = log_odds(events, trials)
-        ridge = np.array([0.0] + [1.0] * len(terms))
-        return maximize(lambda at: logistic_sums(cells, terms, at)[0], start, ridge)
+        return _fit_cells(cells, terms, models)
+
+
+def _fit_cells(cells: DataFrame, terms: Sequence[str], models: int) -> Fit:
+    start = np.zeros((models, 1 + len(terms)))
+    for number, events, trials in cells.groupBy("model").sum("events", "trials").collect():
+        start[number, 0] = log_odds(events, trials)
+    ridge = np.array([0.0] + [1.0] * len(terms))
+    return maximize(lambda at: logistic_sums(cells, terms, at)[0], start, ridge)
 
 
 def clustered_covariance(
@@ -123,6 +127,7 @@ def cross_fitted(rows: DataFrame, terms: Sequence[str], outcome: str, name: str)
     Folds go by patient, so no model has seen any row of a patient whom it scores.
     """
     folded = rows.withColumn("fold", F.pmod("person_id", F.lit(FOLDS)).cast("int"))
-    training = folded.withColumn("held_out", F.explode(F.lit(list(range(FOLDS)))))
-    fit = fit_logistic(training.where("held_out != fold"), terms, outcome, "held_out", FOLDS)
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("model")))
+    with working_copy(binomial_cells(folded, terms, outcome, "fold")) as cells:
+        fit = _fit_cells(cells.withColumn("model", other_folds), terms, FOLDS)
     return folded.withColumn(name, probability(terms, fit.coefficients, "fold"))

@@ -49,7 +49,8 @@ def propensity_matched_pairs(scored: DataFrame, caliper: float = CALIPER) -> Dat
     holders = materialize(_with_tickets(patients))
     treated, treated_ticket = _arm(holders, "treated", insulin=1)
     controls, control_ticket = _arm(holders, "control", insulin=0)
-    partners = _ticket_pairs(allotments).join(controls, control_ticket)
+    # Spark would take the pairs for as few as their allotments and broadcast them.
+    partners = _ticket_pairs(allotments).hint("merge").join(controls, control_ticket)
     return treated.join(partners, treated_ticket, "left").select(
         "treated_person_id",
         "control_person_id",

@@ -1,7 +1,7 @@
 """Survival analysis of index stays: curves, the log-rank test and the Cox model.
 
 All three need totals over the patients still at risk at each time. These are running sums along
-blocks of follow-up time, so no site or group is ever sorted in one task.
+blocks of follow-up time, so no large site or group is ever sorted in one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,25 +15,29 @@ from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.numbers import sum_or_zero
 from wardspan.models.newton import Derivatives, linear_predictor, maximize
 from wardspan.operators.frames import small_frame
-from wardspan.operators.scans import Running, running_aggregates
+from wardspan.operators.scans import Running, crowded_keys, running_aggregates
 from wardspan.sources.scratch import working_copy
 
 _BLOCKS_PER_DAY = 8
 
 
 def risk_sets(
-    stays: DataFrame, strata: Sequence[str], at_risk: Mapping[str, str], at_time: Mapping[str, str]
+    stays: DataFrame,
+    strata: Sequence[str],
+    at_risk: Mapping[str, str],
+    at_time: Mapping[str, str],
+    crowded: bool = True,
 ) -> DataFrame:
     """One row per stratum and distinct ``survival_time``, with sums of SQL expressions.
 
     Those in ``at_time`` are summed over the rows with exactly that time, and those in ``at_risk``
-    over the rows with that time or a later one.
+    over the rows with that time or a later one. Strata that aren't ``crowded`` need no blocks.
     """
     summed = {**at_time, **{f"leaving_{name}": value for name, value in at_risk.items()}}
     fields = ", ".join(f"sum({value}) AS {name}" for name, value in summed.items())
     times = stays.groupBy(*strata, "survival_time").agg(F.expr(f"struct({fields}) AS sums"))
     onward = {name: Running("sum", f"leaving_{name}", following=True) for name in at_risk}
-    block = F.floor(F.col("survival_time") * _BLOCKS_PER_DAY)
+    block = F.floor(F.col("survival_time") * _BLOCKS_PER_DAY) if crowded else None
     flat = times.select(*strata, "survival_time", "sums.*")
     return running_aggregates(flat, strata, ["survival_time"], block, onward)
 
@@ -104,14 +108,18 @@ def cox_model(stays: DataFrame, terms: Sequence[str]) -> DataFrame:
         F.count("*").alias("patients"), F.sum("status").alias("deaths")
     )
     with working_copy(folded) as cells:
+        crowded = not crowded_keys(cells, ["src_name"]).isEmpty()
         start, ridge = np.zeros((1, len(terms))), np.ones(len(terms))
-        fit = maximize(lambda at: _partial_likelihood(cells, terms, at), start, ridge)
+        fit = maximize(lambda at: _partial_likelihood(cells, terms, at, crowded), start, ridge)
     rows = zip(terms, np.exp(fit.coefficients[0]), np.sqrt(fit.variances[0]))
     columns = "term string, hazard_ratio double, std_error double"
     return small_frame(stays.sparkSession, rows, columns)
 
 
-def _partial_likelihood(cells: DataFrame, terms: Sequence[str], at: np.ndarray) -> Derivatives:
+def _partial_likelihood(
+    cells: DataFrame, terms: Sequence[str], at: np.ndarray, crowded: bool
+) -> Derivatives:
+    """The derivatives at ``at``; ``s`` is the hazard at risk, times the terms it is indexed by."""
     places = range(len(terms))
     pairs = list(combinations_with_replacement(places, 2))
     scored = cells.selectExpr(
@@ -133,7 +141,7 @@ def _partial_likelihood(cells: DataFrame, terms: Sequence[str], at: np.ndarray)
         *(f"dying * (s_{j}_{k} - s_{j} / s * s_{k}) / s" for j, k in pairs),
     ]
     totals = ", ".join(f"coalesce(sum({item}), 0)" for item in contributions)
-    deaths = risk_sets(scored, ["src_name"], moments, of_the_dead).where("dying > 0")
+    deaths = risk_sets(scored, ["src_name"], moments, of_the_dead, crowded).where("dying > 0")
     value, *rest = deaths.selectExpr(f"array({totals})").collect()[0][0]
     information = np.zeros((len(terms), len(terms)))
     for (j, k), entry in zip(pairs, rest[len(terms) :]):

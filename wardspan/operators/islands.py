@@ -1,8 +1,8 @@
 """Merge time spans that follow each other closely into chains (gaps and islands).
 
 Spans that start together are folded before anything is sorted. An ordinary key is then numbered by
-a plain window. A key with more than ``CROWDED_SPANS`` spans is numbered day by day in parallel,
-which takes more shuffles but never puts more than one of its days in a task.
+a plain window. A crowded key is numbered day by day in parallel, which takes more shuffles but
+never sorts more than one of its days at a time.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from wardspan.functions.numbers import indicator
 from wardspan.functions.times import DAY, time_index
-from wardspan.operators.scans import Running, running_aggregates
+from wardspan.operators.scans import Running, crowded_keys, running_aggregates
 from wardspan.sources.scratch import materialize
 
-CROWDED_SPANS = 100_000
-
 
 def chain_break(start: Column, prev_end: Column, gap: Column | timedelta) -> Column:
     """1 for a first span or one that starts more than ``gap`` after ``prev_end``, else 0."""
@@ -97,7 +95,6 @@ def merge_spans(
     end: str,
     gap: Column | timedelta = timedelta(0),
     running_max: bool = True,
-    crowded_spans: int = CROWDED_SPANS,
 ) -> DataFrame:
     """Chain each key's spans; with the defaults, this is their union.
 
@@ -113,7 +110,7 @@ def merge_spans(
     def chains(starts: DataFrame, block: Column | None = None) -> DataFrame:
         return chain_windows(chain_number(starts, keys, gap, running_max, block), keys)
 
-    crowded = spans.groupBy(keys).count().where(F.col("count") > crowded_spans).select(keys)
+    crowded = crowded_keys(spans, keys)
     if crowded.isEmpty():
         return chains(distinct_starts(spans, keys, start, end, gap))
     crowded = materialize(crowded)

@@ -11,6 +11,9 @@ from wardspan.functions.times import DAY, time_index
 from wardspan.operators.frames import stack
 from wardspan.sources.scratch import materialize
 
+# One task sorts this many rows in well under a second, faster than they could be split up.
+CROWDED_ROWS = 100_000
+
 _BLOCK = "_block"
 
 # How a result carried over from other blocks is merged with that of the row's own block.
@@ -46,6 +49,11 @@ class Running(NamedTuple):
         )
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for a plain window."""
+    return rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS).select(*keys)
+
+
 def running_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,7 +68,7 @@ def running_aggregates(
 
     ``keys`` and ``order`` must be non-null and together unique, and ``block`` must never decrease
     along ``order``. ``rows`` is read twice, so it should be a stored table or an aggregate, whose
-    shuffle Spark reuses. For keys that are known to be small, no ``block`` means a plain window.
+    shuffle Spark reuses. Where there are no ``crowded_keys``, None as ``block`` gives a window.
     """
     if block is None:
         windows = (f"{spec.over(keys, order)} AS {name}" for name, spec in aggregates.items())

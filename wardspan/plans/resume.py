@@ -93,7 +93,7 @@ def _stamps(frames: dict[str, DataFrame]) -> dict[str, str]:
 
 def _output_stamp(study: Study, stage: Stage) -> str | None:
     path = study.path(stage.output)
-    if not files.exists(study.spark, path):
+    if not files.is_complete(study.spark, path):
         return None
     return _stamps({path: files.listing(study.spark, [path])}).get(path)
 

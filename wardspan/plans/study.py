@@ -93,12 +93,19 @@ class Study:
         return files.join(self.output, name)
 
     def read(self, name: str) -> DataFrame:
-        """A named output as it was written, read with its declared columns."""
+        """A named output as it was written, read with its declared columns.
+
+        Raises:
+            FileNotFoundError: if it is missing or its writing never finished.
+        """
+        if not files.is_complete(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no complete output at {self.path(name)}")
         return read_csv(self.spark, self.path(name), output_columns(self.config)[name])
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a named output with ``rows`` and return it as written."""
         write_csv(rows, self.path(name))
+        files.mark_complete(self.spark, self.path(name))
         logger.info("Wrote %s", self.path(name))
         return self.read(name)
 

@@ -122,7 +122,12 @@ def has_table(spark: SparkSession, database: Database, table: str) -> bool:
 def write_jdbc(
     rows: DataFrame, database: Database, table: str, indexes: Iterable[Sequence[str]] = ()
 ) -> None:
-    """Replace ``table``, creating its namespace if needed, and index the given column lists."""
+    """Replace ``table``, creating its namespace if needed, and index the given column lists.
+
+    Raises:
+        OSError: if the table doesn't end up with as many rows as were sent. A task that is lost
+            just after its commit inserts its rows twice; writing again repairs that.
+    """
     target, namespace = database.qualified(table), database.namespace
     with connect(rows.sparkSession, database) as connection:
         spell, execute = _spelling(connection), connection.createStatement().execute
@@ -133,5 +138,8 @@ def write_jdbc(
         writer.options(**database.options()).save(
             dbtable=target, numPartitions=database.connections, batchsize=_ROWS_PER_CALL
         )
+        tally = f"(SELECT COUNT(*) AS n FROM {target}) tally"
+        if _reader(rows.sparkSession, database, tally).load().first()[0] != rows.count():
+            raise OSError(f"{target} doesn't hold exactly the rows that were sent")
         for columns in indexes:
             execute(f"CREATE INDEX {table}_by_{columns[0]} ON {target} ({', '.join(columns)})")

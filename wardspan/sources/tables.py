@@ -4,6 +4,7 @@ import copy
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,8 @@ class ClinicalTables:
             return files.listing(self.spark, [path])
         rows = self._scan(name, {})
         if name not in self._frames and (paths := rows.inputFiles()):
-            return files.listing(self.spark, sorted({path.rpartition("/")[0] for path in paths}))
+            folders = {unquote(path.rpartition("/")[0]) for path in paths}
+            return files.listing(self.spark, sorted(folders))
         return rows.selectExpr("CAST(struct(*) AS string) AS content")
 
     def _scan(self, name: str, declared: Columns) -> DataFrame:
