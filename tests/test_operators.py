@@ -1,7 +1,7 @@
 """The general operators against brute force, on generated rows full of ties and edge cases."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from unittest import mock
 
@@ -88,9 +88,19 @@ def test_interval_joins(spark, seed):
     assert_same_rows(rows_of(met.select("id", "event")), overlapping)
     touched = intervals.chains_overlapped(chains, spans, "a", "b")
     assert set(rows_of(touched.select("id"))) == {(window,) for window, _ in overlapping}
+
+
+@pytest.mark.parametrize("seed, as_if_large", [(0, False), (1, False), (2, True), (3, True)])
+def test_count_in_windows(spark, monkeypatch, seed, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(intervals, "MAX_BROADCAST_CELLS", 0)
+        monkeypatch.setattr(scans, "CROWDED_ROWS", 10)
+    windows, events = draw_spans(seed, 60), draw_spans(seed + 1)
+    chains = small_frame(spark, windows, SPANS.format("chain_start", "chain_end"))
+    spans = small_frame(spark, events, SPANS.format("a", "b")).drop("id")
     counted = intervals.count_in_windows(chains, spans, "a", "chain_start", "chain_end", "n")
-    counts = Counter(window for window, _ in inside)
-    assert dict(rows_of(counted.select("id", "n"))) == {w[0]: counts[w[0]] for w in windows}
+    expected = {w[0]: sum(e[1] == w[1] and w[2] <= e[2] < w[3] for e in events) for w in windows}
+    assert dict(rows_of(counted.select("id", "n"))) == expected
 
 
 @given(seeds)

@@ -14,8 +14,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardspan.functions.times import DAY, capped_horizon, time_index
+from wardspan.functions.times import DAY, MINUTE, capped_horizon, time_index
 from wardspan.operators.frames import fill_zero
+from wardspan.operators.scans import crowded_keys
 
 CELLS = 1024
 CELLS_PER_BLOCK = 32
@@ -28,25 +29,43 @@ SEGMENT = (PERSON, BLOCK, SEGMENT_START)
 _SEGMENT_END = "_segment_end"
 _CELL = "_cell"
 
+# Cell widths, in minutes. Wherever one is asked for, a SQL expression of the person will also do.
+_DAY_WIDTH = DAY // MINUTE
+_BLOCK_WIDTH = CELLS_PER_BLOCK * _DAY_WIDTH
+_CYCLE = CELLS * _DAY_WIDTH
+_MOST_FINELY_CUT_PERSONS = 1000
 
-def _cell_of(time: Column | str) -> Column:
+
+def _cell_of(time: Column | str, width: int | str = _DAY_WIDTH) -> Column:
     # A key that can't be null spares the join a null filter that would compute it a second time.
-    return F.coalesce(time_index(time, DAY), F.lit(0)).bitwiseAND(CELLS - 1)
+    cell = F.floor(F.pmod(time_index(time, MINUTE), F.lit(_CYCLE)) / F.expr(str(width)))
+    return F.coalesce(cell, F.lit(0))
 
 
 def _spread(
-    rows: DataFrame, start: Column | str, end: Column | str, name: str = _CELL, days: int = 1
+    rows: DataFrame,
+    start: Column | str,
+    end: Column | str,
+    width: int | str = _DAY_WIDTH,
+    name: str = _CELL,
 ) -> DataFrame:
-    """One copy of each row for every cell of ``days`` days from ``start`` to ``end``."""
-    most = CELLS // days - 1
-    extent = {"_first": time_index(start, days * DAY), "_last": time_index(end, days * DAY)}
+    """One copy of each row for every cell from ``start`` to ``end``."""
+    first, last, count = (f"({minutes} div {width})" for minutes in ("_from", "_to", _CYCLE))
+    numbers = f"sequence({first}, least({last}, {first} + {count} - 1))"
     return (
-        rows.withColumns(extent)
-        .selectExpr("*", f"explode(sequence(_first, least(_last, _first + {most}))) AS _number")
-        .selectExpr("* EXCEPT (_first, _last, _number)", f"_number & {most} AS {name}")
+        rows.withColumns({"_from": time_index(start, MINUTE), "_to": time_index(end, MINUTE)})
+        .selectExpr("*", f"explode({numbers}) AS _number")
+        .selectExpr("* EXCEPT (_from, _to, _number)", f"pmod(_number, {count}) AS {name}")
     )
 
 
+def _width_by_person(windows: DataFrame) -> int | str:
+    """Minutes as cells for persons with so many windows that a day holds hundreds of bounds."""
+    crowded = crowded_keys(windows, [PERSON]).take(_MOST_FINELY_CUT_PERSONS)
+    listed = ", ".join(f"{person:d}L" for (person,) in crowded)
+    return f"if({PERSON} IN ({listed}), 1, {_DAY_WIDTH})" if crowded else _DAY_WIDTH
+
+
 def _too_large_to_broadcast(cells: DataFrame) -> bool:
     """Spark takes spread rows for no more than their input, and might broadcast far too many."""
     return not cells.isStreaming and cells.count() > MAX_BROADCAST_CELLS
@@ -139,14 +158,16 @@ class Segments:
     one segment, though, and a segment lies wholly inside or outside each window. So events can be
     summarized once per segment (``summarize``), and the far fewer summaries handed to the windows
     (``per_window``). Segments are also cut into blocks of ``CELLS_PER_BLOCK`` days, which bounds
-    both the sort that finds them and the size of a summary.
+    both the sort that finds them and the size of a summary. A person with very many windows gets
+    cells of a minute, so that their events still meet only a few segments each.
     """
 
     def __init__(self, windows: DataFrame, start: str = "chain_start", end: str = "chain_end"):
         usable = windows.where(f"{start} < {end}")
         self._bounds = start, end
-        self._windows = _spread(usable, start, end, BLOCK, CELLS_PER_BLOCK)
+        self._windows = _spread(usable, start, end, _BLOCK_WIDTH, BLOCK)
         self._large = _too_large_to_broadcast(_spread(usable, start, end))
+        self._width = _width_by_person(usable) if self._large else _DAY_WIDTH
 
     def summarize(
         self, events: DataFrame, time: str, aggregates: Sequence[Column], by: Sequence[str] = ()
@@ -161,11 +182,11 @@ class Segments:
             .withColumns({name: value.over(sweep) for name, value in swept.items()})
             .where(f"{SEGMENT_START} < {_SEGMENT_END} AND _open > 0")
         )
-        cells = _spread(segments, SEGMENT_START, _SEGMENT_END).where(
-            f"{_CELL} div {CELLS_PER_BLOCK} = {BLOCK}"
+        cells = _spread(segments, SEGMENT_START, _SEGMENT_END, self._width).where(
+            f"{_CELL} * {self._width} div {_BLOCK_WIDTH} = {BLOCK}"
         )
         return (
-            events.withColumn(_CELL, _cell_of(time))
+            events.withColumn(_CELL, _cell_of(time, self._width))
             .join(_shuffled_if(self._large, cells), [PERSON, _CELL])
             .where(_within(time, SEGMENT_START, _SEGMENT_END))
             .groupBy(*SEGMENT, *by)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import combined_rate, monitoring_rule
 from wardspan.functions.numbers import hourly_rate
-from wardspan.functions.times import DAY, MINUTE, elapsed, index_start, minute_bucket, time_index
+from wardspan.functions.times import MINUTE, elapsed, time_index
 from wardspan.operators.frames import fill_zero, stack
 from wardspan.operators.intervals import BLOCK, SEGMENT_START, Segments
-from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, WINDOW
 
@@ -20,8 +19,6 @@ COUNTS = (
     "num_observations",
     "obs_distinct_minute_events",
 )
-_DAY_MINUTES = DAY // MINUTE
-_SLIDING_BLOCK_MINUTES = 4 * _DAY_MINUTES
 
 
 def charted_measurements(tables: ClinicalTables) -> DataFrame:
@@ -86,6 +83,7 @@ def counts_from_digests(segments: Segments, digests: DataFrame, keys: list[str])
     minute that a cut divides counts once, and a window collects at most one code list per block.
     """
     later = "previous_start >= chain_start"
+    # A digest becomes one row per new code, and only the first of them carries its counts.
     once = "coalesce(place, 0) = 0"
     per_block = (
         segments.per_window(_with_novelty(digests))
@@ -150,66 +148,3 @@ def with_monitoring_rates(counted: DataFrame, config: StudyConfig = PROTOCOL) ->
             "icu_by_monitoring": monitoring_rule(combined, F.col("num_measurement_types"), config),
         }
     )
-
-
-def peak_monitoring_window(chains: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Each chain's 24 hours with the most charted minutes; ties go to the earliest.
-
-    A day that ends within the chain holds the same minutes whichever chain it is seen from, so
-    those days are ranked once per patient. Of the days that the chain's end cuts short, the first
-    contains all others. That leaves two candidates per chain to be counted in full.
-    """
-    cut_short_from = F.greatest("chain_start", minute_bucket(F.col("chain_end") - DAY) + MINUTE)
-    bounds = chains.select(*WINDOW, cut_short_from.alias("cut_short_from"))
-    segments = Segments(bounds, end="cut_short_from")
-    ranking = F.struct((-F.col("ahead")).alias("fewer"), "minute")
-    per_segment = segments.summarize(
-        _minutes_in_day_ahead(measurements), "last_charted", [F.min(ranking).alias("best")]
-    )
-    day_start = index_start("best.minute", MINUTE)
-    whole_days = (
-        segments.per_window(per_segment)
-        .groupBy(*WINDOW)
-        .agg(F.min("best").alias("best"))
-        .select(
-            CHAIN,
-            "person_id",
-            F.greatest("chain_start", day_start).alias("chain_start"),
-            (day_start + DAY).alias("chain_end"),
-        )
-    )
-    short_days = bounds.select(CHAIN, "person_id", "cut_short_from", "chain_end").toDF(*WINDOW)
-    candidates = materialize(whole_days.unionByName(short_days))
-    peak = F.struct(
-        (-F.col("distinct_minute_events")).alias("fewer"),
-        index_start("first_minute", MINUTE).alias("peak_start"),
-        F.col("distinct_minute_events").alias("peak_minutes"),
-        F.col("num_measurement_types").alias("peak_types"),
-    )
-    return (
-        charting_counts(candidates, measurements, [CHAIN, "chain_start"])
-        .groupBy(CHAIN)
-        .agg(F.min(peak).alias("peak"))
-        .select(CHAIN, "peak.peak_start", "peak.peak_minutes", "peak.peak_types")
-    )
-
-
-def _minutes_in_day_ahead(measurements: DataFrame) -> DataFrame:
-    """Per patient and charted ``minute``: the charted minutes in the 24 hours that it starts."""
-    minutes = (
-        measurements.dropna(subset="charted_at")
-        .groupBy("person_id", time_index("charted_at", MINUTE).alias("minute"))
-        .agg(F.max("charted_at").alias("last_charted"))
-    )
-    # Blocks are scanned apart, so each also gets a copy of the day that follows it.
-    own = F.floor(F.col("minute") / _SLIDING_BLOCK_MINUTES)
-    day_before = F.floor((F.col("minute") - _DAY_MINUTES) / _SLIDING_BLOCK_MINUTES)
-    in_block = Window.partitionBy("person_id", "block").orderBy("minute")
-    # Two growing frames take linear time, where a sliding frame is recounted for every row.
-    up_to_day_end = in_block.rangeBetween(Window.unboundedPreceding, _DAY_MINUTES - 1)
-    ahead = F.count("*").over(up_to_day_end) - F.row_number().over(in_block) + 1
-    return (
-        minutes.withColumn("block", F.explode(F.sequence(day_before, own)))
-        .withColumn("ahead", ahead)
-        .where(F.col("block") == own)
-    )

@@ -9,7 +9,7 @@ from wardspan.operators.frames import presence_flag
 from wardspan.sources.jdbc import Database, scan_jdbc
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
-from wardspan.stays import chaining, flow, monitoring, treatment
+from wardspan.stays import chaining, flow, monitoring, peaks, treatment
 from wardspan.stays.chaining import CHAIN, eligible_visits, stored_chains
 from wardspan.stays.markers import stored_markers
 
@@ -98,7 +98,7 @@ def peak_monitoring_window(
     """Each stay's most closely monitored 24 hours, which the whole-stay rate dilutes."""
     tables = ClinicalTables(spark, source)
     chains = stored_chains(tables, config)
-    return monitoring.peak_monitoring_window(chains, monitoring.charted_measurements(tables))
+    return peaks.peak_monitoring_window(chains, monitoring.charted_measurements(tables))
 
 
 def daily_icu_census(
