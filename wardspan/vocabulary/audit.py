@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.functions.numbers import sum_or_zero
-from wardspan.operators.frames import distinct_keys, fill_zero, stack, stack_labelled
+from wardspan.operators.frames import fill_zero, stack, stack_labelled
 from wardspan.operators.graphs import shortest_paths
 from wardspan.operators.lookups import events_in_concept_set
 from wardspan.sources.scratch import materialize
@@ -70,31 +70,36 @@ def _losses(
 def concept_usage_rollup(tables: ClinicalTables) -> DataFrame:
     """Records and distinct patients under every concept, its descendants included.
 
-    Events are first folded to one row per patient and code, so the hierarchy multiplies those rows
-    and not the events, and only its part above the codes in use takes part. A patient has at most
-    one such row per code, which makes it safe to store them together; their repeats under a common
-    ancestor then mostly merge before the next shuffle.
+    The hierarchy never multiplies the events. Records are totalled per code first. Patients are
+    counted by uniting the concepts above each one's codes, a list that the size of the hierarchy
+    bounds however many events the patient has.
     """
     events = stack(_coded_events(tables, name) for name in EVENT_CODES)
-    usage = materialize(events.groupBy("person_id", "code").count().hint("rebalance", "person_id"))
+    usage = materialize(events.groupBy("person_id", "code").count())
+    per_code = usage.groupBy("code").agg(F.sum("count").alias("events"))
     concepts = tables.read("concept", "concept_id")
     listed = tables.read("concept_ancestor").toDF("concept_id", "code")
     falls_under = materialize(
         listed.join(concepts, "concept_id", "left_semi")
         .unionByName(concepts.withColumn("code", F.col("concept_id")))
-        .join(distinct_keys(usage, ["code"]), "code", "left_semi")
+        .join(per_code, "code")
         .distinct()
     )
-    direct = F.when(F.col("code") == F.col("concept_id"), F.col("count"))
-    return (
-        usage.join(falls_under, "code")
+    direct = F.when(F.col("code") == F.col("concept_id"), F.col("events"))
+    records = falls_under.groupBy("concept_id").agg(
+        sum_or_zero(direct).alias("direct_events"), F.sum("events").alias("total_events")
+    )
+    above = falls_under.groupBy("code").agg(F.collect_list("concept_id").alias("above"))
+    patients = (
+        usage.repartition("person_id")
+        .join(above, "code")
+        .groupBy("person_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("above"))).alias("above"))
+        .select(F.explode("above").alias("concept_id"))
         .groupBy("concept_id")
-        .agg(
-            sum_or_zero(direct).alias("direct_events"),
-            F.sum("count").alias("total_events"),
-            F.count_distinct("person_id").alias("total_persons"),
-        )
+        .agg(F.count("*").alias("total_persons"))
     )
+    return records.join(patients, "concept_id")
 
 
 def hierarchy_missing_pairs(ancestor: DataFrame) -> DataFrame:
