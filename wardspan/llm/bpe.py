@@ -1,8 +1,9 @@
 """Byte-level BPE: ranked merges folded over distinct words by Spark's higher-order functions.
 
-Each task gathers its texts into blocks and lists a block's distinct words. Spark folds the merges
-over every such word once, with the ranks as a literal in the plan, and puts the texts' ids together
-from the results. Nothing is shuffled, so neither a frequent word nor a flood of copies can skew it.
+The ranks are a literal in the plan. Common words are folded once for the whole corpus and their ids
+are broadcast. Each task then gathers its texts into blocks, and Spark folds a block's remaining
+distinct words and puts the texts' ids together. No text is shuffled, so neither a frequent word nor
+a flood of copies can skew the job.
 """
 
 import base64
@@ -20,11 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.llm.frames import let
-from wardspan.llm.text import lists_of, offsets_of, pack_texts, slices, utf8
+from wardspan.llm.text import Texts, lists_of, map_texts, offsets_of, pack_texts, slices, utf8
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+# The common words are sought in about so many texts, and bounded in number and length. This only
+# saves work: a word gets the same ids whether or not it is among them.
+SAMPLED_TEXTS = 40_000
+MOST_COMMON_WORDS = 1_000_000
+LONGEST_COMMON_WORD = 24
 # The fold takes quadratic time in a word's length, so longer words are merged with a heap.
 LONGEST_FOLDED_WORD = 256
 
@@ -47,20 +53,30 @@ def read_vocabulary(path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabular
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row; no other column is kept.
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    common_words: int = MOST_COMMON_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``doc_id`` and ``token_ids`` for every row of a stored table; no other column is kept.
 
     Each match of the split pattern is encoded alone and no token is special. A null or empty text
     has no ids, a text or word of any length is encoded whole, and of equally ranked pairs the
     leftmost merges first. Ids are only passed on, so they may be null or repeated.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
+    folded = _fold_merges(F.col("unmerged"), vocabulary.ranks)
+    known = _known_words(rows, vocabulary, folded, common_words)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, known))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _blocks(batches, vocabulary, block_bytes)
+        return _blocks(batches, *shared.value, block_bytes)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
     blocks = rows.mapInArrow(
-        to_blocks, "words array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
+        to_blocks,
+        "merged array<array<int>>, unmerged array<array<int>>,"
+        " docs array<struct<doc_id: long, words: array<int>>>",
     )
 
     def assemble(encoded: Column) -> Column:
@@ -70,7 +86,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
         return F.transform("docs", one)
 
-    return blocks.select(F.inline(let(_fold_merges(F.col("words"), vocabulary.ranks), assemble)))
+    return blocks.select(F.inline(let(F.concat("merged", folded), assemble)))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -143,56 +159,93 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
         def fold(word: Column) -> Column:
             start = let(F.concat(border, word, border), first_cells)
-            folded = F.aggregate(word, start, merge_lowest, tokens_of)
-            return F.when(F.size(word).between(2, LONGEST_FOLDED_WORD), folded).otherwise(word)
+            return F.aggregate(word, start, merge_lowest, tokens_of)
 
         return F.transform(words, fold)
 
     return let(rank_map, fold_all)
 
 
+def _split(texts: Texts, pattern: str) -> pa.ListArray:
+    """Each text's words in UTF-8."""
+    find_words = regex.compile(pattern).findall
+    words = [find_words(text.decode(errors="replace"), concurrent=False) for text in texts.each()]
+    return pa.array(words, pa.list_(pa.binary()))
+
+
+def _byte_tokens(words: Texts, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """Each word as one token per byte."""
+    tokens = np.array([ranks[bytes([code])] for code in range(256)], np.int32)
+    return lists_of(words.offsets, tokens[np.frombuffer(words.data, np.uint8)])
+
+
+def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most: int) -> pa.Table:
+    """Each ``word`` that is a token itself, then the ``most`` common ones, with their ``ids``."""
+    pattern = vocabulary.pattern
+    single_bytes = {token: rank for token, rank in vocabulary.ranks.items() if len(token) == 1}
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch["text"]):
+                yield pa.record_batch({"word": _split(texts, pattern).flatten().unique()})
+
+    as_bytes = map_texts(lambda words: _byte_tokens(words, single_bytes), "array<int>", F.col("word"))
+    common = (
+        rows.sample(min(SAMPLED_TEXTS / max(rows.count(), 1), 1.0), seed=0)
+        .mapInArrow(distinct_words, "word binary")
+        .where(F.length("word") <= LONGEST_COMMON_WORD)
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"))
+        .limit(most)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("unmerged", F.array(as_bytes))
+        .select("word", folded[0].alias("ids"))
+    )
+    schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+    tokens = pa.table([list(vocabulary.ranks), list(zip(vocabulary.ranks.values()))], schema=schema)
+    return pa.concat_tables([tokens, common.toArrow().cast(schema)]).combine_chunks()
+
+
 def _blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, block_bytes: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, known: pa.Table, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Split texts into words and gather them into one row for about every ``block_bytes``."""
-    find_words = regex.compile(vocabulary.pattern).findall
     ids, words, size = [], [], 0
     for batch in batches:
         for rows, texts in slices(batch["text"]):
-            split = [find_words(text.decode(errors="replace")) for text in texts.each()]
-            words.append(pa.array(split, pa.list_(pa.string())))
+            words.append(_split(texts, vocabulary.pattern))
             ids += batch["doc_id"][rows].to_pylist()
             size += len(texts.data) + texts.offsets.nbytes
             if size >= block_bytes:
-                yield _block(ids, pa.chunked_array(words), vocabulary.ranks)
+                yield _block(ids, pa.concat_arrays(words), vocabulary.ranks, known)
                 ids, words, size = [], [], 0
     if ids:
-        yield _block(ids, pa.chunked_array(words), vocabulary.ranks)
-
-
-def _block(ids: list, words: pa.ChunkedArray, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    """One row with the distinct words, and with each document's words as places among them."""
-    coded = pc.list_flatten(words).combine_chunks().dictionary_encode()
-    places = lists_of(offsets_of(pc.list_value_length(words).to_numpy()), coded.indices)
-    docs = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), places], ["doc_id", "words"])
-    columns = {"words": _first_tokens(coded.dictionary.cast(pa.binary()), ranks), "docs": docs}
-    return pa.record_batch({name: lists_of([0, len(all_)], all_) for name, all_ in columns.items()})
-
-
-def _first_tokens(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Each word as one token per byte, but already final if it is a token itself or very long."""
-    packed = pack_texts(words)
-    byte_tokens = np.array([ranks[bytes([code])] for code in range(256)], np.int32)
-    as_bytes = lists_of(packed.offsets, byte_tokens[np.frombuffer(packed.data, np.uint8)])
-    is_token = pc.is_in(words, pa.array(list(ranks), pa.binary())).to_numpy(zero_copy_only=False)
-    apart = np.flatnonzero(is_token | (np.diff(packed.offsets) > LONGEST_FOLDED_WORD))
-    final = [
-        [ranks[word]] if word in ranks else _merge_long_word(word, ranks)
-        for word in words.take(apart).to_pylist()
-    ]
-    choice = np.arange(len(words))
-    choice[apart] = len(words) + np.arange(len(apart))
-    return pa.concat_arrays([as_bytes, pa.array(final, as_bytes.type)]).take(choice)
+        yield _block(ids, pa.concat_arrays(words), vocabulary.ranks, known)
+
+
+def _block(
+    ids: list, words: pa.ListArray, ranks: Mapping[bytes, int], known: pa.Table
+) -> pa.RecordBatch:
+    """One row with the distinct words, merged or not yet, and the texts as places among those."""
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary
+    entries = pc.index_in(distinct, known["word"])
+    is_known = entries.is_valid().to_numpy(zero_copy_only=False)
+    is_long = pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED_WORD
+    found, long, rest = map(np.flatnonzero, (is_known, ~is_known & is_long, ~is_known & ~is_long))
+    places = np.empty(len(distinct), np.int32)
+    places[np.concatenate([found, long, rest])] = np.arange(len(distinct))
+
+    looked_up = known["ids"].take(entries.drop_null()).combine_chunks()
+    by_heap = [_merge_long_word(word, ranks) for word in distinct.take(long).to_pylist()]
+    texts = pa.array(ids, pa.int64()), lists_of(words.offsets, places[coded.indices.to_numpy()])
+    columns = {
+        "merged": pa.concat_arrays([looked_up, pa.array(by_heap, looked_up.type)]),
+        "unmerged": _byte_tokens(pack_texts(distinct.take(rest)), ranks),
+        "docs": pa.StructArray.from_arrays(texts, ["doc_id", "words"]),
+    }
+    return pa.record_batch({name: lists_of([0, len(own)], own) for name, own in columns.items()})
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

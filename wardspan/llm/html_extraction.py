@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wardspan.llm.decision_tree import Tree, classify, fit_tree
 from wardspan.llm.html_blocks import Features, page_blocks
 from wardspan.llm.html_examples import labelled_blocks
-from wardspan.llm.text import Texts, map_texts
+from wardspan.llm.text import Texts, map_texts, utf8
 
 
 def train_block_classifier(
@@ -41,4 +41,4 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     def extract(texts: Texts) -> pa.Array:
         return pa.array(map(main_text, texts.each()), pa.string())
 
-    return pages.withColumn("text", map_texts(extract, "string", "html"))
+    return pages.withColumn("text", map_texts(extract, "string", utf8("html")))

@@ -89,8 +89,11 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def map_texts(compute: Callable[[Texts], pa.Array], kind: str, column: str = "text") -> Column:
-    """A column of type ``kind``, for which ``compute`` gives one value per text of a slice."""
+def map_texts(compute: Callable[[Texts], pa.Array], kind: str, data: Column | None = None) -> Column:
+    """A column of type ``kind``, for which ``compute`` gives one value per text of a slice.
+
+    The texts are the non-null bytes in ``data``, by default those of the column ``text``.
+    """
 
     @F.arrow_udf(kind)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -99,7 +102,7 @@ def map_texts(compute: Callable[[Texts], pa.Array], kind: str, column: str = "te
                 yield compute(texts)
 
     # Otherwise a filter on the result would make Spark compute it twice.
-    return over_slices.asNondeterministic()(utf8(column))
+    return over_slices.asNondeterministic()(utf8() if data is None else data)
 
 
 def split_words(texts: Texts, reading: bytes) -> Words:
