@@ -25,7 +25,7 @@ def library_encoder(vocabulary):
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     chance = random.Random(1)
-    signs = "ab \n\t'sS.,1٣  \x1c\x85é漢🙂́﻿"
+    signs = "ab \n\t'sS.,1٣\xa0\u2003\x1c\x85é漢🙂\u0301\ufeff"
     texts = [
         *ODD_TEXTS,
         *(prose(seed, 200, lang) for seed, lang in enumerate(["aa", "bb", "cc"])),

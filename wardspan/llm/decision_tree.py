@@ -1,4 +1,4 @@
-"""A binary decision tree (CART with Gini impurity) for small tables."""
+"""A binary decision tree (CART, splitting by entropy) for small tables."""
 
 from typing import NamedTuple
 
@@ -17,6 +17,10 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
+def _entropy(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return -sum(count * np.log(np.maximum(count, 1) / rows) for count in (hits, rows - hits))
+
+
 def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
     """Grow a tree on a matrix of features and boolean labels. A tied or empty leaf says True."""
     total, positive = len(labels), int(labels.sum())
@@ -29,8 +33,7 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     n_below = np.arange(1, total)[:, None]
     n_above = total - n_below
     hits_below = np.cumsum(labels[order], axis=0)[:-1]
-    hits_above = positive - hits_below
-    impurity = hits_below * (1 - hits_below / n_below) + hits_above * (1 - hits_above / n_above)
+    impurity = _entropy(hits_below, n_below) + _entropy(positive - hits_below, n_above)
     allowed = (values[:-1] < values[1:]) & (np.minimum(n_below, n_above) >= min_leaf)
     if not allowed.any():
         return majority

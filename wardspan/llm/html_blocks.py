@@ -42,15 +42,16 @@ CONTENT_NAMES = re.compile(r"article|content|entry|main|post|story")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Thai, Japanese and Chinese are written without spaces, so two of their signs count as a word.
-_UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]{2}")
+_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2}")
 
 
 class Features(NamedTuple):
     """What the classifier knows of a block.
 
-    A page's *core* is the element whose own paragraphs have the most unlinked words, and
-    ``core_share`` is the share of the page's blocks in it. ``markup`` is 2 within an article
-    element, 1 within another that is named as content, -1 outside those that the page has, else 0.
+    A page's *core* is the element whose own paragraphs have the most unlinked words, widened to the
+    headline; on a *flat* page that sets nothing apart. ``markup`` is 2 within an article element, 1
+    within another that is named as content, -1 outside any such, 0 on a page that has none, and -2
+    within a menu, footer or other furniture.
     """
 
     words: int
@@ -62,10 +63,9 @@ class Features(NamedTuple):
     heading_level: int
     is_prose: bool
     before_headline: bool
-    in_furniture: bool
     markup: int
     in_core: bool
-    core_share: float
+    flat_page: bool
 
 
 @dataclass(eq=False)
@@ -80,7 +80,8 @@ class _Element:
     is_header: bool = False
     markup: int = 0
     has_headline: bool = False
-    plain_words: int = 0
+    plain_words: float = 0
+    linked_words: float = 0
     in_core: bool = False
 
 
@@ -190,11 +191,13 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
     """Pass ``furniture`` down, except from a wrapper of the headline and most of the page."""
     for block in blocks:
         block.element.has_headline |= block.element.tag == "h1"
+        block.element.linked_words += block.words - block.plain_words
         if block.element.tag not in HEADINGS:
             block.element.plain_words += block.plain_words
     root, *inner = elements
     for element in reversed(inner):
         element.parent.plain_words += element.plain_words
+        element.parent.linked_words += element.linked_words
         element.parent.has_headline |= element.has_headline or element.tag == "main"
     for element in inner:
         parent = element.parent
@@ -214,6 +217,12 @@ def _mark_core(elements: list[_Element], candidates: list[_Block]) -> None:
         if holder is block.element and holder.parent:
             weights[holder.parent.container] += block.plain_words / 2
     core = max(weights, key=lambda held: weights[held] * (1 + 3 * held.has_headline), default=None)
+    # An article in sections reaches up to its headline, unless that would take in the menus too.
+    whole = core
+    while whole and not whole.has_headline:
+        whole = whole.parent
+    if whole and 2 * whole.linked_words < elements[0].linked_words:
+        core = whole
     for element in elements:
         element.in_core = element is core or bool(element.parent and element.parent.in_core)
 
@@ -221,7 +230,7 @@ def _mark_core(elements: list[_Element], candidates: list[_Block]) -> None:
 def page_blocks(html: str) -> list[tuple[str, Features]]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     parser.end_block()
     blocks = parser.blocks
@@ -230,7 +239,7 @@ def page_blocks(html: str) -> list[tuple[str, Features]]:
     _mark_core(parser.elements, candidates)
 
     unmarked = -any(block.element.markup for block in candidates)
-    core_share = sum(block.element.in_core for block in blocks) / max(len(blocks), 1)
+    flat = all(block.element.in_core and not block.element.markup for block in blocks)
     headline = next((b for b in candidates if b.element.tag == "h1" and not b.link_density), None)
     headline_place = blocks.index(headline) if headline else 0
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
@@ -243,10 +252,9 @@ def page_blocks(html: str) -> list[tuple[str, Features]]:
             heading_level=7 - int(element.tag[1]) if element.tag in HEADINGS else 0,
             is_prose=element.tag in PROSE,
             before_headline=place < headline_place,
-            in_furniture=element.furniture,
-            markup=element.markup or unmarked,
-            in_core=element.in_core,
-            core_share=core_share,
+            markup=-2 if element.furniture else element.markup or unmarked,
+            in_core=element.in_core and not element.furniture,
+            flat_page=flat,
         )
 
     return [(block.text, features(place, block.element)) for place, block in enumerate(blocks)]

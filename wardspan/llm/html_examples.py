@@ -42,13 +42,24 @@ class _PageMaker:
             body += self.maybe(0.05, self.block("blockquote", ARTICLE_WORD, 3, 40))
             cells = self.several(2, 4, lambda: self.block("td", ARTICLE_WORD, 1, 4))
             body += self.maybe(0.04, f"<table><tr>{cells}</tr></table>")
-            body += self.maybe(0.08, self.advert())
+            body += self.maybe(0.08, self.advert()) + self.maybe(0.1, self.inset())
+        if self.style != "flat" and self.random.random() < 0.2:
+            body = f"<div>{body}</div>" + self.several(1, 3, self.section)
         if self.random.random() < 0.3:
             body = self.part("div", "entry-content", body)
         headline = self.maybe(0.9, self.block("h1", ARTICLE_WORD, 1, 14))
         further = self.block("h3", OTHER_WORD, 1, 3) + self.link_list(3, 9)
         return headline + body + self.maybe(0.2, self.link_row()) + self.maybe(0.15, further)
 
+    def section(self) -> str:
+        title = self.maybe(0.7, self.block("h2", ARTICLE_WORD, 1, 8))
+        return f"<div>{title}{self.several(1, 4, lambda: self.paragraph('p'))}</div>"
+
+    def inset(self) -> str:
+        """Text that only its markup tells from an article's, so only marked-up pages have it."""
+        text = self.block(self.random.choice(["div", "p", "p", "h3", "li"]), OTHER_WORD, 1, 90)
+        return self.maybe(self.style in STYLES[:2], f"<aside>{text}</aside>")
+
     def paragraph(self, tag: str) -> str:
         text = self.words(ARTICLE_WORD, *self.random.choice([(1, 8), (8, 30), (20, 70), (40, 200)]))
         link = f' <a href="/">{self.words(ARTICLE_WORD, 1, 5)}</a> {self.words(ARTICLE_WORD, 1, 9)}'
@@ -56,7 +67,8 @@ class _PageMaker:
 
     def header(self) -> str:
         menu = self.link_list(1, 2) if self.random.random() < 0.6 else self.link_row()
-        motto = self.maybe(0.5, self.block("div", OTHER_WORD, 1, 7))
+        tag = "h1" if self.style != "flat" and self.random.random() < 0.3 else "div"
+        motto = self.maybe(0.5, self.block(tag, OTHER_WORD, 1, 7))
         return self.part("header", "header", motto + self.part("nav", "menu", menu))
 
     def footer(self) -> str:
