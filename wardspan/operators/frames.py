@@ -61,6 +61,20 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def content_stamps(frames: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each frame that has rows, a short text that changes when any of them does."""
+    if not frames:
+        return {}
+    hashes = {name: rows.selectExpr("xxhash64(*) AS hash") for name, rows in frames.items()}
+    stamp = F.concat_ws(":", F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)")))
+    return dict(stack_labelled(hashes, "name").groupBy("name").agg(stamp).collect())
+
+
+def content_stamp(rows: DataFrame) -> str:
+    """As ``content_stamps``, for one frame that may be empty."""
+    return content_stamps({"rows": rows}).get("rows", "0")
+
+
 def level_rank(column: str, levels: Sequence[str]) -> Column:
     """The place of a category in its declared order, from 1."""
     return F.array_position(F.lit(list(levels)), F.col(column))

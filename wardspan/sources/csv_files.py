@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.sources import files
-from wardspan.sources.schemas import Columns, ddl
+from wardspan.sources.schemas import Columns, SchemaError, ddl
 
 _DIALECT = {"header": True, "nullValue": "NA", "escape": '"'}
 _WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -30,3 +30,19 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
         .options(timestampNTZFormat=_ACCEPTED_TIME, enforceSchema=False, mode="FAILFAST")
         .csv(path, **_DIALECT)
     )
+
+
+def read_foreign_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """As ``read_csv``, for a file or folder made elsewhere: columns may be reordered or extra.
+
+    Raises:
+        FileNotFoundError: if there is nothing at ``path``.
+        SchemaError: naming a declared column that the header lacks.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no file or folder at {path}")
+    header = spark.read.csv(path, **_DIALECT).columns
+    if missing := [name for name in columns if name not in header]:
+        raise SchemaError(f"{path} has no column {', '.join(missing)}")
+    as_written = {f"`{name}`": columns.get(name, "string") for name in header}
+    return read_csv(spark, path, as_written).select(*columns)

@@ -1,10 +1,12 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE = "_COMPLETE"
+_STATE = "_STATE"
 
 
 def join(folder: str, *names: str) -> str:
@@ -45,6 +47,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, COMPLETE))
 
 
+@contextmanager
+def rewriting(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark ``folder`` as unfinished until the block, which writes tables there, succeeds."""
+    write_text(spark, join(folder, _STATE), "writing")
+    yield
+    write_text(spark, join(folder, _STATE), "finished")
+
+
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a ``rewriting`` of ``folder`` began and has not ended well."""
+    state = join(folder, _STATE)
+    return exists(spark, state) and read_text(spark, state) != "finished"
+
+
+def was_rewritten(spark: SparkSession, folder: str) -> bool:
+    """Whether a ``rewriting`` of ``folder`` ever began."""
+    return exists(spark, join(folder, _STATE))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
@@ -77,16 +98,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder that goes when the application ends, or when the result is called."""
+def make_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder and return a function that removes it. Nothing else can be removed."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
 
     def remove() -> None:
         system.cancelDeleteOnExit(location)
         system.delete(location, True)
 
     return remove
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """As ``make_folder``, but the folder goes when the application ends at the latest."""
+    remove = make_folder(spark, path)
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+    return remove
+
+
+class OwnFolders:
+    """The folders that one writer has made in this run, and so may remove once superseded."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._removers: dict[str, Callable[[], None]] = {}
+
+    def claim(self, path: str) -> None:
+        """Create the folder, unless an earlier run has left one there."""
+        if not exists(self._spark, path):
+            self._removers[absolute(self._spark, path)] = make_folder(self._spark, path)
+
+    def keep_only(self, paths: Iterable[str]) -> None:
+        """Remove the claimed folders other than ``paths``."""
+        for path in self._removers.keys() - {absolute(self._spark, path) for path in paths}:
+            self._removers.pop(path)()

@@ -18,7 +18,7 @@ class KeyedTable:
     complete, so a job that stops halfway leaves the table as it was. A version holds just the
     changed keys, which makes an update cost what it changes. Every ``snapshot_every``-th holds the
     whole table, which bounds what ``read`` has to merge; versions before it are needed only to
-    look back, and may be expired by the storage's retention rules.
+    look back. Without ``keep_history``, those that this object wrote go at the snapshot after next.
     """
 
     def __init__(
@@ -28,12 +28,15 @@ class KeyedTable:
         columns: Columns,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        keep_history: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.columns = columns
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.keep_history = keep_history
+        self._own = files.OwnFolders(spark)
 
     def latest_version(self) -> int | None:
         """The number of the last complete version; None for a table that was never written."""
@@ -89,6 +92,8 @@ class KeyedTable:
         """Write the current rows as one plain Parquet folder, without any superseded ones."""
         live = self._live_versions()
         if len(live) > 1:
+            if not self.keep_history:
+                self._own.keep_only(live.values())
             self._commit(self.read(), max(live), "snapshot")
 
     def _next_version(self) -> int:
@@ -96,6 +101,7 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = files.join(self.path, f"{version:010d}.{kind}")
+        self._own.claim(folder)
         rows.write.parquet(folder, mode="overwrite")
         files.mark_complete(self.spark, folder)
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Columns = Mapping[str, str]
@@ -131,6 +132,20 @@ _CONVERTIBLE = {
 # Those of the conversions that the Parquet reader makes itself, file by file.
 _READER_CONVERSIONS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
 
+# What the Parquet reader is to put in place of a column that a file lacks; no record holds these.
+_ABSENT = {
+    "tinyint": "-127",
+    "smallint": "-32767",
+    "int": "-2147483641",
+    "bigint": "-9223372036854775783",
+    "float": "-3.1e38",
+    "double": "-1.23e308",
+    "string": "(the file has no such column)",
+    "date": "0001-02-03",
+    "timestamp_ntz": "0001-02-03 04:05:06.000007",
+}
+_MARK = "mark_of_absence"
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it in an unusable type."""
@@ -169,7 +184,31 @@ def parquet_read_types(stored: StructType, columns: Columns, table: str) -> Colu
     }
 
 
+def marking_absence(columns: Columns) -> StructType:
+    """A Parquet read schema under which ``conform`` can tell a file's missing column from nulls."""
+    schema = StructType.fromDDL(ddl(columns))
+    for field, kind in zip(schema, columns.values()):
+        mark = _ABSENT.get(kind) or f"-{'9' * field.dataType.precision}e-{field.dataType.scale}"
+        field.metadata = dict.fromkeys(["EXISTS_DEFAULT", _MARK], f"CAST('{mark}' AS {kind})")
+    return schema
+
+
 def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
-    """Check ``rows`` and keep exactly the declared columns, in their declared order and types."""
-    check_columns(rows.schema, columns, table)
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+    """Check ``rows`` and keep exactly the declared columns, in their declared order and types.
+
+    Times with a zone are taken in UTC. If the rows are read under ``marking_absence``, the task
+    that opens a file without one of the columns fails the job, so every file is checked at no cost.
+    """
+    stored = check_columns(rows.schema, columns, table)
+    for field in rows.schema:
+        if field.name in columns and _MARK in field.metadata:
+            absent = F.col(field.name) == F.expr(field.metadata[_MARK])
+            complaint = f"Table {table} has no column {field.name} in one of its files"
+            rows = rows.where(F.when(absent, F.raise_error(F.lit(complaint))).otherwise(True))
+
+    def converted(name: str, kind: str) -> str:
+        if stored[name] == "timestamp":
+            return f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({name})"
+        return f"CAST({name} AS {kind})"
+
+    return rows.selectExpr(*(f"{converted(*column)} AS {column[0]}" for column in columns.items()))

@@ -8,6 +8,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +43,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = files.join(parent, f"wardspan-{uuid4().hex}")
             files.make_transient_folder(spark, folder)
             _run_folders[run] = folder
-    return files.join(_run_folders[run], f"{label}-{uuid4().hex}")
+    return files.join(_scope.get() or _run_folders[run], f"{label}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables that were stored within it."""
+    folder = scratch_path(spark, "scope")
+    with ExitStack() as cleanup:
+        cleanup.callback(files.make_folder(spark, folder))
+        cleanup.callback(_scope.reset, _scope.set(folder))
+        yield
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from wardspan.functions.numbers import nan_to_null
 from wardspan.sources import files
 from wardspan.sources.jdbc import Database, has_table, scan_jdbc
-from wardspan.sources.schemas import INPUT_TABLES, Columns, conform, ddl, parquet_read_types
+from wardspan.sources.schemas import (
+    INPUT_TABLES,
+    Columns,
+    conform,
+    ddl,
+    marking_absence,
+    parquet_read_types,
+)
 
 
 @dataclass(frozen=True)
@@ -105,9 +112,11 @@ class ClinicalTables:
         if name not in self._opened:
             self._opened[name] = self._open(name)
         if path := self.path(name):
-            # Parquet answers a missing column with nulls, so its own schema is checked first.
+            # Parquet answers a missing column with nulls, so one file's schema is checked now,
+            # and those of a folder's other files as they are read.
             types = parquet_read_types(self._opened[name].schema, declared, name)
-            return self.spark.read.schema(ddl(types)).parquet(path)
+            schema = marking_absence(types) if files.is_folder(self.spark, path) else ddl(types)
+            return self.spark.read.schema(schema).parquet(path)
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:
@@ -118,6 +127,8 @@ class ClinicalTables:
             return scan_jdbc(self.spark, self.source, table=name, split_by=row_id)
         if isinstance(self.source, Namespace):
             return self.spark.table(f"{self.source.name}.{name}")
+        if files.is_unfinished(self.spark, self.source):
+            raise FileNotFoundError(f"The tables in {self.source} were never completely written")
         return self.spark.read.parquet(self.path(name))
 
 
