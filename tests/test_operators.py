@@ -84,6 +84,11 @@ def test_interval_joins(spark, seed):
 
     matched = intervals.events_in_window(chains, spans, "a")
     assert_same_rows(rows_of(matched.select("id", "event")), inside)
+    hit = intervals.chains_with_event(chains, spans, "a")
+    assert set(rows_of(hit.select("id"))) == {(window,) for window, _ in inside}
+    outside = [(None, e[0]) for e in events if e[0] not in dict(map(reversed, inside))]
+    placed = intervals.events_with_any_chain(chains, spans, "a")
+    assert_same_rows(rows_of(placed.select("id", "event")), inside + outside)
     met = intervals.events_overlapping(chains, spans, "a", "b")
     assert_same_rows(rows_of(met.select("id", "event")), overlapping)
     touched = intervals.chains_overlapped(chains, spans, "a", "b")

@@ -8,6 +8,7 @@ numbers wrap around, a window left open until the year 9999 still costs at most
 The windows are counted before they are joined, so they should be cheap to read.
 """
 
+import copy
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardspan.functions.times import DAY, MINUTE, capped_horizon, time_index
-from wardspan.operators.frames import fill_zero
-from wardspan.operators.scans import crowded_keys
+from wardspan.operators import scans
+from wardspan.operators.frames import stack
+from wardspan.operators.scans import Running, running_aggregates
+from wardspan.sources.scratch import materialize, materialize_and_count
 
 CELLS = 1024
 CELLS_PER_BLOCK = 32
@@ -33,7 +36,9 @@ _CELL = "_cell"
 _DAY_WIDTH = DAY // MINUTE
 _BLOCK_WIDTH = CELLS_PER_BLOCK * _DAY_WIDTH
 _CYCLE = CELLS * _DAY_WIDTH
-_MOST_FINELY_CUT_PERSONS = 1000
+_OWN_BLOCK_WIDTH = "_block_width"
+# How often the blocks of a crowded person are halved, at least and at most.
+_HALVINGS = 4, 10
 
 
 def _cell_of(time: Column | str, width: int | str = _DAY_WIDTH) -> Column:
@@ -59,16 +64,20 @@ def _spread(
     )
 
 
-def _width_by_person(windows: DataFrame) -> int | str:
-    """Minutes as cells for persons with so many windows that a day holds hundreds of bounds."""
-    crowded = crowded_keys(windows, [PERSON]).take(_MOST_FINELY_CUT_PERSONS)
-    listed = ", ".join(f"{person:d}L" for (person,) in crowded)
-    return f"if({PERSON} IN ({listed}), 1, {_DAY_WIDTH})" if crowded else _DAY_WIDTH
+def _crowded_persons(windows: DataFrame) -> DataFrame | None:
+    """The persons with very many windows, if any, and block widths that hold a few hundred each."""
+    fewest, most = _HALVINGS
+    crowding = F.col("count") / scans.CROWDED_ROWS
+    halvings = F.least(fewest + F.floor(F.log2(crowding)), F.lit(most))
+    width = (_BLOCK_WIDTH / F.pow(2, halvings)).cast("int").alias(_OWN_BLOCK_WIDTH)
+    crowded = windows.groupBy(PERSON).count().where(crowding > 1).select(PERSON, width)
+    stored, found = materialize_and_count(crowded, F.lit(True))
+    return stored if found else None
 
 
 def _too_large_to_broadcast(cells: DataFrame) -> bool:
     """Spark takes spread rows for no more than their input, and might broadcast far too many."""
-    return not cells.isStreaming and cells.count() > MAX_BROADCAST_CELLS
+    return cells.count() > MAX_BROADCAST_CELLS
 
 
 def _shuffled_if(required: bool, side: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def events_in_window(
     end: str = "chain_end",
     keys: Sequence[str] = (PERSON,),
 ) -> DataFrame:
-    """Every pair of a window and an event with ``start <= time < end``; either may be a stream."""
+    """Every pair of a window and an event with ``start <= time < end``."""
     cells = _sized(_spread(windows.where(f"{start} < {end}"), start, end))
     return (
         events.withColumn(_CELL, _cell_of(time))
@@ -101,6 +110,26 @@ def events_in_window(
     )
 
 
+def _chain_cells(chains: DataFrame) -> DataFrame:
+    return _spread(chains.where("chain_start < chain_end"), "chain_start", "chain_end")
+
+
+def events_with_any_chain(chains: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """As ``events_in_window``, but an event in no chain is kept too, with nulls for the chain."""
+    placed = events.withColumn(_CELL, _cell_of(time)).alias("event")
+    cells = _sized(_chain_cells(chains)).alias("chain")
+    return placed.join(cells, _overlap_in_cell(time, time), "left").selectExpr(
+        f"event.* EXCEPT ({_CELL})", f"chain.* EXCEPT ({PERSON}, {_CELL})"
+    )
+
+
+def chains_with_event(chains: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """The chains that ``events_in_window`` would pair, some repeated, without forming pairs."""
+    placed = events.withColumn(_CELL, _cell_of(time)).alias("event")
+    cells = _chain_cells(chains).alias("chain")
+    return cells.join(placed, _overlap_in_cell(time, time), "left_semi").drop(_CELL)
+
+
 def events_in_first_hours(
     chains: DataFrame, events: DataFrame, time: str, length: timedelta
 ) -> DataFrame:
@@ -159,15 +188,35 @@ class Segments:
     summarized once per segment (``summarize``), and the far fewer summaries handed to the windows
     (``per_window``). Segments are also cut into blocks of ``CELLS_PER_BLOCK`` days, which bounds
     both the sort that finds them and the size of a summary. A person with very many windows gets
-    cells of a minute, so that their events still meet only a few segments each.
+    shorter blocks and cells of a minute, so that neither a window nor an event meets many segments
+    in vain. How a person's time is cut depends on their own windows alone.
     """
 
     def __init__(self, windows: DataFrame, start: str = "chain_start", end: str = "chain_end"):
         usable = windows.where(f"{start} < {end}")
+        days = F.least(time_index(end, DAY) - time_index(start, DAY) + 1, F.lit(CELLS))
+        n_windows, n_cells = usable.agg(F.count("*"), F.sum(days)).first()
         self._bounds = start, end
-        self._windows = _spread(usable, start, end, _BLOCK_WIDTH, BLOCK)
-        self._large = _too_large_to_broadcast(_spread(usable, start, end))
-        self._width = _width_by_person(usable) if self._large else _DAY_WIDTH
+        self._crowded = _crowded_persons(usable) if n_windows > scans.CROWDED_ROWS else None
+        self._large = (n_cells or 0) > MAX_BROADCAST_CELLS or self._crowded is not None
+        self._width, self._block_width = _DAY_WIDTH, _BLOCK_WIDTH
+        if self._crowded is not None:
+            self._width = f"nvl2({_OWN_BLOCK_WIDTH}, 1, {_DAY_WIDTH})"
+            self._block_width = f"coalesce({_OWN_BLOCK_WIDTH}, {_BLOCK_WIDTH})"
+        self._windows = self._in_blocks(usable)
+
+    def narrowed(self, windows: DataFrame) -> "Segments":
+        """The same blocks, for handing summaries to only some of the windows."""
+        subset = copy.copy(self)
+        subset._windows = self._in_blocks(windows)
+        return subset
+
+    def _with_widths(self, rows: DataFrame) -> DataFrame:
+        return rows if self._crowded is None else rows.join(self._crowded, PERSON, "left")
+
+    def _in_blocks(self, windows: DataFrame) -> DataFrame:
+        blocks = _spread(self._with_widths(windows), *self._bounds, self._block_width, BLOCK)
+        return blocks.drop(_OWN_BLOCK_WIDTH)
 
     def summarize(
         self, events: DataFrame, time: str, aggregates: Sequence[Column], by: Sequence[str] = ()
@@ -182,11 +231,10 @@ class Segments:
             .withColumns({name: value.over(sweep) for name, value in swept.items()})
             .where(f"{SEGMENT_START} < {_SEGMENT_END} AND _open > 0")
         )
-        cells = _spread(segments, SEGMENT_START, _SEGMENT_END, self._width).where(
-            f"{_CELL} * {self._width} div {_BLOCK_WIDTH} = {BLOCK}"
-        )
+        cells = self._cells_in_own_block(self._with_widths(segments)).drop(_OWN_BLOCK_WIDTH)
         return (
-            events.withColumn(_CELL, _cell_of(time, self._width))
+            self._with_widths(events)
+            .withColumn(_CELL, _cell_of(time, self._width))
             .join(_shuffled_if(self._large, cells), [PERSON, _CELL])
             .where(_within(time, SEGMENT_START, _SEGMENT_END))
             .groupBy(*SEGMENT, *by)
@@ -198,22 +246,61 @@ class Segments:
         windows = _shuffled_if(self._large, self._windows)
         return windows.join(summaries, [PERSON, BLOCK]).where(_within(SEGMENT_START, *self._bounds))
 
-    def block_numbers(self) -> list[int]:
-        """The blocks that any window touches; there are at most ``CELLS / CELLS_PER_BLOCK``."""
-        return self._windows.agg(F.collect_set(BLOCK)).first()[0]
-
-    def in_own_blocks(self, summaries: DataFrame) -> DataFrame:
-        """The summaries in blocks that a window of their person touches."""
-        blocks = _shuffled_if(self._large, self._windows)
-        return summaries.join(blocks, [PERSON, BLOCK], "left_semi")
+    def blocks(self) -> DataFrame:
+        """The person and ``BLOCK``, with repeats, of every block that a window touches."""
+        return _shuffled_if(self._large, self._windows.select(PERSON, BLOCK))
+
+    def _cells_in_own_block(self, segments: DataFrame) -> DataFrame:
+        """A copy of each segment for every cell of its block that it touches, and for no other."""
+        per_block, cycle = (f"({span} div {self._width})" for span in (self._block_width, _CYCLE))
+        first, last = (f"({minutes} div {self._width})" for minutes in ("_from", "_to"))
+        # Counted from its block's first cell, a segment may touch that block in two laps.
+        this_lap = f"sequence(_first, least(_first + _length, {per_block} - 1))"
+        next_lap = f"sequence(0, least(_first + _length - {cycle}, {per_block} - 1))"
+        touched = (
+            f"array_union(if(_first < {per_block}, {this_lap}, array()),"
+            f" if(_first + _length >= {cycle}, {next_lap}, array()))"
+        )
+        bounds = {
+            "_from": time_index(SEGMENT_START, MINUTE),
+            "_to": time_index(_SEGMENT_END, MINUTE),
+        }
+        return (
+            segments.withColumns(bounds)
+            .selectExpr(
+                "* EXCEPT (_from, _to)",
+                f"pmod({first} - {BLOCK} * {per_block}, {cycle}) AS _first",
+                f"{last} - {first} AS _length",
+            )
+            .selectExpr("* EXCEPT (_first, _length)", f"explode({touched}) AS _place")
+            .selectExpr("* EXCEPT (_place)", f"{BLOCK} * {per_block} + _place AS {_CELL}")
+        )
 
 
 def count_in_windows(
     windows: DataFrame, events: DataFrame, time: str, start: str, end: str, name: str
 ) -> DataFrame:
-    """Add ``name``, the number of the person's events with ``start <= time < end``."""
-    span = [PERSON, start, end]
-    segments = Segments(windows.select(span).distinct(), start, end)
-    summaries = segments.summarize(events, time, [F.count("*").alias(name)])
-    counts = segments.per_window(summaries).groupBy(span).agg(F.sum(name).alias(name))
-    return fill_zero(windows.join(counts, span, "left"), [name])
+    """Add ``name``, the number of the person's events with ``start <= time < end``.
+
+    That is the difference of a running total at the two bounds, so the cost is linear in windows
+    and events however much the windows overlap.
+    """
+    spans = windows.where(f"{start} < {end}").select(PERSON, start, end)
+    # A segment's events are all in the same windows, so the first can stand for the others.
+    summary = [F.min(time).alias("_time"), F.count("*").alias("_events")]
+    counted = Segments(spans, start, end).summarize(events, time, summary)
+    bounds = spans.select(PERSON, F.explode(F.array(start, end)).alias("_time"))
+    timeline = (
+        stack([counted, bounds]).groupBy(PERSON, "_time").agg(F.sum("_events").alias("_events"))
+    )
+    before = {"_before": Running("sum", "_events", inclusive=False)}
+    totals = running_aggregates(
+        materialize(timeline), [PERSON], ["_time"], time_index("_time", DAY), before
+    )
+    totals = materialize(totals.selectExpr(PERSON, "_time", "coalesce(_before, 0) AS _before"))
+    within = F.greatest(F.col("_to_end") - F.col("_to_start"), F.lit(0))
+    return (
+        windows.join(totals.toDF(PERSON, start, "_to_start"), [PERSON, start], "left")
+        .join(totals.toDF(PERSON, end, "_to_end"), [PERSON, end], "left")
+        .select(*windows.columns, within.alias(name))
+    )

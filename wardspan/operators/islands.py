@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wardspan.functions.numbers import indicator
 from wardspan.functions.times import DAY, time_index
+from wardspan.operators import scans
 from wardspan.operators.scans import Running, crowded_keys, running_aggregates
-from wardspan.sources.scratch import materialize
+from wardspan.sources.scratch import materialize, materialize_and_count
 
 
 def chain_break(start: Column, prev_end: Column, gap: Column | timedelta) -> Column:
@@ -100,7 +101,7 @@ def merge_spans(
 
     In order of start and end, a span opens a chain if it starts more than ``gap`` after the latest
     end so far or, without ``running_max``, after the end of the span just before it. ``gap`` may be
-    an expression of the keys. The spans are counted first, so they should be cheap to read.
+    an expression of the keys. The spans are read once.
 
     Returns the keys, ``chain_id``, ``chain_start``, ``chain_end``, ``last_start`` (the start of
     the chain's last span) and ``n_spans``.
@@ -110,10 +111,12 @@ def merge_spans(
     def chains(starts: DataFrame, block: Column | None = None) -> DataFrame:
         return chain_windows(chain_number(starts, keys, gap, running_max, block), keys)
 
-    crowded = crowded_keys(spans, keys)
-    if crowded.isEmpty():
+    spans, n_spans = materialize_and_count(spans.select(*keys, start, end), F.lit(True))
+    crowded, n_crowded = None, 0
+    if n_spans > scans.CROWDED_ROWS:
+        crowded, n_crowded = materialize_and_count(crowded_keys(spans, keys), F.lit(True))
+    if not n_crowded:
         return chains(distinct_starts(spans, keys, start, end, gap))
-    crowded = materialize(crowded)
     few, many = (
         distinct_starts(spans.join(crowded, keys, how), keys, start, end, gap)
         for how in ("left_anti", "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardspan.functions.times import DAY, elapsed, event_time, seconds_between, time_index, to_hours
 from wardspan.operators.frames import attach_features, fill_zero, stack
-from wardspan.operators.intervals import chains_overlapped, events_in_window, events_overlapping
+from wardspan.operators.intervals import chains_overlapped, chains_with_event, events_overlapping
 from wardspan.operators.islands import merge_spans
 from wardspan.operators.lookups import events_in_concept_set
 from wardspan.operators.scans import Running, running_aggregates
@@ -58,7 +58,7 @@ def iv_vasopressors(tables: ClinicalTables, concepts: DataFrame | None = None) -
 
 def chains_with_procedure(chains: DataFrame, procedures: DataFrame) -> DataFrame:
     """The labels, with repeats, of the chains during which one of the ``procedures`` was done."""
-    return events_in_window(chains.select(*WINDOW), procedures, "procedure_time").select(CHAIN)
+    return chains_with_event(chains.select(*WINDOW), procedures, "procedure_time").select(CHAIN)
 
 
 def chains_with_vasopressor(chains: DataFrame, drugs: DataFrame) -> DataFrame:
