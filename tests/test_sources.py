@@ -14,7 +14,8 @@ from tests.ward import Ward
 from wardspan import ClinicalTables, Database, Namespace, StudyConfig
 from wardspan.operators.frames import small_frame
 from wardspan.quality.queries import visit_screening
-from wardspan.sources import files, jdbc, scratch
+from wardspan.session import concurrently
+from wardspan.sources import batch_log, files, jdbc, scratch
 from wardspan.sources.catalog import Layout, publish_table
 from wardspan.sources.csv_files import read_csv, write_csv
 from wardspan.sources.job_folder import job_folder
@@ -22,6 +23,8 @@ from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import SchemaError, ddl
 from wardspan.stays.chaining import eligible_visits
 from wardspan.stays.queries import database_visit_extract
+from wardspan.streaming.feeds import open_feed
+from wardspan.streaming.job import StreamJob
 from wardspan.vocabulary.code_lists import code_lists
 from wardspan.vocabulary.codes import PROTOCOL_CODE_LISTS
 
@@ -53,6 +56,37 @@ def test_a_missing_or_unusable_column_is_named(spark, tmp_path, columns, complai
         ClinicalTables(spark, tmp_path).read("death")
 
 
+@pytest.mark.parametrize("lacking", ["person_id", "value_as_number", "measurement_datetime"])
+def test_every_file_of_a_folder_must_have_the_columns(spark, tmp_path, lacking):
+    whole = pa.table(
+        {"person_id": [1], "value_as_number": [1.5], "measurement_datetime": [datetime(2024, 1, 1)]}
+    )
+    folder = tmp_path / "measurement.parquet"
+    folder.mkdir()
+    pq.write_table(whole, folder / "a.parquet")
+    pq.write_table(whole.drop_columns(lacking), folder / "z.parquet")
+    tables = ClinicalTables(spark, tmp_path)
+    assert tables.read("measurement", *whole.drop_columns(lacking).column_names).count() == 2
+
+    complaint = f"Table measurement has no column {lacking}"
+    with pytest.raises(Exception, match=complaint):
+        tables.read("measurement", *whole.column_names).dropna().where("person_id = 1").count()
+    live = tables.replacing(measurement=open_feed(spark, str(folder), "measurement"))
+    feed = live.read("measurement", *whole.column_names)
+    with pytest.raises(Exception, match=complaint):
+        StreamJob(feed, lambda batch, _: batch.count(), str(tmp_path), lambda: None).catch_up()
+
+
+def test_times_with_a_zone_are_taken_in_utc_by_path_and_by_namespace(spark, tmp_path):
+    times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 7, 1, 15, 56), None]
+    stored = {"observation_datetime": pa.array(times, pa.timestamp("us", "UTC"))}
+    pq.write_table(pa.table(stored), tmp_path / "observation.parquet")
+    publish_table(spark.read.parquet(str(tmp_path / "observation.parquet")), "zoned", "observation")
+    for source in (tmp_path, Namespace("zoned")):
+        found = ClinicalTables(spark, source).read("observation", "observation_datetime")
+        assert_same_rows(rows_of(found), zip(times))
+
+
 def test_only_needed_columns_must_exist_and_narrower_types_are_widened(spark, tmp_path):
     stored = {
         "PERSON_ID": pa.array([1, 2], pa.int32()),
@@ -187,6 +221,41 @@ def test_a_working_copy_leaves_nothing_behind(spark):
     assert not numbers.storageLevel.useMemory and not files.glob(spark, copies)
 
 
+def test_a_scope_removes_the_tables_stored_within_it_on_any_thread(spark):
+    before = scratch.materialize(spark.range(1)).inputFiles()
+    with scratch.scratch_scope(spark):
+        (within,) = concurrently(spark, lambda: scratch.materialize(spark.range(1)).inputFiles())
+    assert files.exists(spark, before[0]) and not files.exists(spark, within[0])
+
+
+def test_one_patient_reads_a_small_part_of_a_long_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "ROWS_PER_FILE", 50)
+    monkeypatch.setattr(batch_log, "FAN_IN", 2)
+    log, shard = batch_log.BatchLog(spark, str(tmp_path)), batch_log.shard_of("id")
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        log.append(spark.range(500), shard, batch_id)
+    added = log.append(spark.range(7, 8), shard, 6)
+    history = log.read_near(added, added.schema)
+    assert_same_rows(rows_of(history.where("id = 7").select("batch")), zip(range(7)))
+    assert len(list(tmp_path.iterdir())) == 3
+    assert len(history.inputFiles()) <= 5 and len(list(tmp_path.glob("*/*.parquet"))) > 60
+    with pytest.raises(ValueError, match="expects batch 7"):
+        log.append(spark.range(1), shard, 8)
+
+    restarted = batch_log.BatchLog(spark, str(tmp_path))
+    added = restarted.append(spark.range(500), shard, 7)
+    assert restarted.read_near(added, added.schema).count() == 3501
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_keyed_table_can_drop_the_history_that_it_wrote(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], 1, keep_history=False)
+    for version in range(4):
+        table.upsert(spark.range(version, version + 1), version=version)
+    assert table.read().count() == 4
+    assert sorted(int(folder.stem) for folder in tmp_path.iterdir()) == [2, 3, 3]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,6 +10,9 @@ import pytest
 from tests.support import assert_as_defined, side_by_side
 from tests.test_definitions import DEFINITIONS
 from tests.ward import Ward
+from wardspan import Namespace
+from wardspan.sources.catalog import publish_table
+from wardspan.sources.tables import scan_table
 from wardspan.streaming import queries
 
 FEEDS = {
@@ -62,3 +65,34 @@ def test_a_stay_may_reach_into_months_in_which_nothing_was_charted(spark, tmp_pa
     source = Ward().patient("only").visits((0, 5000)).vitals((1, 7), (2, 8)).write(tmp_path)
     (stay,) = queries.stream_chain_monitoring(spark, source).collect()
     assert (stay.num_measurements, stay.num_measurement_types) == (2, 2)
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_rerun_takes_in_what_a_single_table_has_gained(spark, tmp_path, in_catalog):
+    def run(*readings: tuple) -> list[float]:
+        source = Ward().patient("only").insulin(23).glucose(*readings).write(tmp_path / "source")
+        if in_catalog:
+            for name in ("measurement", "drug_exposure", "code_list"):
+                publish_table(scan_table(spark, source, name), "growing", name)
+            source = Namespace("growing")
+        pairs = queries.stream_hypoglycemia_after_insulin(spark, source, output=str(tmp_path))
+        return sorted(pair.glucose for pair in pairs.collect())
+
+    assert run((23, 40), (23.5, 50)) == [50]
+    assert run((23, 40), (23.5, 50), (29, 60), (29.1, 65)) == [50, 60]
+    with pytest.raises(ValueError, match="no longer has all the rows"):
+        run((23, 40))
+
+
+def test_a_batch_is_bounded_by_bytes(spark, tmp_path):
+    ward = Ward().patient("only").visits((0, 1), (2, 3), (4, 5), (20, 21), (9, 15))
+    source = ward.write(tmp_path)
+    visits = pq.read_table(Path(source, "visit_occurrence.parquet"))
+    landing = tmp_path / "landing" / "visit_occurrence.parquet"
+    landing.mkdir(parents=True)
+    for row in range(5):
+        pq.write_table(visits.slice(row, 1), landing / f"{row}.parquet")
+    state = tmp_path / "state"
+    chains = queries.stream_visit_chains(spark, landing.parent, output=str(state), batch_bytes=1)
+    assert [chain.n_visits for chain in chains.collect()] == [5]
+    assert (state / "progress" / "commits" / "4").exists()

@@ -5,10 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_as_defined, assert_same_rows, connect, rows_of
+from tests.support import assert_as_defined, assert_same_rows, at, connect, rows_of
+from tests.ward import Ward
+from wardspan import ClinicalTables
 from wardspan.operators.frames import small_frame
 from wardspan.sources.schemas import INPUT_TABLES, ddl
+from wardspan.stays.monitoring import COUNTS
 from wardspan.updates import queries
+from wardspan.updates.chain_store import MarkerStore
 from wardspan.updates.visit_store import VisitStore
 
 
@@ -63,3 +67,21 @@ def test_a_late_delivery_applied_twice_counts_once(spark, small_source, tmp_path
     for _ in range(2):
         changes = queries.refresh_markers_late_measurements(spark, small_source, output=folder)
     assert assert_as_defined(changes, connect(small_source), "late_measurement_changes") > 0
+
+
+def test_a_delivery_needs_no_earlier_event(spark, tmp_path):
+    def delivery(*hours_and_codes):
+        rows = [(1, at(hour), code, True) for hour, code in hours_and_codes]
+        columns = "person_id long, charted_at timestamp_ntz, code long, measured boolean"
+        return small_frame(spark, rows, columns)
+
+    ward = Ward().patient("only").visits((0, 2000)).vitals((1, 7), (1900, 8)).observations(3)
+    store = MarkerStore(spark, str(tmp_path))
+    store.build(ClinicalTables(spark, ward.write(tmp_path / "source")))
+    Ward().write(tmp_path / "source")
+    store.deliver(delivery((1, 7), (2, 9)), 1)
+    store.deliver(delivery((2, 9), (2000, 5)), 2)
+    store.deliver(delivery((1, 7), (2, 9)), 1)
+    assert rows_of(store.current().select(*COUNTS)) == [(5, 3, 3, 1, 1)]
+    with pytest.raises(ValueError, match="held other events"):
+        store.deliver(delivery((1, 7), (2, 9), (3, 9)), 1)

@@ -1,5 +1,7 @@
 """The chain table: every stay with its evidence of intensive care and the verdict."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,13 @@ def mark_chains(
     config: StudyConfig = PROTOCOL,
     procedure_concepts: DataFrame | None = None,
     vasopressor_concepts: DataFrame | None = None,
+    count: Callable[[DataFrame, DataFrame, StudyConfig], DataFrame] = monitoring_intensity,
 ) -> DataFrame:
     """Add every marker column to the result of ``chain_visits``.
 
     Each event table is scanned once and reduced to one row per chain before anything is combined.
-    A concept set that isn't given is rebuilt from the vocabulary.
+    A concept set that isn't given is rebuilt from the vocabulary. A caller that keeps digests of
+    the charted events passes its own way to ``count`` them.
     """
     stored, procedures, drugs, charted = concurrently(
         tables.spark,
@@ -57,7 +61,7 @@ def mark_chains(
     )
     marked, with_procedure, with_drug = concurrently(
         tables.spark,
-        lambda: monitoring_intensity(stored, charted, config),
+        lambda: count(stored, charted, config),
         lambda: chains_with_procedure(stored, procedures),
         lambda: chains_with_vasopressor(stored, drugs),
     )

@@ -1,5 +1,7 @@
 """Monitoring evidence of intensive care: how much was charted during a stay, and how densely."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,16 @@ def charting_digests(segments: Segments, events: DataFrame) -> DataFrame:
     return segments.summarize(timed, "charted_at", digest_aggregates(), by=["measured"])
 
 
+def merge_digests(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the digests of several batches: rows add up, and a code or minute counts once."""
+    items = digests.selectExpr("*", "posexplode(arrays_zip(codes, minutes)) AS (place, item)")
+    return items.groupBy(*keys).agg(
+        F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("rows"),
+        F.collect_set("item.codes").alias("codes"),
+        F.collect_set("item.minutes").alias("minutes"),
+    )
+
+
 def _with_novelty(digests: DataFrame) -> DataFrame:
     """Add to each digest the minutes and codes that the one before it in its block lacks."""
     previous = F.lag(F.struct("measured", SEGMENT_START, "last_minute", "codes")).over(

@@ -1,73 +1,40 @@
 """Remember what a stream has seen, and recompute the results that a new batch affects."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
-from wardspan.operators.frames import distinct_keys, empty_frame
+from wardspan.operators.frames import distinct_keys
 from wardspan.sources import files
+from wardspan.sources.batch_log import BatchLog
 from wardspan.sources.keyed_table import KeyedTable
+from wardspan.sources.schemas import Columns
+from wardspan.streaming.job import StreamJob
 
 
-class BatchLog:
-    """An append-only table with one folder per shard and batch.
-
-    Spark replays a batch that was interrupted. The replay overwrites that batch's own folders, so
-    no row is logged twice.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def append(self, rows: DataFrame, shard: Column, batch_id: int) -> None:
-        """Log a batch's ``rows`` under the non-null integer ``shard``."""
-        (
-            rows.withColumns({"shard": shard, "batch": F.lit(batch_id)})
-            .hint("rebalance", "shard")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=["shard", "batch"])
-        )
-
-    def shards(self, batch_id: int | None = None) -> set[int]:
-        """The shards that hold rows of one batch, or of any."""
-        batch = [] if batch_id is None else [f"batch={batch_id}"]
-        found = files.glob(self.spark, files.join(self.path, "shard=*", *batch))
-        return {int(folder.rpartition("/shard=")[2].partition("/")[0]) for folder in found}
-
-    def read(self, schema: StructType, shards: Iterable[int] | None = None) -> DataFrame:
-        """The logged rows with their ``batch``; no folder outside the given shards is opened."""
-        present = self.shards() if shards is None else self.shards().intersection(shards)
-        columns = StructType(list(schema)).add("batch", "long")
-        folders = [files.join(self.path, f"shard={shard}") for shard in present]
-        if not folders:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*folders).drop("shard")
-
-    def read_batch(self, schema: StructType, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.read(schema, self.shards(batch_id)).where(F.col("batch") == batch_id)
-
-
-def update_from_evidence(
-    table: KeyedTable,
-    evidence: DataFrame,
+def evidence_job(
+    feed: DataFrame,
+    folder: str,
+    columns: Columns,
+    keys: Sequence[str],
+    extract: Callable[[DataFrame], DataFrame],
     shard: Column,
     conclude: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
-    """Log a batch's ``evidence`` and replace the rows of the keys that it is about.
+) -> StreamJob:
+    """A job that logs the evidence that it can ``extract`` and replaces the rows of its ``keys``.
 
-    ``conclude`` gets all evidence ever logged for those keys and returns their rows, so the table
-    depends neither on the order of arrival nor on where batches end. ``shard`` must be the same
-    for all evidence of a key.
+    ``conclude`` gets all evidence ever logged for a batch's keys and returns their rows, so the
+    table depends neither on the order of arrival nor on where batches end. ``shard`` must be the
+    same for all evidence of a key.
     """
-    log = BatchLog(table.spark, f"{table.path}_evidence")
-    log.append(evidence, shard, batch_id)
-    logged = log.read(evidence.schema, log.shards(batch_id))
-    touched = distinct_keys(logged.where(F.col("batch") == batch_id), table.keys)
-    history = logged.drop("batch").join(touched, table.keys, "left_semi")
-    table.upsert(conclude(history), version=batch_id)
+    spark = feed.sparkSession
+    table = KeyedTable(spark, files.join(folder, "current"), columns, keys, keep_history=False)
+    log = BatchLog(spark, files.join(folder, "evidence"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        added = log.append(extract(batch), shard, batch_id)
+        history = log.read_near(added, added.schema).drop("shard", "batch")
+        touched = history.join(distinct_keys(added, table.keys), table.keys, "left_semi")
+        table.upsert(conclude(touched), version=batch_id)
+
+    return StreamJob(feed, update, folder, table.read)

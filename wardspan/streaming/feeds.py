@@ -3,56 +3,80 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardspan.operators.frames import content_stamp
 from wardspan.sources import files
-from wardspan.sources.schemas import INPUT_TABLES, ddl
+from wardspan.sources.schemas import INPUT_TABLES, marking_absence
+from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables
 
-REPLAY_BATCHES = 3
+BATCH_BYTES = 32 << 30
+FEWEST_BATCHES = 3
 _FEWEST_ROWS_PER_TASK = 100_000
+_STAMP = "_SOURCE"
 
 
 def open_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The stream of Parquet files that land in ``folder``, with the columns of ``table``."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The stream of Parquet files that land in ``folder``, to be read through ``ClinicalTables``.
+
+    A batch has at most ``batch_bytes`` of files, or else just one.
+    """
+    reader = spark.readStream.schema(marking_absence(INPUT_TABLES[table]))
+    # By default, a file is passed over if it was last changed a week before the newest one.
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
 def replay(
     tables: ClinicalTables,
     table: str,
     folder: str,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     follow: bool = True,
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of several batches, to backfill a streaming job.
 
     A folder of files is streamed where it lies if it has enough of them, or if later runs are to
-    ``follow`` the files added to it. Any other table is first cut into files under ``folder``,
-    once for all runs.
+    ``follow`` the files added to it. Any other table is cut into files under ``folder``, to which
+    each later run adds the rows that the table has gained.
+
+    Raises:
+        ValueError: if such a table has lost or changed rows that were streamed already.
     """
     spark, path = tables.spark, tables.path(table)
     rows = tables.read(table, keep_nan=True)
     in_place = path is not None and files.is_folder(spark, path)
-    if not (in_place and (follow or _file_count(spark, path) >= batches)):
-        path = files.join(folder, "feeds", table)
-        if not files.is_complete(spark, path):
-            _cut_into_files(rows, path, batches)
-    return open_feed(spark, path, table, math.ceil(_file_count(spark, path) / batches))
+    if not (in_place and (follow or files.listing(spark, [path]).count() >= FEWEST_BATCHES)):
+        copy = files.join(folder, "feeds", table)
+        _copy_new_rows(rows, content_stamp(tables.identity(table)), copy)
+        path = files.join(copy, "*")
+    total = files.listing(spark, [path]).agg(F.sum("length")).first()[0] or 1
+    return open_feed(spark, path, table, min(math.ceil(total / FEWEST_BATCHES), batch_bytes))
 
 
-def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> None:
-    """Copy ``rows`` in their order into enough files for each batch to keep the cluster busy."""
-    spark, per_batch = rows.sparkSession, math.ceil(rows.count() / batches)
-    per_task = max(per_batch // spark.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_TASK)
-    writer = rows.write.option("maxRecordsPerFile", min(per_batch, per_task))
-    writer.parquet(folder, mode="overwrite")
-    files.mark_complete(spark, folder)
+def _copy_new_rows(rows: DataFrame, stamp: str, copy: str) -> None:
+    """Add a numbered folder with the ``rows`` that ``copy`` lacks, unless ``stamp`` is its last."""
+    spark = rows.sparkSession
+    markers = files.glob(spark, files.join(copy, "*", files.COMPLETE))
+    earlier = [marker.rpartition("/")[0] for marker in markers]
+    if earlier:
+        if files.read_text(spark, files.join(earlier[-1], _STAMP)) == stamp:
+            return
+        copied = spark.read.schema(rows.schema).parquet(*earlier)
+        if not copied.exceptAll(rows).isEmpty():
+            raise ValueError(f"The source no longer has all the rows in {copy}; use a new folder")
+        rows = materialize(rows.exceptAll(copied))
+    delivery = files.join(copy, f"{len(earlier):06d}")
+    _cut_into_files(rows, delivery)
+    files.write_text(spark, files.join(delivery, _STAMP), stamp)
+    files.mark_complete(spark, delivery)
 
 
-def _file_count(spark: SparkSession, folder: str) -> int:
-    return files.listing(spark, [folder]).count()
+def _cut_into_files(rows: DataFrame, folder: str) -> None:
+    """Copy ``rows`` in their order into enough files for each batch to keep the cluster busy."""
+    per_batch = math.ceil(rows.count() / FEWEST_BATCHES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_file = min(per_batch, max(per_batch // cores, _FEWEST_ROWS_PER_TASK))
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")

@@ -4,20 +4,26 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.functions.times import MICROSECOND, time_index
+from wardspan.functions.times import DAY, MICROSECOND, time_index
 from wardspan.glucose import first_day
 from wardspan.glucose.course import RESPONSE_WINDOW
+from wardspan.operators.frames import distinct_keys, stack
 from wardspan.operators.intervals import events_in_window
 from wardspan.operators.timeseries import hold_durations, standing_readings
 from wardspan.sources import files
-from wardspan.sources.keyed_table import KeyedTable
+from wardspan.sources.batch_log import BatchLog, shard_of
+from wardspan.sources.scratch import materialize
 from wardspan.stays.chaining import CHAIN
-from wardspan.streaming.evidence import update_from_evidence
-from wardspan.streaming.job import StreamJob, state_on_disk
+from wardspan.streaming.evidence import evidence_job
+from wardspan.streaming.job import AppendedTable, StreamJob
 
-_ADMISSIONS_PER_SHARD = timedelta(days=32)
+_PAIR = (
+    "drug_exposure_id bigint, measurement_id bigint, person_id bigint, dose_time timestamp_ntz,"
+    " reading_time timestamp_ntz, glucose double"
+)
 _FIRST_DAY_GLUCOSE = {
     CHAIN: "string",
     "twa_glucose": "double",
@@ -34,22 +40,21 @@ def first_day_glucose(
     A late reading changes how long its neighbour holds, so an average can't be updated by itself.
     The first-day readings are kept, and those of a chain that gets a new one are averaged again.
     """
-    spark = readings.sparkSession
-    averages = KeyedTable(spark, files.join(folder, "glucose"), _FIRST_DAY_GLUCOSE, [CHAIN])
     series = "reading_time", "glucose"
 
     def average(history: DataFrame) -> DataFrame:
         standing = standing_readings(history, [CHAIN, "window_end"], *series)
         return first_day.first_day_glucose(hold_durations(standing, [CHAIN], *series), config)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def first_day_readings(batch: DataFrame) -> DataFrame:
         standing = standing_readings(batch, ["person_id"], *series)
         matched = first_day.first_day_readings(chains, standing, config)
-        evidence = matched.select(CHAIN, "window_end", *series)
-        shard = time_index("window_end", _ADMISSIONS_PER_SHARD)
-        update_from_evidence(averages, evidence, shard, average, batch_id)
+        return matched.select(CHAIN, "window_end", *series)
 
-    return StreamJob(spark, readings.writeStream.foreachBatch(update), folder, averages.read)
+    shard = shard_of(CHAIN, time_index("window_end", DAY))
+    return evidence_job(
+        readings, folder, _FIRST_DAY_GLUCOSE, [CHAIN], first_day_readings, shard, average
+    )
 
 
 def hypoglycemia_after_insulin(
@@ -58,26 +63,37 @@ def hypoglycemia_after_insulin(
     folder: str,
     config: StudyConfig = PROTOCOL,
     within: timedelta = RESPONSE_WINDOW,
-    state_partitions: int | None = None,
 ) -> StreamJob:
     """Record each pair of a dose and a low reading up to ``within`` later, in any order of arrival.
 
-    The join's state holds only insulin doses and low readings, a sliver of the two feeds, by
-    default in one partition per core. Spark's file sink writes each pair exactly once.
+    Doses and low readings are logged by day and patient, a dose under each day that its window
+    reaches. A pair is written by the batch in which the later of its two sides first arrives.
     """
-    spark, path = doses.sparkSession, files.join(folder, "pairs")
-    low = F.col("glucose") < config.normal_glucose[0]
-    lows = readings.where(low).dropDuplicates(["measurement_id"])
+    spark, place = doses.sparkSession, ["person_id", "day"]
+    log = BatchLog(spark, files.join(folder, "evidence"))
+    pairs = AppendedTable(spark, files.join(folder, "pairs"), StructType.fromDDL(_PAIR))
     # The window excludes the time of the dose and includes its own end.
     watch_from = F.col("dose_time") + MICROSECOND
-    watches = doses.withColumns({"watch_from": watch_from, "watch_to": watch_from + within})
-    pairs = events_in_window(watches, lows, "reading_time", "watch_from", "watch_to").select(
-        "drug_exposure_id", "measurement_id", "person_id", "dose_time", "reading_time", "glucose"
-    )
-    return StreamJob(
-        spark,
-        pairs.writeStream.format("parquet").option("path", path),
-        folder,
-        lambda: spark.read.schema(pairs.schema).parquet(path),
-        state_on_disk(state_partitions or spark.sparkContext.defaultParallelism),
+    window = {"watch_from": watch_from, "watch_to": watch_from + within}
+    watched_days = F.explode(F.sequence(*(time_index(bound, DAY) for bound in window.values())))
+    lows = readings.where(F.col("glucose") < config.normal_glucose[0])
+    sides = (
+        doses.withColumn("day", watched_days),
+        lows.withColumn("day", time_index("reading_time", DAY)),
     )
+
+    def first_seen(history: DataFrame, side: DataFrame, time: str) -> DataFrame:
+        rows = history.where(F.col(time).isNotNull())
+        return rows.groupBy(side.columns).agg(F.min("batch").alias(f"{time}_batch"))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        added = log.append(batch, shard_of("person_id", F.col("day")), batch_id)
+        near = log.read_near(added, added.schema)
+        history = materialize(near.join(distinct_keys(added, place), place, "left_semi"))
+        watches = first_seen(history, sides[0], "dose_time").withColumns(window)
+        seen_low = first_seen(history, sides[1], "reading_time")
+        matched = events_in_window(watches, seen_low, "reading_time", *window, keys=place)
+        is_new = F.greatest("dose_time_batch", "reading_time_batch") == batch_id
+        pairs.append(matched.where(is_new), batch_id)
+
+    return StreamJob(stack(sides), match, folder, pairs.read)

@@ -6,54 +6,41 @@ from pyspark.sql import functions as F
 from wardspan.operators.frames import stack
 from wardspan.session import concurrently
 from wardspan.sources import files
-from wardspan.streaming.evidence import BatchLog
-from wardspan.streaming.job import StreamJob
+from wardspan.sources.batch_log import BatchLog, shard_of
+from wardspan.streaming.job import AppendedTable, StreamJob
 
 STORED = "measurements"
 QUARANTINE = "quarantine"
-_LOAD_MONTH = "coalesce(year(load_date) * 100 + month(load_date), 0)"
 
 
 def measurement_ingest(feed: DataFrame, folder: str) -> StreamJob:
     """Store every record of ``feed`` once, in ``QUARANTINE`` if it has no time, else in ``STORED``.
 
-    The job's result is the rows of both tables.
+    A resend may come any time later, but it is an exact copy and so has the same ``load_date``.
+    The ids seen are therefore logged by that day. The job's result is the rows of both tables.
     """
-    spark = feed.sparkSession
-    stored = BatchLog(spark, files.join(folder, STORED))
-    quarantine = BatchLog(spark, files.join(folder, QUARANTINE))
+    spark, record = feed.sparkSession, "measurement_id"
+    stored, quarantine = (
+        AppendedTable(spark, files.join(folder, name), feed.schema) for name in (STORED, QUARANTINE)
+    )
+    log = BatchLog(spark, files.join(folder, "seen"))
+    shard = shard_of(record, F.coalesce(F.unix_date("load_date"), F.lit(0)))
     timed = F.col("measurement_datetime").isNotNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        ids = log.append(batch.select(record, "load_date").distinct(), shard, batch_id)
+        seen = log.read_near(ids, ids.schema).where(F.col("batch") < batch_id)
+
+        def unseen(records: DataFrame) -> DataFrame:
+            return records.dropDuplicates([record]).join(seen, record, "left_anti")
+
         concurrently(
             spark,
-            lambda: _append_unseen(stored, batch.where(timed), batch_id),
-            lambda: _append_unseen(quarantine, batch.where(~timed), batch_id),
+            lambda: stored.append(unseen(batch.where(timed)), batch_id),
+            lambda: quarantine.append(unseen(batch.where(~timed)), batch_id),
         )
 
-    def written() -> DataFrame:
-        return stack(log.read(feed.schema) for log in (stored, quarantine)).drop("batch")
-
-    return StreamJob(spark, feed.writeStream.foreachBatch(store), folder, written)
-
-
-def _append_unseen(table: BatchLog, records: DataFrame, batch_id: int) -> None:
-    """Add the records that ``table`` doesn't hold yet.
-
-    A resend may come any time later, but it is an exact copy and so has the same ``load_date``.
-    The table is therefore sharded by load month and is its own memory of what has been seen: only
-    the ids in the batch's own months and range are read.
-    """
-    month, record = F.expr(_LOAD_MONTH), F.col("measurement_id")
-    extents = records.groupBy(month).agg(F.min(record), F.max(record)).collect()
-    if not extents:
-        return
-    months, lowest, highest = zip(*extents)
-    seen = table.read(records.schema, months).where(
-        (F.col("batch") < batch_id) & record.between(min(lowest), max(highest))
-    )
-    unseen = records.dropDuplicates(["measurement_id"]).join(seen, "measurement_id", "left_anti")
-    table.append(unseen, month, batch_id)
+    return StreamJob(feed, store, folder, lambda: stack([stored.read(), quarantine.read()]))
 
 
 def ingest_report(written: DataFrame) -> DataFrame:

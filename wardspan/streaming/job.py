@@ -1,47 +1,63 @@
 """Start, stop and resume a streaming job."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from wardspan.session import temporary_settings
+from wardspan.operators.frames import empty_frame
 from wardspan.sources import files
+from wardspan.sources.scratch import scratch_scope
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A Parquet table with a folder per batch, so that a replayed batch adds nothing twice."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
 
-def state_on_disk(partitions: int) -> dict[str, str]:
-    """Settings for state that no watermark expires, and that so doesn't belong on the heap.
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's ``rows``."""
+        folder = files.join(self.path, f"batch={batch_id}")
+        if not files.is_complete(self.spark, folder):
+            rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
+            files.mark_complete(self.spark, folder)
 
-    The number of partitions is fixed at a job's first start, and each costs a commit per batch.
-    """
-    return {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        markers = files.glob(self.spark, files.join(self.path, "batch=*", files.COMPLETE))
+        if not markers:
+            return empty_frame(self.spark, self.schema)
+        folders = (marker.rpartition("/")[0] for marker in markers)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query and the table that it maintains, both kept in ``folder``.
+    """A stream, the ``update`` that each batch makes, and the table that results, in ``folder``.
 
     A job started on a folder that has been used before resumes where the last one stopped.
     """
 
-    spark: SparkSession
-    writer: DataStreamWriter
+    feed: DataFrame
+    update: Callable[[DataFrame, int], None]
     folder: str
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.writer.option("checkpointLocation", files.join(self.folder, "progress"))
-        with temporary_settings(self.spark, self.settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.feed.sparkSession):
+                self.update(batch, batch_id)
+
+        progress = files.join(self.folder, "progress")
+        writer = self.feed.writeStream.foreachBatch(process).option("checkpointLocation", progress)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the maintained table."""

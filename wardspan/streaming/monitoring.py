@@ -1,6 +1,6 @@
 """Follow monitoring intensity while measurements and observations arrive."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import monitoring_rule
 from wardspan.functions.times import DAY, HOUR, MINUTE, index_start, time_index
-from wardspan.operators.frames import distinct_keys
-from wardspan.operators.intervals import BLOCK, SEGMENT, Segments
 from wardspan.sources import files
+from wardspan.sources.batch_log import shard_of
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
-from wardspan.sources.scratch import working_copy
 from wardspan.stays import monitoring
 from wardspan.stays.chaining import CHAIN
-from wardspan.streaming.evidence import BatchLog, update_from_evidence
+from wardspan.streaming.evidence import evidence_job
 from wardspan.streaming.job import StreamJob
+from wardspan.updates.charting_log import ChartingLog, chains_of_patients
 
 ALERT_WINDOW = DAY
 ALERT_SLIDE = timedelta(hours=6)
 _PANES_PER_WINDOW = ALERT_WINDOW // ALERT_SLIDE
-_WINDOWS_PER_SHARD = 32 * DAY // ALERT_SLIDE
+_WINDOWS_PER_PERIOD = 4 * DAY // ALERT_SLIDE
 
 _MONITORED = (CHAIN, *monitoring.COUNTS, "combined_min_events_per_hour", "icu_by_monitoring")
 _ALERT = {
@@ -35,16 +34,6 @@ _ALERT = {
 }
 
 
-def _merge_digests(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the digests of several batches: rows add up, and a code or minute counts once."""
-    items = digests.selectExpr("*", "posexplode(arrays_zip(codes, minutes)) AS (place, item)")
-    return items.groupBy(*keys).agg(
-        F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("rows"),
-        F.collect_set("item.codes").alias("codes"),
-        F.collect_set("item.minutes").alias("minutes"),
-    )
-
-
 def chain_monitoring(
     chains: DataFrame, events: DataFrame, folder: str, config: StudyConfig = PROTOCOL
 ) -> StreamJob:
@@ -55,24 +44,14 @@ def chain_monitoring(
     """
     spark = events.sparkSession
     columns = {name: CHAIN_MARKERS[name] for name in _MONITORED}
-    monitored = KeyedTable(spark, files.join(folder, "monitoring"), columns, [CHAIN])
-    log = BatchLog(spark, files.join(folder, "digests"))
+    current = KeyedTable(spark, files.join(folder, "current"), columns, [CHAIN], keep_history=False)
+    log = ChartingLog(spark, files.join(folder, "digests"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        patients = distinct_keys(batch, ["person_id"])
-        with working_copy(chains.join(patients, "person_id", "left_semi")) as known:
-            segments = Segments(known)
-            digests = monitoring.charting_digests(segments, batch)
-            log.append(digests, F.col(BLOCK), batch_id)
-            touched = log.read_batch(digests.schema, batch_id)
-            stale = Segments(distinct_keys(segments.per_window(touched), known.columns))
-            history = stale.in_own_blocks(log.read(digests.schema, stale.block_numbers()))
-            merged = _merge_digests(history, [*SEGMENT, "measured"])
-            counts = monitoring.counts_from_digests(stale, merged, [CHAIN])
-            counted = monitoring.with_counts(known, counts, config, "inner")
-            monitored.upsert(monitoring.with_monitoring_rates(counted, config), version=batch_id)
-
-    return StreamJob(spark, events.writeStream.foreachBatch(recount), folder, monitored.read)
+        counted = log.recount(chains_of_patients(chains, batch), batch, config, batch_id)
+        current.upsert(monitoring.with_monitoring_rates(counted, config), version=batch_id)
+
+    return StreamJob(events, recount, folder, current.read)
 
 
 def monitoring_alerts(
@@ -83,20 +62,19 @@ def monitoring_alerts(
     This needs no visits, so it works before a stay has ended. Rows are digested once per pane
     between two window starts, and a window is put together from its four panes.
     """
-    spark = measurements.sparkSession
-    alerts = KeyedTable(spark, files.join(folder, "alerts"), _ALERT, ["person_id", "period"])
+    keys = "person_id", "period"
     first_window, last_window = F.col("pane") - (_PANES_PER_WINDOW - 1), F.col("pane")
-    periods = (F.floor(window / _WINDOWS_PER_SHARD) for window in (first_window, last_window))
+    periods = (F.floor(window / _WINDOWS_PER_PERIOD) for window in (first_window, last_window))
     each_period = F.explode(F.sequence(*periods))
 
     def alerting_windows(history: DataFrame) -> DataFrame:
         rate = F.col("distinct_minutes") / (ALERT_WINDOW / HOUR)
         types = F.size(F.array_distinct(F.flatten(F.collect_list("codes"))))
         return (
-            _merge_digests(history, [*alerts.keys, "pane"])
+            monitoring.merge_digests(history, [*keys, "pane"])
             .withColumn("window", F.explode(F.sequence(first_window, last_window)))
-            .where(F.floor(F.col("window") / _WINDOWS_PER_SHARD) == F.col("period"))
-            .groupBy(*alerts.keys, index_start("window", ALERT_SLIDE).alias("window_start"))
+            .where(F.floor(F.col("window") / _WINDOWS_PER_PERIOD) == F.col("period"))
+            .groupBy(*keys, index_start("window", ALERT_SLIDE).alias("window_start"))
             .agg(
                 F.sum(F.size("minutes")).alias("distinct_minutes"),
                 types.cast("long").alias("measurement_types"),
@@ -104,13 +82,13 @@ def monitoring_alerts(
             .where(monitoring_rule(rate, F.col("measurement_types"), config))
         )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def digest(batch: DataFrame) -> DataFrame:
         panes = batch.groupBy("person_id", "pane").agg(*monitoring.digest_aggregates())
-        evidence = panes.withColumn("period", each_period)
-        update_from_evidence(alerts, evidence, F.col("period"), alerting_windows, batch_id)
+        return panes.withColumn("period", each_period)
 
     timed = measurements.dropna(subset="charted_at").withColumns(
         {"pane": time_index("charted_at", ALERT_SLIDE), "minute": time_index("charted_at", MINUTE)}
     )
-    writer = timed.writeStream.foreachBatch(update)
-    return StreamJob(spark, writer, folder, lambda: alerts.read().drop("period"))
+    shard = shard_of("person_id", F.col("period"))
+    job = evidence_job(timed, folder, _ALERT, keys, digest, shard, alerting_windows)
+    return replace(job, result=lambda: job.result().drop("period"))

@@ -1,7 +1,7 @@
 """Streaming jobs that work through a source's tables batch by batch and stop when caught up.
 
 ``output`` is the folder for one job's tables and progress; a later run on it resumes from there.
-Without it they go to a scratch folder.
+Without it they go to a scratch folder. A batch reads at most ``batch_bytes`` of each table.
 """
 
 from functools import partial
@@ -18,15 +18,20 @@ from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays.chaining import chain_visits, eligible_visits
 from wardspan.stays.monitoring import charted_events, charted_measurements
 from wardspan.streaming import glucose, ingest, monitoring, stays
-from wardspan.streaming.feeds import replay
+from wardspan.streaming.feeds import BATCH_BYTES, replay
 
 
 def _streamed(
-    spark: SparkSession, source: Source, config: StudyConfig, output: str | None, *names: str
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig,
+    output: str | None,
+    batch_bytes: int,
+    *names: str,
 ) -> tuple[ClinicalTables, str]:
     """The source's tables with the named ones as streams, and the job's folder."""
     tables, folder = ClinicalTables(spark, source), job_folder(spark, output, config)
-    replays = (partial(replay, tables, name, folder, follow=bool(output)) for name in names)
+    replays = (partial(replay, tables, name, folder, batch_bytes, bool(output)) for name in names)
     feeds = concurrently(spark, *replays)
     return tables.replacing(**dict(zip(names, feeds))), folder
 
@@ -42,53 +47,75 @@ def _known_chains(tables: ClinicalTables, config: StudyConfig, folder: str) -> D
 
 
 def stream_measurement_ingest(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Load measurements without resends, quarantine those without a time, and count both."""
-    tables, folder = _streamed(spark, source, PROTOCOL, output, "measurement")
+    tables, folder = _streamed(spark, source, PROTOCOL, output, batch_bytes, "measurement")
     job = ingest.measurement_ingest(tables.read("measurement"), folder)
     return ingest.ingest_report(job.catch_up())
 
 
 def stream_visit_chains(
-    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig = PROTOCOL,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep stays up to date as visits stream in, late and out of order."""
-    tables, folder = _streamed(spark, source, config, output, "visit_occurrence")
+    tables, folder = _streamed(spark, source, config, output, batch_bytes, "visit_occurrence")
     return stays.visit_chains(eligible_visits(tables, config), folder, config).catch_up()
 
 
 def stream_chain_monitoring(
-    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig = PROTOCOL,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Update each known stay's monitoring counts and flag as its events stream in."""
-    tables, folder = _streamed(spark, source, config, output, "measurement", "observation")
+    feeds = "measurement", "observation"
+    tables, folder = _streamed(spark, source, config, output, batch_bytes, *feeds)
     chains = _known_chains(tables, config, folder)
     return monitoring.chain_monitoring(chains, charted_events(tables), folder, config).catch_up()
 
 
 def stream_monitoring_alerts(
-    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig = PROTOCOL,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Spot intensive monitoring from the measurement feed alone, before any discharge is known."""
-    tables, folder = _streamed(spark, source, config, output, "measurement")
+    tables, folder = _streamed(spark, source, config, output, batch_bytes, "measurement")
     return monitoring.monitoring_alerts(charted_measurements(tables), folder, config).catch_up()
 
 
 def stream_first_day_glucose(
-    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig = PROTOCOL,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Maintain each stay's first-day glucose while results arrive late and out of order."""
-    tables, folder = _streamed(spark, source, config, output, "measurement")
+    tables, folder = _streamed(spark, source, config, output, batch_bytes, "measurement")
     chains = _known_chains(tables, config, folder)
     return glucose.first_day_glucose(chains, glucose_readings(tables), folder, config).catch_up()
 
 
 def stream_hypoglycemia_after_insulin(
-    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig = PROTOCOL,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match the drug and measurement feeds to report low glucose within six hours of insulin."""
-    tables, folder = _streamed(spark, source, config, output, "drug_exposure", "measurement")
+    feeds = "drug_exposure", "measurement"
+    tables, folder = _streamed(spark, source, config, output, batch_bytes, *feeds)
     doses = insulin_doses(tables, "drug_exposure_id")
     readings = glucose_readings(tables, "measurement_id")
     return glucose.hypoglycemia_after_insulin(doses, readings, folder, config).catch_up()

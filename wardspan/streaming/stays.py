@@ -1,14 +1,12 @@
 """Keep stays up to date as visits arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.sources import files
-from wardspan.sources.keyed_table import KeyedTable
+from wardspan.sources.batch_log import shard_of
 from wardspan.sources.schemas import CHAINS
 from wardspan.stays.chaining import PATIENT_AT_SITE, chain_visits
-from wardspan.streaming.evidence import update_from_evidence
+from wardspan.streaming.evidence import evidence_job
 from wardspan.streaming.job import StreamJob
 
 
@@ -18,12 +16,12 @@ def visit_chains(eligible: DataFrame, folder: str, config: StudyConfig = PROTOCO
     A late visit can extend, join, split or renumber any of its patient's chains at that site. So
     these are chained again and replaced together, which also removes the superseded ones.
     """
-    spark = eligible.sparkSession
-    chains = KeyedTable(spark, files.join(folder, "chains"), CHAINS, PATIENT_AT_SITE)
-
-    def rechain(batch: DataFrame, batch_id: int) -> None:
-        update_from_evidence(
-            chains, batch, F.col("src_name"), lambda visits: chain_visits(visits, config), batch_id
-        )
-
-    return StreamJob(spark, eligible.writeStream.foreachBatch(rechain), folder, chains.read)
+    return evidence_job(
+        eligible,
+        folder,
+        CHAINS,
+        PATIENT_AT_SITE,
+        extract=lambda batch: batch,
+        shard=shard_of("person_id"),
+        conclude=lambda visits: chain_visits(visits, config),
+    )

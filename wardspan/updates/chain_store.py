@@ -1,11 +1,11 @@
 """A stored chain table that is refreshed only where its inputs changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.operators.frames import distinct_keys
-from wardspan.operators.intervals import count_in_windows
 from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
@@ -13,15 +13,11 @@ from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, chain_visits, eligible_visits
 from wardspan.stays.markers import mark_chains, with_icu_verdict
-from wardspan.stays.monitoring import (
-    COUNTS,
-    charted_events,
-    charted_measurements,
-    monitoring_intensity,
-)
+from wardspan.stays.monitoring import COUNTS
+from wardspan.updates.charting_log import ChartingLog, chains_of_patients
 
 
-class ChainStore:
+class _StoredChains:
     """The chain table, with each chain's ``n_visits``, in a form that can be updated.
 
     A refresh stores recomputed rows and never increments, so repeating it changes nothing.
@@ -45,28 +41,39 @@ class ChainStore:
         if self._table.latest_version() is None:
             self._table.overwrite(self._marked(tables))
 
+    def _marked(self, tables: ClinicalTables, **options) -> DataFrame:
+        chains = chain_visits(eligible_visits(tables, self._config), self._config)
+        return mark_chains(chains, tables, self._config, **options)
+
+
+class ChainStore(_StoredChains):
+    """Stored chains that follow changes to the visits."""
+
     def refresh_patients(self, patients: DataFrame, tables: ClinicalTables) -> None:
         """Chain and mark the visits of ``patients`` anew, and drop their chains that vanished."""
         outdated = self.current().join(patients, "person_id", "left_semi")
         self._table.upsert(self._marked(tables.for_patients(patients)), outdated)
 
-    def refresh_measurements(self, delivery: DataFrame, tables: ClinicalTables) -> None:
-        """Recount the chains that a ``delivery`` falls in, from ``tables`` that include it."""
-        arrived = charted_measurements(tables.replacing(measurement=delivery))
-        bounds = "chain_start", "chain_end"
-        touched = materialize(
-            count_in_windows(self.current(), arrived, "charted_at", *bounds, "arrived")
-            .where("arrived > 0")
-            .drop("arrived", *COUNTS)
-        )
-        patients = materialize(distinct_keys(touched, ["person_id"]))
-        events = charted_events(tables.for_patients(patients))
-        recounted = monitoring_intensity(touched, events, self._config)
-        self._table.upsert(with_icu_verdict(recounted, self._config))
+
+class MarkerStore(_StoredChains):
+    """Stored chains that stay as they are, with markers that follow deliveries of events.
+
+    Digests of all events so far are kept beside them, so a delivery is all that has to be read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL):
+        super().__init__(spark, folder, config)
+        self._log = ChartingLog(spark, files.join(folder, "digests"))
+
+    def deliver(self, events: DataFrame, number: int) -> None:
+        """Recount the chains that charted ``events`` fall in. Deliveries are numbered from 1."""
+        arrived = materialize(events)
+        chains = chains_of_patients(self.first().drop(*COUNTS), arrived)
+        recounted = self._log.recount(chains, arrived, self._config, number)
+        self._table.upsert(with_icu_verdict(recounted, self._config), version=number)
 
     def _marked(self, tables: ClinicalTables) -> DataFrame:
-        chains = chain_visits(eligible_visits(tables, self._config), self._config)
-        return mark_chains(chains, tables, self._config)
+        return super()._marked(tables, count=partial(self._log.recount, batch_id=0, how="left"))
 
 
 def with_row_state(before: DataFrame, after: DataFrame) -> DataFrame:

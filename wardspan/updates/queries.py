@@ -14,7 +14,13 @@ from wardspan.session import concurrently
 from wardspan.sources.job_folder import job_folder
 from wardspan.sources.scratch import materialize, scratch_path
 from wardspan.sources.tables import ClinicalTables, Source
-from wardspan.updates.chain_store import ChainStore, measurement_changes, with_row_state
+from wardspan.stays.monitoring import charted_measurements
+from wardspan.updates.chain_store import (
+    ChainStore,
+    MarkerStore,
+    measurement_changes,
+    with_row_state,
+)
 from wardspan.updates.visit_store import PendingCorrections, VisitStore
 
 
@@ -57,9 +63,10 @@ def refresh_markers_late_measurements(
 ) -> DataFrame:
     """Update markers with the measurements loaded since ``cutoff``; list the stays that changed."""
     tables = ClinicalTables(spark, source)
-    measurements = tables.read("measurement")
+    columns = "person_id", "measurement_concept_id", "measurement_datetime", "load_date"
+    measurements = tables.read("measurement", *columns)
     late = F.col("load_date") >= cutoff
-    chains = ChainStore(spark, job_folder(spark, output, config), config)
+    chains = MarkerStore(spark, job_folder(spark, output, config), config)
     chains.build(tables.replacing(measurement=measurements.where(F.isnull("load_date") | ~late)))
-    chains.refresh_measurements(measurements.where(late), tables)
+    chains.deliver(charted_measurements(tables.replacing(measurement=measurements.where(late))), 1)
     return measurement_changes(chains.first(), chains.current())
