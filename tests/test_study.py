@@ -2,6 +2,9 @@
 
 import csv
 import logging
+import os
+import subprocess
+import sys
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,10 +14,12 @@ from tests.support import assert_as_defined, assert_same_rows, connect, rows_of,
 from tests.ward import Ward
 from wardspan import Database, Study, StudyConfig, resume_study
 from wardspan.cli import jobs, main
+from wardspan.definitions import definition
 from wardspan.plans import outputs
+from wardspan.plans.queries import publish_chain_table
 from wardspan.plans.study import PUBLISHED_TABLE, StepFailed
 from wardspan.sources import jdbc
-from wardspan.sources.schemas import OMOP_TABLES
+from wardspan.sources.schemas import OMOP_TABLES, SchemaError
 from wardspan.sources.tables import scan_table
 
 
@@ -90,6 +95,56 @@ def test_a_failed_step_stops_the_run_and_keeps_earlier_files(spark, tmp_path):
         Study(spark, broken, output=str(out)).build_site_summary()
 
 
+def test_a_cohort_of_an_earlier_chain_table_is_refused(spark, ward_source, tmp_path):
+    study = Study(spark, ward_source, output=str(tmp_path))
+    study.build_chain_table()
+    study.build_cohort()
+    assert study.read(outputs.COHORT).count() == 1
+    Study(spark, ward_source, StudyConfig(gap_hours=12), str(tmp_path)).build_chain_table()
+    with pytest.raises(FileNotFoundError, match="stale"):
+        study.read(outputs.COHORT)
+
+
+def test_later_steps_take_a_chain_file_that_the_caller_names(spark, ward_source, tmp_path):
+    chains, out = tmp_path / "chains.csv", str(tmp_path / "out")
+    rows = connect(ward_source).sql(definition("chain_markers")).df().assign(note="extra")
+    rows[rows.columns[::-1]].to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+    options = ["--chains", str(chains), "--output", out]
+    assert main(["step", "site_summary", *options]) == 0
+    assert main(["publish", "--namespace", "named", *options]) == 0
+    assert_as_defined(
+        spark.table(f"named.{PUBLISHED_TABLE}").select(*rows), connect(ward_source), "chain_markers"
+    )
+    study = Study(spark, None, output=out, chain_file=str(chains))
+    assert sorted(rows_of(study.read(outputs.SITE_SUMMARY).select("chains"))) == [(1,), (2,)]
+
+    rows.drop(columns="has_drugs").to_csv(chains, index=False)
+    with pytest.raises(SchemaError, match="chains.csv has no column has_drugs"):
+        study.read(outputs.CHAIN_TABLE)
+    with pytest.raises(FileNotFoundError, match="stale"):
+        study.read(outputs.SITE_SUMMARY)
+    with pytest.raises(StepFailed, match="absent.csv"):
+        Study(spark, None, chain_file=str(tmp_path / "absent.csv")).build_site_summary()
+
+
+def test_a_published_table_outlasts_its_application(spark, ward_source, tmp_path):
+    script = (
+        "import sys, wardspan, wardspan.plans.queries as jobs;"
+        "spark = wardspan.build_session('local[2]', {'spark.sql.shuffle.partitions': '2'});"
+        "jobs.publish_chain_table(spark, sys.argv[1])"
+    )
+    environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
+    command = [sys.executable, "-c", script, ward_source]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, capture_output=True)
+    warehouse = tmp_path / "spark-warehouse"
+    table = str(warehouse / "scratch.db" / PUBLISHED_TABLE)
+    assert sorted(rows_of(spark.read.parquet(table).select("src_name"))) == [(2,), (10,), (10,)]
+
+    later = Ward().patient("only").visits((0, 1), site="7").write(tmp_path / "later")
+    publish_chain_table(spark, later, output=str(warehouse))
+    assert rows_of(spark.read.parquet(table).select("src_name")) == [(7,)]
+
+
 def test_a_study_of_empty_tables_writes_empty_outputs(spark, tmp_path):
     inventory = Study(spark, write_source(tmp_path / "source"), output=str(tmp_path)).run()
     expected = [(name, 0, len(columns), 0) for name, columns in outputs.output_columns().items()]

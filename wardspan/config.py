@@ -6,6 +6,12 @@ from datetime import timedelta
 
 CHAIN_MODES = ("previous_end", "running_max")
 EARLY_DEATH_RULES = ("full_follow_up", "zero")
+# The protocol's three known flaws, and the settings that correct them.
+CORRECTIONS = {
+    "split_stays": {"chain_mode": "running_max"},
+    "measurement_counts": {"count_measurements_once": True},
+    "early_deaths": {"early_death": "zero"},
+}
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardspan.config import PROTOCOL, StudyConfig
+from wardspan.config import CORRECTIONS, PROTOCOL, StudyConfig
 from wardspan.plans.outputs import CHAIN_TABLE
 from wardspan.plans.study import DEFAULT_NAMESPACE, Study
 from wardspan.reports import diagnostics
+from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import Source
 
 
@@ -111,10 +112,9 @@ def icu_cohort_corrected(
     Nested visits don't split a stay, measurements count once, and a death before the index time
     gets a survival time of zero. Each correction is also a setting of its own in ``StudyConfig``.
     """
-    corrected = replace(
-        config, chain_mode="running_max", count_measurements_once=True, early_death="zero"
-    )
-    return icu_cohort(spark, source, corrected, output)
+    for changes in CORRECTIONS.values():
+        config = replace(config, **changes)
+    return icu_cohort(spark, source, config, output)
 
 
 def study_full_run(
@@ -127,3 +127,19 @@ def study_full_run(
 ) -> DataFrame:
     """Run the whole study and return the size of each output, measured from its files."""
     return Study(spark, source, config, output).run(cohort, namespace)
+
+
+def study_from_chain_file(
+    spark: SparkSession,
+    source: Source,
+    chain_file: str,
+    config: StudyConfig = PROTOCOL,
+    output: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Run the reports, the publication and the cohort on a chain CSV; return each site's totals."""
+    if not chain_file:
+        raise ValueError("Name the CSV file or folder that holds the chains")
+    study = Study(spark, source, config, output, chain_file)
+    study.run(namespace=namespace)
+    return materialize(study.site_overview(namespace))

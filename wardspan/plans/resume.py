@@ -11,9 +11,8 @@ from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardspan.operators.frames import stack_labelled
+from wardspan.operators.frames import content_stamp, content_stamps
 from wardspan.plans import outputs
 from wardspan.plans.study import Study
 from wardspan.sources import files
@@ -65,7 +64,7 @@ def resume_study(study: Study, stages: Iterable[str] = tuple(STAGES)) -> list[St
     plan = {name: stage for name, stage in STAGES.items() if name in wanted}
     sources = {name for stage in plan.values() for name in stage.inputs} - set(_FROM_CHAINS)
     tables = study.tables
-    stamps = _stamps({name: tables.identity(name) for name in sources if tables.has(name)})
+    stamps = content_stamps({name: tables.identity(name) for name in sources if tables.has(name)})
     settings, results = study.config.as_json(), []
     for name, stage in plan.items():
         recipe = {"settings": settings, "inputs": {key: stamps.get(key) for key in stage.inputs}}
@@ -82,20 +81,11 @@ def resume_study(study: Study, stages: Iterable[str] = tuple(STAGES)) -> list[St
     return results
 
 
-def _stamps(frames: dict[str, DataFrame]) -> dict[str, str]:
-    """For each frame, a short text that changes when any of its rows does."""
-    if not frames:
-        return {}
-    hashes = {name: rows.selectExpr("xxhash64(*) AS hash") for name, rows in frames.items()}
-    stamp = F.concat_ws(":", F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)")))
-    return dict(stack_labelled(hashes, "name").groupBy("name").agg(stamp).collect())
-
-
 def _output_stamp(study: Study, stage: Stage) -> str | None:
     path = study.path(stage.output)
     if not files.is_complete(study.spark, path):
         return None
-    return _stamps({path: files.listing(study.spark, [path])}).get(path)
+    return content_stamp(files.listing(study.spark, [path]))
 
 
 def _read_record(study: Study, path: str) -> dict:

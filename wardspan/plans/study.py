@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wardspan.cohort import assembly, summaries
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import parse_chain_number
 from wardspan.functions.numbers import sum_or_zero
-from wardspan.operators.frames import stack_labelled
+from wardspan.operators.frames import attach_features, content_stamp, fill_zero, stack_labelled
 from wardspan.plans.outputs import (
     CHAIN_TABLE,
     COHORT,
@@ -22,10 +23,11 @@ from wardspan.plans.outputs import (
     output_columns,
 )
 from wardspan.reports import diagnostics, thresholds
+from wardspan.reports.thresholds import quantile_columns
 from wardspan.session import concurrently
 from wardspan.sources import files
 from wardspan.sources.catalog import Layout, publish_table
-from wardspan.sources.csv_files import read_csv, write_csv
+from wardspan.sources.csv_files import read_csv, read_foreign_csv, write_csv
 from wardspan.sources.jdbc import Database, write_jdbc
 from wardspan.sources.scratch import materialize, scratch_path
 from wardspan.sources.tables import ClinicalTables, Source
@@ -41,6 +43,7 @@ CHAIN_WINDOWS_VIEW = "chain_windows"
 _ICU_FLAGS = ("icu_level_care", "has_procedure", "has_drugs")
 _CHAINS_PER_BUCKET = 10_000_000
 _FEWEST_BUCKETS = 4
+_ORIGIN = "_CHAIN_TABLE"
 
 
 class StepFailed(RuntimeError):
@@ -72,8 +75,9 @@ class Study:
     """One study: a source, its settings, and the folder for its CSV outputs.
 
     Without ``output``, the files go to a scratch folder that lasts until the application ends.
-    A step computes its whole result before it replaces an output, and raises ``StepFailed`` if it
-    can't.
+    With ``chain_file``, a CSV file or folder made elsewhere, the later steps take their chains from
+    it. A step computes its whole result before it replaces an output, and raises ``StepFailed`` if
+    it can't.
     """
 
     def __init__(
@@ -82,11 +86,14 @@ class Study:
         source: Source | None,
         config: StudyConfig = PROTOCOL,
         output: str | None = None,
+        chain_file: str | None = None,
     ):
         self.spark = spark
         self.tables = ClinicalTables(spark, source)
         self.config = config
         self.output = output or scratch_path(spark, "study")
+        self.chain_file = chain_file
+        self._lasting_output = output
 
     def path(self, name: str) -> str:
         """The folder of a named output."""
@@ -96,15 +103,22 @@ class Study:
         """A named output as it was written, read with its declared columns.
 
         Raises:
-            FileNotFoundError: if it is missing or its writing never finished.
+            FileNotFoundError: if it is missing, unfinished, or made from another chain table.
         """
+        columns = output_columns(self.config)[name]
+        if name == CHAIN_TABLE and self.chain_file:
+            return read_foreign_csv(self.spark, self.chain_file, columns)
         if not files.is_complete(self.spark, self.path(name)):
             raise FileNotFoundError(f"There is no complete output at {self.path(name)}")
-        return read_csv(self.spark, self.path(name), output_columns(self.config)[name])
+        if self._origin(CHAIN_TABLE) not in (None, self._origin(name)):
+            raise FileNotFoundError(f"{self.path(name)} is stale: the chain table has changed")
+        return read_csv(self.spark, self.path(name), columns)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a named output with ``rows`` and return it as written."""
+        origin = uuid4().hex if name == CHAIN_TABLE else self._origin(CHAIN_TABLE)
         write_csv(rows, self.path(name))
+        files.write_text(self.spark, files.join(self.path(name), _ORIGIN), origin or "")
         files.mark_complete(self.spark, self.path(name))
         logger.info("Wrote %s", self.path(name))
         return self.read(name)
@@ -122,6 +136,8 @@ class Study:
     def build_chain_table(self, **known_sets: DataFrame) -> DataFrame:
         """Chain the visits, mark intensive care, and write the table that all other jobs read."""
         with _step("build the chain table"):
+            if self.chain_file:
+                raise ValueError(f"this study takes its chains from {self.chain_file}")
             markers = materialize(chain_markers(self.tables, self.config, **known_sets))
             self.write(CHAIN_TABLE, markers)
             logger.info("The chain table has %d chains", markers.count())
@@ -182,7 +198,7 @@ class Study:
             markers = self.read(CHAIN_TABLE)
             buckets = max(markers.count() // _CHAINS_PER_BUCKET, _FEWEST_BUCKETS)
             layout = Layout("src_name", "person_id", _ICU_FLAGS, buckets)
-            return publish_table(markers, namespace, PUBLISHED_TABLE, layout, self.output)
+            return publish_table(markers, namespace, PUBLISHED_TABLE, layout, self._lasting_output)
 
     def publish_to_database(
         self, database: Database, namespace: str | None = DEFAULT_NAMESPACE
@@ -200,7 +216,8 @@ class Study:
 
         The cohort can be left out, and the chain table is published if a ``namespace`` is given.
         """
-        self.build_chain_table(**self.build_concept_sets())
+        if not self.chain_file:
+            self.build_chain_table(**self.build_concept_sets())
         self.log_diagnostics()
         self.build_site_summary()
         self.build_site_thresholds()
@@ -230,5 +247,33 @@ class Study:
 
         return stack_labelled({name: measure(name) for name in names}, "output_name")
 
+    def site_overview(self, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+        """What the written reports, the published table and the cohort each hold for every site."""
+
+        def per_site(rows: DataFrame, count: str, *others: str) -> DataFrame:
+            return rows.groupBy("src_name").agg(F.count("*").alias(count), *map(F.expr, others))
+
+        cohort_totals = (
+            "sum(insulin_count) AS insulin_sum",
+            "sum(status) AS status_sum",
+            "avg(twa_glucose) AS mean_glucose",
+        )
+        parts = [
+            self.read(SITE_THRESHOLDS).select("src_name", [*quantile_columns(self.config)][-1]),
+            per_site(self.read(SITE_HISTOGRAM), "histogram_rows"),
+            per_site(self.spark.table(f"{namespace}.{PUBLISHED_TABLE}"), "published_rows"),
+            per_site(self.read(COHORT), "cohort_rows", *cohort_totals),
+        ]
+        sites = self.read(SITE_SUMMARY).select("src_name", "chains", "n_icu")
+        counts = "histogram_rows", "published_rows", "cohort_rows", "insulin_sum", "status_sum"
+        return fill_zero(attach_features(sites, parts, ["src_name"]), counts)
+
+    def _origin(self, name: str) -> str | None:
+        """What identifies the chain table that an output is, or was made from."""
+        if name == CHAIN_TABLE and self.chain_file:
+            return content_stamp(files.listing(self.spark, [self.chain_file]))
+        record = files.join(self.path(name), _ORIGIN)
+        return files.read_text(self.spark, record) if files.exists(self.spark, record) else None
+
     def _write_report(self, name: str, report: DataFrame, *order: str) -> DataFrame:
         return self.write(name, diagnostics.order_by_site(materialize(report), *order))
