@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import assert_as_defined, at
 from wardspan import ClinicalTables
 from wardspan.cohort.assembly import merged_cohort
-from wardspan.operators import intervals
+from wardspan.operators import intervals, scans
 from wardspan.operators.frames import small_frame
 from wardspan.reports.diagnostics import chart_review_sample, earliest_icu_chains
 from wardspan.session import temporary_settings
 from wardspan.sources.scratch import materialize
 from wardspan.stays.markers import chain_markers
 from wardspan.stays.monitoring import charting_counts
+from wardspan.stays.queries import monitoring_intensity
+from wardspan.vocabulary.audit import concept_usage_rollup
 
 WINDOWS = "stay int, person_id long, chain_start timestamp_ntz, chain_end timestamp_ntz"
 
@@ -87,3 +89,17 @@ def test_a_flood_of_copies_is_split_over_tasks_and_counted_whole(spark):
         totals = counts.agg(F.sum("num_measurements"), F.max("distinct_minute_events"))
         assert [tuple(row) for row in totals.collect()] == [(300_000, 1)]
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
+def test_crowded_patients_get_shorter_blocks_and_the_same_counts(spark, monkeypatch, source, sql):
+    monkeypatch.setattr(scans, "CROWDED_ROWS", 3)
+    stays = [(n, person, at(n), at(n + 1)) for n in range(0, 700, 100) for person in (1, 2 + n)]
+    blocks = intervals.Segments(small_frame(spark, stays, WINDOWS)).blocks()
+    assert blocks.where("person_id = 1").distinct().count() >= 7
+    assert_as_defined(monitoring_intensity(spark, source), sql, "monitoring_intensity")
+
+
+def test_the_usage_rollup_never_gathers_a_whole_patient(spark, tables):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(concept_usage_rollup(tables))
+    assert not re.search(r"collect_|hashpartitioning\(person_id#\d+L, \d+\)", plan)

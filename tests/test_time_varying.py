@@ -39,6 +39,13 @@ def test_a_day_knows_only_what_came_before_it(spark):
     ]
 
 
+def test_a_stay_longer_than_the_follow_up_is_followed_to_its_end(spark):
+    stays = [(1, at(0), at(24 * 40)), (2, at(0), at(30))]
+    days = days_of(spark, stays, readings=[], doses=[(1, at(24 * 35))], deaths=[])
+    last = days.groupBy("person_id").agg(F.max("day"), F.max(F.col("day") * F.col("insulin")))
+    assert sorted(rows_of(last)) == [(1, 39, 35), (2, 27, 0)]
+
+
 def test_weighting_clears_insulin_of_the_harm_done_by_the_illness_it_treats(spark):
     draw, count = np.random.default_rng(0), 6000
     sick = draw.random(count) < 0.4
@@ -57,7 +64,8 @@ def test_weighting_clears_insulin_of_the_harm_done_by_the_illness_it_treats(spar
             readings += [(p, at(24 * day + 9), glucose[p]) for p in np.flatnonzero(alive)]
     stays = [(person, at(12), at(24 * 6)) for person in range(count)]
     days = materialize(days_of(spark, stays, readings, doses, deaths))
-    weighted, unweighted = time_varying_insulin_effect(days).collect()
+    weighted, unweighted = time_varying_insulin_effect(days, count).collect()
+    assert weighted.dead_by_first_day == sum(day == at(24).date() for _, day in deaths) > 0
     assert unweighted.ci_low > 1.1
     assert weighted.ci_low < 1 < weighted.ci_high < unweighted.ci_low
     assert weighted.mean_weight == pytest.approx(1, abs=0.05)

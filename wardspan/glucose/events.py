@@ -11,17 +11,20 @@ from wardspan.vocabulary.code_lists import code_lists
 MG_PER_DL_IN_MMOL_PER_L = 18
 
 
-def glucose_readings(tables: ClinicalTables, *extra: str) -> DataFrame:
-    """``person_id``, ``reading_time``, ``glucose`` and ``extra`` columns of every timed reading."""
+def all_glucose_readings(tables: ClinicalTables, *extra: str) -> DataFrame:
+    """``person_id``, ``reading_time``, ``glucose`` and ``extra`` columns of every reading."""
     code, time, value = "measurement_concept_id", "measurement_datetime", "value_as_number"
     rows = tables.read("measurement", "person_id", code, time, value, *extra)
-    return (
-        events_in_concept_set(rows, code, code_lists(tables, "glucose"))
-        .where(F.col(time).isNotNull())
-        .selectExpr("person_id", f"{time} AS reading_time", f"{value} AS glucose", *extra)
+    return events_in_concept_set(rows, code, code_lists(tables, "glucose")).selectExpr(
+        "person_id", f"{time} AS reading_time", f"{value} AS glucose", *extra
     )
 
 
+def glucose_readings(tables: ClinicalTables, *extra: str) -> DataFrame:
+    """Those of ``all_glucose_readings`` that have a time."""
+    return all_glucose_readings(tables, *extra).where(F.col("reading_time").isNotNull())
+
+
 def insulin_doses(tables: ClinicalTables, *extra: str) -> DataFrame:
     """``person_id``, ``dose_time`` and ``extra`` columns of every timed dose, by any route."""
     code, time = "drug_concept_id", "drug_exposure_start_datetime"

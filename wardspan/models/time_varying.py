@@ -45,7 +45,8 @@ _OUTCOME_TERMS = ("insulin_days", *BASELINE_TERMS, "log_day", "weeks", "admitted
 _ESTIMATORS = ("weighted", "unweighted")
 _REPORT = (
     "estimator string, hazard_ratio double, ci_low double, ci_high double, std_error double,"
-    " persons bigint, person_days bigint, deaths bigint, mean_weight double, max_weight double"
+    " persons bigint, person_days bigint, deaths bigint, mean_weight double, max_weight double,"
+    " dead_by_first_day bigint"
 )
 
 
@@ -59,11 +60,13 @@ def patient_days(
     """One row per patient and survived ``day`` of follow-up after admission, with its terms.
 
     ``stays`` has one stay per patient with ``age_decades``, ``male`` and ``prior_score``. Follow-up
-    goes on after discharge, without insulin, so leaving hospital doesn't end it.
+    goes on after discharge, without insulin, so leaving hospital doesn't end it. A stay that
+    outlasts the study's follow-up is followed to its last day.
     """
     died = deaths.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
     day, death_day = F.col("day"), _day_of_stay(F.col("death_date"))
     last_day = _day_of_stay(F.col("chain_end") - MICROSECOND)
+    followed = F.sequence(F.lit(0), F.greatest(last_day, F.lit(config.follow_up_days - 1)))
     terms = {
         **_history_terms(config),
         "log_day": F.log(day),
@@ -74,7 +77,7 @@ def patient_days(
     }
     return (
         stays.join(died, "person_id", "left")
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(config.follow_up_days - 1))))
+        .withColumn("day", F.explode(followed))
         .where(death_day.isNull() | (day < death_day))
         .join(_daily_charting(stays, readings, doses), ["person_id", "day"], "left")
         .fillna({"insulin": 0})
@@ -142,12 +145,15 @@ def with_treatment_weights(days: DataFrame) -> DataFrame:
     return days.withColumn("weight", F.exp(F.sum(log_ratio).over(so_far)))
 
 
-def time_varying_insulin_effect(days: DataFrame) -> DataFrame:
+def time_varying_insulin_effect(days: DataFrame, n_patients: int) -> DataFrame:
     """The daily hazard ratio of death per further day on insulin, with and without the weights.
 
     The difference between the two rows is the confounding by glucose. The intervals are robust to
     the weighting. A mean weight far from 1 or a huge largest one warns that some dosing was all but
     certain, and that the weighted estimate can't be trusted. ``days`` should be stored.
+
+    Of the ``n_patients`` admitted, those dead by the day after admission have no day on which
+    insulin could be decided. They are left out of the fit and counted as ``dead_by_first_day``.
     """
     weighted = materialize(with_treatment_weights(days))
     both = weighted.select(
@@ -164,5 +170,5 @@ def time_varying_insulin_effect(days: DataFrame) -> DataFrame:
     for number, *totals in sorted(both.groupBy("estimator").agg(*map(F.expr, sizes)).collect()):
         effect, error = fit.coefficients[number, 1], np.sqrt(max(robust[number, 1, 1], 0.0))
         ratios = np.exp(effect + Z_95 * error * np.array([0, -1, 1]))
-        report.append((_ESTIMATORS[number], *ratios, error, *totals))
+        report.append((_ESTIMATORS[number], *ratios, error, *totals, n_patients - totals[0]))
     return small_frame(days.sparkSession, report, _REPORT)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.glucose.events import harmonized_glucose
 from wardspan.operators.frames import fill_zero, stack_labelled
-from wardspan.operators.intervals import events_in_window
+from wardspan.operators.intervals import events_in_window, events_with_any_chain
 from wardspan.operators.quantiles import exact_quantiles
 from wardspan.sources.scratch import materialize
 from wardspan.stays.chaining import presences
@@ -21,13 +21,17 @@ def glucose_unit_audit(
 
     The protocol ignores units, so a site that reports in mmol/L silently loses its stays from the
     cohort. Its readings show here as implausible as written but not once converted. A reading is
-    put down to each site at which its patient was admitted at the time.
+    put down to each site at which its patient was admitted at the time, and to a null site if it
+    has no time or there is none.
     """
     written, glucose = F.col("unit_source_value"), F.col("glucose")
     unit = F.coalesce(F.nullif(F.lower(F.trim(written)), F.lit("")), F.lit(NO_UNIT))
     valued = readings.where(glucose.isNotNull())
-    placed = events_in_window(materialize(presences(chains)), valued, "reading_time")
-    values = materialize(placed.select("src_name", unit.alias("unit"), glucose))
+    placed = events_with_any_chain(materialize(presences(chains)), valued, "reading_time")
+    # Groups are joined on their site, so until the end a number outside the range stands for null.
+    no_site = F.lit(config.site_range[0] - 1)
+    site = F.coalesce("src_name", no_site).alias("src_name")
+    values = materialize(placed.select(site, unit.alias("unit"), glucose))
     groups = ["src_name", "unit"]
     converted = harmonized_glucose(glucose, F.col("unit"), config)
     counts = values.groupBy(groups).agg(
@@ -36,16 +40,18 @@ def glucose_unit_audit(
         F.count_if(converted.isNull()).alias("n_implausible_converted"),
     )
     medians = exact_quantiles(values, groups, "glucose", {"median_glucose": 0.5})
-    return counts.join(medians.drop("n"), groups)
+    report = counts.join(medians.drop("n"), groups)
+    return report.withColumn("src_name", F.nullif(F.col("src_name"), no_site))
 
 
 def measurement_coverage(
     chains: DataFrame, measurements: DataFrame, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Per month: the timed measurements inside a stay, just outside one, and far from any.
+    """Per month: the measurements inside a stay, just outside one, far from any, and untimed.
 
     Just outside means within the chaining gap. Many of those point to admission times that lag the
-    care, and many far ones to missing visits or wrong clocks. The study sees neither.
+    care, and many far ones to missing visits or wrong clocks. The study sees only those inside. An
+    untimed row goes by its ``measurement_date``, and without one to a null month.
     """
     stays = chains.where(F.col("chain_start") < F.col("chain_end"))
     margins = {
@@ -53,18 +59,21 @@ def measurement_coverage(
         "chain_end": F.col("chain_end") + config.gap,
     }
     reaches = stack_labelled({"inside": stays, "around": stays.withColumns(margins)}, "reach")
-    month = F.trunc(F.col("charted_at").cast("date"), "month").alias("month_start")
+    time = "measurement_datetime"
+    day = F.coalesce(F.col(time).cast("date"), "measurement_date")
+    month = F.trunc(day, "month").alias("month_start")
     spans = materialize(presences(reaches, ["person_id", "reach"]))
     covered = (
-        events_in_window(spans, measurements, "charted_at")
+        events_in_window(spans, measurements, time)
         .groupBy(month)
         .agg(*(F.count_if(F.col("reach") == name).alias(name) for name in ("inside", "around")))
     )
-    totals = measurements.dropna(subset="charted_at").groupBy(month).count()
+    totals = measurements.groupBy(month).agg(F.count("*").alias("n"), F.count(time).alias("timed"))
     return fill_zero(totals.join(covered, "month_start", "left"), ["inside", "around"]).selectExpr(
         "month_start",
-        "count AS n_rows",
+        "n AS n_rows",
         "inside AS n_in_stay",
         "around - inside AS n_near_stay",
-        "count - around AS n_elsewhere",
+        "timed - around AS n_elsewhere",
+        "n - timed AS n_untimed",
     )

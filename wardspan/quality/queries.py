@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.glucose.events import glucose_readings
+from wardspan.glucose.events import all_glucose_readings
 from wardspan.quality import measurements, profiles, visits
 from wardspan.quality import tables as table_checks
 from wardspan.sources.scratch import scratch_path
@@ -70,14 +70,14 @@ def glucose_unit_audit(
     """The units in which each site reports glucose, and what ignoring them costs."""
     tables = ClinicalTables(spark, source)
     chains = chain_visits(eligible_visits(tables, config), config)
-    readings = glucose_readings(tables, "unit_source_value")
+    readings = all_glucose_readings(tables, "unit_source_value")
     return measurements.glucose_unit_audit(chains, readings, config)
 
 
 def measurement_coverage(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Each month's measurements that fall inside, just outside or far from any stay."""
+    """Each month's measurements that fall inside, near or far from any stay, or have no time."""
     tables = ClinicalTables(spark, source)
-    chains = stored_chains(tables, config)
-    return measurements.measurement_coverage(chains, charted_measurements(tables), config)
+    rows = tables.read("measurement", "person_id", "measurement_datetime", "measurement_date")
+    return measurements.measurement_coverage(stored_chains(tables, config), rows, config)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
@@ -84,25 +84,41 @@ def hospital_free_days(
 ) -> DataFrame:
     """For each ICU chain, the days of the follow-up from admission spent in and out of hospital.
 
-    Transfers and readmissions at any site count as days in hospital, and overlaps count once. As is
-    usual for this outcome, a patient who dies within the follow-up has no free days.
+    Transfers and readmissions at any site count as days in hospital, and overlaps count once.
+    ``days_alive_and_out`` are those outside hospital before the midnight that begins the day of
+    death. ``hospital_free_days`` is the stricter convention, which gives 0 to everyone who dies.
     """
     horizon = F.col("chain_start") + config.follow_up_days * DAY
-    followed = markers.where("icu_level_care").select(
-        CHAIN, "person_id", "chain_start", horizon.alias("chain_end")
+    first_death = deaths.groupBy("person_id").agg(event_time(F.min("death_date")).alias("death"))
+    followed = materialize(
+        markers.where("icu_level_care")
+        .select(CHAIN, "person_id", "chain_start", horizon.alias("chain_end"))
+        .join(first_death, "person_id", "left")
+        .withColumn("alive_until", F.greatest("chain_start", F.least("death", "chain_end")))
     )
     admitted = materialize(presences(markers, ["person_id"])).toDF("person_id", "came", "went")
-    shared = seconds_between(F.greatest("came", "chain_start"), F.least("went", "chain_end"))
+
+    def admitted_before(limit: str) -> Column:
+        shared = seconds_between(F.greatest("came", "chain_start"), F.least("went", limit))
+        return F.sum(F.greatest(shared, F.lit(0)))
+
+    def days(seconds: Column) -> Column:
+        return seconds.cast("double") / DAY.total_seconds()
+
     in_hospital = (
         events_overlapping(followed, admitted, "came", "went")
         .groupBy(CHAIN)
-        .agg((F.sum(shared).cast("double") / DAY.total_seconds()).alias("hospital_days"))
+        .agg(
+            admitted_before("chain_end").alias("all"), admitted_before("alive_until").alias("alive")
+        )
     )
-    first_death = deaths.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
-    died = (event_time("death_date") <= F.col("chain_end")).eqNullSafe(True)
-    free = F.when(died, 0.0).otherwise(config.follow_up_days - F.col("hospital_days"))
-    return (
-        fill_zero(followed.join(in_hospital, CHAIN, "left"), ["hospital_days"])
-        .join(first_death, "person_id", "left")
-        .select(CHAIN, "hospital_days", died.alias("died"), free.alias("hospital_free_days"))
+    died = (F.col("death") <= F.col("chain_end")).eqNullSafe(True)
+    free = F.when(died, 0.0).otherwise(config.follow_up_days - days(F.col("all")))
+    alive_and_out = seconds_between("chain_start", "alive_until") - F.col("alive")
+    return fill_zero(followed.join(in_hospital, CHAIN, "left"), ["all", "alive"]).select(
+        CHAIN,
+        days(F.col("all")).alias("hospital_days"),
+        died.alias("died"),
+        days(alive_and_out).alias("days_alive_and_out"),
+        free.alias("hospital_free_days"),
     )

@@ -16,7 +16,10 @@ SELECT global_chain_id,
     sum(greatest(epoch_us(ends) - epoch_us(greatest(starts, covered_to)), 0)) / 8.64e10
         AS hospital_days,
     coalesce(first_death <= horizon, false) AS died,
+    (greatest(epoch_us(least(first_death, horizon)) - epoch_us(admitted), 0) - sum(greatest(
+        epoch_us(least(ends, first_death)) - epoch_us(greatest(starts, covered_to)), 0))) / 8.64e10
+        AS days_alive_and_out,
     if(died, 0, 28 - hospital_days) AS hospital_free_days
 FROM swept LEFT JOIN (SELECT person_id, min(death_date) AS first_death FROM death GROUP BY ALL)
     USING (person_id)
-GROUP BY global_chain_id, first_death, horizon
+GROUP BY global_chain_id, first_death, admitted, horizon

@@ -70,9 +70,9 @@ def _losses(
 def concept_usage_rollup(tables: ClinicalTables) -> DataFrame:
     """Records and distinct patients under every concept, its descendants included.
 
-    The hierarchy never multiplies the events. Records are totalled per code first. Patients are
-    counted by uniting the concepts above each one's codes, a list that the size of the hierarchy
-    bounds however many events the patient has.
+    The hierarchy never multiplies the events: records are totalled per code first, and a patient's
+    codes are taken once each. Patients are then counted as distinct pairs with a concept, which
+    spreads both a busy patient and a concept that everyone has over all tasks.
     """
     events = stack(_coded_events(tables, name) for name in EVENT_CODES)
     usage = materialize(events.groupBy("person_id", "code").count())
@@ -89,13 +89,10 @@ def concept_usage_rollup(tables: ClinicalTables) -> DataFrame:
     records = falls_under.groupBy("concept_id").agg(
         sum_or_zero(direct).alias("direct_events"), F.sum("events").alias("total_events")
     )
-    above = falls_under.groupBy("code").agg(F.collect_list("concept_id").alias("above"))
     patients = (
-        usage.repartition("person_id")
-        .join(above, "code")
-        .groupBy("person_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("above"))).alias("above"))
-        .select(F.explode("above").alias("concept_id"))
+        usage.join(falls_under, "code")
+        .select("concept_id", "person_id")
+        .distinct()
         .groupBy("concept_id")
         .agg(F.count("*").alias("total_persons"))
     )
