@@ -18,7 +18,8 @@ DEFINED_ALIKE = """
     site_histogram site_adjusted_icu gap_sensitivity threshold_sweep reason_overlap
     chart_review_sample visit_screening source_quality_checks overlapping_chains
     linked_visit_episodes survival_curves insulin_logrank_test hospital_free_days
-    glucose_unit_audit measurement_coverage
+    glucose_unit_audit measurement_coverage correction_impact discharge_competing_risks
+    icu_care_periods stay_history_features
 """.split()
 
 DEFINITIONS = {
@@ -35,6 +36,8 @@ DEFINITIONS = {
     "apply_visit_corrections": "corrected_visits",
     "refresh_chains_after_corrections": "chains_after_corrections",
     "refresh_markers_late_measurements": "late_measurement_changes",
+    "deidentified_example": "deidentified_cohort",
+    "cohort_source_extract": "extract_sizes",
     **{name: name for name in DEFINED_ALIKE},
 }
 

@@ -79,13 +79,23 @@ class Ward:
             self._event("measurement", GLUCOSE, None, at(hour), value)
         return self
 
+    def measurement(
+        self,
+        code: int,
+        hour: float | None,
+        value: float | None = None,
+        unit: str | None = None,
+        day: date | None = None,
+    ) -> "Ward":
+        return self._event("measurement", code, day, _time(hour), value, unit)
+
     def observations(self, *hours: float) -> "Ward":
         for hour in hours:
             self._event("observation", 1, None, at(hour))
         return self
 
-    def diagnosis(self, code: int) -> "Ward":
-        return self._event("condition_occurrence", code)
+    def diagnosis(self, code: int, day: date | None = None) -> "Ward":
+        return self._event("condition_occurrence", code, day)
 
     def died(self, january_day: int) -> "Ward":
         return self._row("death", len(self.patients), date(2024, 1, january_day))

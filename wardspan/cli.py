@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -20,12 +21,16 @@ from wardspan.sources.tables import Namespace, Source
 
 logger = logging.getLogger(__name__)
 
+# A secret on the command line would show in process lists.
+KEY_VARIABLE = "PSEUDONYM_KEY"
+
 _JOB_PACKAGES = (
     "plans",
     "vocabulary",
     "stays",
     "glucose",
     "cohort",
+    "exports",
     "reports",
     "quality",
     "updates",
@@ -70,7 +75,7 @@ def _config(arguments: argparse.Namespace) -> StudyConfig:
 
 def _study(spark: SparkSession, arguments: argparse.Namespace) -> Study:
     source = parse_source(arguments.source) if arguments.source else None
-    return Study(spark, source, _config(arguments), arguments.output)
+    return Study(spark, source, _config(arguments), arguments.output, arguments.chains)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,7 +92,7 @@ def _step(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    study = Study(spark, None, output=arguments.output)
+    study = Study(spark, None, output=arguments.output, chain_file=arguments.chains)
     if arguments.database:
         study.publish_to_database(Database.from_environment(), arguments.namespace)
     else:
@@ -97,7 +102,12 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
     folder = files.join(arguments.output, arguments.name)
-    offered = {"config": _config(arguments), "output": folder}
+    offered = {
+        "config": _config(arguments),
+        "output": folder,
+        "chain_file": arguments.chains,
+        "key": os.environ.get(KEY_VARIABLE),
+    }
     accepted = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
     result = job(spark, parse_source(arguments.source), **accepted)
     path = files.join(folder, "result")
@@ -116,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         added.set_defaults(handler=handler)
         added.add_argument("--output", required=True, help="folder of the outputs")
+        added.add_argument("--chains", metavar="CSV", help="a chain table that was made elsewhere")
         return added
 
     run = command("run", _run, "run the whole study")

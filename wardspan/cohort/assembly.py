@@ -148,6 +148,15 @@ def icu_cohort(merged: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:
     return valid_glucose_only(icu_only(merged), config)
 
 
+def cohort_stays(
+    markers: DataFrame, tables: ClinicalTables, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """The stored ``markers`` that are in the final cohort, with only the columns that decide it."""
+    icu = icu_only(markers)
+    adults = icu.join(adults_only(demographics(tables, config), config), "person_id")
+    return valid_glucose_only(adults.join(glucose_summary(icu, tables, config), CHAIN), config)
+
+
 def final_cohort(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
     """The ``icu_cohort`` straight from the tables, matching events for ICU stays only."""
     markers = icu_only(stored_markers(tables, config))

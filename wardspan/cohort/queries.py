@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardspan.cohort import assembly, comorbidities, summaries
+from wardspan.cohort import assembly, comorbidities, corrections, history, summaries
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
@@ -88,3 +88,19 @@ def mortality_by_glucose_and_insulin(
 ) -> DataFrame:
     """Mortality and death rates by glucose category and insulin band, with all margins."""
     return summaries.mortality_by_glucose_and_insulin(index_stays(spark, source, config))
+
+
+def correction_impact(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """The stays and deaths that each correction alone adds to the cohort or removes from it."""
+    return corrections.correction_impact(ClinicalTables(spark, source), config)
+
+
+def stay_history_features(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Each cohort stay's earlier diagnoses, drugs and procedures by code, as covariates."""
+    tables = ClinicalTables(spark, source)
+    stays = assembly.cohort_stays(stored_markers(tables, config), tables, config)
+    return history.stay_history_features(stays, tables)

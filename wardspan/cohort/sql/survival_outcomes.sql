@@ -8,6 +8,6 @@ WITH followed AS (
 )
 SELECT global_chain_id, index_time, death_date,
     CASE WHEN days_lived BETWEEN 0 AND 28 THEN days_lived
-        WHEN days_lived < 0 AND corrected THEN 0 ELSE 28 END AS survival_time,
+        WHEN days_lived < 0 AND 'early_deaths' IN corrected THEN 0 ELSE 28 END AS survival_time,
     if(days_lived <= 28, 1, 0) AS status
 FROM followed, flaws_corrected

@@ -25,7 +25,7 @@ from wardspan.models import (
 from wardspan.operators.frames import order_by_level
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
-from wardspan.stays.chaining import CHAIN
+from wardspan.stays.chaining import CHAIN, WINDOW
 from wardspan.stays.markers import stored_markers
 
 
@@ -44,6 +44,17 @@ def survival_curves(
     return survival.survival_curves(_stored_stays(spark, source, config), config)
 
 
+def discharge_competing_risks(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """The cumulative incidence of live discharge and of death in hospital, by glucose category."""
+    tables = ClinicalTables(spark, source)
+    stays = assembly.cohort_stays(stored_markers(tables, config), tables, config)
+    needed = *WINDOW, "src_name", "first_measurement", "glucose_category_twa"
+    first = assembly.earliest_per_patient(stays.select(*needed))
+    return survival.discharge_competing_risks(first, tables.read("death"), config)
+
+
 def insulin_logrank_test(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -172,4 +183,4 @@ def time_varying_insulin_effect(
         tables.read("death"),
         config,
     )
-    return time_varying.time_varying_insulin_effect(materialize(days))
+    return time_varying.time_varying_insulin_effect(materialize(days), stays.count())

@@ -1,6 +1,6 @@
-"""Survival analysis of index stays: curves, the log-rank test and the Cox model.
+"""Survival analysis of index stays: curves, competing risks, the log-rank test and the Cox model.
 
-All three need totals over the patients still at risk at each time. These are running sums along
+Most need totals over the patients still at risk at each time. These are running sums along
 blocks of follow-up time, so no large site or group is ever sorted in one task.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.numbers import sum_or_zero
+from wardspan.functions.times import DAY, elapsed, event_time
 from wardspan.models.newton import Derivatives, linear_predictor, maximize
 from wardspan.operators.frames import small_frame
 from wardspan.operators.scans import Running, crowded_keys, running_aggregates
@@ -77,6 +78,40 @@ def survival_curves(stays: DataFrame, config: StudyConfig = PROTOCOL) -> DataFra
     )
 
 
+def discharge_competing_risks(
+    stays: DataFrame, deaths: DataFrame, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """The daily cumulative incidence of live discharge and of death in hospital, by category.
+
+    ``stays`` has one per patient, followed from its first glucose. Nobody is censored before
+    the follow-up ends, so each incidence is a plain share.
+    """
+    category, day = "glucose_category_twa", F.col("follow_up_day")
+    first_death = deaths.groupBy("person_id").agg(event_time(F.min("death_date")).alias("death"))
+    end_day = F.ceil(elapsed("first_measurement", F.least("death", "chain_end"), DAY))
+    in_hospital = (F.col("death") <= F.col("chain_end")).eqNullSafe(True)
+    endings = (
+        stays.join(first_death, "person_id", "left")
+        .groupBy(category, end_day.alias("end_day"), in_hospital.alias("died"))
+        .count()
+    )
+    ended, died = F.col("end_day") <= day, F.col("died")
+    states = {"in_hospital": ~ended, "discharges": ended & ~died, "deaths": ended & died}
+    return (
+        endings.withColumn("follow_up_day", F.explode(F.lit([*range(config.follow_up_days + 1)])))
+        .groupBy(category, day)
+        .agg(
+            F.sum("count").alias("persons"),
+            *(sum_or_zero(F.when(met, F.col("count"))).alias(name) for name, met in states.items()),
+        )
+        .selectExpr(
+            "*",
+            "discharges / persons AS discharge_incidence",
+            "deaths / persons AS death_incidence",
+        )
+    )
+
+
 def insulin_logrank_test(stays: DataFrame) -> DataFrame:
     """Per glucose category, the log-rank test of first-day insulin, stratified by site."""
     times = risk_sets(

@@ -9,7 +9,7 @@ from wardspan.operators.frames import presence_flag
 from wardspan.sources.jdbc import Database, scan_jdbc
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
-from wardspan.stays import chaining, flow, monitoring, peaks, treatment
+from wardspan.stays import chaining, flow, monitoring, peaks, periods, treatment
 from wardspan.stays.chaining import CHAIN, eligible_visits, stored_chains
 from wardspan.stays.markers import stored_markers
 
@@ -101,6 +101,14 @@ def peak_monitoring_window(
     return peaks.peak_monitoring_window(chains, monitoring.charted_measurements(tables))
 
 
+def icu_care_periods(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """When intensive care began, ended and resumed within each stay, judged day by day."""
+    tables = ClinicalTables(spark, source)
+    return periods.icu_care_periods(stored_chains(tables, config), tables, config)
+
+
 def daily_icu_census(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -118,6 +126,6 @@ def icu_readmissions(
 def hospital_free_days(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Each ICU stay's days alive and out of hospital, an outcome that also ranks the survivors."""
+    """Each ICU stay's days alive and out of hospital, as lived and with a death counting as 0."""
     tables = ClinicalTables(spark, source)
     return flow.hospital_free_days(stored_markers(tables, config), tables.read("death"), config)

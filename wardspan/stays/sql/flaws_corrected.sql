@@ -1,2 +1,2 @@
--- Whether the protocol's three known flaws are corrected.
-SELECT false AS corrected
+-- Which of the protocol's three known flaws are corrected.
+SELECT []::VARCHAR[] AS corrected

@@ -9,7 +9,8 @@ WITH charted AS (
     WHERE chain_start <= observation_datetime AND observation_datetime < chain_end
 )
 SELECT global_chain_id,
-    count(measured_in) * if((FROM flaws_corrected), 1, n_visits) AS num_measurements,
+    count(measured_in) * if((SELECT 'measurement_counts' IN corrected FROM flaws_corrected),
+        1, n_visits) AS num_measurements,
     count(DISTINCT measurement_concept_id) AS num_measurement_types,
     count(DISTINCT measured_in) AS distinct_minute_events,
     count(observed_in) AS num_observations,

@@ -3,8 +3,9 @@
 WITH compared AS (
     SELECT visit_occurrence_id, person_id, src_name,
         visit_start_datetime AS starts, visit_end_datetime AS ends,
-        if(corrected, max(visit_end_datetime) OVER earlier, last(visit_end_datetime) OVER earlier)
-            AS prev_end,
+        if('split_stays' IN corrected,
+            max(visit_end_datetime) OVER earlier,
+            last(visit_end_datetime) OVER earlier) AS prev_end,
         coalesce(starts > prev_end + gap, true) AS opener
     FROM eligible_visits, chaining_gap, flaws_corrected
     WINDOW earlier AS (
