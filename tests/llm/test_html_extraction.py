@@ -73,7 +73,7 @@ def test_features_of_neighbours():
 
 
 def test_the_tree_finds_the_purest_split():
-    rows, labels = np.array([[5, 1], [6, 2], [5, 4], [6, 8.0]]), np.array([False, False, True, True])
+    rows, labels = np.array([[5, 1], [6, 2], [5, 4], [6, 8.0]]), np.arange(4) >= 2
     assert fit_tree(rows, labels, 3, 1) == Split(1, 3.0, False, True)
     assert fit_tree(rows[:, :1], labels, 3, 1) is True
     assert train_block_classifier([]) is True
@@ -82,7 +82,8 @@ def test_the_tree_finds_the_purest_split():
 def test_odd_rows(spark, tree):
     deep = "<div>" * 5000 + f"<article>{f'<p>{FIRST}' * 3000}"
     pages = {None: "", "": "", "<nav>Only a menu": "", deep: "\n\n".join([FIRST] * 3000)}
-    rows = small_frame(spark, [(None, html) for html in [*pages, deep]], "page_id long, html string")
+    records = [(None, html) for html in [*pages, deep]]
+    rows = small_frame(spark, records, "page_id long, html string")
     rows = with_clashing_columns(rows).withColumn("text", F.lit(1))
     found = collect_untouched(extract_main_text(rows, tree))
     assert len(found) == 5 and all(row.text == pages[row.html] for row in found)

@@ -41,7 +41,8 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     place, feature = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), allowed.shape)
     threshold = float(values[place : place + 2, feature].mean())
     low = rows[:, feature] <= threshold
-    below, above = (fit_tree(rows[own], labels[own], max_depth - 1, min_leaf) for own in (low, ~low))
+    below = fit_tree(rows[low], labels[low], max_depth - 1, min_leaf)
+    above = fit_tree(rows[~low], labels[~low], max_depth - 1, min_leaf)
     return below if below == above else Split(int(feature), threshold, below, above)
 
 

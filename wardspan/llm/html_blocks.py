@@ -221,7 +221,7 @@ def _mark_core(elements: list[_Element], candidates: list[_Block]) -> None:
     whole = core
     while whole and not whole.has_headline:
         whole = whole.parent
-    if whole and 2 * whole.linked_words < elements[0].linked_words:
+    if whole and whole.linked_words < 0.9 * elements[0].linked_words:
         core = whole
     for element in elements:
         element.in_core = element is core or bool(element.parent and element.parent.in_core)

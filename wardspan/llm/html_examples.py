@@ -43,11 +43,11 @@ class _PageMaker:
             cells = self.several(2, 4, lambda: self.block("td", ARTICLE_WORD, 1, 4))
             body += self.maybe(0.04, f"<table><tr>{cells}</tr></table>")
             body += self.maybe(0.08, self.advert()) + self.maybe(0.1, self.inset())
-        if self.style != "flat" and self.random.random() < 0.2:
+        headline = self.maybe(0.9, self.block("h1", ARTICLE_WORD, 1, 14))
+        if headline and self.style != "flat" and self.random.random() < 0.2:
             body = f"<div>{body}</div>" + self.several(1, 3, self.section)
         if self.random.random() < 0.3:
             body = self.part("div", "entry-content", body)
-        headline = self.maybe(0.9, self.block("h1", ARTICLE_WORD, 1, 14))
         further = self.block("h3", OTHER_WORD, 1, 3) + self.link_list(3, 9)
         return headline + body + self.maybe(0.2, self.link_row()) + self.maybe(0.15, further)
 
@@ -138,7 +138,7 @@ class _PageMaker:
         return html if self.random.random() < chance else ""
 
 
-def labelled_blocks(seeds: range = range(300)) -> list[tuple[Features, bool]]:
+def labelled_blocks(seeds: range = range(600)) -> list[tuple[Features, bool]]:
     """The features of every block of one page per seed, and whether the block is main text."""
     blocks = (block for seed in seeds for block in page_blocks(_PageMaker(seed).page()))
     return [(features, text.startswith(ARTICLE_WORD)) for text, features in blocks]

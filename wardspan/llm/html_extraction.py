@@ -13,7 +13,7 @@ from wardspan.llm.text import Texts, map_texts, utf8
 
 
 def train_block_classifier(
-    labelled: Sequence[tuple[Features, bool]] | None = None, max_depth: int = 10, min_leaf: int = 5
+    labelled: Sequence[tuple[Features, bool]] | None = None, max_depth: int = 10, min_leaf: int = 8
 ) -> Tree:
     """Fit the tree to a small table of blocks and whether each is main text.
 
