@@ -27,7 +27,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier, update ``n_chars``, and drop documents left without words."""
+    """Cut passages that occur earlier, update ``n_chars``, and drop documents left empty."""
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = F.col("n_removed_chars") > 0
     row = F.col("row").withField("text", F.col("text"))

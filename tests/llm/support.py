@@ -26,7 +26,8 @@ CLASHING = (
 
 def prose(seed: int, n_words: int, lang: str = "aa", line_words: int = 12) -> str:
     chance = random.Random(seed)
-    words = ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words)]
+    lengths = (chance.randint(1, 4) for _ in range(n_words))
+    words = ["".join(chance.choices(SYLLABLES[lang], k=length)) for length in lengths]
     lines = (words[first : first + line_words] for first in range(0, n_words, line_words))
     return "\n".join(" ".join(line).capitalize() + "." for line in lines)
 
@@ -40,7 +41,8 @@ def edited(text: str, n_edits: int, seed: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table from tuples of id and text, and of language and source if these are given."""
-    return small_frame(spark, rows, "doc_id long, text string, lang string, source string").coalesce(2)
+    columns = "doc_id long, text string, lang string, source string"
+    return small_frame(spark, rows, columns).coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def test_overlap_equals_a_plain_scan(spark, monkeypatch, broadcast_bytes):
 
 
 def test_only_contaminated_documents_go(spark):
-    rows = [(n, f"{THIRTEEN} {prose(n, n)}") for n in (247, 248, 248)] + [(None, QUESTION), (1, None)]
+    rows = [(n, f"{THIRTEEN} {prose(n, n)}") for n in (247, 248, 248)]
+    rows += [(None, QUESTION), (1, None)]
     kept = drop_contaminated(with_clashing_columns(documents(spark, rows)), items(spark))
     assert sorted(row.doc_id for row in collect_untouched(kept)) == [1, 248, 248]
 

@@ -35,7 +35,8 @@ def test_job_equals_its_sql(spark, data_dir, name):
 )
 def test_held_out_accuracy(spark, data_dir, job, table, right):
     source = str(data_dir / "sf0.01")
-    known = job(spark, source).where("held_out").join(queries.read_table(spark, source, table), "doc_id")
+    truth = queries.read_table(spark, source, table)
+    known = job(spark, source).where("held_out").join(truth, "doc_id")
     assert known.selectExpr(f"avg(CAST({right} AS int))").first()[0] > 0.95
 
 
@@ -84,7 +85,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     decoded = bpe.decode("token_ids", queries.multilingual_vocabulary()).cast("string")
-    assert dict(tokens.select("doc_id", decoded.alias("text")).collect()) == clean | {203: prose(203, 96)}
+    found = dict(tokens.select("doc_id", decoded.alias("text")).collect())
+    assert found == clean | {203: prose(203, 96)}
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

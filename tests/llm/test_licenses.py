@@ -23,14 +23,16 @@ NOTICES = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
 
 
 def best_containment(text: str, template: str) -> float:
-    pairs, wanted = (brute_force.runs(brute_force.alphanumeric_words(own), 2) for own in (text, template))
+    words = map(brute_force.alphanumeric_words, (text, template))
+    pairs, wanted = (brute_force.runs(own, 2) for own in words)
     reach = math.ceil(STRETCH * len(wanted))
     shared = (len(set(pairs[at : at + reach]) & set(wanted)) for at in range(len(pairs)))
     return max(shared) / len(set(wanted))
 
 
 def test_every_template_is_told_from_the_others():
-    texts = [f"{prose(n, n)} {text.upper()} {prose(n, n % 3)}" for n, (_, text) in enumerate(NOTICES)]
+    notices = (text.upper() for _, text in NOTICES)
+    texts = [f"{prose(n, n)} {notice} {prose(n, n % 3)}" for n, notice in enumerate(notices)]
     found = LicenseIndex().scan(texts_of(*texts)).to_pylist()
     names = [[(match["license"], match["containment"]) for match in matches] for matches in found]
     assert names == [[(name, 1.0)] for name, _ in NOTICES]

@@ -59,7 +59,8 @@ def test_a_small_corpus_of_odd_rows_is_held_to_the_base_rule(spark):
 
 
 def test_equal_documents_are_all_kept(spark):
-    assert keep_good_documents(documents(spark, [(n, prose(1, 60)) for n in range(70)])).count() == 70
+    copies = documents(spark, [(n, prose(1, 60)) for n in range(70)])
+    assert keep_good_documents(copies).count() == 70
 
 
 def test_empty_table(spark):

@@ -25,7 +25,8 @@ def test_only_oversized_buckets_split(spark):
     docs = documents(spark, [*enumerate(texts), (None, "no id")])
     rows, directory = assign_shards(docs, 900)
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
-    found = rows.select(F.bin(sharding._address("doc_id", "text")), "text", F.bin("shard")).collect()
+    bits = F.bin(sharding._address("doc_id", "text"))
+    found = rows.select(bits, "text", F.bin("shard")).collect()
     assert len(found) == len(texts) + 1
     assert all(address.startswith(shard) for address, _, shard in found)
     expected = split([(address[1:], len((text or "").encode())) for address, text, _ in found], 900)

@@ -11,6 +11,7 @@ import heapq
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.llm.frames import let
-from wardspan.llm.text import Texts, lists_of, map_texts, offsets_of, pack_texts, slices, utf8
+from wardspan.llm.text import Texts, lists_of, map_texts, pack_texts, slices, utf8
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -189,7 +190,7 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
             for _, texts in slices(batch["text"]):
                 yield pa.record_batch({"word": _split(texts, pattern).flatten().unique()})
 
-    as_bytes = map_texts(lambda words: _byte_tokens(words, single_bytes), "array<int>", F.col("word"))
+    as_bytes = map_texts(partial(_byte_tokens, ranks=single_bytes), "array<int>", F.col("word"))
     common = (
         rows.sample(min(SAMPLED_TEXTS / max(rows.count(), 1), 1.0), seed=0)
         .mapInArrow(distinct_words, "word binary")

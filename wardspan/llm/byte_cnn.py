@@ -18,7 +18,7 @@ _LOTS = 1 << 40
 
 
 class Windows(NamedTuple):
-    """A matrix of bytes with a row per window. Text ``i`` has rows ``offsets[i]:offsets[i + 1]``."""
+    """A byte matrix with a row per window. Text ``i`` has rows ``offsets[i]:offsets[i + 1]``."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -117,7 +117,8 @@ class Adam:
         rate = self.rate * (1 - self.taken / self.steps)
         self.taken += 1
         rate *= (1 - 0.99**self.taken) ** 0.5 / (1 - 0.9**self.taken)
-        for values, mean, square, slope in zip(self.parameters, self.means, self.squares, gradients):
+        arrays = zip(self.parameters, self.means, self.squares, gradients)
+        for values, mean, square, slope in arrays:
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -34,7 +34,7 @@ def benchmark_overlap(
 ) -> DataFrame:
     """How much of each document occurs in ``benchmark``, a table of ``item_id`` and ``text``.
 
-    Returns the document's key, ``n_words``, ``n_hit``, the sorted ``item_ids`` as strings, ``spans``
+    Returns the document's key, ``n_words``, ``n_hit``, ``item_ids`` as sorted strings, ``spans``
     of hit words (``start`` from 0, ``end`` excluded) and ``contaminated``; no other column is kept.
 
     Texts of any length are scanned whole. Null and empty texts have no words, so they neither hit
@@ -45,7 +45,8 @@ def benchmark_overlap(
     hits = _window_hits(docs, windows, window_words).distinct()
 
     start, end, reached = F.col("start"), F.col("end"), F.col("reached")
-    earlier = Window.partitionBy(_KEY).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(_KEY).orderBy(start, end)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens = end.isNotNull() & (reached.isNull() | (start > reached))
     gathered = (
         hits.withColumn("reached", F.max(end).over(earlier))

@@ -42,7 +42,7 @@ _MATCH_FIELDS = {
 
 
 def bands_needed(similarity: float, miss_rate: float) -> int:
-    """How many bands make sets of this Jaccard similarity collide in all but ``miss_rate`` cases."""
+    """The bands with which sets of this Jaccard similarity collide in all but ``miss_rate``."""
     return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**BAND_ROWS)))
 
 
@@ -59,10 +59,14 @@ class _Match(NamedTuple):
 
 
 class _Bands:
-    """The MinHash bands of the pieces of at most ``stride`` shingles, and of more than half that."""
+    """The MinHash bands of the pieces of at most ``stride`` shingles, and over half that."""
 
     def __init__(
-        self, stride: int, pieces: list[tuple[int, np.ndarray]], containment: float, miss_rate: float
+        self,
+        stride: int,
+        pieces: list[tuple[int, np.ndarray]],
+        containment: float,
+        miss_rate: float,
     ) -> None:
         sizes = {len(set(shingles)) for _, shingles in pieces}
         needed = {size: _at_least(containment, size) for size in sizes}
@@ -129,7 +133,8 @@ class LicenseIndex:
                 for piece in np.array_split(shingles, math.ceil(len(shingles) / PIECE_SHINGLES)):
                     stride = 1 << (len(piece) - 1).bit_length()
                     by_stride.setdefault(stride, []).append((len(self.templates), piece))
-                self.templates.append((name, np.unique(shingles), math.ceil(STRETCH * len(shingles))))
+                reach = math.ceil(STRETCH * len(shingles))
+                self.templates.append((name, np.unique(shingles), reach))
         self.bands = [_Bands(*group, containment, miss_rate) for group in by_stride.items()]
 
     def scan(self, texts: Texts) -> pa.Array:
@@ -150,7 +155,7 @@ class LicenseIndex:
             found[text].append((match.license, start - origin, end - origin, match.containment))
         return pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
 
-    def _retrieve(self, shingles: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _retrieve(self, shingles: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
         """Each template that collides with any window, and the first shingles of those windows."""
         if not self.bands or not len(shingles):
             return
@@ -181,7 +186,8 @@ class LicenseIndex:
             stretch = places[first : limits[first]][::-1]
             earliest = dict(zip(shingles[stretch].tolist(), stretch.tolist()))
             if (shared := len(earliest)) >= needed:
-                yield _Match(shared / len(wanted), shared, stretch[-1], max(earliest.values()), name)
+                span = stretch[-1], max(earliest.values())
+                yield _Match(shared / len(wanted), shared, *span, name)
 
 
 def _best_without_overlap(matches: list[_Match], n_shingles: int) -> list[_Match]:
@@ -199,7 +205,7 @@ def _best_without_overlap(matches: list[_Match], n_shingles: int) -> list[_Match
 
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:
-    """Every row with its ``license_matches``, in text order, and their distinct sorted ``licenses``.
+    """Every row with its ``license_matches`` in text order, and their sorted ``licenses``.
 
     A match has its ``license``, its ``containment`` and code-point offsets (``start`` from 0,
     ``end`` excluded). ASCII case, punctuation and line breaks play no part. Of overlapping matches

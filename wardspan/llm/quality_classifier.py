@@ -40,7 +40,7 @@ class QualityModel:
         return [*self.convolution.parameters, *own]
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The chunks' hidden units, their means and maxima per text, and each text's probability."""
+        """The chunks' hidden units, their means and maxima per text, and each text's score."""
         units = np.maximum(features @ self.hidden + self.hidden_bias, 0)
         means = np.add.reduceat(units, offsets[:-1], dtype=float) / np.diff(offsets)[:, None]
         summary = np.hstack([means, np.maximum.reduceat(units, offsets[:-1])])

@@ -27,7 +27,7 @@ def assign_shards(
     """Every row with its ``shard``, and the directory of the shards.
 
     The directory has ``shard``, its ``hash_prefix`` and that one's length ``depth``, ``n_rows`` and
-    ``n_bytes``. A row's ``size`` is by default its text's length in UTF-8, and 0 where null. Ids may
+    ``n_bytes``. A row's ``size`` is by default its text's bytes in UTF-8, and 0 if null. Ids may
     be null, a shard may be exactly full, and an empty table has no shards.
 
     Only a single row over the limit exceeds it, in a shard of its own. Repeated rows stay together

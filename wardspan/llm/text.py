@@ -89,7 +89,9 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def map_texts(compute: Callable[[Texts], pa.Array], kind: str, data: Column | None = None) -> Column:
+def map_texts(
+    compute: Callable[[Texts], pa.Array], kind: str, data: Column | None = None
+) -> Column:
     """A column of type ``kind``, for which ``compute`` gives one value per text of a slice.
 
     The texts are the non-null bytes in ``data``, by default those of the column ``text``.
