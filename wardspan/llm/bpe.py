@@ -69,7 +69,8 @@ def encode(
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
     folded = _fold_merges(F.col("unmerged"), vocabulary.ranks)
     known = _known_words(rows, vocabulary, folded, common_words)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, known))
+    parts = dict(vocabulary.ranks), vocabulary.pattern, known
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _blocks(batches, *shared.value, block_bytes)
@@ -209,20 +210,24 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, known: pa.Table, block_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    ranks: Mapping[bytes, int],
+    pattern: str,
+    known: pa.Table,
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Split texts into words and gather them into one row for about every ``block_bytes``."""
     ids, words, size = [], [], 0
     for batch in batches:
         for rows, texts in slices(batch["text"]):
-            words.append(_split(texts, vocabulary.pattern))
+            words.append(_split(texts, pattern))
             ids += batch["doc_id"][rows].to_pylist()
             size += len(texts.data) + texts.offsets.nbytes
             if size >= block_bytes:
-                yield _block(ids, pa.concat_arrays(words), vocabulary.ranks, known)
+                yield _block(ids, pa.concat_arrays(words), ranks, known)
                 ids, words, size = [], [], 0
     if ids:
-        yield _block(ids, pa.concat_arrays(words), vocabulary.ranks, known)
+        yield _block(ids, pa.concat_arrays(words), ranks, known)
 
 
 def _block(
