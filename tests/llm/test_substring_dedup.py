@@ -72,5 +72,6 @@ def test_odd_rows(spark):
     assert sorted(found, key=repr) == sorted([*rows[:-2], (None, "own"), (None, None)], key=repr)
 
 
-def test_empty_table(spark):
+def test_tables_without_rows_or_words(spark):
+    assert remove_repeats(documents(spark, [(1, None)])).first().text is None
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -31,6 +31,7 @@ from wardspan.llm.text import (
 
 UNIT_BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\v\f\r]*\n"}
 _LAST_RANK = 2**63 - 1
+_UNITS_PER_TRANSFER = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,14 @@ def remove_repeats(
     order = F.coalesce((F.lit(0) if rank is None else rank).cast("long"), F.lit(_LAST_RANK))
 
     def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in slices(batch["text"]):
-                yield _units(batch[rows].drop_columns("text"), texts, rules)
+        for batch in filter(len, batches):
+            yield from _units(batch, rules)
 
     units = docs.select(order.alias("rank"), doc_id, variant, utf8().alias("text")).mapInArrow(
         to_units,
         "rank long, doc_id long, variant int, start int, size int, high long, low long, salt int",
     )
-    # Only the first of a digest in each slice of input competes; the others are spread by salt.
+    # Only the first of a digest in each batch of input competes; the others are spread by salt.
     competing = Window.partitionBy("high", "low", "salt").orderBy(
         "rank", F.asc_nulls_last("doc_id"), "variant", "start"
     )
@@ -128,30 +128,39 @@ def _unit_bounds(texts: Texts, words: Words, rules: RepeatRules) -> tuple[np.nda
     return starts, ends
 
 
-def _units(keys: pa.RecordBatch, texts: Texts, rules: RepeatRules) -> pa.RecordBatch:
-    """A row per unit. Its salt is 0 unless an earlier equal unit is among the same texts."""
+def _digests(first_row: int, texts: Texts, rules: RepeatRules) -> tuple[np.ndarray, ...]:
+    """Each unit's row, its first word within that row's text, its size, and its digest."""
     words = split_words(texts, LOWER_WORDS)
     starts, ends = _unit_bounds(texts, words, rules)
     hashes = memoryview(words.hashes)
     spans = zip(starts.tolist(), ends.tolist())
     digests = b"".join([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans])
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     owner = words.offsets.searchsorted(starts, side="right") - 1
-    start = starts - words.offsets[owner]
-
-    key_columns = [column.cast(pa.int64()).fill_null(_LAST_RANK) for column in keys.columns]
-    _, standing = np.unique(np.column_stack(key_columns), axis=0, return_inverse=True)
-    place = standing.ravel()[owner] << 32 | start
-    fixed = pa.Array.from_buffers(pa.binary(16), len(start), [None, pa.py_buffer(digests)])
-    group = fixed.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(start), _LAST_RANK)
-    np.minimum.at(earliest, group, place)
-    lots = scramble(scramble(key_columns[1].to_numpy().view(np.uint64))[owner] + place.view("u8"))
-    salt = np.where(place == earliest[group], 0, lots.astype(np.int32) | 1)
-
-    sizes = (ends - starts).astype(np.int32)
-    own = {"start": start.astype(np.int32), "size": sizes, "high": high, "low": low, "salt": salt}
-    return pa.record_batch(dict(zip(keys.column_names, keys.take(owner).columns)) | own)
+    places = np.int32([first_row + owner, starts - words.offsets[owner], ends - starts])
+    return *places, np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
+def _units(batch: pa.RecordBatch, rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """A row per unit. Its salt is 0 unless an earlier equal unit is in the same batch."""
+    parts = [_digests(rows.start, texts, rules) for rows, texts in slices(batch["text"])]
+    row, start, size, digests = map(np.concatenate, zip(*parts))
+    keys = batch.drop_columns("text")
+    ranks = np.column_stack([key.cast(pa.int64()).fill_null(_LAST_RANK) for key in keys.columns])
+    place = np.unique(ranks, axis=0, return_inverse=True)[1].ravel()[row] << 32 | start
+
+    order = np.argsort(digests[:, 0])
+    ordered = digests[order]
+    firsts = np.flatnonzero(np.diff(ordered, axis=0, prepend=~ordered[:1]).any(axis=1))
+    earliest = np.minimum.reduceat(place[order], firsts)
+    later = order[place[order] > np.repeat(earliest, np.diff(firsts, append=len(order)))]
+    salt = np.zeros(len(row), np.int32)
+    salt[later] = scramble((ranks[row[later], 1] + place[later]).view(np.uint64)).astype("i4") | 1
+
+    own = {"start": start, "size": size, "high": digests[:, 0], "low": digests[:, 1], "salt": salt}
+    for first in range(0, len(row), _UNITS_PER_TRANSFER):
+        part = slice(first, first + _UNITS_PER_TRANSFER)
+        columns = dict(zip(keys.column_names, keys.take(row[part]).columns))
+        yield pa.record_batch(columns | {name: values[part] for name, values in own.items()})
 
 
 def _passages(units: list[list[int]], rules: RepeatRules) -> list[tuple[int, int]]:
