@@ -52,7 +52,7 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "n_words", 0.03),
     Signal("capitals", "n_capitals", "word_chars", 0.05),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.1),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.15),
 )
 
 
