@@ -18,6 +18,7 @@ from tests.llm.support import (
 from wardspan.llm import voronoi
 from wardspan.llm.components import connected_components
 from wardspan.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from wardspan.operators import scans
 from wardspan.operators.frames import small_frame
 
 
@@ -71,8 +72,9 @@ def test_a_region_too_large_for_a_task_is_cut_and_tiled_without_loss(spark):
     near_copies = [(1000 + n, {*range(50), *range(-9 * n - n % 7, -9 * n)}) for n in range(150)]
     equally_far = [(2000 + n, {*range(100, 110), 10**7 + n // 2}) for n in range(120)]
     sets = drifting_sets(7, 300) + near_copies + equally_far
-    rows = [(0, doc_id, list(elements)) for doc_id, elements in sets]
-    region = small_frame(spark, rows, "region long, doc_id long, shingles array<long>")
+    rows = [(0, doc_id, True, list(elements)) for doc_id, elements in sets]
+    columns = "region long, doc_id long, host boolean, shingles array<long>"
+    region = small_frame(spark, rows, columns)
     links = voronoi.spanning_links(region, threshold, 40 * voronoi.LIGHTEST_SET).collect()
     assert brute_force.components(dict(sets), links) == brute_force.similar_groups(sets, threshold)
 
@@ -85,7 +87,8 @@ def test_components_of_a_path_a_hub_and_repeated_links(spark):
     assert sorted(map(tuple, found)) == sorted(expected.items())
 
 
-def test_groups_equal_brute_force_on_odd_rows(spark):
+def test_groups_equal_brute_force_on_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(scans, "CROWDED_ROWS", 7)
     passage, long_text = prose(50, 90), prose(51, 40_000)
     texts = [
         *ODD_TEXTS,
@@ -104,7 +107,7 @@ def test_groups_equal_brute_force_on_odd_rows(spark):
     ]
     rows = [*enumerate(texts), (20, texts[20]), (21, texts[22]), (None, texts[20]), (None, "alone")]
     sets = [(doc_id, brute_force.shingle_set(text, 3)) for doc_id, text in rows]
-    groups = brute_force.similar_groups([row for row in sets if row[0] is not None], Fraction(9, 10))
+    groups = brute_force.similar_groups(sets[:-2], Fraction(9, 10))
     found = similarity_groups(with_clashing_columns(documents(spark, rows)), 3, 0.9).collect()
     expected = [(doc_id, len(own), groups.get(doc_id)) for doc_id, own in sets]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)

@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardspan.llm.frames import with_group_totals
+from wardspan.llm.frames import with_group_min
 from wardspan.sources.scratch import materialize_and_count
 
 
@@ -17,13 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, other = F.col("doc_id"), F.col("linked_id")
     lowest = F.least("doc_id", "group_min")
-    both_ways = F.array(F.struct(node, other), F.struct(other.name("doc_id"), node.name("linked_id")))
+    back = F.struct(other.alias("doc_id"), node.alias("linked_id"))
+    both_ways = F.array(F.struct(node, other), back)
     for large_star in cycle([True, False]):
         neighbours = links.where(node != other).select(F.inline(both_ways)).distinct()
         # The graph is a forest of stars once every link ends at the lowest node around it.
         seen, unsettled = materialize_and_count(
-            with_group_totals(neighbours, ["doc_id"], "linked_id").drop("group_size"),
-            lowest != F.least(node, other),
+            with_group_min(neighbours, ["doc_id"], other, other), lowest != F.least(node, other)
         )
         if not unsettled:
             return seen.where(other == F.col("group_min")).select(node, lowest.name("component_id"))

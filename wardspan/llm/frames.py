@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardspan.operators import scans
 from wardspan.session import temporary_settings
 from wardspan.sources.scratch import materialize
 
@@ -70,18 +71,25 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> Data
     return salted.join(copies, [key, salt], "left").drop(salt)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add each group's ``group_size`` and its ``group_min`` of ``value``.
+def join_counts(rows: DataFrame, counts: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Inner-join ``rows`` to the stored ``count`` of their key, salting a key by that count."""
+    salts = F.ceil(F.col("count") / scans.CROWDED_ROWS)
+    crowded = counts.where(salts > 1).select(key, salts.alias("salts"))
+    salt = F.pmod(F.hash(spread), F.coalesce("salts", F.lit(1)))
+    salted = look_up(rows, crowded, key, spread).withColumn("salt", salt).drop("salts")
+    copies = counts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "salt"]).drop("salt")
 
-    Groups are salted by ``value``, so a task sees only the subtotals of a large one.
+
+def with_group_min(
+    rows: DataFrame, keys: Sequence[str], value: Column, spread: Column
+) -> DataFrame:
+    """Add ``group_min``, the lowest ``value`` among the rows with the same ``keys``.
+
+    Groups are salted by ``spread``, so a task sees only the partial minima of a large one.
     """
     cell = [*keys, "salt"]
-    salted = rows.withColumn("salt", F.pmod(F.hash(value), F.lit(SALTS)))
-    subtotals = salted.groupBy(cell).agg(F.count("*").alias("size"), F.min(value).alias("min"))
-    group = Window.partitionBy(*keys)
-    totals = subtotals.select(
-        *cell,
-        F.sum("size").over(group).alias("group_size"),
-        F.min("min").over(group).alias("group_min"),
-    )
-    return salted.join(totals, cell).drop("salt")
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    partial = salted.groupBy(cell).agg(F.min(value).alias("group_min"))
+    minima = partial.withColumn("group_min", F.min("group_min").over(Window.partitionBy(*keys)))
+    return salted.join(minima, cell).drop("salt")

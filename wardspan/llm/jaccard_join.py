@@ -5,8 +5,8 @@ filters therefore make the first regions, and the Voronoi join decides every lin
 
 1. A set can have only so many shingles that a similar set lacks. If more than that occur nowhere
    else, it is similar to nothing.
-2. Two similar sets share one of their rarest shingles, so sets that aren't connected by those
-   belong to different regions.
+2. Similar sets are of about one size and share one of their rarest shingles (Xiao et al., 2008),
+   so sets that aren't connected in that way belong to different regions.
 """
 
 from collections.abc import Callable
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from wardspan.llm.components import connected_components
 from wardspan.llm.frames import (
     document_key,
+    join_counts,
     join_findings,
     materialize_and_free,
-    with_group_totals,
+    with_group_min,
 )
 from wardspan.llm.text import (
     LOWER_WORDS,
@@ -39,6 +40,8 @@ from wardspan.llm.voronoi import REGION_CAPACITY, spanning_links
 # The first filter counts only shingles in a range of hashes, wide enough to hold this many times
 # what a set needs to prove itself alone. A narrower range is cheaper, but leaves more to the join.
 PROOF_MARGIN = 1.8
+# The least ratio between one class of set sizes and the next.
+SIZE_CLASS_RATIO = 1.01
 
 
 def similarity_groups(
@@ -65,14 +68,15 @@ def similarity_groups(
     others = materialize_and_free(_shingle_sets(others, shingle_words, lambda hashes: hashes))
 
     linkable = others.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    copies = with_group_totals(linkable.select("doc_id", "digest").distinct(), ["digest"], "doc_id")
+    doc_id = F.col("doc_id")
+    digests = linkable.select(doc_id, "digest").distinct()
+    copies = with_group_min(digests, ["digest"], doc_id, doc_id)
     sets = materialize_and_free(
         linkable.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
         )
     ).drop("digest")
-    regions = connected_components(_rare_shingle_links(sets, similarity))
-    members = sets.join(regions.withColumnRenamed("component_id", "region"), "doc_id")
+    members = sets.join(_first_regions(sets, similarity), "doc_id")
     links = spanning_links(members, similarity, region_capacity).unionByName(
         copies.select("doc_id", F.col("group_min").alias("linked_id"))
     )
@@ -141,15 +145,51 @@ def _provably_alone(docs: DataFrame, shingle_words: int, similarity: Fraction) -
     return counted.where(F.col("count") > _slack(F.col("n_shingles"), similarity)).select(holder)
 
 
-def _rare_shingle_links(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Link each set to the first holder of each of its rarest shingles, one more than its slack."""
+def _rarest_shared_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Of each set's rarest shingles, one more than its slack, those that another set has too.
+
+    ``place`` is the number of the set's shingles that come before one in the order of rarity.
+    """
     holder = ["doc_id", "variant", "size"]
     keyed = sets.withColumns({"variant": F.hash("shingles"), "size": F.size("shingles")})
     held = keyed.select(*holder, F.explode("shingles").alias("shingle"))
-    shared = with_group_totals(held, ["shingle"], "doc_id").where(F.col("group_size") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("group_size", "shingle", "group_min")))
-    ranked = shared.groupBy(holder).agg(rarest_first["group_min"].alias("first_holders"))
-    private = F.col("size") - F.size("first_holders")
-    wanted = F.greatest(_slack(F.col("size"), similarity) + 1 - private, F.lit(0)).cast("int")
-    partners = F.array_distinct(F.slice("first_holders", 1, wanted))
-    return materialize_and_free(ranked.select("doc_id", F.explode(partners).alias("linked_id")))
+    counts = materialize_and_free(held.groupBy("shingle").count().where(F.col("count") > 1))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    ranked = (
+        join_counts(held, counts, "shingle", F.col("doc_id"))
+        .repartition(*holder)
+        .groupBy(holder)
+        .agg(rarest_first.alias("shared"), (F.col("size") - F.count("*")).alias("private"))
+    )
+    wanted = F.greatest(_slack(F.col("size"), similarity) + 1 - F.col("private"), F.lit(0))
+    rarest = F.posexplode(F.slice("shared", 1, wanted.cast("int"))).alias("place", "shingle")
+    listed = ranked.select("doc_id", "size", "private", rarest)
+    placed = listed.withColumn("place", F.col("private") + F.col("place")).drop("private")
+    return materialize_and_free(placed)
+
+
+def _first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``region`` of every id that may have a link, and whether it is a ``host`` there.
+
+    The smaller set of a similar pair can lack only about half its slack, so it has their rarest
+    common shingle early. Sets that have any shared shingle that early are the hosts.
+    """
+    doc_id, size = F.col("doc_id"), F.col("size")
+    own_class, lowest_class = (
+        F.floor(F.log(float(max(1 / similarity, SIZE_CLASS_RATIO)), bound))
+        for bound in (size, size - _slack(size, similarity))
+    )
+    offers = _rarest_shared_shingles(sets, similarity).withColumns(
+        {
+            "host": F.col("place") <= _slack(size, 2 * similarity / (1 + similarity)),
+            "size_class": F.explode(F.sequence(lowest_class, own_class)),
+        }
+    )
+    hosting = F.when(F.col("host") & (F.col("size_class") == own_class), doc_id)
+    links = materialize_and_free(
+        with_group_min(offers, ["shingle", "size_class"], hosting, doc_id)
+        .groupBy(doc_id, F.col("group_min").alias("linked_id"))
+        .agg(F.bool_or("host").alias("host"))
+    )
+    regions = connected_components(links).withColumnRenamed("component_id", "region")
+    return regions.join(links.groupBy(doc_id).agg(F.bool_or("host").alias("host")), "doc_id")

@@ -25,7 +25,7 @@ from wardspan.sources.scratch import materialize, materialize_and_count
 
 PIVOTS = 8
 # A task joins regions of about this many shingles. A set counts as at least LIGHTEST_SET of them.
-REGION_CAPACITY = 1 << 21
+REGION_CAPACITY = 1 << 20
 LIGHTEST_SET = 512
 # A cut is worth making if it leaves at most this share of the work.
 USEFUL_CUT = 0.75
@@ -37,15 +37,11 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs of ``doc_id`` and ``linked_id`` that connect just what the similar pairs connect.
 
-    ``sets`` has ``region``, ``doc_id`` and ``shingles``, a non-empty array of distinct longs.
-    Sets of different regions are never compared.
+    ``sets`` has ``region``, ``doc_id``, ``host`` and ``shingles``, a non-empty array of distinct
+    longs. Every similar pair must lie within one region and include a host.
     """
     members = sets.withColumns(
-        {
-            "host": F.lit(True),
-            "linked_id": F.lit(None).cast("long"),
-            "parent_hosts": F.lit(float("inf")),
-        }
+        {"linked_id": F.lit(None).cast("long"), "parent_hosts": F.lit(float("inf"))}
     )
     links, finished = [], []
     for depth in count():
