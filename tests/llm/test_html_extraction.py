@@ -29,6 +29,8 @@ LAYOUTS = {
     "one form": f"<form><div>{MENU}</div><div>{STORY}</div><footer>{ASIDE}</footer></form>",
     "flat": f'{MENU}{STORY}<div><a href="/a">Imprint</a> | <a href="/b">Privacy</a></div>',
     "bare": STORY,
+    "misleading name": f'<article class="has-comments">{STORY}</article><div class="comments">'
+    + f"<p>{FIRST}" * 9,
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article><form><p>{ASIDE}<input></form>",
     "article header": f"{MENU}<article><header><h1>The headline</h1><p>By someone</header><section>"
     f"<p>{FIRST}<p>Yes.<p>{SECOND}</section><section><h2>Later</h2><p>{THIRD}</section></article>"

@@ -188,7 +188,7 @@ def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
 
 
 def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Pass ``furniture`` down, except from a wrapper of the headline and most of the page."""
+    """Pass ``furniture`` down, except from what wraps both the headline and its article."""
     for block in blocks:
         block.element.has_headline |= block.element.tag == "h1"
         block.element.linked_words += block.words - block.plain_words
@@ -201,7 +201,8 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.has_headline |= element.has_headline or element.tag == "main"
     for element in inner:
         parent = element.parent
-        wrapper = element.has_headline and 2 * element.plain_words > root.plain_words
+        dominant = element.tag == "article" or 2 * element.plain_words > root.plain_words
+        wrapper = element.has_headline and dominant
         element.furniture = parent.furniture or (element.furniture and not wrapper)
         # Of an article's own header, the headline belongs to the article.
         if element.tag == "h1" and parent.is_header and parent.markup:
