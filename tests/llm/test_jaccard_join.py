@@ -118,8 +118,9 @@ def test_groups_equal_brute_force_on_odd_rows(spark, monkeypatch):
 def test_the_lowest_id_of_each_group_stays(spark):
     text = prose(1, 300)
     rows = [(5, text), (2, edited(text, 2, 0)), (9, text.upper()), (3, None), (4, None), (7, "x")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
-    assert sorted(row.doc_id for row in collect_untouched(kept)) == [2, 3, 4, 7]
+    rows += [*rows[:2], (None, text), (None, text)]
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).orderBy("doc_id")
+    assert [row.doc_id for row in collect_untouched(kept)] == [None, 2, 3, 4, 7]
 
 
 def test_empty_table(spark):

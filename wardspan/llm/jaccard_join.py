@@ -36,6 +36,7 @@ from wardspan.llm.text import (
     split_words,
 )
 from wardspan.llm.voronoi import REGION_CAPACITY, spanning_links
+from wardspan.sources.scratch import materialize_and_count
 
 # The first filter counts only shingles in a range of hashes, wide enough to hold this many times
 # what a set needs to prove itself alone. A narrower range is cheaper, but leaves more to the join.
@@ -88,10 +89,21 @@ def similarity_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The rows whose id is the lowest of its group or is null, with all their columns."""
-    groups = similarity_groups(docs, shingle_words, threshold)
-    later = groups.where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    """The rows whose id is the lowest of its group or is null, with all their columns.
+
+    Of rows that agree in both id and text, just one stays.
+    """
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
+    counted = similarity_groups(docs, shingle_words, threshold).groupBy("doc_id", is_first).count()
+    flagged, repeats = materialize_and_count(
+        counted.where("NOT is_first OR count > 1"), F.col("is_first")
+    )
+    same = docs["doc_id"].eqNullSafe(flagged["doc_id"])
+    kept = docs.join(flagged.hint("merge"), same, "left_anti")
+    if not repeats:
+        return kept
+    repeated = docs.join(flagged.where("is_first"), same, "left_semi")
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _slack(size: Column, similarity: Fraction) -> Column:
