@@ -30,7 +30,7 @@ BLOCK_BYTES = 8 << 20
 # The common words are sought in about so many texts, and bounded in number and length. This only
 # saves work: a word gets the same ids whether or not it is among them.
 SAMPLED_TEXTS = 40_000
-MOST_COMMON_WORDS = 1_000_000
+MOST_COMMON_WORDS = 400_000
 LONGEST_COMMON_WORD = 24
 # The fold takes quadratic time in a word's length, so longer words are merged with a heap.
 LONGEST_FOLDED_WORD = 256
