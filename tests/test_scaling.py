@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_as_defined, at
 from wardspan import ClinicalTables
 from wardspan.cohort.assembly import merged_cohort
-from wardspan.operators import intervals, scans
+from wardspan.operators import intervals
 from wardspan.operators.frames import small_frame
 from wardspan.reports.diagnostics import chart_review_sample, earliest_icu_chains
 from wardspan.session import temporary_settings
@@ -92,7 +92,7 @@ def test_a_flood_of_copies_is_split_over_tasks_and_counted_whole(spark):
 
 
 def test_crowded_patients_get_shorter_blocks_and_the_same_counts(spark, monkeypatch, source, sql):
-    monkeypatch.setattr(scans, "CROWDED_ROWS", 3)
+    monkeypatch.setattr("wardspan.operators.scans.CROWDED_ROWS", 3)
     stays = [(n, person, at(n), at(n + 1)) for n in range(0, 700, 100) for person in (1, 2 + n)]
     blocks = intervals.Segments(small_frame(spark, stays, WINDOWS)).blocks()
     assert blocks.where("person_id = 1").distinct().count() >= 7

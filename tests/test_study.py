@@ -107,8 +107,9 @@ def test_a_cohort_of_an_earlier_chain_table_is_refused(spark, ward_source, tmp_p
 
 def test_later_steps_take_a_chain_file_that_the_caller_names(spark, ward_source, tmp_path):
     chains, out = tmp_path / "chains.csv", str(tmp_path / "out")
-    rows = connect(ward_source).sql(definition("chain_markers")).df().assign(note="extra")
-    rows[rows.columns[::-1]].to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    rearranged = rows[rows.columns[::-1]].assign(note="extra")
+    rearranged.to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
     options = ["--chains", str(chains), "--output", out]
     assert main(["step", "site_summary", *options]) == 0
     assert main(["publish", "--namespace", "named", *options]) == 0

@@ -197,12 +197,13 @@ def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
     """Check ``rows`` and keep exactly the declared columns, in their declared order and types.
 
     Times with a zone are taken in UTC. If the rows are read under ``marking_absence``, the task
-    that opens a file without one of the columns fails the job, so every file is checked at no cost.
+    that opens a file without one of the columns fails the job, so no extra pass checks the files.
     """
     stored = check_columns(rows.schema, columns, table)
     for field in rows.schema:
         if field.name in columns and _MARK in field.metadata:
-            absent = F.col(field.name) == F.expr(field.metadata[_MARK])
+            # A plain comparison would be optimized away under a filter for one value of the column.
+            absent = F.expr(f"array_contains(array({field.metadata[_MARK]}), {field.name})")
             complaint = f"Table {table} has no column {field.name} in one of its files"
             rows = rows.where(F.when(absent, F.raise_error(F.lit(complaint))).otherwise(True))
 
