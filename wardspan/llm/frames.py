@@ -11,8 +11,6 @@ from wardspan.sources.scratch import materialize
 
 # A table of narrow rows is broadcast only once it has been counted and has at most this many.
 BROADCAST_ROWS = 500_000
-# The rows of one key are spread over up to this many tasks.
-SALTS = 4096
 
 
 def document_key() -> list[Column]:
@@ -58,6 +56,12 @@ def materialize_and_free(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def _salt(rows: DataFrame, spread: Column) -> Column:
+    """A number that can spread one key over all the tasks of a shuffle."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(spread), F.lit(tasks)).cast("int")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
     """Left-join a stored ``table`` that has one row per ``key``, however many rows share a key.
 
@@ -66,7 +70,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> Data
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
     salt = spare_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.hash(spread), F.lit(SALTS)))
+    salted = rows.withColumn(salt, _salt(rows, spread))
     copies = salted.select(key, salt).distinct().join(table, key)
     return salted.join(copies, [key, salt], "left").drop(salt)
 
@@ -89,7 +93,7 @@ def with_group_min(
     Groups are salted by ``spread``, so a task sees only the partial minima of a large one.
     """
     cell = [*keys, "salt"]
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    salted = rows.withColumn("salt", _salt(rows, spread))
     partial = salted.groupBy(cell).agg(F.min(value).alias("group_min"))
     minima = partial.withColumn("group_min", F.min("group_min").over(Window.partitionBy(*keys)))
     return salted.join(minima, cell).drop("salt")

@@ -65,7 +65,8 @@ def similarity_groups(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     alone = materialize_and_free(_provably_alone(docs, shingle_words, similarity))
-    others, _ = join_findings(docs.select("doc_id", "text"), alone, "left_anti")
+    # Tables with a row for a good share of all documents are never broadcast, at any size.
+    others, _ = join_findings(docs.select("doc_id", "text"), alone.hint("merge"), "left_anti")
     others = materialize_and_free(_shingle_sets(others, shingle_words, lambda hashes: hashes))
 
     linkable = others.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
@@ -77,7 +78,7 @@ def similarity_groups(
             F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
         )
     ).drop("digest")
-    members = sets.join(_first_regions(sets, similarity), "doc_id")
+    members = sets.join(_first_regions(sets, similarity).hint("merge"), "doc_id")
     links = spanning_links(members, similarity, region_capacity).unionByName(
         copies.select("doc_id", F.col("group_min").alias("linked_id"))
     )
