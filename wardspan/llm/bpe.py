@@ -109,11 +109,12 @@ def _literal(value: list, kind: str) -> Column:
 def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     """Merge every word of an array, given as the tokens of its bytes, as far as the ranks allow.
 
-    A word is held as cells. A cell has a token in its low bits and above them the rank of that
-    token joined to the next, so the lowest cell is the next merge.
+    A word is held as cells. From its high bits down, a cell has the rank of its token joined to the
+    next, the token's offset in the word, and the token. So the lowest cell is the next merge.
     """
     bits = (max(ranks.values()) + 1).bit_length()
-    nothing = (1 << bits) - 1
+    rank_shift = bits + (LONGEST_FOLDED_WORD + 1).bit_length()
+    nothing, offset_mask = (1 << bits) - 1, (1 << rank_shift) - (1 << bits)
     merges = {
         ranks[token[:cut]] << bits | ranks[token[cut:]]: rank
         for token, rank in ranks.items()
@@ -123,38 +124,46 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     # Spark searches a map from end to end, so the rank map is dealt into many small ones.
     buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // 3 | 1)]
     for pair, rank in merges.items():
-        buckets[pair % len(buckets)][pair] = rank << bits
+        buckets[pair % len(buckets)][pair] = rank << rank_shift
     rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
-    no_merge = F.lit(nothing << bits).cast("long")
+    no_merge = F.lit(nothing << rank_shift).cast("long")
     border = F.array(F.lit(nothing).cast("long"))
 
     def token_of(cell: Column) -> Column:
         return cell.bitwiseAND(nothing)
 
+    def offset_of(cell: Column) -> Column:
+        return cell.bitwiseAND(offset_mask)
+
     def fold_all(table: Column) -> Column:
-        def cell(token: Column, following: Column) -> Column:
+        def cell(offset: Column, token: Column, following: Column) -> Column:
             pair = F.shiftleft(token, bits).bitwiseOR(following)
             rank = table[(pair % len(buckets)).cast("int")][pair]
-            return F.coalesce(rank, no_merge).bitwiseOR(token)
-
-        def merge_at(cells: Column, merged: Column, place: Column) -> Column:
-            before, after = token_of(cells[place - 2]), token_of(cells[place + 1])
-            return F.concat(
-                F.slice(cells, 1, place - 2),
-                F.array(cell(before, merged), cell(merged, after)),
-                F.slice(cells, place + 2, LONGEST_FOLDED_WORD),
+            return F.coalesce(rank, no_merge).bitwiseOR(offset).bitwiseOR(token)
+
+        def merge(cells: Column, lowest: Column, place: Column) -> Column:
+            merged, before = F.shiftright(lowest, rank_shift), F.element_at(cells, place)
+            changed = F.array(
+                cell(offset_of(before), token_of(before), merged),
+                cell(offset_of(lowest), merged, token_of(cells[place + 2])),
             )
+            rest = F.slice(cells, place + 3, LONGEST_FOLDED_WORD)
+            return F.concat(F.slice(cells, 1, place - 1), changed, rest)
 
         def merge_lowest(cells: Column, _: Column) -> Column:
-            def merge(lowest: Column) -> Column:
-                place = F.array_position(cells, lowest).cast("int")
-                shorter = let(place, lambda at: merge_at(cells, F.shiftright(lowest, bits), at))
+            def step(lowest: Column) -> Column:
+                # Within a lambda, counting the cells before it is far faster than array_position.
+                place = F.size(F.filter(cells, lambda other: offset_of(other) < offset_of(lowest)))
+                shorter = let(place, lambda at: merge(cells, lowest, at))
                 return F.when(lowest < no_merge, shorter).otherwise(cells)
 
-            return let(F.array_min(cells), merge)
+            return let(F.array_min(cells), step)
 
         def first_cells(tokens: Column) -> Column:
-            return F.transform(tokens, lambda token, at: cell(token, F.get(tokens, at + 1)))
+            def first_cell(token: Column, at: Column) -> Column:
+                return cell(F.shiftleft(at.cast("long"), bits), token, F.get(tokens, at + 1))
+
+            return F.transform(tokens, first_cell)
 
         def tokens_of(cells: Column) -> Column:
             return F.transform(F.slice(cells, 2, F.size(cells) - 2), token_of).cast("array<int>")
