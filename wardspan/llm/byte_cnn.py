@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardspan.llm.text import Texts, expand_ranges, map_texts, offsets_of, owners
 
 # Windows are convolved in batches of about this many bytes, whose responses stay in the CPU cache.
-BATCH_BYTES = 2048
+BATCH_BYTES = 4096
 MOST_LABELS = 1000
 _LOTS = 1 << 40
 
@@ -100,8 +100,7 @@ class Convolution:
             batch = windows[first : first + step]
             embedded = self.embedding.take(batch, axis=0).reshape(len(batch), -1)
             patches = sliding_window_view(embedded, len(self.kernel), axis=1)[:, ::dimensions]
-            rows = np.ascontiguousarray(patches.swapaxes(0, 1)).reshape(-1, len(self.kernel))
-            yield (rows @ self.kernel).reshape(-1, len(batch), len(self.bias))
+            yield patches.swapaxes(0, 1) @ self.kernel
 
 
 class Adam:
