@@ -15,7 +15,12 @@ from tests.llm.support import (
 )
 from wardspan.llm.byte_cnn import Convolution, cut_windows, sample_training_set
 from wardspan.llm.language_id import LanguageModel, identify_language, train_language_model
-from wardspan.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from wardspan.llm.quality_classifier import (
+    QualityModel,
+    mark_echoes,
+    score_quality,
+    train_quality_model,
+)
 from wardspan.operators.frames import small_frame
 
 
@@ -46,6 +51,12 @@ def test_windows_cover_every_byte_and_none_of_the_next_text():
     assert list(map(bytes, data)) == [bytes(6), b"abc\0\0\0", b"abcdef", b"efghij", b"ghij\0\0"]
 
 
+def test_only_stutters_are_marked_as_echoes():
+    texts = b"so so so so so, and so on and on.", b"no run of eight bytes comes twice"
+    marked = mark_echoes(np.array([list(text) for text in texts], np.uint8))
+    assert list(map(bytes, marked)) == [b"so so so s\xff\xff\xff\xff, and so on and on.", texts[1]]
+
+
 def test_convolution_equals_its_definition():
     random = np.random.default_rng(1)
     layer = Convolution((1, 3), 1, 4, random)

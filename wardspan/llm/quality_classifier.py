@@ -15,6 +15,23 @@ CHUNK_BYTES = 256
 OVERLAP = 16
 HIDDEN_UNITS = 16
 TEXTS_PER_LABEL_IN_BATCH = 10
+ECHO_REACH = 24
+# A byte that UTF-8 never uses.
+_ECHO = 0xFF
+
+
+def mark_echoes(chunks: np.ndarray) -> np.ndarray:
+    """Replace each byte that ends a run of eight which also ended at most ``ECHO_REACH`` before.
+
+    A filter can't compare bytes with each other, so it would have to learn every stutter by heart.
+    """
+    echoed = np.zeros(chunks.shape, bool)
+    for lag in range(1, ECHO_REACH + 1):
+        same = chunks[:, lag:] == chunks[:, :-lag]
+        for step in (1, 2, 4):
+            same = same[:, step:] & same[:, :-step]
+        echoed[:, -same.shape[1] :] |= same
+    return np.where(echoed, _ECHO, chunks)
 
 
 class QualityModel:
@@ -26,6 +43,8 @@ class QualityModel:
 
     def __init__(self, per_width: int, random: np.random.Generator) -> None:
         self.convolution = Convolution(FILTER_WIDTHS, per_width, 8, random)
+        # Max pooling passes gradients only to what stands out, so the echo starts out loud.
+        self.convolution.embedding[_ECHO] *= 4
         filters = len(self.convolution.bias)
         self.hidden = random.standard_normal((filters, HIDDEN_UNITS), np.float32) / filters**0.5
         self.hidden -= self.hidden.mean(axis=0)
@@ -69,7 +88,7 @@ class QualityModel:
     def predict(self, texts: Texts) -> pa.Array:
         """Each text's probability of being good."""
         chunks, offsets = cut_windows(texts, CHUNK_BYTES, OVERLAP)
-        return pa.array(self.forward(self.convolution.features(chunks), offsets)[-1])
+        return pa.array(self.forward(self.convolution.features(mark_echoes(chunks)), offsets)[-1])
 
 
 def train_quality_model(
@@ -96,7 +115,7 @@ def train_quality_model(
         for _ in range(steps):
             pools = (sample.texts[label] for label in targets)
             texts = [pool[random.integers(len(pool))] for pool in pools]
-            chunks = Windows(np.concatenate(texts), offsets_of([len(text) for text in texts]))
+            chunks = Windows(mark_echoes(np.concatenate(texts)), offsets_of([*map(len, texts)]))
             optimiser.step(model.gradients(chunks, targets))
     # Batches hold as many bad texts as good ones; this brings back the real odds.
     model.bias += math.log((sample.counts.get(1, 0) + 1) / (sample.counts.get(0, 0) + 1))
