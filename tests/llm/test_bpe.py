@@ -7,8 +7,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, texts_of, with_clashing_columns
 from wardspan.llm import bpe, queries
+from wardspan.llm.bpe_words import SPLIT_PATTERN, split_by_pattern
 
 SINGLE_BYTES = {bytes([code]): code for code in range(256)}
 
@@ -44,6 +45,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_the_fast_split_equals_matching_the_pattern():
+    chance = random.Random(2)
+    signs = [*"  ''stmdA1½.\n\t\x00\x1c\x85\xa0\u3000é漢🙂𝒜\u0301", "ll", "re", "ve"]
+    texts = ["".join(chance.choices(signs, k=chance.randrange(12))) for _ in range(30_000)]
+    for batch in (texts_of(*texts), texts_of(""), texts_of("x")):
+        matched = split_by_pattern(batch, f"(?:{SPLIT_PATTERN})")
+        assert split_by_pattern(batch, SPLIT_PATTERN).equals(matched)
+
+
 def test_ties_merge_leftmost_and_a_whole_token_needs_no_merges(spark):
     small = bpe.Vocabulary(SINGLE_BYTES | {b"aab": 256, b"aa": 257, b"xyz": 258})
     docs = documents(spark, enumerate(["aaa", "aaab", "aabaab", "xyz", "xyzx"]))

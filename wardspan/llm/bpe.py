@@ -17,15 +17,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardspan.llm.bpe_words import SPLIT_PATTERN, split_by_pattern
 from wardspan.llm.frames import let
 from wardspan.llm.text import Texts, lists_of, map_texts, pack_texts, slices, utf8
 
-# The split pattern of the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
 # The common words are sought in about so many texts, and bounded in number and length. This only
 # saves work: a word gets the same ids whether or not it is among them.
@@ -177,13 +175,6 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     return let(rank_map, fold_all)
 
 
-def _split(texts: Texts, pattern: str) -> pa.ListArray:
-    """Each text's words in UTF-8."""
-    find_words = regex.compile(pattern).findall
-    words = [find_words(text.decode(errors="replace"), concurrent=False) for text in texts.each()]
-    return pa.array(words, pa.list_(pa.binary()))
-
-
 def _byte_tokens(words: Texts, ranks: Mapping[bytes, int]) -> pa.ListArray:
     """Each word as one token per byte."""
     tokens = np.array([ranks[bytes([code])] for code in range(256)], np.int32)
@@ -198,7 +189,7 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in slices(batch["text"]):
-                yield pa.record_batch({"word": _split(texts, pattern).flatten().unique()})
+                yield pa.record_batch({"word": split_by_pattern(texts, pattern).flatten().unique()})
 
     as_bytes = map_texts(partial(_byte_tokens, ranks=single_bytes), "array<int>", F.col("word"))
     common = (
@@ -229,7 +220,7 @@ def _blocks(
     ids, words, size = [], [], 0
     for batch in batches:
         for rows, texts in slices(batch["text"]):
-            words.append(_split(texts, pattern))
+            words.append(split_by_pattern(texts, pattern))
             ids += batch["doc_id"][rows].to_pylist()
             size += len(texts.data) + texts.offsets.nbytes
             if size >= block_bytes:
