@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.llm.bpe_words import SPLIT_PATTERN, split_by_pattern
-from wardspan.llm.frames import let
+from wardspan.llm.frames import let, materialize_and_free
 from wardspan.llm.text import Texts, lists_of, map_texts, pack_texts, slices, utf8
 
 BLOCK_BYTES = 8 << 20
@@ -113,16 +113,13 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     bits = (max(ranks.values()) + 1).bit_length()
     rank_shift = bits + (LONGEST_FOLDED_WORD + 1).bit_length()
     nothing, offset_mask = (1 << bits) - 1, (1 << rank_shift) - (1 << bits)
-    merges = {
-        ranks[token[:cut]] << bits | ranks[token[cut:]]: rank
-        for token, rank in ranks.items()
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    }
+    # Wherever a token forms, it forms from the two pieces that its own bytes merge into last.
+    halves = ((_merge_by_heap(token, ranks, fewest=2), rank) for token, rank in ranks.items())
+    merges = {pair[0] << bits | pair[1]: rank for pair, rank in halves if len(pair) == 2}
     # Spark searches a map from end to end, so the rank map is dealt into many small ones.
     buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // 3 | 1)]
     for pair, rank in merges.items():
-        buckets[pair % len(buckets)][pair] = rank << rank_shift
+        buckets[pair % len(buckets)][pair] = rank
     rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
     no_merge = F.lit(nothing << rank_shift).cast("long")
     border = F.array(F.lit(nothing).cast("long"))
@@ -137,7 +134,8 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
         def cell(offset: Column, token: Column, following: Column) -> Column:
             pair = F.shiftleft(token, bits).bitwiseOR(following)
             rank = table[(pair % len(buckets)).cast("int")][pair]
-            return F.coalesce(rank, no_merge).bitwiseOR(offset).bitwiseOR(token)
+            high_bits = F.coalesce(F.shiftleft(rank, rank_shift), no_merge)
+            return high_bits.bitwiseOR(offset).bitwiseOR(token)
 
         def merge(cells: Column, lowest: Column, place: Column) -> Column:
             merged, before = F.shiftright(lowest, rank_shift), F.element_at(cells, place)
@@ -192,7 +190,8 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
                 yield pa.record_batch({"word": split_by_pattern(texts, pattern).flatten().unique()})
 
     as_bytes = map_texts(partial(_byte_tokens, ranks=single_bytes), "array<int>", F.col("word"))
-    common = (
+    # Spark describes a plan anew after each shuffle, so the large literal gets a plan without any.
+    words = materialize_and_free(
         rows.sample(min(SAMPLED_TEXTS / max(rows.count(), 1), 1.0), seed=0)
         .mapInArrow(distinct_words, "word binary")
         .where(F.length("word") <= LONGEST_COMMON_WORD)
@@ -201,9 +200,8 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
         .orderBy(F.desc("count"))
         .limit(most)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("unmerged", F.array(as_bytes))
-        .select("word", folded[0].alias("ids"))
     )
+    common = words.withColumn("unmerged", F.array(as_bytes)).select("word", folded[0].alias("ids"))
     schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
     tokens = pa.table([list(vocabulary.ranks), list(zip(vocabulary.ranks.values()))], schema=schema)
     return pa.concat_tables([tokens, common.toArrow().cast(schema)]).combine_chunks()
@@ -244,7 +242,7 @@ def _block(
     places[np.concatenate([found, long, rest])] = np.arange(len(distinct))
 
     looked_up = known["ids"].take(entries.drop_null()).combine_chunks()
-    by_heap = [_merge_long_word(word, ranks) for word in distinct.take(long).to_pylist()]
+    by_heap = [_merge_by_heap(word, ranks) for word in distinct.take(long).to_pylist()]
     texts = pa.array(ids, pa.int64()), lists_of(words.offsets, places[coded.indices.to_numpy()])
     columns = {
         "merged": pa.concat_arrays([looked_up, pa.array(by_heap, looked_up.type)]),
@@ -254,8 +252,8 @@ def _block(
     return pa.record_batch({name: lists_of([0, len(own)], own) for name, own in columns.items()})
 
 
-def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The same merges in the same order as the fold, in n log n time."""
+def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int], fewest: int = 1) -> list[int]:
+    """The same merges in the same order as the fold, in n log n time, down to ``fewest`` tokens."""
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     waiting: list[tuple[int, int, int, int]] = []
@@ -268,7 +266,7 @@ def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
     for cut in range(len(word)):
         offer(cut)
-    while waiting:
+    while waiting and len(end_of) > fewest:
         _, start, cut, end = heapq.heappop(waiting)
         if end_of.get(start) == cut and end_of.get(cut) == end:
             del end_of[cut], start_of[cut]
