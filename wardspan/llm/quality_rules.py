@@ -28,7 +28,10 @@ from wardspan.sources.scratch import materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FURTHER_COUNTS = ("n_lines", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
-SKETCH_ACCURACY = 1000
+# The size of a KLL sketch, which puts a quantile's rank within about 0.3%.
+SKETCH_SIZE = 1024
+# The sketches of a source are first merged in this many lanes, and only then into one.
+MERGE_LANES = 256
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -89,26 +92,35 @@ def fit_limits(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFra
     """A stored table of each ``group`` and its ``limits``, a low and a high one per signal.
 
     All documents that pass the base rule count. Every task sketches its own rows, so only sketches
-    are shuffled, however large a source is.
+    are shuffled, however large a source is. They are randomised, so limits vary a little by run.
     """
-    sketched = (
+    sketches = (
         measure(docs.select("text", "lang", "source"), rules)
         .where(~F.col("base_failed"))
-        .withColumn("group", F.explode(F.array(*_groups())))
-        .groupBy("group")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("lang", "source", "lane")
         .agg(
             F.count("*").alias("n_docs"),
             *(
-                F.percentile_approx(signal.value(), [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(
-                    signal.name
-                )
+                F.kll_sketch_agg_double(signal.value(), SKETCH_SIZE).alias(signal.name)
                 for signal in rules.signals
             ),
         )
     )
+    sketched = (
+        sketches.withColumn("group", F.explode(F.array(*_groups())))
+        .groupBy("group")
+        .agg(
+            F.sum("n_docs").alias("n_docs"),
+            *(F.kll_merge_agg_double(signal.name).alias(signal.name) for signal in rules.signals),
+        )
+    )
 
     def fences(signal: Signal) -> Column:
-        lower, median, upper = (F.col(signal.name)[place] for place in range(3))
+        sketch = F.when(F.kll_sketch_get_n_double(signal.name) > 0, F.col(signal.name))
+        lower, median, upper = (
+            F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5, 0.75)
+        )
         # Junk that fills a quarter of a group would drag a quartile along, so each is held near
         # the median by the distance of the other.
         most = 2 * F.least(median - lower, upper - median) + signal.least_spread
