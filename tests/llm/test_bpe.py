@@ -66,6 +66,11 @@ def test_ties_merge_leftmost_and_a_whole_token_needs_no_merges(spark):
     }
 
 
+def test_the_description_of_the_plan_leaves_out_most_of_the_ranks(spark, vocabulary, capsys):
+    bpe.encode(documents(spark, [(1, "some words")]), vocabulary).explain("formatted")
+    assert len(capsys.readouterr().out) < 2 * len(vocabulary.ranks)
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     small = bpe.Vocabulary(SINGLE_BYTES)
     arrays = F.lit([104, -1, 9999, None, 255]), F.lit(None).cast("array<int>")

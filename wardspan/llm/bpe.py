@@ -11,7 +11,6 @@ import heapq
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.llm.bpe_words import SPLIT_PATTERN, split_by_pattern
-from wardspan.llm.frames import let, materialize_and_free
-from wardspan.llm.text import Texts, lists_of, map_texts, pack_texts, slices, utf8
+from wardspan.llm.frames import let
+from wardspan.llm.text import Texts, lists_of, pack_texts, slices, utf8
 
 BLOCK_BYTES = 8 << 20
 # The common words are sought in about so many texts, and bounded in number and length. This only
@@ -32,6 +31,8 @@ MOST_COMMON_WORDS = 400_000
 LONGEST_COMMON_WORD = 24
 # The fold takes quadratic time in a word's length, so longer words are merged with a heap.
 LONGEST_FOLDED_WORD = 256
+# The rank map is written into the plan as strings of this many characters.
+LITERAL_CHARS = 2048
 
 
 @dataclass(frozen=True)
@@ -95,13 +96,25 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     for token, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(token).decode()
     # Spark's strings hold any bytes unchanged, and only strings can be joined in linear time.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
+    table = F.from_json(F.lit(_json(pieces)), "array<binary>").cast("array<string>")
     return F.array_join(F.transform(token_ids, lambda rank: F.get(table, rank)), "").cast("binary")
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant, sent as one string that Catalyst parses once while planning."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def _json(value: list) -> str:
+    return json.dumps(value, separators=(",", ":"))
+
+
+def _literal_maps(maps: list[dict[int, int]]) -> Column:
+    """A large constant that tasks parse anew for each row, so it suits only rows of many words.
+
+    Catalyst would expand a plain literal while planning and print it whole in every description of
+    the plan, which the application retains. It leaves a lambda to the tasks, and prints only the
+    first few arguments of a function.
+    """
+    text = _json(maps)
+    parts = [F.lit(text[at : at + LITERAL_CHARS]) for at in range(0, len(text), LITERAL_CHARS)]
+    joined = let(F.lit(""), lambda separator: F.call_function("concat_ws", separator, *parts))
+    return F.from_json(joined, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
 def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -120,7 +133,6 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // 3 | 1)]
     for pair, rank in merges.items():
         buckets[pair % len(buckets)][pair] = rank
-    rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
     no_merge = F.lit(nothing << rank_shift).cast("long")
     border = F.array(F.lit(nothing).cast("long"))
 
@@ -170,7 +182,7 @@ def _fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
         return F.transform(words, fold)
 
-    return let(rank_map, fold_all)
+    return let(_literal_maps(buckets), fold_all)
 
 
 def _byte_tokens(words: Texts, ranks: Mapping[bytes, int]) -> pa.ListArray:
@@ -189,9 +201,12 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
             for _, texts in slices(batch["text"]):
                 yield pa.record_batch({"word": split_by_pattern(texts, pattern).flatten().unique()})
 
-    as_bytes = map_texts(partial(_byte_tokens, ranks=single_bytes), "array<int>", F.col("word"))
-    # Spark describes a plan anew after each shuffle, so the large literal gets a plan without any.
-    words = materialize_and_free(
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["word"]
+            yield _one_row(words=words, unmerged=_byte_tokens(pack_texts(words), single_bytes))
+
+    gathered = (
         rows.sample(min(SAMPLED_TEXTS / max(rows.count(), 1), 1.0), seed=0)
         .mapInArrow(distinct_words, "word binary")
         .where(F.length("word") <= LONGEST_COMMON_WORD)
@@ -200,11 +215,14 @@ def _known_words(rows: DataFrame, vocabulary: Vocabulary, folded: Column, most:
         .orderBy(F.desc("count"))
         .limit(most)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(gather, "words array<binary>, unmerged array<array<int>>")
+        .select("words", folded.alias("ids"))
+        .toArrow()
     )
-    common = words.withColumn("unmerged", F.array(as_bytes)).select("word", folded[0].alias("ids"))
     schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+    common = pa.table([pc.list_flatten(column) for column in gathered.columns], schema.names)
     tokens = pa.table([list(vocabulary.ranks), list(zip(vocabulary.ranks.values()))], schema=schema)
-    return pa.concat_tables([tokens, common.toArrow().cast(schema)]).combine_chunks()
+    return pa.concat_tables([tokens, common.cast(schema)]).combine_chunks()
 
 
 def _blocks(
@@ -244,11 +262,14 @@ def _block(
     looked_up = known["ids"].take(entries.drop_null()).combine_chunks()
     by_heap = [_merge_by_heap(word, ranks) for word in distinct.take(long).to_pylist()]
     texts = pa.array(ids, pa.int64()), lists_of(words.offsets, places[coded.indices.to_numpy()])
-    columns = {
-        "merged": pa.concat_arrays([looked_up, pa.array(by_heap, looked_up.type)]),
-        "unmerged": _byte_tokens(pack_texts(distinct.take(rest)), ranks),
-        "docs": pa.StructArray.from_arrays(texts, ["doc_id", "words"]),
-    }
+    return _one_row(
+        merged=pa.concat_arrays([looked_up, pa.array(by_heap, looked_up.type)]),
+        unmerged=_byte_tokens(pack_texts(distinct.take(rest)), ranks),
+        docs=pa.StructArray.from_arrays(texts, ["doc_id", "words"]),
+    )
+
+
+def _one_row(**columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: lists_of([0, len(own)], own) for name, own in columns.items()})
 
 
