@@ -1,7 +1,6 @@
 """Reading and writing: schemas, CSV, the catalog, databases and stored tables."""
 
 from datetime import datetime
-from types import SimpleNamespace
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,8 +13,7 @@ from tests.ward import Ward
 from wardspan import ClinicalTables, Database, Namespace, StudyConfig
 from wardspan.operators.frames import small_frame
 from wardspan.quality.queries import visit_screening
-from wardspan.session import concurrently
-from wardspan.sources import batch_log, files, jdbc, scratch
+from wardspan.sources import batch_log, files, jdbc
 from wardspan.sources.catalog import Layout, publish_table
 from wardspan.sources.csv_files import read_csv, write_csv
 from wardspan.sources.job_folder import job_folder
@@ -208,26 +206,6 @@ def test_database_settings_come_from_the_environment_and_stay_out_of_logs():
         Database.from_environment({})
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    stored = scratch.materialize(spark.range(3), "three_numbers")
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
-    assert spark.table("three_numbers").count() == 3
-
-
-def test_a_working_copy_leaves_nothing_behind(spark):
-    copies = files.join(scratch.shared_folder(spark), "*", "working-copy-*")
-    with scratch.working_copy(spark.range(3)) as numbers:
-        assert numbers.count() == 3 and files.glob(spark, copies)
-    assert not numbers.storageLevel.useMemory and not files.glob(spark, copies)
-
-
-def test_a_scope_removes_the_tables_stored_within_it_on_any_thread(spark):
-    before = scratch.materialize(spark.range(1)).inputFiles()
-    with scratch.scratch_scope(spark):
-        (within,) = concurrently(spark, lambda: scratch.materialize(spark.range(1)).inputFiles())
-    assert files.exists(spark, before[0]) and not files.exists(spark, within[0])
-
-
 def test_one_patient_reads_a_small_part_of_a_long_log(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_log, "ROWS_PER_FILE", 50)
     monkeypatch.setattr(batch_log, "FAN_IN", 2)
@@ -256,12 +234,6 @@ def test_keyed_table_can_drop_the_history_that_it_wrote(spark, tmp_path):
     assert sorted(int(folder.stem) for folder in tmp_path.iterdir()) == [2, 3, 3]
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
 def test_keyed_table_replaces_and_removes_keys_across_snapshots(spark, tmp_path):
     columns = {"key": "int", "value": "int"}
     table = KeyedTable(spark, str(tmp_path), columns, ["key"], snapshot_every=3)

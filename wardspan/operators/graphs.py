@@ -57,16 +57,14 @@ def linked_components(links: DataFrame) -> DataFrame:
              WHEN onward.component IS NOT NULL THEN onward.component
              WHEN onward.lowest = lowest THEN lowest END AS component
     """
-    finished, remaining = [], True
+    remaining = True
     while remaining:
-        onward = stack([*finished, walks]).selectExpr(
-            "node AS ahead", "struct(ahead, lowest, component) AS onward"
-        )
+        onward = walks.selectExpr("node AS ahead", "struct(ahead, lowest, component) AS onward")
         doubled = (
             walks.where(unfinished)
             .join(onward, "ahead", "left")
             .selectExpr("node", "onward.ahead", "least(lowest, onward.lowest) AS lowest", component)
         )
-        finished.append(walks.where(~unfinished))
-        walks, remaining = materialize_and_count(doubled, unfinished)
-    return stack([*finished, walks]).select("node", "component")
+        every_walk = stack([walks.where(~unfinished), doubled])
+        walks, remaining = materialize_and_count(every_walk, unfinished, replacing=walks)
+    return walks.select("node", "component")

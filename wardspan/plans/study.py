@@ -29,7 +29,7 @@ from wardspan.sources import files
 from wardspan.sources.catalog import Layout, publish_table
 from wardspan.sources.csv_files import read_csv, read_foreign_csv, write_csv
 from wardspan.sources.jdbc import Database, write_jdbc
-from wardspan.sources.scratch import materialize, scratch_path
+from wardspan.sources.scratch import Scope, materialize, scratch_path, scratch_scope
 from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays.chaining import CHAIN
 from wardspan.stays.markers import chain_markers
@@ -51,10 +51,11 @@ class StepFailed(RuntimeError):
 
 
 @contextmanager
-def _step(description: str) -> Iterator[None]:
+def _step(description: str) -> Iterator[Scope]:
     logger.info("Starting to %s", description)
     try:
-        yield
+        with scratch_scope() as scope:
+            yield scope
     except Exception as error:
         raise StepFailed(f"Could not {description}: {error}") from error
 
@@ -135,13 +136,13 @@ class Study:
 
     def build_chain_table(self, **known_sets: DataFrame) -> DataFrame:
         """Chain the visits, mark intensive care, and write the table that all other jobs read."""
-        with _step("build the chain table"):
+        with _step("build the chain table") as scope:
             if self.chain_file:
                 raise ValueError(f"this study takes its chains from {self.chain_file}")
             markers = materialize(chain_markers(self.tables, self.config, **known_sets))
             self.write(CHAIN_TABLE, markers)
             logger.info("The chain table has %d chains", markers.count())
-        return markers
+            return scope.keep(markers)
 
     def reload_chain_table(self) -> DataFrame:
         """The written chain table with each ``chain_id``; its windows are also kept as a view."""
@@ -178,7 +179,7 @@ class Study:
 
     def build_cohort(self) -> DataFrame:
         """Write the final cohort, and log both cohorts' sizes and the insulin bands."""
-        with _step("build the cohort"):
+        with _step("build the cohort") as scope:
             merged = materialize(self.merged_cohort())
             final = assembly.icu_cohort(merged, self.config)
             sizes = summaries.cohort_sizes({"merged": merged, "icu": final})
@@ -188,6 +189,7 @@ class Study:
                 lambda: _log_report("Cohort sizes", sizes),
                 lambda: _log_report("Insulin bands", summaries.insulin_band_counts(final)),
             )
+            scope.keep(merged)
         return final
 
     def publish(self, namespace: str | None = DEFAULT_NAMESPACE) -> DataFrame | None:
@@ -217,14 +219,16 @@ class Study:
         The cohort can be left out, and the chain table is published if a ``namespace`` is given.
         """
         if not self.chain_file:
-            self.build_chain_table(**self.build_concept_sets())
+            with scratch_scope():
+                self.build_chain_table(**self.build_concept_sets())
         self.log_diagnostics()
         self.build_site_summary()
         self.build_site_thresholds()
         self.build_site_histogram()
         self.publish(namespace)
         if cohort:
-            self.build_cohort()
+            with scratch_scope():
+                self.build_cohort()
         return self.inventory([name for name in output_columns() if cohort or name != COHORT])
 
     def inventory(self, names: list[str]) -> DataFrame:

@@ -104,20 +104,14 @@ def make_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+    return lambda: system.delete(location, True)
 
-    def remove() -> None:
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
 
-    return remove
-
-
-def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """As ``make_folder``, but the folder goes when the application ends at the latest."""
-    remove = make_folder(spark, path)
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes when the application ends."""
+    make_folder(spark, path)
     system, location = _resolve(spark, path)
     system.deleteOnExit(location)
-    return remove
 
 
 class OwnFolders:

@@ -2,14 +2,19 @@
 
 A written table outlives any executor, ends the lineage of whatever reads it, and tells Spark its
 true size. Spark then broadcasts it only if it is small and otherwise shuffles it.
+
+A table goes when its successor is written, when it is released, when the scope that it was stored
+in ends, or else with the application. So a long job needs room for one step, not for all of them.
 """
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +23,26 @@ from wardspan.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+
+@dataclass
+class Scope:
+    """The tables that were stored within a block and go when it ends."""
+
+    outer: "Scope | None"
+    tables: list[DataFrame] = field(default_factory=list)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the block's tables outlive it, as if it had been stored just outside."""
+        self.tables.remove(table)
+        if self.outer:
+            self.outer.tables.append(table)
+        return table
+
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,55 +65,77 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = files.join(parent, f"wardspan-{uuid4().hex}")
             files.make_transient_folder(spark, folder)
             _run_folders[run] = folder
-    return files.join(_scope.get() or _run_folders[run], f"{label}-{uuid4().hex}")
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the intermediate tables that were stored within it."""
-    folder = scratch_path(spark, "scope")
-    with ExitStack() as cleanup:
-        cleanup.callback(files.make_folder(spark, folder))
-        cleanup.callback(_scope.reset, _scope.set(folder))
-        yield
+    return files.join(_run_folders[run], f"{label}-{uuid4().hex}")
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize(rows: DataFrame, name: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, name: str | None = None, replacing: DataFrame | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table.
 
-    With a ``name``, later SQL can also read them from a view that replaces any earlier one.
+    With a ``name``, later SQL can also read them from a view that replaces any earlier one; no
+    scope removes such a table. ``replacing`` is released once the rows, which may come from it, are
+    written. A write that fails leaves nothing behind and releases nothing.
     """
-    stored = _store(rows, scratch_path(rows.sparkSession, name or "table"))
+    spark = rows.sparkSession
+    path = scratch_path(spark, name or "table")
+    with ExitStack() as on_failure:
+        remove = on_failure.callback(files.make_folder(spark, path))
+        rows.write.parquet(path, mode="append")
+        on_failure.pop_all()
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
     if name:
         stored.createOrReplaceTempView(name)
+    elif scope := _scope.get():
+        scope.tables.append(stored)
+    if replacing is not None:
+        release(replacing)
     return stored
 
 
+def materialize_and_count(
+    rows: DataFrame, condition: Column, replacing: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """As ``materialize``, also counting in the same pass the rows that meet ``condition``.
+
+    A retried task may be counted twice, so the count is only good for telling some from none.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, F.count_if(condition).alias("rows"))
+    return materialize(observed, replacing=replacing), observation.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and that nothing will read again.
+
+    Any other frame, such as an input or one derived from a stored table, is left alone.
+    """
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Release, when the block ends or fails, the tables stored in it that it doesn't ``keep``."""
+    scope = Scope(_scope.get())
+    entered = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(entered)
+        release(*scope.tables)
+
+
 @contextmanager
 def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` stored and cached for a block that reads them over and over, then removed.
 
     Partitions that are lost with an executor are read back from the stored table.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "working-copy")
-    with ExitStack() as cleanup:
-        cleanup.callback(files.make_transient_folder(spark, folder))
-        stored = _store(rows, files.join(folder, "rows")).persist()
-        cleanup.callback(stored.unpersist)
+    stored = materialize(rows).persist()
+    try:
         yield stored
-
-
-def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """As ``materialize``, also counting in the same pass the rows that meet ``condition``.
-
-    A retried task may be counted twice, so the count is only good for telling some from none.
-    """
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
+    finally:
+        release(stored.unpersist())

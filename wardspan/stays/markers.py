@@ -10,7 +10,7 @@ from wardspan.functions.clinical import icu_rule
 from wardspan.operators.frames import presence_flag
 from wardspan.session import concurrently
 from wardspan.sources.schemas import CHAIN_MARKERS
-from wardspan.sources.scratch import materialize
+from wardspan.sources.scratch import materialize, scratch_scope
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, chain_visits, eligible_visits
 from wardspan.stays.monitoring import charted_events, monitoring_intensity, with_monitoring_rates
@@ -80,4 +80,5 @@ def chain_markers(
 
 def stored_markers(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
     """The chain table, computed once for jobs that read it several times."""
-    return materialize(chain_markers(tables, config))
+    with scratch_scope() as scope:
+        return scope.keep(materialize(chain_markers(tables, config)))

@@ -52,7 +52,7 @@ class StreamJob:
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.feed.sparkSession):
+            with scratch_scope():
                 self.update(batch, batch_id)
 
         progress = files.join(self.folder, "progress")
