@@ -12,23 +12,24 @@ from wardspan.sources.scratch import materialize_and_count
 def connected_components(links: DataFrame) -> DataFrame:
     """``component_id``, the lowest id within reach, for each id in ``doc_id`` or ``linked_id``.
 
-    Links from an id to itself are ignored. No step adds links, every step is stored, and a node
-    with very many links is spread over many tasks.
+    Links from an id to itself are ignored. No step adds links, each is stored in place of the one
+    before, and a node with very many links is spread over many tasks.
     """
     node, other = F.col("doc_id"), F.col("linked_id")
     lowest = F.least("doc_id", "group_min")
     back = F.struct(other.alias("doc_id"), node.alias("linked_id"))
     both_ways = F.array(F.struct(node, other), back)
+    stored = None
     for large_star in cycle([True, False]):
         neighbours = links.where(node != other).select(F.inline(both_ways)).distinct()
+        around = with_group_min(neighbours, ["doc_id"], other, other)
         # The graph is a forest of stars once every link ends at the lowest node around it.
-        seen, unsettled = materialize_and_count(
-            with_group_min(neighbours, ["doc_id"], other, other), lowest != F.least(node, other)
-        )
+        stored, unsettled = materialize_and_count(around, lowest != F.least(node, other), stored)
         if not unsettled:
-            return seen.where(other == F.col("group_min")).select(node, lowest.name("component_id"))
+            settled = stored.where(other == F.col("group_min"))
+            return settled.select(node, lowest.alias("component_id"))
         if large_star:
-            seen, moved = seen.where(other > node), other
+            seen, moved = stored.where(other > node), other
         else:
-            seen, moved = seen.where(other < node), F.when(other == lowest, node).otherwise(other)
+            seen, moved = stored.where(other < node), F.when(other == lowest, node).otherwise(other)
         links = seen.select(moved.alias("doc_id"), lowest.alias("linked_id"))

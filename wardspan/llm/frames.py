@@ -49,11 +49,11 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataF
     return docs.join(findings.select(F.struct("*").alias(held)), same, how), held
 
 
-def materialize_and_free(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` and have Spark release at once the shuffle files that led to them."""
+def materialize_and_free(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """As ``materialize``, and have Spark free at once the shuffle files that led to ``rows``."""
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with temporary_settings(rows.sparkSession, release):
-        return materialize(rows)
+        return materialize(rows, replacing=replacing)
 
 
 def _salt(rows: DataFrame, spread: Column) -> Column:
@@ -62,7 +62,7 @@ def _salt(rows: DataFrame, spread: Column) -> Column:
     return F.pmod(F.xxhash64(spread), F.lit(tasks)).cast("int")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], spread: Column) -> DataFrame:
     """Left-join a stored ``table`` that has one row per ``key``, however many rows share a key.
 
     A table that is too large to broadcast is joined on the key and a salt made from ``spread``.
@@ -71,8 +71,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> Data
         return rows.join(F.broadcast(table), key, "left")
     salt = spare_name(rows, "_salt")
     salted = rows.withColumn(salt, _salt(rows, spread))
-    copies = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(copies, [key, salt], "left").drop(salt)
+    cell = [key, salt] if isinstance(key, str) else [*key, salt]
+    copies = salted.select(cell).distinct().join(table, key)
+    return salted.join(copies, cell, "left").drop(salt)
 
 
 def join_counts(rows: DataFrame, counts: DataFrame, key: str, spread: Column) -> DataFrame:
