@@ -1,5 +1,7 @@
 """The corpus operators' results, worked out in the plainest way."""
 
+import hashlib
+import heapq
 import re
 import string
 from collections import Counter, defaultdict
@@ -87,3 +89,57 @@ def quality_counts(text: str | None) -> tuple:
         len(repeated),
         len(own) < 50 or 2 * len(repeated) > len(own),
     )
+
+
+def turn_faults(turns: list[tuple[str, str]]) -> list[str | None]:
+    def fault(place: int, role: str, text: str) -> str | None:
+        if not words(text):
+            return "blank"
+        if (role, text) in turns[:place]:
+            return "duplicate"
+        return None if words(text)[-1][-1] in ".!?" else "truncated"
+
+    return [fault(place, *turn) for place, turn in enumerate(turns)]
+
+
+def cheapest_repair(turns: list[tuple[str, str]]) -> tuple[int, str, tuple]:
+    """The cost, audit and turns of the first well-formed result, trying edit scripts in order."""
+    faults, queue, tried = turn_faults(turns), [(0, "", 0, ())], set()
+    while True:
+        cost, audit, done, repaired = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in repaired)
+        if (done, initials) in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add((done, initials))
+        if done == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, repaired
+        edits = [(2, "I", [(role, "")]) for role in ("user", "assistant")]
+        if done < len(turns):
+            edits.append((3, "D", []))
+            if faults[done] not in ("blank", "duplicate"):
+                extra, text = faults[done] == "truncated", turns[done][1]
+                edits.append((extra, "K", [turns[done]]))
+                edits += [(2 + extra, "R", [(role, text)]) for role in ("user", "assistant")]
+        for price, letter, added in edits:
+            after = done + (letter != "I"), (*repaired, *added)
+            heapq.heappush(queue, (cost + price, audit + letter, *after))
+
+
+def ordered_turns(rows: list[tuple]) -> list[tuple[str, str]]:
+    """The roles and texts of one conversation's rows of number, role and text."""
+    keyed = ((turn is not None, turn, role or "", text or "") for turn, role, text in rows)
+    return [row[2:] for row in sorted(keyed)]
+
+
+def repair_report(rows: list[tuple]) -> tuple:
+    turns, numbers = ordered_turns(rows), {row[0] for row in rows} - {None}
+    cost, audit, repaired = cheapest_repair(turns)
+    neighbours = (one[0][:1] + other[0][:1] for one, other in runs(turns, 2))
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(turn_faults(turns).count, ("blank", "duplicate", "truncated")),
+        sum(pair not in ("su", "ua", "au") for pair in neighbours),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(map(":".join, repaired)).encode()).hexdigest(),
+    )
