@@ -18,7 +18,9 @@ from wardspan.operators.frames import small_frame
 from wardspan.sources.scratch import materialize
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "benchmark_contamination", "source_divergence"]
+)
 def test_job_equals_its_sql(spark, data_dir, name):
     source, connection = str(data_dir / "sf0.01"), duckdb.connect()
     for table in ("documents", "benchmark"):

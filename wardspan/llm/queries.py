@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardspan.llm import bpe, quality_rules
+from wardspan.llm import bpe, nearest_neighbours, quality_rules
 from wardspan.llm.decontamination import benchmark_overlap
 from wardspan.llm.html_extraction import extract_main_text
 from wardspan.llm.jaccard_join import similarity_groups
@@ -14,6 +14,7 @@ from wardspan.llm.language_id import identify_language, train_language_model
 from wardspan.llm.licenses import scan_licenses
 from wardspan.llm.quality_classifier import score_quality, train_quality_model
 from wardspan.llm.sharding import SHARD_BYTES, write_shards
+from wardspan.llm.source_divergence import audit_sources
 from wardspan.llm.substring_dedup import remove_repeats
 from wardspan.sources import files
 from wardspan.sources.scratch import scratch_path
@@ -135,3 +136,15 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
         "kept",
         F.array_join("outliers", ",").alias("outliers"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings, for every twentieth id."""
+    vectors = read_table(spark, source, "embeddings")
+    index = nearest_neighbours.build_index(vectors)
+    return nearest_neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """How far apart the sources of each language are, and the ten terms that mark each out."""
+    return audit_sources(read_table(spark, source, "documents"))
