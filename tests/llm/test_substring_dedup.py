@@ -1,14 +1,19 @@
 """Repeated lines against brute force, and repeated passages planted in made-up texts."""
 
 import random
+import re
 
+import pyarrow.parquet as pq
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, collect_untouched, documents, prose, with_clashing_columns
+from wardspan.llm import frames, queries
 from wardspan.llm.substring_dedup import RepeatRules, remove_repeats
 
-EVERY_LINE = RepeatRules(min_words=1, within_units=False)
+EVERY_LINE = RepeatRules(passage_words=None)
 
 
 def without(text: str, spans: list) -> str:
@@ -17,6 +22,42 @@ def without(text: str, spans: list) -> str:
     return text
 
 
+def words_left(texts: dict[int, str]) -> dict[int, list[str]]:
+    """What remains of each text under the default rules, going through the units one by one."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words, units, reached = brute_force.words(brute_force.lower(text)), set(), 0
+        for line in text.split("\n"):
+            units.add((reached, reached := reached + len(brute_force.words(line))))
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()) >> 32 for word in words]
+        for first in range(len(words) - 49):
+            passage = hashes[first : first + 50]
+            start = first + passage.index(min(passage)) % 10
+            units.add((start, start + 41))
+        removed = set()
+        for start, end in sorted(units):
+            if (unit := " ".join(words[start:end])) in seen:
+                removed.update(range(start, end))
+            seen.add(unit)
+        kept = enumerate(brute_force.words(text))
+        left[doc_id] = [word for place, word in kept if place not in removed]
+    return left
+
+
+def test_the_job_equals_brute_force_and_leaves_no_line_twice(spark, data_dir):
+    table = pq.read_table(data_dir / "sf0.01" / "documents.parquet", columns=["doc_id", "text"])
+    texts = dict(zip(*table.to_pydict().values()))
+    found = queries.deduplicated_texts(spark, str(data_dir / "sf0.01")).collect()
+    assert {row.doc_id: brute_force.words(row.text) for row in found} == words_left(texts)
+    untouched = []
+    for row in found:
+        assert row.text == without(texts[row.doc_id], row.removed_spans)
+        for line in re.finditer(r"\S.*", texts[row.doc_id]):
+            if all(end <= line.start() or line.end() <= start for start, end in row.removed_spans):
+                untouched.append(line[0])
+    assert len(found) == len(texts) and len(set(untouched)) == len(untouched)
+
+
 def test_every_later_line_goes_as_in_brute_force(spark):
     chance = random.Random(5)
     lines = [prose(seed, 1 + seed % 4, "bb") for seed in range(60)]
@@ -46,26 +87,30 @@ def test_passages_go_wherever_their_lines_break_and_clean_texts_stay(spark):
         for doc_id, gap in ((seed, "\n"), (100 + seed, " ")):
             pasted = gap.join([" ".join(passage[:20]), " ".join(passage[20:])])
             texts[doc_id] = f"{prose(1000 + doc_id, 33)} {pasted} {prose(2000 + doc_id, 20)}"
-    texts |= {n: f"A common heading\n{prose(n, 100)}\n{prose(7, 39, 'bb')}" for n in (200, 201)}
+    quoted = prose(7, 40, "bb", line_words=40)
+    texts |= {n: f"A common heading\n{prose(n, 100)} {quoted}" for n in (200, 201)}
     texts |= {300: prose(300, 60_000), 301: f"Start\n{prose(300, 120)}\nEnd"}
     found = {row.doc_id: row for row in remove_repeats(documents(spark, texts.items())).collect()}
-    for doc_id in (*range(30), 200, 201, 300):
+    for doc_id in (*range(30), 200, 300):
         assert (found[doc_id].text, found[doc_id].removed_spans) == (texts[doc_id], [])
     for seed in range(30):
         ((start, end),) = found[100 + seed].removed_spans
         removed = texts[100 + seed][start:end].split()
-        assert len(removed) >= max(40, 30 + seed) and not any(map(str.isascii, removed))
+        assert len(removed) >= max(41, 32 + seed) and not any(map(str.isascii, removed))
+    assert found[201].text == texts[201].removeprefix("A common heading\n")
     assert found[301].text == "Start\nEnd"
 
 
 def test_paragraphs_by_a_rank_with_ties_and_nulls(spark):
     rows = [(1, "a b\nc", "x", None), (3, "A b c\n\nd", "x", "5"), (2, "a\nb c\n \ne", "x", "5")]
-    rules = RepeatRules("paragraph", 1, within_units=False)
+    rules = RepeatRules("paragraph", passage_words=None)
     found = remove_repeats(documents(spark, rows), rules, F.col("source"))
     assert dict(found.select("doc_id", "text").collect()) == {1: "", 2: "a\nb c\n \ne", 3: "d"}
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0])
+def test_odd_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     rows = [*enumerate(ODD_TEXTS), (8, "same"), (8, "same"), (None, "same\nown"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("removed_spans", F.lit(1))
     found = [(row.doc_id, row.text) for row in collect_untouched(remove_repeats(docs, EVERY_LINE))]
@@ -75,3 +120,10 @@ def test_odd_rows(spark):
 def test_tables_without_rows_or_words(spark):
     assert remove_repeats(documents(spark, [(1, None)])).first().text is None
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_documents_without_findings_stay_out_of_the_join(spark):
+    docs = spark.range(5000).toDF("doc_id")
+    suspects, others = frames.split_by_findings(docs, docs.where("doc_id % 50 = 0"))
+    assert others.where("doc_id % 50 = 0").isEmpty()
+    assert suspects.count() == 5000 - others.count() < 250

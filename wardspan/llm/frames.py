@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardspan.operators import scans
+from wardspan.operators.bitmaps import WORD_BITS, bitmap_words, holds
 from wardspan.session import temporary_settings
 from wardspan.sources.scratch import materialize
 
@@ -38,17 +39,44 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join rows that carry ``document_key`` to their documents; null ids match one another.
+def join_findings(
+    docs: DataFrame, findings: DataFrame, how: str, also: Sequence[str] = ()
+) -> tuple[DataFrame, str]:
+    """Join rows to their documents by ``document_key`` and ``also``; nulls match one another.
 
     Also returns the name of the struct column that holds the findings.
     """
     held = spare_name(docs, "_findings")
     doc_id, variant = document_key()
     same = doc_id.eqNullSafe(F.col(held)["doc_id"]) & (variant == F.col(held)["variant"])
+    for name in also:
+        same &= F.col(name).eqNullSafe(F.col(held)[name])
     return docs.join(findings.select(F.struct("*").alias(held)), same, how), held
 
 
+def split_by_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have one of the stored ``findings``, and those that surely have none.
+
+    Only the former need to be shuffled for a join. They are told apart by a broadcast bitmap of
+    hashed ids with at most ``BROADCAST_ROWS`` words, unless there are findings enough to fill it.
+    """
+    found = findings.count()
+    slots = WORD_BITS * min(found + 1, BROADCAST_ROWS)
+    if found >= slots:
+        return docs, docs.limit(0)
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(slots))
+    word, bits = (spare_name(docs, name) for name in ("_word", "_bits"))
+    bitmap = F.broadcast(bitmap_words(findings, [], slot).select("word", "bits").toDF(word, bits))
+    marked = holds(F.col(word), F.col(bits), slot)
+    return docs.join(bitmap, marked, "left_semi"), docs.join(bitmap, marked, "left_anti")
+
+
+def without_findings(docs: DataFrame, findings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The documents that have none of the stored ``findings``, unchanged."""
+    suspects, others = split_by_findings(docs, findings)
+    return others.union(join_findings(suspects, findings, "left_anti", also)[0])
+
+
 def materialize_and_free(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """As ``materialize``, and have Spark free at once the shuffle files that led to ``rows``."""
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -63,17 +91,21 @@ def _salt(rows: DataFrame, spread: Column) -> Column:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], spread: Column) -> DataFrame:
-    """Left-join a stored ``table`` that has one row per ``key``, however many rows share a key.
-
-    A table that is too large to broadcast is joined on the key and a salt made from ``spread``.
-    """
+    """Left-join a stored ``table`` that has one narrow row per ``key``, by broadcast if it fits."""
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
+    return salted_join(rows, table, key, spread, "left")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str | list[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join on ``key`` and a salt made from ``spread``, however many of ``rows`` share a key."""
     salt = spare_name(rows, "_salt")
     salted = rows.withColumn(salt, _salt(rows, spread))
     cell = [key, salt] if isinstance(key, str) else [*key, salt]
     copies = salted.select(cell).distinct().join(table, key)
-    return salted.join(copies, cell, "left").drop(salt)
+    return salted.join(copies, cell, how).drop(salt)
 
 
 def join_counts(rows: DataFrame, counts: DataFrame, key: str, spread: Column) -> DataFrame:

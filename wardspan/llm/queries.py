@@ -92,7 +92,7 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, source: str) -> DataFrame:
-    """Each document without the passages that occur earlier in the corpus, and what was cut."""
+    """Each document without the lines and passages that occur earlier, and what was cut."""
     cleaned = remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_removed_chars", "removed_spans", "text")
 

@@ -2,65 +2,80 @@
 
 Units are normalised to their words, with A to Z in lower case, and grouped by a 128-bit digest.
 Line hashing alone misses a passage that was pasted into the middle of a line or wrapped anew. So
-runs of words are units too, starting at places that the words around them choose by winnowing.
+runs of words are units too, starting at places that the words around them choose.
+
+Each digest's earliest occurrence is a plain minimum, which tasks take before the shuffle, and only
+that one is reported back to its document. A document cuts the units that it doesn't hear of, so
+the copies of a common line never meet anywhere.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardspan.llm.frames import document_key, join_findings, materialize_and_free
+from wardspan.llm.frames import (
+    document_key,
+    join_findings,
+    materialize_and_free,
+    split_by_findings,
+)
 from wardspan.llm.text import (
     LOWER_WORDS,
     Texts,
     Words,
     expand_ranges,
-    scramble,
+    owners,
     slices,
     split_words,
     utf8,
 )
+from wardspan.operators.bitmaps import WORD_BITS, bitmap_words, lowest_member, member_count
 
 UNIT_BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\v\f\r]*\n"}
-_LAST_RANK = 2**63 - 1
+_LAST = 2**63 - 1
 _UNITS_PER_TRANSFER = 100_000
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
 class RepeatRules:
-    """What counts as a repeated passage.
+    """What is hashed. Every later copy of a ``unit`` goes, however short it is.
 
-    Consecutive repeated units go if together they have ``min_words`` words; with 1, every repeated
-    unit goes. With ``within_units``, every repeat of that length loses at least four fifths of it,
-    wherever its lines break, and a repeat of only that many words may go as well.
+    Any repeat of ``passage_words`` words also loses over four fifths of them, wherever its lines
+    break, and a repeat of only that many words may go as well. None leaves just the units.
     """
 
     unit: str = "line"
-    min_words: int = 50
-    within_units: bool = True
+    passage_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if self.unit not in UNIT_BREAKS or self.min_words < 1:
-            raise ValueError(f"unit must be one of {list(UNIT_BREAKS)} and min_words at least 1")
+        if self.unit not in UNIT_BREAKS:
+            raise ValueError(f"unit must be one of {list(UNIT_BREAKS)}")
+        if self.passage_words is not None and self.passage_words < 5:
+            raise ValueError("passage_words must be at least 5")
+
+
+class _Units(NamedTuple):
+    """Ranges of ``words``, in order. Text ``i`` has units ``offsets[i]:offsets[i + 1]``."""
 
-    @property
-    def run_words(self) -> int:
-        """The length of the units that may start anywhere."""
-        return self.min_words - self.min_words // 5
+    words: Words
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
 
 
 def remove_repeats(
     docs: DataFrame, rules: RepeatRules = RepeatRules(), rank: Column | None = None
 ) -> DataFrame:
-    """Every row with its later occurrences of passages cut out of ``text``.
+    """Every row with its later occurrences of units cut out of ``text``.
 
     Adds ``removed_spans``, code-point offsets into the original text (``start`` from 0, ``end``
     excluded), and their total ``n_removed_chars``. A span takes the white space after it along.
@@ -68,124 +83,152 @@ def remove_repeats(
     The earliest occurrence has the lowest integer ``rank``, then the lowest id, then the first
     place in its text; nulls come last. Different texts that share an id are ordered by hash.
     Repeated rows are one document, so each gets the same result. Null and empty texts are returned
-    as they are, a wholly repeated text becomes empty, and texts of any length are read whole.
+    as they are, a wholly repeated text becomes empty, and texts of any length are read whole. An
+    empty table gives no rows.
+    """
+    findings = materialize_and_free(_surviving_units(docs, rules, rank))
+    suspects, others = split_by_findings(docs, findings)
+    joined, held = join_findings(suspects, findings, "left")
+
+    @F.arrow_udf(f"text string, removed_spans {_SPANS}")
+    def cut(texts: pa.Array, survivors: pa.Array) -> pa.Array:
+        span = pa.struct({"start": pa.int64(), "end": pa.int64()})
+        kind = pa.struct({"text": pa.string(), "removed_spans": pa.list_(span)})
+        results = (row for rows, own in slices(texts) for row in _cut(own, survivors[rows], rules))
+        return pa.array(results, kind, size=len(texts))
+
+    survivors = F.col(held)["survivors"]
+    to_cut = F.when(survivors.isNotNull(), utf8()).otherwise(F.lit(b""))
+    result = F.col(held)
+    fields = {"text": F.coalesce(result["text"], "text"), "removed_spans": result["removed_spans"]}
+    changed = joined.withColumn(held, cut.asNondeterministic()(to_cut, survivors))
+    unchanged = others.withColumn("removed_spans", F.array().cast(_SPANS))
+    removed = F.expr("aggregate(removed_spans, 0L, (total, at) -> total + at.end - at.start)")
+    every_row = unchanged.union(changed.withColumns(fields).drop(held))
+    return every_row.withColumn("n_removed_chars", removed)
+
+
+def cut_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
+    """As ``remove_repeats``, but with just the columns of ``docs``.
+
+    A row that loses all its words is dropped, and one that loses some has its ``n_chars`` updated
+    if there is such a column.
     """
+    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), rules)
+    changed = F.col("n_removed_chars") > 0
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("row.n_chars")))
+    kept = cleaned.where(~changed | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
+
+
+def _surviving_units(docs: DataFrame, rules: RepeatRules, rank: Column | None) -> DataFrame:
+    """For each document that loses a unit, the bitmap of the numbers of its ``survivors``."""
     doc_id, variant = document_key()
-    order = F.coalesce((F.lit(0) if rank is None else rank).cast("long"), F.lit(_LAST_RANK))
+    ranking = [] if rank is None else [F.coalesce(rank.cast("long"), F.lit(_LAST)).alias("rank")]
+    identity = F.coalesce(doc_id, F.lit(_LAST)).alias("id"), doc_id.isNull().alias("nameless")
+    keyed = docs.select(*ranking, *identity, variant, utf8().alias("text"))
+    order = keyed.drop("text").schema
 
-    def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _units(batch, rules)
+            yield from _entries(batch, rules)
 
-    units = docs.select(order.alias("rank"), doc_id, variant, utf8().alias("text")).mapInArrow(
-        to_units,
-        "rank long, doc_id long, variant int, start int, size int, high long, low long, salt int",
-    )
-    # Only the first of a digest in each batch of input competes; the others are spread by salt.
-    competing = Window.partitionBy("high", "low", "salt").orderBy(
-        "rank", F.asc_nulls_last("doc_id"), "variant", "start"
+    earliest = (
+        keyed.mapInArrow(to_entries, f"{order.toDDL()}, number int, high long, low long")
+        .groupBy("high", "low")
+        .agg(F.min(F.struct(*order.names, "number")).alias("at"))
+        .selectExpr("if(at.nameless, NULL, at.id) AS doc_id", "at.variant", "at.number")
     )
-    later = units.withColumn("place", F.rank().over(competing)).where("place > 1 OR salt != 0")
-    per_document = (
-        later.dropDuplicates(["doc_id", "variant", "start", "size"])
+    is_unit = F.col("word") >= 0
+    return (
+        bitmap_words(earliest, ["doc_id", "variant"], F.col("number"))
         .groupBy("doc_id", "variant")
-        .agg(F.sort_array(F.collect_list(F.array("start", "size"))).alias("units"))
+        .agg(
+            F.collect_list(F.when(is_unit, F.struct("word", "bits"))).alias("survivors"),
+            F.sum(F.when(is_unit, member_count()).otherwise(0)).alias("n_survivors"),
+            (-F.min(lowest_member())).alias("n_units"),
+        )
+        .where("n_survivors < n_units")
+        .select("doc_id", "variant", "survivors")
     )
-    joined, held = join_findings(docs, materialize_and_free(per_document), "left")
 
-    @F.arrow_udf("text string, removed_spans array<struct<start: long, end: long>>")
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        kind = pa.struct({"text": pa.string(), "removed_spans": pa.list_(span)})
-        return pa.array((_cut(*row, rules) for row in zip(texts, repeats)), kind, size=len(texts))
 
-    repeats = F.col(held)["units"]
-    result = F.col(held)
-    spans = result["removed_spans"]
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, at: n + at["end"] - at["start"])
-    fields = {
-        "text": F.coalesce(result["text"], "text"),
-        "removed_spans": spans,
-        "n_removed_chars": removed,
-    }
-    found = cut.asNondeterministic()(F.when(repeats.isNotNull(), utf8()), repeats)
-    return joined.withColumn(held, found).withColumns(fields).drop(held)
-
-
-def _unit_bounds(texts: Texts, words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of every unit and the word after its last."""
+def _entries(batch: pa.RecordBatch, rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """A row per unit with its ``number`` in its text and its digest.
+
+    A text with n units also gets a row numbered -n, with its own key in place of a digest. That one
+    always survives, and so tells how many units there were.
+    """
+    keys = batch.drop_columns("text")
+    doc_id, variant, nameless = (np.int64(keys[name]) for name in ("id", "variant", "nameless"))
+    own_key = np.column_stack([doc_id, 2 * variant + nameless])
+    for rows, texts in slices(batch["text"]):
+        units = _find_units(texts, rules)
+        hashes = memoryview(units.words.hashes)
+        spans = zip(units.starts.tolist(), units.ends.tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans])
+        text, sizes = owners(units.offsets), np.diff(units.offsets)
+        worded = np.flatnonzero(sizes)
+        row = rows.start + np.concatenate([text, worded])
+        number = np.concatenate([np.arange(len(text)) - units.offsets[text], -sizes[worded]])
+        halves = np.vstack([np.frombuffer(digests, np.int64).reshape(-1, 2), own_key[rows][worded]])
+        for first in range(0, len(row), _UNITS_PER_TRANSFER):
+            part = slice(first, first + _UNITS_PER_TRANSFER)
+            columns = [*keys.take(row[part]).columns, np.int32(number[part]), *halves[part].T]
+            yield pa.record_batch(columns, [*keys.column_names, "number", "high", "low"])
+
+
+def _find_units(texts: Texts, rules: RepeatRules) -> _Units:
+    words = split_words(texts, LOWER_WORDS)
     breaks = [found.start() for found in re.finditer(UNIT_BREAKS[rules.unit], texts.data)]
     cuts = np.union1d(words.starts.searchsorted(breaks), words.offsets)
     starts, ends = cuts[:-1], cuts[1:]
-    lengths = np.maximum(np.diff(words.offsets) - rules.min_words + 1, 0)
-    if rules.within_units and lengths.any():
-        # Every stretch of min_words words starts a run at the lowest hash that leaves room for one.
-        stretches = expand_ranges(words.offsets[:-1], lengths)
-        choices = sliding_window_view(words.hashes, rules.min_words - rules.run_words + 1)
-        chosen = stretches + choices.argmin(axis=1)[stretches]
-        anchors = chosen[np.diff(chosen, prepend=-1) != 0]
-        starts, ends = np.append(starts, anchors), np.append(ends, anchors + rules.run_words)
-    return starts, ends
-
-
-def _digests(first_row: int, texts: Texts, rules: RepeatRules) -> tuple[np.ndarray, ...]:
-    """Each unit's row, its first word within that row's text, its size, and its digest."""
-    words = split_words(texts, LOWER_WORDS)
-    starts, ends = _unit_bounds(texts, words, rules)
-    hashes = memoryview(words.hashes)
-    spans = zip(starts.tolist(), ends.tolist())
-    digests = b"".join([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans])
-    owner = words.offsets.searchsorted(starts, side="right") - 1
-    places = np.int32([first_row + owner, starts - words.offsets[owner], ends - starts])
-    return *places, np.frombuffer(digests, np.int64).reshape(-1, 2)
-
-
-def _units(batch: pa.RecordBatch, rules: RepeatRules) -> Iterator[pa.RecordBatch]:
-    """A row per unit. Its salt is 0 unless an earlier equal unit is in the same batch."""
-    parts = [_digests(rows.start, texts, rules) for rows, texts in slices(batch["text"])]
-    row, start, size, digests = map(np.concatenate, zip(*parts))
-    keys = batch.drop_columns("text")
-    ranks = np.column_stack([key.cast(pa.int64()).fill_null(_LAST_RANK) for key in keys.columns])
-    place = np.unique(ranks, axis=0, return_inverse=True)[1].ravel()[row] << 32 | start
-
-    order = np.argsort(digests[:, 0])
-    ordered = digests[order]
-    firsts = np.flatnonzero(np.diff(ordered, axis=0, prepend=~ordered[:1]).any(axis=1))
-    earliest = np.minimum.reduceat(place[order], firsts)
-    later = order[place[order] > np.repeat(earliest, np.diff(firsts, append=len(order)))]
-    salt = np.zeros(len(row), np.int32)
-    salt[later] = scramble((ranks[row[later], 1] + place[later]).view(np.uint64)).astype("i4") | 1
-
-    own = {"start": start, "size": size, "high": digests[:, 0], "low": digests[:, 1], "salt": salt}
-    for first in range(0, len(row), _UNITS_PER_TRANSFER):
-        part = slice(first, first + _UNITS_PER_TRANSFER)
-        columns = dict(zip(keys.column_names, keys.take(row[part]).columns))
-        yield pa.record_batch(columns | {name: values[part] for name, values in own.items()})
-
-
-def _passages(units: list[list[int]], rules: RepeatRules) -> list[tuple[int, int]]:
-    """Join touching units, given in order by first word and size, and keep the long passages."""
-    enough = rules.run_words if rules.within_units else rules.min_words
-    runs: list[list[int]] = []
-    for start, size in units:
-        if not runs or start > runs[-1][1]:
-            runs.append([start, start, 0])
-        runs[-1][1:] = max(runs[-1][1], start + size), max(runs[-1][2], size)
-    return [
-        (start, end)
-        for start, end, longest in runs
-        if end - start >= rules.min_words or longest >= enough
-    ]
-
-
-def _cut(text: pa.BinaryScalar, units: pa.ListScalar, rules: RepeatRules) -> tuple:
-    """A text without its repeated passages, or None if it has none, and where they stood."""
-    passages = _passages(units.as_py() or [], rules)
-    if not passages:
-        return None, []
-    data = text.as_py()
-    word_starts = split_words(Texts(data, np.array([0, len(data)])), LOWER_WORDS).starts
-    cuts = [0, *np.append(word_starts, len(data))[np.ravel(passages)].tolist(), len(data)]
-    pieces = [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
-    offsets = list(accumulate(map(len, pieces)))
-    return "".join(pieces[::2]), list(zip(offsets[::2], offsets[1::2]))
+    if rules.passage_words:
+        anchors, size = _runs(words, rules.passage_words)
+        both = np.sort(np.append(starts, anchors) << 32 | np.append(ends, anchors + size))
+        starts, ends = np.divmod(both[np.diff(both, prepend=-1) != 0], 1 << 32)
+    return _Units(words, starts, ends, starts.searchsorted(words.offsets))
+
+
+def _runs(words: Words, passage_words: int) -> tuple[np.ndarray, int]:
+    """The first words of runs such that every passage holds one, and the runs' common size.
+
+    A passage chooses by the place of its lowest word hash, modulo the starts that leave room. Most
+    neighbouring passages then agree (mod-sampling; Groot Koerkamp and Pibiri, 2024).
+    """
+    choices = passage_words // 5
+    lowest = words.hashes >> 32 << 32 | np.arange(len(words.hashes), dtype=np.uint64)
+    covered = 1
+    while step := min(covered, passage_words - covered):
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    counts = np.maximum(np.diff(words.offsets) - passage_words + 1, 0)
+    passages = expand_ranges(words.offsets[:-1], counts)
+    chosen = passages + (lowest[passages].astype(np.uint32) - passages) % choices
+    return chosen[np.diff(chosen, prepend=-1) != 0], passage_words - choices + 1
+
+
+def _cut(texts: Texts, survivors: pa.ListArray, rules: RepeatRules) -> Iterator[tuple]:
+    """Each text without the units that didn't survive, or None if all did, and where they stood."""
+    words, starts, ends, offsets = _find_units(texts, rules)
+    word, bits = (field.to_numpy() for field in survivors.flatten().flatten())
+    firsts = np.repeat(offsets[:-1], survivors.value_lengths().fill_null(0)) + word * WORD_BITS
+    entry, place = np.nonzero(bits[:, None] >> np.arange(WORD_BITS) & 1)
+    lost = np.delete(np.arange(len(starts)), firsts[entry] + place)
+    n_bounds = len(words.starts) + 1
+    opened, closed = (np.bincount(at[lost], minlength=n_bounds) for at in (starts, ends))
+    removed = np.cumsum(opened - closed) > 0
+
+    for text, data in enumerate(texts.each()):
+        own = slice(*words.offsets[text : text + 2])
+        if not removed[own].any():
+            yield None, []
+            continue
+        turns = np.diff(removed[own], prepend=False, append=False)
+        places = np.append(words.starts[own] - texts.offsets[text], len(data))
+        cuts = [0, *places[turns].tolist(), len(data)]
+        pieces = [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
+        bounds = list(accumulate(map(len, pieces)))
+        yield "".join(pieces[::2]), list(zip(bounds[::2], bounds[1::2]))
