@@ -1,17 +1,23 @@
 """Benchmark overlap against a plain scan, and the two ways to remove it."""
 
+import hashlib
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, collect_untouched, documents, prose, with_clashing_columns
-from wardspan.llm import decontamination
+from wardspan.llm import decontamination, queries
 from wardspan.llm.decontamination import (
     STRETCH_WORDS,
     benchmark_overlap,
     drop_contaminated,
+    probe_windows,
     remove_benchmark_spans,
 )
 from wardspan.operators.frames import small_frame
+from wardspan.sources.scratch import materialize
 
 QUESTION, THIRTEEN = prose(1, 30, "bb"), prose(2, 13, "bb")
 ITEMS = [
@@ -31,9 +37,11 @@ def items(spark, rows=ITEMS):
     return with_clashing_columns(small_frame(spark, rows, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
-def test_overlap_equals_a_plain_scan(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("cramped", [False, True])
+def test_overlap_equals_a_plain_scan(spark, monkeypatch, cramped):
+    if cramped:
+        monkeypatch.setattr(decontamination, "HASHES_PER_SCAN", 8)
+        monkeypatch.setattr(decontamination, "_hash", lambda words: F.xxhash64(words) % 40)
     words = QUESTION.split()
     texts = [
         *ODD_TEXTS,
@@ -64,6 +72,37 @@ def test_overlap_equals_a_plain_scan(spark, monkeypatch, broadcast_bytes):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_only_hits_leave_the_scans_of_a_benchmark_that_needs_several(spark, monkeypatch):
+    plans = []
+
+    def store_and_note(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "HASHES_PER_SCAN", 6)
+    monkeypatch.setattr(decontamination, "materialize", store_and_note)
+    windows = [(list(window),) for window in brute_force.benchmark_windows([(1, QUESTION)])]
+    docs = documents(spark, [(1, f"{prose(1, 3000, 'cc')} {QUESTION}"), (2, prose(3, 3000, "bb"))])
+    left = probe_windows(docs, small_frame(spark, windows, "window array<string>"), 13)
+    assert left.selectExpr("count(window)", "count(*)").first() == (18, 18 + 2 * len(plans))
+    assert len(plans) == 3
+    for plan in plans:
+        assert plan.count("BroadcastHashJoin") == 2
+        assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+
+
+def test_the_job_equals_a_plain_scan_of_the_sample(spark, data_dir):
+    source = data_dir / "sf0.01"
+    benchmark = pq.read_table(source / "benchmark.parquet", columns=["item_id", "text"])
+    windows, expected = brute_force.benchmark_windows(zip(*benchmark.to_pydict().values())), []
+    for row in pq.read_table(source / "documents.parquet").to_pylist():
+        n_words, hit, ids = brute_force.benchmark_hits(row["text"], windows)
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        verdict = bool(hit) and 20 * len(hit) >= n_words
+        expected.append((row["doc_id"], n_words, len(hit), len(ids), digest, verdict))
+    assert sorted(queries.benchmark_contamination(spark, source).collect()) == sorted(expected)
+
+
 def test_only_contaminated_documents_go(spark):
     rows = [(n, f"{THIRTEEN} {prose(n, n)}") for n in (247, 248, 248)]
     rows += [(None, QUESTION), (1, None)]

@@ -1,23 +1,34 @@
 """Benchmark passages in training texts, found and removed with Spark's built-in functions alone.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. An
-item's windows are its runs of ``window_words`` words; a shorter item is one window. The windows are
-broadcast as a hash table, the texts' windows probe it by hash, and a hit's words are then compared.
+item's windows are its runs of ``window_words`` words; a shorter item is one window. Only the
+windows' 8-byte hashes are broadcast. The texts probe them where they lie, and just the hits are
+stored and have their words compared.
 """
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardspan.llm.frames import document_key, join_findings, let
+from wardspan.llm.frames import (
+    document_key,
+    join_findings,
+    let,
+    materialize_and_free,
+    salted_join,
+    split_by_findings,
+    without_findings,
+)
+from wardspan.operators.frames import stack
 from wardspan.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 # A text is contaminated once this percentage of its words is hit.
 CONTAMINATED_PERCENT = 5
-# Windows that take more memory than this are joined by shuffle instead.
-BROADCAST_BYTES = 128 << 20
+# A scan of the texts probes about this many hashes at most; a larger benchmark takes more scans.
+HASHES_PER_SCAN = 4_000_000
 # Texts are scanned in stretches of this many words, so that no row grows with a text's length.
 STRETCH_WORDS = 512
 
@@ -39,30 +50,35 @@ def benchmark_overlap(
 
     Texts of any length are scanned whole. Null and empty texts have no words, so they neither hit
     nor are hit. Repeated rows are reported once, and different texts under one id, null included,
-    each on their own. A repeated item counts once; one without an id hits, but isn't listed.
+    each on their own. A repeated item counts once; one without an id hits, but isn't listed. An
+    empty table of documents gives no rows, and an empty benchmark hits nothing.
     """
-    windows = materialize(_item_windows(benchmark, window_words))
-    hits = _window_hits(docs, windows, window_words).distinct()
-
-    start, end, reached = F.col("start"), F.col("end"), F.col("reached")
-    in_order = Window.partitionBy(_KEY).orderBy(start, end)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    opens = end.isNotNull() & (reached.isNull() | (start > reached))
+    held = materialize(_item_windows(benchmark, window_words))
+    # The windows of a passage all have the same items, so a hit carries just a digest of those.
+    item_sets = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in range(2))
+    windows = materialize(held.groupBy("window").agg(F.array(*item_sets).alias("item_set")))
+    members = salted_join(held, windows, "window", F.col("item_id")).select("item_set", "item_id")
+
+    scanned = probe_windows(docs, windows, window_words)
+    document = F.struct(*_KEY)
+    verified = salted_join(scanned.where(F.isnotnull("window")), windows, "window", document)
+    end = (F.col("start") + F.size("window")).alias("end")
+    hits = materialize_and_free(verified.select(*_KEY, "start", end, "item_set").distinct())
+    met = hits.select(*_KEY, "item_set").distinct()
+    items = salted_join(met, members.distinct(), "item_set", document).drop("item_set")
+
+    no_spans = F.array().cast("array<struct<start: int, end: int>>")
     gathered = (
-        hits.withColumn("reached", F.max(end).over(earlier))
+        stack([scanned.where("start = 0").select(*_KEY, "n_words"), _spans(hits), items])
         .groupBy(_KEY)
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-            F.sort_array(F.collect_list(F.when(opens, start))).alias("start"),
-            F.sort_array(
-                F.array_compact(F.array_append(F.collect_list(F.when(opens, reached)), F.max(end)))
-            ).alias("end"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.coalesce(F.first("spans", ignorenulls=True), no_spans).alias("spans"),
         )
     )
-    spanned = gathered.select(*_KEY, "n_words", "item_ids", F.arrays_zip(start, end).alias("spans"))
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return spanned.withColumn("n_hit", n_hit.cast("long")).withColumn(
+    return gathered.withColumn("n_hit", n_hit.cast("long")).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     )
 
@@ -76,7 +92,7 @@ def drop_contaminated(
     """The rows that aren't contaminated, unchanged."""
     overlap = benchmark_overlap(docs, benchmark, window_words, percent)
     contaminated = materialize(overlap.where("contaminated").select(_KEY))
-    return join_findings(docs, contaminated, "left_anti")[0]
+    return without_findings(docs, contaminated)
 
 
 def remove_benchmark_spans(
@@ -85,7 +101,8 @@ def remove_benchmark_spans(
     """Every row, with each hit word and the separators after it cut out of ``text``."""
     overlap = benchmark_overlap(docs, benchmark, window_words)
     touched = materialize(overlap.where(F.col("n_hit") > 0).select(*_KEY, "spans"))
-    joined, held = join_findings(docs, touched, "left")
+    suspects, others = split_by_findings(docs, touched)
+    joined, held = join_findings(suspects, touched, "left")
     spans = F.col(held)["spans"]
 
     def between_spans(words: Column) -> Column:
@@ -99,7 +116,18 @@ def remove_benchmark_spans(
     words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     cleaned = F.concat(lead, F.array_join(let(words, between_spans), ""))
     text = F.when(spans.isNull(), F.col("text")).otherwise(cleaned)
-    return joined.withColumn("text", text).drop(held)
+    return others.union(joined.withColumn("text", text).drop(held))
+
+
+def probe_windows(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """The stored ``start`` and words of each run that has the hash of one of the ``windows``.
+
+    Each text also has a row for its first word, with a null ``window`` unless that is a hit. These
+    rows are all that leaves the scan, whatever the size of the benchmark.
+    """
+    scans = max(math.ceil(windows.count() / HASHES_PER_SCAN), 1)
+    places, turn = _places(docs, window_words), F.pmod(_hash("window"), F.lit(scans))
+    return stack(materialize(_scan(places, windows.where(turn == scan))) for scan in range(scans))
 
 
 def _words() -> Column:
@@ -111,59 +139,64 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
+def _hash(words: Column | str) -> Column:
+    return F.xxhash64(words)
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window`` of words with the ``item_ids`` that have it."""
+    """Each distinct pair of a ``window`` of words and an ``item_id`` that has it."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words())
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    return (
-        items.select("item_id", F.explode(windows).alias("window"))
-        .where(F.size("window") > 0)
-        .groupBy("window")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
-
+    listed = items.select("item_id", F.explode(windows).alias("window"))
+    return listed.where(F.size("window") > 0).distinct()
 
-def _window_hits(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
-    """The ``start``, ``end`` and ``item_ids`` of every occurrence of a window.
 
-    Each text also has a row for its first word, without an ``end`` unless that is a hit.
-    """
+def _places(docs: DataFrame, window_words: int) -> DataFrame:
+    """A row per word, or for a text without any, with its place ``at`` in its ``stretch``."""
     last = F.greatest(F.size("words") - 1, F.lit(0))
     stretches = F.transform(
         F.sequence(F.lit(0), last, F.lit(STRETCH_WORDS)),
         lambda first: F.slice("words", first + 1, STRETCH_WORDS + window_words - 1),
     )
-    places = (
+    start = F.col("number") * STRETCH_WORDS + F.coalesce("at", F.lit(0))
+    return (
         docs.select(*document_key(), _words())
         .withColumn("n_words", F.size("words"))
         .select(*_KEY, "n_words", F.posexplode(stretches).alias("number", "stretch"))
         .select("*", F.posexplode_outer(F.slice("stretch", 1, STRETCH_WORDS)).alias("at", "word"))
+        .withColumns({"start": start, "opening": _hash("word")})
     )
 
-    strings = F.concat("window", "item_ids")
-    row_bytes = 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
-    size, lengths = windows.agg(F.sum(row_bytes), F.collect_set(F.size("window"))).first()
-    table = windows.withColumn("window_hash", F.xxhash64("window"))
-    if (size or 0) <= BROADCAST_BYTES:
-        openings = windows.select(F.col("window")[0].alias("word"), F.size("window").alias("size"))
-        places = places.join(F.broadcast(openings.distinct()), "word", "left")
-        table = F.broadcast(table)
-    else:
-        places = places.withColumn("size", F.explode(F.lit(lengths)))
 
-    start = F.col("number") * STRETCH_WORDS + F.coalesce("at", F.lit(0))
+def _scan(places: DataFrame, windows: DataFrame) -> DataFrame:
+    """The places with the hash of a window, and each text's first place whether it has or not."""
+    # Most words open no window, and the others only windows of certain sizes.
+    openings = windows.select(_hash(F.col("window")[0]), F.size("window")).toDF("opening", "size")
+    hashes = windows.select(_hash("window").alias("hash"))
     found = F.slice("stretch", F.col("at") + 1, F.col("size"))
-    probes = places.select(*_KEY, "n_words", start.alias("start"), found.alias("found"))
-    verified = F.col("found") == F.col("window")
     return (
-        probes.join(table, F.xxhash64("found") == F.col("window_hash"), "left")
-        .where(verified | (F.col("start") == 0))
-        .select(
-            *_KEY,
-            "n_words",
-            "start",
-            F.when(verified, F.col("start") + F.size("window")).alias("end"),
-            F.when(verified, F.col("item_ids")).alias("item_ids"),
+        places.join(F.broadcast(openings.distinct()), "opening", "left")
+        .select(*_KEY, "n_words", "start", found.alias("found"))
+        .join(F.broadcast(hashes.distinct()), _hash("found") == F.col("hash"), "left")
+        .where("hash IS NOT NULL OR start = 0")
+        .selectExpr(*_KEY, "n_words", "start", "if(hash IS NULL, NULL, found) AS window")
+    )
+
+
+def _spans(hits: DataFrame) -> DataFrame:
+    """Each document's hits, joined where they touch."""
+    start, end, reached = F.col("start"), F.col("end"), F.col("reached")
+    in_order = Window.partitionBy(_KEY).orderBy(start, end)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens = reached.isNull() | (start > reached)
+    ends = F.array_append(F.collect_list(F.when(opens, reached)), F.max(end))
+    return (
+        hits.withColumn("reached", F.max(end).over(earlier))
+        .groupBy(_KEY)
+        .agg(
+            F.sort_array(F.collect_list(F.when(opens, start))).alias("start"),
+            F.sort_array(ends).alias("end"),
         )
+        .select(*_KEY, F.arrays_zip(start, end).alias("spans"))
     )
