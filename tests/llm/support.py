@@ -34,7 +34,7 @@ def prose(seed: int, n_words: int, lang: str = "aa", line_words: int = 12) -> st
 
 def edited(text: str, n_edits: int, seed: int) -> str:
     chance, words = random.Random(seed), text.split()
-    for place in chance.sample(range(len(words)), n_edits):
+    for place in chance.sample(range(len(words)), min(n_edits, len(words))):
         words[place] = f"edit{chance.randrange(10**9)}"
     return " ".join(words)
 

@@ -2,7 +2,10 @@
 
 import math
 import random
+import re
+from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,18 +19,91 @@ from tests.llm.support import (
     texts_of,
     with_clashing_columns,
 )
+from wardspan.llm import queries
 from wardspan.llm.license_templates import TEMPLATES
 from wardspan.llm.licenses import BAND_ROWS, STRETCH, LicenseIndex, bands_needed, scan_licenses
 
 NOTICES = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
 
 
+@cache
+def pairs_of(text: str | None) -> list[tuple]:
+    return brute_force.runs(brute_force.alphanumeric_words(text), 2)
+
+
+def stretches(text: str | None, template: str) -> list[tuple]:
+    """The evidence, containment, first and last pair of each stretch that matches a template."""
+    pairs, wanted, found = pairs_of(text), set(pairs_of(template)), []
+    required = {pair for words in re.findall("{(.*?)}", template) for pair in pairs_of(words)}
+    for first in (place for place, pair in enumerate(pairs) if pair in wanted):
+        stretch = pairs[first : first + math.ceil(STRETCH * len(pairs_of(template)))]
+        shared = wanted & set(stretch)
+        if required <= shared and 5 * len(shared) >= 4 * len(wanted):
+            last = first + max(map(stretch.index, shared))
+            found.append((2 * len(shared) - len(wanted), len(shared) / len(wanted), first, last))
+    return found
+
+
 def best_containment(text: str, template: str) -> float:
-    words = map(brute_force.alphanumeric_words, (text, template))
-    pairs, wanted = (brute_force.runs(own, 2) for own in words)
-    reach = math.ceil(STRETCH * len(wanted))
-    shared = (len(set(pairs[at : at + reach]) & set(wanted)) for at in range(len(pairs)))
-    return max(shared) / len(set(wanted))
+    return max((containment for _, containment, *_ in stretches(text, template)), default=0)
+
+
+def licenses_by_brute_force(text: str | None) -> list[tuple[str, float]]:
+    offers = sorted(
+        (-evidence, -containment, last - first, first, name)
+        for name, template in NOTICES
+        for evidence, containment, first, last in stretches(text, template)
+    )
+    taken, chosen = set(), []
+    for _, containment, length, first, name in offers:
+        if taken.isdisjoint(covered := range(first, first + length + 1)):
+            taken.update(covered)
+            chosen.append((first, name, -containment))
+    return [match[1:] for match in sorted(chosen)]
+
+
+def test_the_job_equals_trying_all_templates_on_the_sample(spark, data_dir):
+    docs = pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist()
+    found = {
+        row.doc_id: [(match.license, match.containment) for match in row.license_matches]
+        for row in queries.document_licenses(spark, str(data_dir / "sf0.01")).collect()
+    }
+    assert any(found.values())
+    assert found == {row["doc_id"]: licenses_by_brute_force(row["text"]) for row in docs}
+
+
+TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+# The holder is made up for the test.
+THIRD_CLAUSE = """3. Neither the name of the Example Widget Company nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific
+prior written permission."""
+
+
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("licensed under the GNU General Public License, version 1", ["GPL-1.0"]),
+        ("licensed under the GNU General Public License, version 7", []),
+        ("licensed under the GNU Lesser General Public License, version 2", ["LGPL-2.0"]),
+        ("licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+        ("Licensed under the Apache License, Version 3.0", []),
+        (TWO_CLAUSES, ["BSD-2-Clause"]),
+        (f"{TWO_CLAUSES}\n{THIRD_CLAUSE}", ["BSD-3-Clause"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("Text is available under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 2.5 Generic", ["CC-BY-NC-ND-2.5"]),
+    ],
+)
+def test_close_relatives_are_told_apart(notice, expected):
+    (found,) = LicenseIndex().scan(texts_of(f"{prose(1, 30)} {notice} {prose(2, 9)}")).to_pylist()
+    assert [match["license"] for match in found] == expected
 
 
 def test_every_template_is_told_from_the_others():

@@ -6,6 +6,7 @@ under their Jaccard similarity, and the number of bands is worked out from that
 """
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -50,9 +51,21 @@ def _at_least(share: float, total: int) -> int:
     return max(math.ceil(share * total - 1e-9), 1)
 
 
+def _shingles_of(*phrases: str) -> np.ndarray:
+    words = split_words(pack_texts(pa.array(phrases, pa.string())), LOWER_ALPHANUMERIC_WORDS)
+    return shingle_hashes(words, SHINGLE_WORDS)[-1]
+
+
+class _Template(NamedTuple):
+    license: str
+    shingles: np.ndarray
+    required: frozenset[int]
+    reach: int
+
+
 class _Match(NamedTuple):
     containment: float
-    shared: int
+    evidence: int
     first: int
     last: int
     license: str
@@ -110,7 +123,8 @@ class _Bands:
 class LicenseIndex:
     """Templates, by license, prepared for finding stretches that hold ``containment`` of one.
 
-    A piece that occurs to that degree is missed with a probability of at most ``miss_rate``.
+    A piece that occurs to that degree is missed with a probability of at most ``miss_rate``. A
+    match must also have every pair of words that its template has in braces, such as a version.
     """
 
     def __init__(
@@ -122,19 +136,19 @@ class LicenseIndex:
         if not (0 < containment <= 1 and 0 < miss_rate < 1):
             raise ValueError("containment and miss_rate must lie between 0 and 1")
         self.containment = containment
-        self.templates: list[tuple[str, np.ndarray, int]] = []
+        self.templates: list[_Template] = []
         by_stride: dict[int, list] = {}
         for name, texts in templates.items():
             for text in texts:
-                words = split_words(pack_texts(pa.array([text])), LOWER_ALPHANUMERIC_WORDS)
-                shingles = shingle_hashes(words, SHINGLE_WORDS)[-1]
+                shingles = _shingles_of(text)
                 if not len(shingles):
                     raise ValueError(f"A template of {name} has fewer than {SHINGLE_WORDS} words")
                 for piece in np.array_split(shingles, math.ceil(len(shingles) / PIECE_SHINGLES)):
                     stride = 1 << (len(piece) - 1).bit_length()
                     by_stride.setdefault(stride, []).append((len(self.templates), piece))
                 reach = math.ceil(STRETCH * len(shingles))
-                self.templates.append((name, np.unique(shingles), reach))
+                required = frozenset(_shingles_of(*re.findall("{(.*?)}", text)).tolist())
+                self.templates.append(_Template(name, np.unique(shingles), required, reach))
         self.bands = [_Bands(*group, containment, miss_rate) for group in by_stride.items()]
 
     def scan(self, texts: Texts) -> pa.Array:
@@ -174,7 +188,7 @@ class LicenseIndex:
         self, template: int, windows: np.ndarray, shingles: np.ndarray, owner: np.ndarray
     ) -> Iterator[_Match]:
         """The stretches around the windows that contain enough of the template's shingles."""
-        name, wanted, reach = self.templates[template]
+        name, wanted, required, reach = self.templates[template]
         ends = np.minimum(windows + 2 * PIECE_SHINGLES + reach, len(shingles))
         starts = np.maximum(windows - reach, np.concatenate([[0], ends[:-1]]))
         near = expand_ranges(starts, ends - starts)
@@ -185,15 +199,15 @@ class LicenseIndex:
         for first in np.flatnonzero(limits - np.arange(len(places)) >= needed):
             stretch = places[first : limits[first]][::-1]
             earliest = dict(zip(shingles[stretch].tolist(), stretch.tolist()))
-            if (shared := len(earliest)) >= needed:
+            if (shared := len(earliest)) >= needed and required <= earliest.keys():
                 span = stretch[-1], max(earliest.values())
-                yield _Match(shared / len(wanted), shared, *span, name)
+                yield _Match(shared / len(wanted), 2 * shared - len(wanted), *span, name)
 
 
 def _best_without_overlap(matches: list[_Match], n_shingles: int) -> list[_Match]:
     def merit(match: _Match) -> tuple:
         length = match.last - match.first
-        return -match.containment, -match.shared, length, match.first, match.license
+        return -match.evidence, -match.containment, length, match.first, match.license
 
     taken = np.zeros(n_shingles, bool)
     chosen = []
@@ -209,9 +223,10 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
 
     A match has its ``license``, its ``containment`` and code-point offsets (``start`` from 0,
     ``end`` excluded). ASCII case, punctuation and line breaks play no part. Of overlapping matches
-    the most complete one is reported, then the one with most shingles, and last the first by name.
-    Null and empty texts have no matches, texts of any length are scanned whole, and repeated rows
-    each get a result. Nothing is shuffled.
+    the one is reported whose shingles most outnumber those it lacks, so a license wins over another
+    that it contains; then the most complete, the shortest, the earliest and the first by name. Null
+    and empty texts have no matches, texts of any length are scanned whole, repeated rows each get a
+    result, and an empty table gives no rows. Nothing is shuffled.
     """
     kind = "array<struct<license: string, start: long, end: long, containment: double>>"
     scanned = docs.withColumn("license_matches", map_texts((index or LicenseIndex()).scan, kind))
