@@ -1,14 +1,27 @@
 """The counts against brute force, and limits that follow each language and source."""
 
 import random
+import re
+from collections import defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, collect_untouched, documents, prose, with_clashing_columns
-from wardspan.llm import frames
-from wardspan.llm.quality_rules import COUNTS, judge, keep_good_documents, measure
+from wardspan.llm import frames, quantile_sketch, queries
+from wardspan.llm.quality_rules import (
+    COUNTS,
+    apply_limits,
+    fit_limits,
+    judge,
+    keep_good_documents,
+    measure,
+)
+from wardspan.operators.frames import small_frame
+from wardspan.sources.scratch import materialize
 
 
 def with_symbols(text: str) -> str:
@@ -51,16 +64,99 @@ def test_limits_adapt_to_the_source(spark, monkeypatch, broadcast_rows):
 def test_a_small_corpus_of_odd_rows_is_held_to_the_base_rule(spark):
     rows = [*enumerate(ODD_TEXTS), (20, prose(1, 60)), (20, prose(1, 60)), (None, prose(2, 60))]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("kept", F.lit("mine"))
-    assert sum(row.kept for row in collect_untouched(judge(docs))) == 3
+    assert sum(row.kept for row in judge(docs).collect()) == 3
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
     found = [(row.doc_id, row.kept) for row in collect_untouched(kept.orderBy("doc_id"))]
     assert found == [(None, "mine"), (20, "mine"), (20, "mine")]
 
 
-def test_equal_documents_are_all_kept(spark):
-    copies = documents(spark, [(n, prose(1, 60)) for n in range(70)])
-    assert keep_good_documents(copies).count() == 70
+def test_floods_of_exact_and_near_copies_are_kept_and_crowd_nothing_out(spark):
+    copies = [(n, f"{prose(1, 600)} {n * (n % 2)}") for n in range(100, 800)]
+    docs = documents(spark, [*copies, *((n, prose(n, 100 + 3 * n)) for n in range(60))])
+    assert keep_good_documents(docs).count() == 760
+
+
+def test_one_text_can_be_kept_in_one_source_and_rejected_in_another(spark):
+    rows = [(n, prose(n, 60 + n), "aa", "news") for n in range(60)]
+    rows += [(n, with_symbols(prose(n, 60 + n)), "aa", "code") for n in range(60)]
+    kept = keep_good_documents(documents(spark, [*rows, (*rows[-1][:3], "news")]))
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
+
+
+def test_merged_sketches_bracket_the_exact_quantiles(spark):
+    values = np.random.default_rng(1).lognormal(0, 4, 3000)
+    rows = small_frame(spark, enumerate([*values, 0.0, None]), "place int, value double")
+    parts = rows.selectExpr("0 AS whole", "place % 7 AS part", "value")
+    sketches = quantile_sketch.sketch(parts, ["whole", "part"], F.col("value"))
+    ranks = {"first": 0.001, "lower": 0.25, "last": 1.0}
+    merged = quantile_sketch.merge(sketches, ["whole"])
+    found = quantile_sketch.quantile_bounds(merged, ["whole"], ranks).first()
+    assert found["count"] == 3000
+    for name, rank in ranks.items():
+        least, most = found[name]
+        assert least <= np.quantile(values, rank, method="inverted_cdf") <= most < 1.0051 * least
+
+
+def ratios_of(text: str) -> tuple:
+    """The count and the divisor of each default signal."""
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeats, _ = brute_force.quality_counts(text)
+    n_lines = sum(bool(brute_force.words(line)) for line in text.split("\n"))
+    counts = word_chars, n_symbols, len(re.findall("[A-Z]", text)), n_dup_lines, n_repeats
+    return counts, (n_words, n_words, word_chars, n_lines, n_words)
+
+
+def test_verdicts_equal_those_from_exact_quantiles_beyond_the_sketches_error(spark, data_dir):
+    docs = pq.read_table(data_dir / "sf0.1" / "documents.parquet").to_pylist()
+    verdicts = queries.quality_verdicts(spark, data_dir / "sf0.1").collect()
+    found = {row.doc_id: row for row in verdicts}
+    docs = [row for row in docs if not found[row["doc_id"]].base_failed]
+    passing = [(row, ratios_of(row["text"])) for row in docs]
+    groups = defaultdict(set)
+    for row, ratios in passing:
+        for level in range(3):
+            labels = row["lang"], row["source"]
+            groups[labels[:level]].add((labels, row["text"], ratios))
+    quartiles, steps = {}, np.array([1, 1, 1, 1, 6])
+    for group, members in groups.items():
+        counts, divisors = np.array([ratios for *_, ratios in members]).swapaxes(0, 1)
+        values = np.maximum(counts, steps) / divisors
+        if len(members) >= 50:
+            quartiles[group] = np.quantile(values, [0.25, 0.75], axis=0, method="inverted_cdf")
+
+    undecided = 0
+    for row, ratios in passing:
+        own = (row["lang"], row["source"]), (row["lang"],), ()
+        lower, upper = next(quartiles[group] for group in own if group in quartiles)
+        margin = 4 * np.maximum(upper - lower, np.sqrt(steps * upper / ratios[1]))
+        values = np.divide(*ratios)
+        excess = np.maximum(values - upper, (lower - values) * [1, 0, 0, 0, 0]) - margin
+        # Each of the nine quartiles that make up a limit may be off by half a percent, outward.
+        if (excess <= 0).all() or (excess > 0.045 * upper).any():
+            assert found[row["doc_id"]].kept == (excess <= 0).all()
+        else:
+            undecided += 1
+    assert undecided < len(passing) / 100
+    assert not any(row.kept for row in found.values() if row.base_failed)
+    labels = pq.read_table(data_dir / "sf0.1" / "labels.parquet").to_pylist()
+    judged = [row for row in labels if not found[row["doc_id"]].base_failed]
+    assert np.mean([found[row["doc_id"]].kept == row["quality"] for row in judged]) > 0.98
+
+
+def test_limits_differ_by_group_and_not_by_run(spark, data_dir):
+    measured = materialize(measure(queries.read_table(spark, data_dir / "sf0.1", "documents")))
+    once, again = (dict(fit_limits(measured.repartition(n)).collect()) for n in (2, 7))
+    assert once == again
+    for place in range(5):
+        assert len({limits[place].high for limits in once.values()}) >= 10
+
+
+def test_stored_limits_judge_a_later_delivery(spark, tmp_path):
+    earlier = documents(spark, [(n, prose(n, 60 + n)) for n in range(60)])
+    fit_limits(measure(earlier)).write.parquet(str(tmp_path / "limits"))
+    later = measure(documents(spark, enumerate([prose(70, 70), with_symbols(prose(71, 70))])))
+    judged = apply_limits(later, spark.read.parquet(str(tmp_path / "limits")))
+    assert dict(judged.select("doc_id", "kept").collect()) == {0: True, 1: False}
 
 
 def test_empty_table(spark):

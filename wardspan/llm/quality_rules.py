@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
-What is normal differs: German words are long, and source code is full of symbols. So one pass
-sketches the quartiles of each signal per group, and a document is rejected for lying far outside
-its own group's. Unlike a cut at a percentile, that rejects nothing from a group without outliers.
+What is normal differs: German words are long, and source code is full of symbols. So each signal's
+quartiles are sketched per group, and a document is rejected for lying far outside its own group's.
+Unlike a cut at a percentile, that rejects nothing from a group without outliers.
 """
 
 import string
@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardspan.llm.frames import look_up, spare_name, with_fields
+from wardspan.llm import quantile_sketch
+from wardspan.llm.frames import document_key, look_up, without_findings
 from wardspan.llm.text import (
     EXACT_WORDS,
     Texts,
@@ -28,34 +29,44 @@ from wardspan.sources.scratch import materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FURTHER_COUNTS = ("n_lines", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
-# The size of a KLL sketch, which puts a quantile's rank within about 0.3%.
-SKETCH_SIZE = 1024
-# The sketches of a source are first merged in this many lanes, and only then into one.
-MERGE_LANES = 256
+LABELS = ("lang", "source")
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. ``least_spread`` stands in for quartiles that lie closer together."""
+    """A ratio of two counts. One occurrence of what is counted adds ``step`` to the first."""
 
     name: str
     count: str
     per: str
-    least_spread: float
+    step: int = 1
     low_is_bad: bool = False
 
     def value(self) -> Column:
         """The ratio, or null if there is nothing to divide by."""
         return F.try_divide(F.col(self.count), F.col(self.per))
 
+    def sketched_value(self) -> Column:
+        """The ratio as it would be with at least one occurrence.
+
+        Where most texts have none, quartiles of 0 would reject any text with one, and quantiles of
+        the tail would be set by the very junk that is to go. This way the limit is several times
+        what a single occurrence makes in the group's shorter texts.
+        """
+        return F.try_divide(F.greatest(F.col(self.count), F.lit(self.step)), F.col(self.per))
+
+    def noise(self, rate: Column) -> Column:
+        """The standard deviation of a text's ratio, were occurrences scattered at ``rate``."""
+        return F.sqrt(F.try_divide(self.step * rate, F.col(self.per)))
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.6, low_is_bad=True),
-    Signal("symbols", "n_symbols", "n_words", 0.03),
-    Signal("capitals", "n_capitals", "word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.15),
+    Signal("word_length", "word_chars", "n_words", low_is_bad=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("repeated_words", "n_repeat_words", "n_words", step=6),
 )
 
 
@@ -63,97 +74,79 @@ SIGNALS = (
 class QualityRules:
     """The base rule, which holds everywhere, and how the adaptive limits are set.
 
-    A limit lies ``reach`` interquartile ranges beyond its quartile. A language and source with
-    fewer than ``min_group`` documents takes its language's limits, or else the whole corpus's.
+    A limit lies ``reach`` interquartile ranges beyond its quartile. A text is also allowed that
+    many times its own noise, which spares short texts, and all others where near copies have
+    squeezed the quartiles together. A language and source with fewer than ``min_group`` different
+    texts takes its language's limits, or else the whole corpus's.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    reach: float = 3.0
+    reach: float = 4.0
     min_group: int = 50
     signals: tuple[Signal, ...] = SIGNALS
 
 
 def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add the counts over each whole text, all 0 for a null one, and ``base_failed``.
+    """Each row's key and labels, the counts over its whole text, 0 if null, and ``base_failed``.
 
     Words are split at ASCII white space and ``word_chars`` counts their code points. Lines count
     if they have a word, and as duplicates if they equal an earlier one. ``n_repeat_words`` are the
     words in any run of three that the text has more than once.
     """
     names = (*COUNTS, *FURTHER_COUNTS)
-    counted = with_fields(docs, map_texts(_count, ", ".join(f"{n} long" for n in names)), names)
+    counts = map_texts(_count, ", ".join(f"{name} long" for name in names)).alias("counts")
+    counted = docs.select(*document_key(), *LABELS, counts).select("*", "counts.*").drop("counts")
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     return counted.withColumn("base_failed", (words < rules.min_words) | repetitive)
 
 
-def fit_limits(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """A stored table of each ``group`` and its ``limits``, a low and a high one per signal.
+def fit_limits(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """A stored table of each ``group`` and its ``limits``, with the quartiles, per signal.
 
-    All documents that pass the base rule count. Every task sketches its own rows, so only sketches
-    are shuffled, however large a source is. They are randomised, so limits vary a little by run.
+    All the ``measured`` documents that pass the base rule count, but a source's copies of one text
+    only once, so that a flood of them can't set the norm. Sketches are made per source and then
+    merged for languages and the corpus. The same documents always give the same limits, and the
+    table can be written and applied to other documents later.
     """
-    sketches = (
-        measure(docs.select("text", "lang", "source"), rules)
-        .where(~F.col("base_failed"))
-        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
-        .groupBy("lang", "source", "lane")
-        .agg(
-            F.count("*").alias("n_docs"),
-            *(
-                F.kll_sketch_agg_double(signal.value(), SKETCH_SIZE).alias(signal.name)
-                for signal in rules.signals
-            ),
-        )
-    )
-    sketched = (
-        sketches.withColumn("group", F.explode(F.array(*_groups())))
-        .groupBy("group")
-        .agg(
-            F.sum("n_docs").alias("n_docs"),
-            *(F.kll_merge_agg_double(signal.name).alias(signal.name) for signal in rules.signals),
-        )
+    passing = measured.where(~F.col("base_failed")).drop("doc_id").distinct()
+    values = F.array(*(signal.sketched_value() for signal in rules.signals))
+    listed = passing.select(*LABELS, F.posexplode(values).alias("signal", "value"))
+    sketches = quantile_sketch.sketch(listed, [*LABELS, "signal"], F.col("value"))
+    keys = ["group", "signal"]
+    in_groups = sketches.withColumn("group", F.explode(F.array(_groups())))
+    merged = quantile_sketch.merge(in_groups, keys)
+    quartiles = quantile_sketch.quantile_bounds(merged, keys, {"lower": 0.25, "upper": 0.75})
+
+    lower, upper = F.col("lower.least"), F.col("upper.most")
+    margin = rules.reach * (upper - lower)
+    marks = {"low": lower - margin, "lower": lower, "upper": upper, "high": upper + margin}
+    fences = F.struct(*(value.alias(name) for name, value in marks.items()))
+    limits = (
+        F.max(F.when(F.col("signal") == number, fences)).alias(signal.name)
+        for number, signal in enumerate(rules.signals)
     )
+    large = quartiles.where(F.col("count") >= rules.min_group)
+    return materialize(large.groupBy("group").agg(F.struct(*limits).alias("limits")))
 
-    def fences(signal: Signal) -> Column:
-        sketch = F.when(F.kll_sketch_get_n_double(signal.name) > 0, F.col(signal.name))
-        lower, median, upper = (
-            F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5, 0.75)
-        )
-        # Junk that fills a quarter of a group would drag a quartile along, so each is held near
-        # the median by the distance of the other.
-        most = 2 * F.least(median - lower, upper - median) + signal.least_spread
-        lower, upper = F.greatest(lower, median - most), F.least(upper, median + most)
-        margin = rules.reach * F.greatest(upper - lower, F.lit(signal.least_spread))
-        low = lower - margin if signal.low_is_bad else F.lit(float("-inf"))
-        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
-
-    large = sketched.where(F.col("n_docs") >= rules.min_group)
-    return materialize(large.select("group", F.struct(*map(fences, rules.signals)).alias("limits")))
-
-
-def judge(
-    docs: DataFrame, rules: QualityRules = QualityRules(), limits: DataFrame | None = None
-) -> DataFrame:
-    """Every row with its counts, ``base_failed``, the names of its ``outliers`` and ``kept``.
 
-    ``docs`` also needs ``lang`` and ``source``, where null is a value like any other. ``limits``
-    are fitted to ``docs`` unless given, and a corpus too small to have any is held to the base rule
-    alone. A value on a limit passes. Null and empty texts fail the base rule, texts of any length
-    are measured whole, and repeated rows each count and get the same verdict.
-    """
-    limits = fit_limits(docs, rules) if limits is None else limits
-    rows = measure(docs, rules)
-    key = spare_name(rows, "_group")
-    found = [spare_name(rows, f"_limits{level}") for level in range(len(_groups()))]
+def apply_limits(
+    measured: DataFrame, limits: DataFrame, rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """Add to ``measured`` documents the names of their ``outliers``, and the verdict ``kept``."""
+    rows, key, found = measured, "group", [f"limits{level}" for level in range(len(_groups()))]
     for group, name in zip(_groups(), found):
         rows = look_up(rows.withColumn(key, group), limits.toDF(key, name), key, F.col("doc_id"))
     nearest = F.coalesce(*found)
 
     def if_outside(signal: Signal) -> Column:
-        limit = nearest[signal.name]
-        return F.when(~signal.value().between(limit["low"], limit["high"]), signal.name)
+        value, limit = signal.value(), nearest[signal.name]
+        chance = rules.reach * signal.noise(limit["upper"])
+        outside = value > F.greatest(limit["high"], limit["upper"] + chance)
+        if signal.low_is_bad:
+            outside |= value < F.least(limit["low"], limit["lower"] - chance)
+        return F.when(outside, signal.name)
 
     return (
         rows.withColumn("outliers", F.array_compact(F.array(*map(if_outside, rules.signals))))
@@ -162,15 +155,28 @@ def judge(
     )
 
 
+def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """For every row its key, labels, counts, ``base_failed``, ``outliers`` and ``kept``.
+
+    Each text is measured once, and limits are fitted to those counts. ``docs`` also needs ``lang``
+    and ``source``, where null is a value like any other; no other column is kept. A corpus too
+    small to have limits is held to the base rule alone, and an empty one gives no rows. A value on
+    a limit passes. Null and empty texts fail the base rule, texts of any length are measured whole,
+    and repeated rows each get the same verdict.
+    """
+    measured = materialize(measure(docs, rules))
+    return apply_limits(measured, fit_limits(measured, rules), rules)
+
+
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge`` keeps, unchanged."""
-    packed = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
-    return judge(packed, rules).where("kept").select("row.*")
+    rejected = judge(docs, rules).where(~F.col("kept")).select("doc_id", "variant", *LABELS)
+    return without_findings(docs, materialize(rejected.distinct()), also=LABELS)
 
 
 def _groups() -> list[Column]:
     """A row's groups, from the narrowest to the whole corpus, each as a JSON list."""
-    labels = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
+    labels = F.array(*(F.col(name).cast("string") for name in LABELS))
     return [F.to_json(F.slice(labels, 1, level)) for level in (2, 1, 0)]
 
 
