@@ -1,14 +1,19 @@
 """Main-text extraction from made-up pages that the tree was not trained on."""
 
+import html
+import re
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import collect_untouched, prose, with_clashing_columns
+from wardspan.llm import queries
 from wardspan.llm.decision_tree import Split, classify, fit_tree
-from wardspan.llm.html_blocks import page_blocks
 from wardspan.llm.html_examples import labelled_blocks
 from wardspan.llm.html_extraction import extract_main_text, train_block_classifier
+from wardspan.llm.html_features import MARKUP_FEATURES, NEIGHBOUR_FEATURES, page_blocks
 from wardspan.operators.frames import small_frame
 
 FIRST, SECOND, THIRD, ASIDE = (prose(n, n, line_words=n) for n in (60, 45, 30, 25))
@@ -38,6 +43,40 @@ LAYOUTS = {
     "anonymous sections": f"<div>{MENU}</div><div><h1>The headline</h1><div><p>{FIRST}<p>Yes.<p>"
     f"{SECOND}</div><div><h2>Later</h2><p>{THIRD}</div></div><div><p>{ASIDE}</div>",
 }
+BODY, BODY_BLOCKS = f"<p>{FIRST}</p><p>{SECOND}</p>", [FIRST, SECOND]
+LINKED = "the whole report of the committee on these matters"
+ARTICLES = {
+    **{
+        f"no headline in {tag}": (f"<{tag}>{BODY}</{tag.split()[0]}>", BODY_BLOCKS)
+        for tag in ('article class="post has-comments"', 'div class="layout with-sidebar"', "form")
+    },
+    **{
+        f"section {name}": (
+            f'<article><h1>Trial</h1>{BODY}<section id="{name}"><h2>More</h2><p>{THIRD}</article>',
+            ["Trial", *BODY_BLOCKS, "More", THIRD],
+        )
+        for name in ("side-effects", "discussion", "social-history")
+    },
+    "linked headline": (
+        f'<article><h1><a href="/story">The headline</a></h1>{BODY}</article>',
+        ["The headline", *BODY_BLOCKS],
+    ),
+    "a sentence that is mostly a link": (
+        f'<article><h1>News</h1>{BODY}<p>See <a href="/r">{LINKED}</a>.<p>{THIRD}</article>',
+        ["News", *BODY_BLOCKS, f"See {LINKED}.", THIRD],
+    ),
+    "plain text": (FIRST, [FIRST]),
+    "inline adverts": (
+        f'<article><h1>News</h1><p>{FIRST} <span class="advert">Buy this now!</span> {THIRD}</p>'
+        f'<span class="advert">{ASIDE}</span><p>{SECOND}</article>',
+        ["News", f"{FIRST} {THIRD}", SECOND],
+    ),
+    "form and comments within": (
+        f'<article><h1>News</h1>{BODY}<form><p>{ASIDE}</form><section id="comments"><h2>Comments'
+        f"</h2><p>{THIRD}</section></article>",
+        ["News", *BODY_BLOCKS],
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,14 +84,22 @@ def tree():
     return train_block_classifier()
 
 
-def texts(html: str) -> list[str]:
-    return [text for text, _ in page_blocks(html)]
+def texts(page: str, tree=True) -> list[str]:
+    return [text for text, features in page_blocks(page) if classify(tree, features)]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_and_nothing_else(tree, layout):
-    blocks = page_blocks(f"<html><head><title>Title</title></head><body>{LAYOUTS[layout]}")
-    assert [text for text, features in blocks if classify(tree, features)] == STORY_BLOCKS
+    page = f"<html><head><title>Title</title></head><body>{LAYOUTS[layout]}"
+    assert texts(page, tree) == STORY_BLOCKS
+
+
+@pytest.mark.parametrize("framed", [False, True])
+@pytest.mark.parametrize("case", ARTICLES)
+def test_words_and_links_overrule_misleading_markup(tree, case, framed):
+    article, expected = ARTICLES[case]
+    page = f"<body><nav>{MENU}</nav>{article}<footer>{ASIDE}</footer>" if framed else article
+    assert texts(page, tree) == expected
 
 
 def test_held_out_accuracy(tree):
@@ -60,13 +107,36 @@ def test_held_out_accuracy(tree):
     assert np.mean([classify(tree, features) == label for features, label in unseen]) > 0.98
 
 
+def test_neighbours_decide_where_markup_is_withheld():
+    seen, unseen = labelled_blocks(), labelled_blocks(range(5000, 5200))
+
+    def errors(*withheld: str) -> float:
+        blank = dict.fromkeys(withheld, 0)
+        tree = train_block_classifier([(row._replace(**blank), label) for row, label in seen])
+        return np.mean([classify(tree, row) != label for row, label in unseen])
+
+    assert errors(*MARKUP_FEATURES) < 0.4 * errors(*MARKUP_FEATURES, *NEIGHBOUR_FEATURES)
+
+
+def test_the_sample_pages_give_what_their_article_element_holds(spark, data_dir):
+    def article(page: str) -> str:
+        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1)>", re.sub("</?b>", "", inner).replace("<br>", " "))
+        return "\n\n".join(filter(None, (" ".join(html.unescape(own).split()) for own in blocks)))
+
+    pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet").to_pylist()
+    found = queries.page_texts(spark, str(data_dir / "sf0.1")).orderBy("page_id").collect()
+    expected = [(row["page_id"], row["url"], article(row["html"])) for row in pages]
+    assert list(map(tuple, found)) == sorted((*row, len(row[2])) for row in expected)
+
+
 def test_blocks_are_decoded_and_free_of_markup():
-    html = (
+    page = (
         '<style>p{}</style><script>var t="</p>";</script><!-- no --><![odd[ no ]]>'
         "<p title='a>b'> A &amp;lt; <b>b</b>old&nbsp;&#233;\n\t&copy;<br>line<p hidden>no</p>"
         "<div>1 < 2<br><br>next<button><div>no</div></button> on</div></span></div><p>open"
     )
-    assert texts(html) == ["A &lt; bold é © line", "1 < 2", "next on", "open"]
+    assert texts(page) == ["A &lt; bold é © line", "1 < 2", "next on", "open"]
 
 
 def test_features_of_neighbours():
@@ -84,7 +154,7 @@ def test_the_tree_finds_the_purest_split():
 def test_odd_rows(spark, tree):
     deep = "<div>" * 5000 + f"<article>{f'<p>{FIRST}' * 3000}"
     pages = {None: "", "": "", "<nav>Only a menu": "", deep: "\n\n".join([FIRST] * 3000)}
-    records = [(None, html) for html in [*pages, deep]]
+    records = [(None, page) for page in [*pages, deep]]
     rows = small_frame(spark, records, "page_id long, html string")
     rows = with_clashing_columns(rows).withColumn("text", F.lit(1))
     found = collect_untouched(extract_main_text(rows, tree))

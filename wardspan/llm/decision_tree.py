@@ -21,8 +21,13 @@ def _entropy(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return -sum(count * np.log(np.maximum(count, 1) / rows) for count in (hits, rows - hits))
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Grow a tree on a matrix of features and boolean labels. A tied or empty leaf says True."""
+def fit_tree(
+    rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, least_gain: float = 0.0
+) -> Tree:
+    """Grow a tree on a matrix of features and boolean labels. A tied or empty leaf says True.
+
+    A split must raise the log likelihood by ``least_gain``, which keeps out chance splits.
+    """
     total, positive = len(labels), int(labels.sum())
     majority = 2 * positive >= total
     if max_depth == 0 or positive in (0, total):
@@ -35,14 +40,15 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     hits_below = np.cumsum(labels[order], axis=0)[:-1]
     impurity = _entropy(hits_below, n_below) + _entropy(positive - hits_below, n_above)
     allowed = (values[:-1] < values[1:]) & (np.minimum(n_below, n_above) >= min_leaf)
+    allowed &= impurity <= _entropy(positive, total) - least_gain
     if not allowed.any():
         return majority
 
     place, feature = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), allowed.shape)
     threshold = float(values[place : place + 2, feature].mean())
     low = rows[:, feature] <= threshold
-    below = fit_tree(rows[low], labels[low], max_depth - 1, min_leaf)
-    above = fit_tree(rows[~low], labels[~low], max_depth - 1, min_leaf)
+    below = fit_tree(rows[low], labels[low], max_depth - 1, min_leaf, least_gain)
+    above = fit_tree(rows[~low], labels[~low], max_depth - 1, min_leaf, least_gain)
     return below if below == above else Split(int(feature), threshold, below, above)
 
 

@@ -1,4 +1,4 @@
-"""A web page as a flat list of text blocks, each with features of itself and its neighbours."""
+"""A web page as a flat list of text blocks, each knowing the elements that it stands in."""
 
 import re
 from collections import Counter
@@ -18,7 +18,6 @@ UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # The open elements that a start tag ends without an end tag of their own.
 ENDED_BY = {
     "li": {"li"},
@@ -29,15 +28,22 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark what surrounds an article, and the article itself.
+# Tags, and words in a class, id or role, that hint at an element's purpose.
+ADVERT_NAMES = re.compile(r"ads?|adsbygoogle|advert\w*|promo\w*|sponsor\w*")
 FURNITURE_NAMES = re.compile(
-    r"ads?|adsbygoogle|advert\w*|alert|banner|breadcrumbs?|byline|comments?|commentlist"
-    r"|complementary|consent|contentinfo|cookies?|discussion|disqus|foot|footer|gdpr|header|login"
-    r"|masthead|menu|menubar|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup"
-    r"|promo\w*|recommended|related|replies|reply|respond|search|share|sharing|side|sidebar|signup"
-    r"|social|sponsor\w*|subscribe|tags|teaser|toolbar|topbar|widget"
+    ADVERT_NAMES.pattern + r"|aside|banner|breadcrumbs?|byline|comments?|commentlist|complementary"
+    r"|contentinfo|cookies?|dialog|disqus|footer|gdpr|login|masthead|menu|menubar|modal|nav|navbar"
+    r"|navigation|newsletter|notice|pager|pagination|popup|sidebar|signup|subscribe|teaser|toolbar"
+    r"|topbar|widget"
+)
+DOUBTFUL_NAMES = re.compile(
+    r"alert|consent|discussion|foot|form|header|recommended|related|replies|reply|respond|search"
+    r"|share|sharing|side|social|tags"
 )
 CONTENT_NAMES = re.compile(r"article|content|entry|main|post|story")
+# A name with one of these words says what stands beside an element, not what it is.
+QUALIFIERS = frozenset(["has", "no", "with", "without"])
+DOUBTFUL, CLEAR = 1, 2
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -45,54 +51,34 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2}")
 
 
-class Features(NamedTuple):
-    """What the classifier knows of a block.
+@dataclass(eq=False)
+class Element:
+    """An element, the nearest ``block`` around it, and the nearest ``container`` of paragraphs.
 
-    A page's *core* is the element whose own paragraphs have the most unlinked words, widened to the
-    headline; on a *flat* page that sets nothing apart. ``markup`` is 2 within an article element, 1
-    within another that is named as content, -1 outside any such, 0 on a page that has none, and -2
-    within a menu, footer or other furniture.
+    ``furniture`` and ``content`` say how strongly its own tag and names hint at either.
     """
 
-    words: int
-    link_density: float
-    previous_words: int
-    previous_link_density: float
-    next_words: int
-    next_link_density: float
-    heading_level: int
-    is_prose: bool
-    before_headline: bool
-    markup: int
-    in_core: bool
-    flat_page: bool
-
-
-@dataclass(eq=False)
-class _Element:
     tag: str
-    parent: "_Element | None" = None
-    block: "_Element | None" = None
-    container: "_Element | None" = None
+    parent: "Element | None" = None
+    block: "Element | None" = None
+    container: "Element | None" = None
     unseen: bool = False
     linked: bool = False
-    furniture: bool = False
-    is_header: bool = False
-    markup: int = 0
-    has_headline: bool = False
-    plain_words: float = 0
-    linked_words: float = 0
-    in_core: bool = False
+    furniture: int = 0
+    content: int = 0
+
 
+class Block(NamedTuple):
+    """A run of text, its words, the share of its characters in links, and its element."""
 
-class _Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    element: _Element
+    element: Element
 
     @property
     def plain_words(self) -> float:
+        """The words outside links."""
         return self.words * (1 - self.link_density)
 
 
@@ -101,13 +87,15 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        root = _Element("")
+        root = Element("")
         root.block = root.container = root
         self.current, self.elements, self.open = root, [root], Counter()
-        self.blocks: list[_Block] = []
+        self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.linked_chars = 0
         self.after_break = False
+        # The text so far of each block that an inline advert has interrupted.
+        self.interrupted: list[tuple[list[str], int]] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -126,12 +114,18 @@ class _BlockParser(HTMLParser):
             self.current = _new_element(tag, dict(attrs), self.current)
             self.elements.append(self.current)
             self.open[tag] += 1
+            if self.current.furniture and tag not in BLOCKS:
+                self.interrupted.append((self.pieces, self.linked_chars))
+                self.pieces, self.linked_chars = [], 0
 
     def handle_endtag(self, tag: str) -> None:
         while self.open[tag]:
             closed = self.current
             if closed.tag in BLOCKS and not closed.unseen:
                 self.end_block()
+            elif closed.furniture and closed.tag not in BLOCKS:
+                self.end_block()
+                self.pieces, self.linked_chars = self.interrupted.pop()
             self.open[closed.tag] -= 1
             self.current = closed.parent
             if closed.tag == tag:
@@ -154,12 +148,12 @@ class _BlockParser(HTMLParser):
             text = " ".join(words)
             count = len(words) + (0 if text.isascii() else len(_UNSPACED.findall(text)))
             density = self.linked_chars / (len(text) - len(words) + 1)
-            self.blocks.append(_Block(text, count, density, self.current.block))
+            self.blocks.append(Block(text, count, density, self.current.block))
         self.pieces, self.linked_chars = [], 0
 
 
-def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.block, parent.container, markup=parent.markup)
+def _new_element(tag: str, attributes: dict, parent: Element) -> Element:
+    element = Element(tag, parent, parent.block, parent.container)
     element.linked = parent.linked or (tag == "a" and "href" in attributes)
     element.unseen = (
         parent.unseen
@@ -167,95 +161,39 @@ def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
         or "hidden" in attributes
         or ("style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"] or "")))
     )
-    if tag not in BLOCKS:
-        return element
-    element.block = element
-    if tag not in PROSE:
-        element.container = element
-    names = []
-    if attributes and tag not in ("html", "body", "main"):
-        written = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-        names = [word.lower() for word in _NAME_WORDS.findall(written)]
     # A heading's id usually spells out its words, which say nothing about its purpose.
-    named_furniture = tag not in HEADINGS and any(map(FURNITURE_NAMES.fullmatch, names))
-    element.furniture = tag in FURNITURE or named_furniture
-    element.is_header = tag == "header" or "header" in names
-    if tag == "article":
-        element.markup = 2
-    elif tag == "main" or (tag not in PROSE and any(map(CONTENT_NAMES.fullmatch, names))):
-        element.markup = max(parent.markup, 1)
+    named = attributes and tag not in HEADINGS and tag not in ("html", "body")
+    names = _names(attributes) if named else []
+    if tag in BLOCKS:
+        element.block = element
+        element.furniture = max(map(_furniture_hint, [[tag], *names]))
+        if tag not in PROSE:
+            element.container = element
+            said = any(CONTENT_NAMES.fullmatch(word) for name in [[tag], *names] for word in name)
+            element.content = CLEAR if tag == "article" else int(said)
+    elif any(ADVERT_NAMES.fullmatch(word) for name in names for word in name):
+        element.block, element.furniture = element, CLEAR
     return element
 
 
-def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Pass ``furniture`` down, except from what wraps both the headline and its article."""
-    for block in blocks:
-        block.element.has_headline |= block.element.tag == "h1"
-        block.element.linked_words += block.words - block.plain_words
-        if block.element.tag not in HEADINGS:
-            block.element.plain_words += block.plain_words
-    root, *inner = elements
-    for element in reversed(inner):
-        element.parent.plain_words += element.plain_words
-        element.parent.linked_words += element.linked_words
-        element.parent.has_headline |= element.has_headline or element.tag == "main"
-    for element in inner:
-        parent = element.parent
-        dominant = element.tag == "article" or 2 * element.plain_words > root.plain_words
-        wrapper = element.has_headline and dominant
-        element.furniture = parent.furniture or (element.furniture and not wrapper)
-        # Of an article's own header, the headline belongs to the article.
-        if element.tag == "h1" and parent.is_header and parent.markup:
-            element.furniture = parent.parent.furniture
+def _names(attributes: dict) -> list[list[str]]:
+    """The words of each of an element's classes, ids and roles."""
+    written = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+    return [[word.lower() for word in _NAME_WORDS.findall(name)] for name in written.split()]
 
 
-def _mark_core(elements: list[_Element], candidates: list[_Block]) -> None:
-    """Set ``in_core`` within the element that holds the most text, favouring the headline's."""
-    weights: Counter = Counter()
-    for block in candidates:
-        holder = block.element.container
-        weights[holder] += block.plain_words
-        if holder is block.element and holder.parent:
-            weights[holder.parent.container] += block.plain_words / 2
-    core = max(weights, key=lambda held: weights[held] * (1 + 3 * held.has_headline), default=None)
-    # An article in sections reaches up to its headline, unless that would take in the menus too.
-    whole = core
-    while whole and not whole.has_headline:
-        whole = whole.parent
-    if whole and whole.linked_words < 0.9 * elements[0].linked_words:
-        core = whole
-    for element in elements:
-        element.in_core = element is core or bool(element.parent and element.parent.in_core)
+def _furniture_hint(words: list[str]) -> int:
+    if any(map(FURNITURE_NAMES.fullmatch, words)):
+        return CLEAR if QUALIFIERS.isdisjoint(words) else DOUBTFUL
+    return DOUBTFUL if any(map(DOUBTFUL_NAMES.fullmatch, words)) else 0
 
 
-def page_blocks(html: str) -> list[tuple[str, Features]]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
+def parse_page(html: str) -> tuple[list[Block], list[Element]]:
+    """The visible blocks, decoded and with white space collapsed, and all elements, in order."""
     parser = _BlockParser()
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
+    while parser.interrupted:
+        parser.handle_endtag(parser.current.tag)
     parser.end_block()
-    blocks = parser.blocks
-    _mark_furniture(parser.elements, blocks)
-    candidates = [block for block in blocks if not block.element.furniture]
-    _mark_core(parser.elements, candidates)
-
-    unmarked = -any(block.element.markup for block in candidates)
-    flat = all(block.element.in_core and not block.element.markup for block in blocks)
-    headline = next((b for b in candidates if b.element.tag == "h1" and not b.link_density), None)
-    headline_place = blocks.index(headline) if headline else 0
-    shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-
-    def features(place: int, element: _Element) -> Features:
-        return Features(
-            *shapes[place + 1],
-            *shapes[place],
-            *shapes[place + 2],
-            heading_level=7 - int(element.tag[1]) if element.tag in HEADINGS else 0,
-            is_prose=element.tag in PROSE,
-            before_headline=place < headline_place,
-            markup=-2 if element.furniture else element.markup or unmarked,
-            in_core=element.in_core and not element.furniture,
-            flat_page=flat,
-        )
-
-    return [(block.text, features(place, block.element)) for place, block in enumerate(blocks)]
+    return parser.blocks, parser.elements

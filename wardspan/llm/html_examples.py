@@ -7,7 +7,7 @@ another, and that word is a block's label.
 
 import random
 
-from wardspan.llm.html_blocks import Features, page_blocks
+from wardspan.llm.html_features import Features, page_blocks
 
 ARTICLE_WORD, OTHER_WORD = "article", "other"
 # Semantic elements, named divisions, anonymous divisions, and no grouping at all.
@@ -20,97 +20,141 @@ class _PageMaker:
         self.style = STYLES[seed % len(STYLES)]
 
     def page(self) -> str:
-        top = self.maybe(0.4, self.notice()) + self.header() + self.maybe(0.4, self.advert())
-        story = self.part("article", "post", self.article())
-        story += self.maybe(0.4, self.teasers()) + self.maybe(0.6, self.comments())
-        if self.random.random() < 0.5:
+        story = self.part("article", self.pick("post", "post", "post has-comments"), self.article())
+        if self.chance(0.03):
+            return self.pick(self.sentence(ARTICLE_WORD, 1, 80), self.paragraph("p"))
+        if self.chance(0.12):
+            return self.wrapped(story)
+        if self.style in STYLES[:2] and self.chance(0.3):
+            return self.plain_page(self.pick(story, story, self.sentence(ARTICLE_WORD, 20, 200)))
+        if self.style in STYLES[:2] and self.chance(0.04):
+            bare_menu = f"<nav>{self.words(OTHER_WORD, 1, 9)}</nav>"
+            return self.pick(bare_menu, self.header() + self.advert() + self.footer())
+        thread = self.part("section", self.pick("comments", "discussion"), self.comments())
+        story += self.maybe(0.3, self.teasers()) + self.maybe(0.5, thread)
+        if self.chance(0.5):
             story = self.part("main", "content", story)
-        columns = [story, self.maybe(0.6, self.sidebar())]
+        columns = [story, self.maybe(0.5, self.sidebar())]
         self.random.shuffle(columns)
+        top = self.maybe(0.4, self.notice()) + self.header() + self.maybe(0.4, self.advert())
         bottom = self.maybe(0.3, self.form()) + self.footer() + self.maybe(0.2, self.notice())
-        if self.random.random() < 0.1:
-            return self.part("article", "post", self.article())
-        return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>"
+        whole = self.maybe(0.85, top) + self.wrapped("".join(columns)) + self.maybe(0.8, bottom)
+        return f"<html><body>{self.wrapped(whole)}</body></html>"
+
+    def plain_page(self, story: str) -> str:
+        """A page whose parts are all marked, so that even the briefest note can be told apart."""
+        lines = self.several(1, 3, lambda: f"<p>{self.sentence(ARTICLE_WORD, 1, 6)}</p>")
+        story = self.pick(story, f"<article>{self.maybe(0.8, self.headline())}{lines}</article>")
+        top = f"<nav>{self.maybe(0.9, self.link_list(1, 2))}</nav>{self.maybe(0.6, self.advert())}"
+        return f"{top}{story}<footer>{self.sentence(OTHER_WORD, 2, 30)}</footer>"
+
+    def wrapped(self, inner: str) -> str:
+        """Now and then, an element that sounds like furniture holds the whole article."""
+        names = "layout with-sidebar", "sidebar-left", "menu-closed"
+        tag = self.pick("form", "form", "nav", *(f'div class="{name}"' for name in names))
+        return f"<{tag}>{inner}</{tag.split()[0]}>" if self.chance(0.12) else inner
 
     def article(self) -> str:
-        tag = "div" if self.style != "flat" and self.random.random() < 0.15 else "p"
+        tag = "div" if self.style != "flat" and self.chance(0.15) else "p"
         body = self.paragraph(tag)
-        for _ in range(self.random.choice([0, 1, 2, 4, 6, 10])):
+        for _ in range(self.pick(0, 0, 1, 2, 4, 6, 10)):
             body += self.maybe(0.15, self.block("h2", ARTICLE_WORD, 1, 8)) + self.paragraph(tag)
             items = self.several(2, 5, lambda: self.block("li", ARTICLE_WORD, 1, 15))
             body += self.maybe(0.08, f"<ul>{items}</ul>")
             body += self.maybe(0.05, self.block("blockquote", ARTICLE_WORD, 3, 40))
             cells = self.several(2, 4, lambda: self.block("td", ARTICLE_WORD, 1, 4))
             body += self.maybe(0.04, f"<table><tr>{cells}</tr></table>")
-            body += self.maybe(0.08, self.advert()) + self.maybe(0.1, self.inset())
-        headline = self.maybe(0.9, self.block("h1", ARTICLE_WORD, 1, 14))
-        if headline and self.style != "flat" and self.random.random() < 0.2:
-            body = f"<div>{body}</div>" + self.several(1, 3, self.section)
-        if self.random.random() < 0.3:
+            body += self.maybe(0.06, self.advert()) + self.maybe(0.1, self.inset())
+        if self.style != "flat" and self.chance(0.3):
+            body = self.pick(body, f"<div>{body}</div>") + self.several(1, 3, self.section)
+        if self.chance(0.3):
             body = self.part("div", "entry-content", body)
         further = self.block("h3", OTHER_WORD, 1, 3) + self.link_list(3, 9)
-        return headline + body + self.maybe(0.2, self.link_row()) + self.maybe(0.15, further)
+        body += self.maybe(0.15, self.link_row()) + self.maybe(0.1, further)
+        if self.style in STYLES[:2]:
+            body += self.maybe(0.15, f'<section id="comments">{self.comments()}</section>')
+        return self.maybe(0.75, self.headline()) + body
+
+    def headline(self) -> str:
+        words = self.words(ARTICLE_WORD, 1, 14)
+        headline = f'<h1><a href="/">{words}</a></h1>' if self.chance(0.2) else f"<h1>{words}</h1>"
+        if self.style in STYLES[:2] and self.chance(0.25):
+            byline = self.maybe(0.8, self.block("p", OTHER_WORD, 2, 8))
+            return f"<header>{headline}{byline}</header>"
+        return headline
 
     def section(self) -> str:
-        title = self.maybe(0.7, self.block("h2", ARTICLE_WORD, 1, 8))
-        return f"<div>{title}{self.several(1, 4, lambda: self.paragraph('p'))}</div>"
+        name = self.pick("", "", "methods", "side-effects", "discussion", "related-work")
+        title = self.maybe(0.8, self.block(self.pick("h2", "h2", "h3"), ARTICLE_WORD, 1, 6))
+        return f'<div id="{name}">{title}{self.several(1, 4, lambda: self.paragraph("p"))}</div>'
 
     def inset(self) -> str:
         """Text that only its markup tells from an article's, so only marked-up pages have it."""
-        text = self.block(self.random.choice(["div", "p", "p", "h3", "li"]), OTHER_WORD, 1, 90)
-        return self.maybe(self.style in STYLES[:2], f"<aside>{text}</aside>")
+        aside = f"<aside>{self.said(self.pick('div', 'p', 'p', 'h3', 'li'), 1, 90)}</aside>"
+        return self.maybe(self.style in STYLES[:2], self.pick(aside, self.form()))
 
     def paragraph(self, tag: str) -> str:
-        text = self.words(ARTICLE_WORD, *self.random.choice([(1, 8), (8, 30), (20, 70), (40, 200)]))
-        link = f' <a href="/">{self.words(ARTICLE_WORD, 1, 5)}</a> {self.words(ARTICLE_WORD, 1, 9)}'
-        return f"<{tag}>{text}{self.maybe(0.3, link)}</{tag}>"
+        text = self.sentence(ARTICLE_WORD, *self.pick((1, 4), (4, 30), (20, 70), (40, 200)))
+        if self.chance(0.1):
+            lead, linked = self.words(ARTICLE_WORD, 0, 3), self.words(ARTICLE_WORD, 4, 16)
+            text = f'{lead} <a href="/">{linked}</a>.'
+        elif self.chance(0.25):
+            text = f'<a href="/">{self.words(ARTICLE_WORD, 1, 5)}</a> {text}'
+        advert = f' <span class="advert">{self.sentence(OTHER_WORD, 1, 15)}</span>'
+        return f"<{tag}>{text}{self.maybe(0.02, advert)}</{tag}>"
 
     def header(self) -> str:
-        menu = self.link_list(1, 2) if self.random.random() < 0.6 else self.link_row()
-        tag = "h1" if self.style != "flat" and self.random.random() < 0.3 else "div"
+        menu = self.link_list(1, 2) if self.chance(0.6) else self.link_row()
+        tag = "h1" if self.style != "flat" and self.chance(0.3) else "div"
         motto = self.maybe(0.5, self.block(tag, OTHER_WORD, 1, 7))
         return self.part("header", "header", motto + self.part("nav", "menu", menu))
 
     def footer(self) -> str:
-        small_print = self.block(self.random.choice(["div", "p"]), OTHER_WORD, 3, 25)
+        small_print = self.said("div" if self.style == "flat" else self.pick("div", "p"), 3, 25)
         return self.part("footer", "footer", self.maybe(0.7, self.link_row()) + small_print)
 
     def sidebar(self) -> str:
-        about = self.maybe(0.5 * (self.style != "flat"), self.block("p", OTHER_WORD, 8, 45))
+        about = self.maybe(0.5 * (self.style != "flat"), self.said("p", 8, 45))
         title = self.block("h3", OTHER_WORD, 1, 3)
         return self.part("aside", "sidebar", title + self.link_list(1, 8) + about)
 
     def teasers(self) -> str:
         def teaser() -> str:
-            lead = self.block("p", OTHER_WORD, 5, 20)
+            lead = self.said("div" if self.style == "flat" else "p", 5, 20)
             return self.part("div", "item", f"<h3>{self.link(3, 9)}</h3>{lead}")
 
         return self.part("section", "related", self.several(2, 4, teaser))
 
     def comments(self) -> str:
         def comment() -> str:
-            author = self.link(1, 2) if self.random.random() < 0.5 else OTHER_WORD
-            said = self.block("div" if self.style == "flat" else "p", OTHER_WORD, 2, 60)
-            return self.part("div", "item", f"<div>{author} {OTHER_WORD}</div>{said}")
+            author = self.link(1, 2) if self.chance(0.5) else OTHER_WORD
+            said = self.said("div" if self.style == "flat" else "p", 2, self.pick(30, 60, 150))
+            signed = self.maybe(0.9, f"<div>{author} {OTHER_WORD}</div>") + said
+            return self.part(self.pick("div", "div", "article"), "item", signed)
 
-        title = self.block("h3", OTHER_WORD, 1, 3)
-        return self.part("section", "comments", title + self.several(1, 5, comment))
+        title = self.block(self.pick("h2", "h3"), OTHER_WORD, 1, 3)
+        if self.style in STYLES[:2] and self.chance(0.25):
+            unsigned = self.several(1, 9, lambda: self.said("p", 2, 120))
+            return f'<div class="comments">{self.maybe(0.5, title)}{unsigned}</div>'
+        return title + self.several(1, 5, comment)
 
     def notice(self) -> str:
-        text = f"<div>{self.words(OTHER_WORD, 8, 40)} {self.maybe(0.7, self.link(1, 3))}</div>"
+        text = f"<div>{self.sentence(OTHER_WORD, 8, 40)} {self.maybe(0.7, self.link(1, 3))}</div>"
         return self.part("div", "cookie-notice", text)
 
     def advert(self) -> str:
+        if self.style in STYLES[:2] and self.chance(0.5):
+            return f'<div class="ad">{self.sentence(OTHER_WORD, 2, 30)}</div>'
         return self.part("div", "ad", f"<div>{self.link(2, 12)}</div>")
 
     def form(self) -> str:
-        return f"<form>{self.block('p', OTHER_WORD, 3, 25)}<input></form>"
+        return f"<form>{self.said('p', 3, 25)}<input></form>"
 
     def part(self, tag: str, name: str, inner: str) -> str:
         if self.style == "flat":
             return inner
         # Even well-marked pages have parts whose names give nothing away.
-        if self.style == "anonymous" or (tag != "article" and self.random.random() < 0.25):
+        if self.style == "anonymous" or (tag != "article" and self.chance(0.25)):
             return f"<div>{inner}</div>"
         tag = tag if self.style == "semantic" else "div"
         return f'<{tag} class="{name}">{inner}</{tag}>'
@@ -128,6 +172,12 @@ class _PageMaker:
     def block(self, tag: str, word: str, fewest: int, most: int) -> str:
         return f"<{tag}>{self.words(word, fewest, most)}</{tag}>"
 
+    def said(self, tag: str, fewest: int, most: int) -> str:
+        return f"<{tag}>{self.sentence(OTHER_WORD, fewest, most)}</{tag}>"
+
+    def sentence(self, word: str, fewest: int, most: int) -> str:
+        return self.words(word, fewest, most) + self.maybe(0.9, ".")
+
     def words(self, word: str, fewest: int, most: int) -> str:
         return " ".join([word] * self.random.randint(fewest, most))
 
@@ -135,10 +185,16 @@ class _PageMaker:
         return "".join(make() for _ in range(self.random.randint(fewest, most)))
 
     def maybe(self, chance: float, html: str) -> str:
-        return html if self.random.random() < chance else ""
+        return html if self.chance(chance) else ""
+
+    def chance(self, chance: float) -> bool:
+        return self.random.random() < chance
+
+    def pick(self, *options):
+        return self.random.choice(options)
 
 
-def labelled_blocks(seeds: range = range(600)) -> list[tuple[Features, bool]]:
+def labelled_blocks(seeds: range = range(3000)) -> list[tuple[Features, bool]]:
     """The features of every block of one page per seed, and whether the block is main text."""
     blocks = (block for seed in seeds for block in page_blocks(_PageMaker(seed).page()))
     return [(features, text.startswith(ARTICLE_WORD)) for text, features in blocks]

@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardspan.llm.decision_tree import Tree, classify, fit_tree
-from wardspan.llm.html_blocks import Features, page_blocks
 from wardspan.llm.html_examples import labelled_blocks
+from wardspan.llm.html_features import Features, page_blocks
 from wardspan.llm.text import Texts, map_texts, utf8
 
 
 def train_block_classifier(
-    labelled: Sequence[tuple[Features, bool]] | None = None, max_depth: int = 10, min_leaf: int = 8
+    labelled: Sequence[tuple[Features, bool]] | None = None,
+    max_depth: int = 16,
+    min_leaf: int = 5,
+    least_gain: float = 7.0,
 ) -> Tree:
     """Fit the tree to a small table of blocks and whether each is main text.
 
@@ -21,7 +24,8 @@ def train_block_classifier(
     """
     table = labelled_blocks() if labelled is None else labelled
     rows = np.array([features for features, _ in table], float)
-    return fit_tree(rows, np.array([label for _, label in table], bool), max_depth, min_leaf)
+    labels = np.array([label for _, label in table], bool)
+    return fit_tree(rows, labels, max_depth, min_leaf, least_gain)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -29,8 +33,8 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. Broken markup
     is read much as a browser would, and pages of any length or depth are read whole. The text is
-    empty for a null page or one without an article. Repeated rows each get a result, and nothing
-    is shuffled.
+    empty for a null page or one without an article. Repeated rows each get a result, an empty table
+    gives no rows, and nothing is shuffled.
     """
     tree = train_block_classifier() if tree is None else tree
 
