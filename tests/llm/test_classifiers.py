@@ -1,6 +1,10 @@
 """The two byte networks: their parts against plain arithmetic, and their held-out accuracy."""
 
+import zlib
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from tests.llm.support import (
     texts_of,
     with_clashing_columns,
 )
+from wardspan.llm import queries
 from wardspan.llm.byte_cnn import Convolution, cut_windows, sample_training_set
 from wardspan.llm.language_id import LanguageModel, identify_language, train_language_model
 from wardspan.llm.quality_classifier import (
@@ -22,6 +27,7 @@ from wardspan.llm.quality_classifier import (
     train_quality_model,
 )
 from wardspan.operators.frames import small_frame
+from wardspan.session import concurrently
 
 
 def labels_of(spark, rows):
@@ -97,10 +103,84 @@ def test_gradients_of_both_networks():
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = documents(spark, [(n, prose(n, 100)) for n in [*range(500), *[7] * 50]])
     labels = labels_of(spark, [*((n, int(n < 3)) for n in range(500)), (None, 2), (9, None)])
-    sample = sample_training_set(docs, labels, 32, 4, max_texts=20, max_windows=5)
+    sample = sample_training_set(docs, labels, 32, 4, max_texts=20, max_bytes=10**6)
     assert sample.counts == {0: 497, 1: 3}
     assert len(sample.texts[1]) == 3 and 5 < len(sample.texts[0]) <= 17
-    assert {text.shape for text in sample.texts[0]} == {(5, 32)}
+
+
+def test_a_sample_within_a_byte_limit_has_fewer_texts_but_whole_ones(spark):
+    texts = [prose(n, 50_000 if n % 2 else 500) for n in range(12)]
+    labels = labels_of(spark, [(n, 0) for n in range(12)])
+    sample = sample_training_set(documents(spark, enumerate(texts)), labels, 32, 4, 100, 14_000)
+    whole = {cut_windows(texts_of(text), 32, 4).data.tobytes() for text in texts}
+    assert len(sample.texts[0]) == 4 and {text.tobytes() for text in sample.texts[0]} <= whole
+
+
+def windows_by_loop(text: str, length: int, overlap: int) -> list[bytes]:
+    data, stride = text.encode(), length - overlap
+    starts = [*range(0, len(data) - stride, stride), max(len(data) - stride, 0)]
+    return [data[start : start + length].ljust(length, b"\0") for start in starts]
+
+
+def pooled_by_loop(layer: Convolution, window: bytes) -> np.ndarray:
+    patches = (list(window[at : at + layer.width]) for at in range(len(window) - layer.width + 1))
+    responses = [layer.embedding[patch].ravel() @ layer.kernel for patch in patches]
+    return np.maximum(np.max(responses, axis=0) + layer.bias, 0)
+
+
+def language_by_loop(model: LanguageModel, text: str) -> tuple[str, float]:
+    votes = np.zeros(len(model.languages))
+    for window in windows_by_loop(text, 128, 4):
+        odds = np.exp(pooled_by_loop(model.convolution, window) @ model.weights + model.bias)
+        votes += odds / odds.sum() * sum(byte > 127 or chr(byte).isalpha() for byte in window)
+    return model.languages[votes.argmax()], votes.max() / votes.sum()
+
+
+def quality_by_loop(model: QualityModel, text: str) -> tuple[float, int]:
+    units = []
+    for chunk in windows_by_loop(text, 256, 16):
+        marked = bytes(
+            0xFF if at > 7 and chunk[at - 7 : at + 1] in chunk[max(at - 31, 0) : at] else byte
+            for at, byte in enumerate(chunk)
+        )
+        hidden = pooled_by_loop(model.convolution, marked) @ model.hidden + model.hidden_bias
+        units.append(np.maximum(hidden, 0))
+    logit = np.append(np.mean(units, axis=0), np.max(units, axis=0)) @ model.weights + model.bias[0]
+    score = 1 / (1 + np.exp(-logit))
+    return score, int(score >= 0.3)
+
+
+@pytest.mark.parametrize(
+    ("job", "train", "by_loop", "table", "label", "fold"),
+    [
+        ("document_languages", "train_language_model", language_by_loop, "documents", "lang", 3),
+        ("quality_scores", "train_quality_model", quality_by_loop, "labels", "quality", 5),
+    ],
+)
+def test_a_job_equals_plain_loops_and_never_sees_a_held_out_label(
+    spark, data_dir, tmp_path, monkeypatch, job, train, by_loop, table, label, fold
+):
+    source, models, trainer = data_dir / "sf0.001", [], getattr(queries, train)
+    tables = {name: pq.read_table(source / f"{name}.parquet") for name in ("documents", "labels")}
+    rows = tables[table].to_pylist()
+    for row in rows:
+        if zlib.crc32(b"%d" % row["doc_id"]) % fold == (label == "lang"):
+            row[label] = "changed" if label == "lang" else 1 - row[label]
+    for name, content in (tables | {table: pa.Table.from_pylist(rows)}).items():
+        pq.write_table(content, tmp_path / f"{name}.parquet")
+
+    def train_and_note(*inputs):
+        models.append(trainer(*inputs))
+        return models[-1]
+
+    def run(folder) -> list:
+        return getattr(queries, job)(spark, folder).orderBy("doc_id").collect()
+
+    monkeypatch.setattr(queries, train, train_and_note)
+    found, with_other_labels = concurrently(spark, lambda: run(source), lambda: run(tmp_path))
+    assert found == with_other_labels
+    for row, text in zip(found, tables["documents"].sort_by("doc_id")["text"], strict=True):
+        assert row[2:] == pytest.approx(by_loop(models[0], text.as_py()), abs=1e-4)
 
 
 def test_languages_of_unseen_and_odd_texts(spark):

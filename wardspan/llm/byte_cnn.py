@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardspan.llm.text import Texts, expand_ranges, map_texts, offsets_of, owners
+from wardspan.llm.text import Texts, expand_ranges, offsets_of, owners, pack_texts, utf8
+from wardspan.operators.frames import small_frame
+from wardspan.sources.scratch import materialize, release
 
 # Windows are convolved in batches of about this many bytes, whose responses stay in the CPU cache.
 BATCH_BYTES = 4096
@@ -136,12 +137,13 @@ def sample_training_set(
     length: int,
     overlap: int,
     max_texts: int,
-    max_windows: int,
+    max_bytes: int,
 ) -> TrainingSet:
-    """Collect at most ``max_texts`` texts, evenly by label, as at most ``max_windows`` each.
+    """Collect whole texts, evenly by label: at most ``max_texts``, of ``max_bytes`` in all.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Texts are drawn
-    by a hash of their id and windows evenly over each text, so the draw is the same in every run.
+    by a hash of their id, so the draw is the same in every run. One that no longer fits is left
+    out, never cut.
     """
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
     known = labels.select("doc_id", "label").dropna().withColumn("lot", lot)
@@ -160,22 +162,24 @@ def sample_training_set(
         .orderBy("turn", "doc_id", "label")
         .limit(max_texts)
     )
-
-    def spread_windows(texts: Texts) -> pa.Array:
-        data, offsets = cut_windows(texts, length, overlap)
-        chosen = (
-            np.linspace(first, end - 1, min(end - first, max_windows)).round().astype(int)
-            for first, end in zip(offsets, offsets[1:])
-        )
-        return pa.array([data[rows].tobytes() for rows in chosen], pa.binary())
-
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+    keyed = docs.select("doc_id", utf8().alias("text"))
+    offered = materialize(
+        keyed.join(F.broadcast(drawn), "doc_id")
         .distinct()
-        .select("turn", "label", map_texts(spread_windows, "binary").alias("windows"))
+        .withColumn("ticket", F.xxhash64("doc_id", F.col("label").cast("string"), "text"))
     )
+    sizes = offered.select("turn", "ticket", F.length("text")).orderBy("turn", "ticket")
+    tickets, room = [], max_bytes
+    for _, ticket, size in sizes.take(max_texts):
+        if size <= room:
+            tickets.append((ticket,))
+            room -= size
+    chosen = small_frame(docs.sparkSession, tickets, "ticket long")
+    sample = offered.join(F.broadcast(chosen), "ticket").toArrow().sort_by("ticket")
+    release(offered)
+
     texts: dict[object, list[np.ndarray]] = {}
-    for _, label, windows in sample.orderBy(sample.columns).take(max_texts):
-        texts.setdefault(label, []).append(np.frombuffer(windows, np.uint8).reshape(-1, length))
+    data, offsets = cut_windows(pack_texts(sample["text"].combine_chunks()), length, overlap)
+    for label, windows in zip(sample["label"].to_pylist(), np.split(data, offsets[1:])):
+        texts.setdefault(label, []).append(windows)
     return TrainingSet(dict(sorted(texts.items())), {row.label: row.n for row in counted})

@@ -64,17 +64,17 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     max_texts: int = 8000,
-    max_windows: int = 8,
+    max_bytes: int = 32 << 20,
     per_width: int = 16,
     steps: int = 600,
 ) -> LanguageModel:
     """Learn from ``text`` and the non-null ``lang`` of ``docs``; all languages weigh the same.
 
-    Training sees a sample of at most ``max_texts`` texts and ``max_windows`` windows of each. A
-    language whose sampled texts have no letters isn't learned.
+    Training sees a sample of whole texts: at most ``max_texts``, of ``max_bytes`` in all. A
+    language whose sampled texts have no letters isn't learned, and an empty table teaches none.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = sample_training_set(docs, labels, WINDOW_BYTES, OVERLAP, max_texts, max_windows)
+    sample = sample_training_set(docs, labels, WINDOW_BYTES, OVERLAP, max_texts, max_bytes)
     pools = {language: np.concatenate(texts) for language, texts in sample.texts.items()}
     pools = {name: pool[_LETTER_BYTES[pool].any(axis=1)] for name, pool in pools.items()}
     pools = {name: pool for name, pool in pools.items() if len(pool)}
@@ -99,7 +99,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and its probability ``score``, from its whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    learned no language. Tied languages go by name, and repeated rows each get a result.
+    learned no language. Tied languages go by name, repeated rows each get a result, and an empty
+    table gives no rows.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     result = unknown

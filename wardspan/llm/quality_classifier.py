@@ -95,18 +95,18 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_texts: int = 4000,
-    max_chunks: int = 32,
+    max_bytes: int = 32 << 20,
     per_width: int = 12,
     steps: int = 400,
 ) -> QualityModel:
     """Learn from ``labels``, a table of ``doc_id`` and ``label``: 1 for good and 0 for bad.
 
-    Training sees a sample of at most ``max_texts`` texts and ``max_chunks`` chunks of each. Other
+    Training sees a sample of whole texts: at most ``max_texts``, of ``max_bytes`` in all. Other
     labels and nulls are ignored, and a text with both labels counts as both. Unless both labels
     occur, every text scores the smoothed share of good labels, which is 0.5 without any.
     """
     binary = labels.where(F.col("label").isin(0, 1))
-    sample = sample_training_set(docs, binary, CHUNK_BYTES, OVERLAP, max_texts, max_chunks)
+    sample = sample_training_set(docs, binary, CHUNK_BYTES, OVERLAP, max_texts, max_bytes)
     random = np.random.default_rng(0)
     model = QualityModel(per_width, random)
     if len(sample.texts) == 2:
@@ -125,6 +125,7 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with a ``score`` from 0 to 1, from its whole text alone, however long.
 
-    A null text scores as the empty one, and repeated rows each get a result.
+    A null text scores as the empty one, repeated rows each get a result, and an empty table gives
+    no rows.
     """
     return docs.withColumn("score", map_texts(model.predict, "double"))
