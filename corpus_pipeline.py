@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
-of input tables. All but the last return the columns that they were given.
+of input tables. All but the last return the columns that they were given, whatever their names.
+Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,38 +14,50 @@ from wardspan.llm.frames import materialize_and_free
 from wardspan.llm.jaccard_join import drop_near_duplicates
 from wardspan.llm.quality_rules import keep_good_documents
 from wardspan.llm.queries import multilingual_vocabulary, read_table
-from wardspan.llm.substring_dedup import remove_repeats
+from wardspan.llm.substring_dedup import cut_repeats
+from wardspan.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or outliers in their language and source."""
+    """Drop documents that are short, repetitive, or outliers in their language and source.
+
+    Null and empty texts go, a null language or source is a group like any other, a value on a
+    limit passes, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles agree to 80% or more."""
+    """Keep the lowest id of each group whose five-word shingles agree to 80% or more.
+
+    Null and empty texts and null ids are in no group and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier, update ``n_chars``, and drop documents left empty."""
-    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    changed = F.col("n_removed_chars") > 0
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("row.n_chars")))
-    kept = cleaned.where(~changed | F.col("text").rlike(r"\S"))
-    return kept.select(row.alias("row")).select("row.*")
+    """Cut lines and passages that occur earlier, update ``n_chars``, and drop what is left empty.
+
+    The lowest id keeps a passage, and a null id comes last. Texts that were null or empty stay as
+    they are, and repeated rows are one document, so all of them are cut alike.
+    """
+    return cut_repeats(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is made of benchmark passages."""
+    """Drop documents of which a twentieth or more is made of benchmark passages.
+
+    Null and empty texts stay, a null id is judged like any other, and repeated rows stay or go
+    together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number, ``n_tokens``."""
+    """Every row with its ``token_ids`` and ``n_tokens``, which replace columns of those names.
+
+    Null and empty texts have no tokens, and repeated rows are each encoded.
+    """
     encoded = bpe.encode(docs, multilingual_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -59,8 +72,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
+    """Apply all stages to ``documents``, storing each one's result in place of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_and_free(stage(spark, docs, sf_dir))
+        with scratch_scope() as scope:
+            docs = scope.keep(materialize_and_free(stage(spark, docs, sf_dir), replacing=docs))
     return docs
