@@ -12,10 +12,11 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, side_by_side
 from wardspan.llm import bpe, queries
 from wardspan.operators.frames import small_frame
-from wardspan.sources.scratch import materialize
+from wardspan.sources import files
+from wardspan.sources.scratch import materialize, shared_folder
 
 
 @pytest.mark.parametrize(
@@ -91,8 +92,39 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert found == clean | {203: prose(203, 96)}
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
+LONG, TWICE, NAMELESS = prose(20, 60_000, "bb"), prose(21, 80, "cc"), prose(22, 80)
+ODD_ROWS = [*enumerate(ODD_TEXTS[:-1]), (20, LONG), (21, TWICE), (None, NAMELESS), (21, TWICE)]
+LEFT_OF_ODD_ROWS = {
+    "quality_rules": ODD_ROWS[-4:],
+    "jaccard_join": ODD_ROWS[:-1],
+    "substring_dedup": ODD_ROWS,
+    "decontamination": ODD_ROWS,
+    "bpe_encoding": ODD_ROWS,
+}
+
+
+@pytest.fixture(scope="module")
+def stages_alone(request, spark, small_source):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    stages = dict(corpus_pipeline.STAGES)
+    yield from side_by_side(
+        request, lambda name: collect_untouched(stages[name](spark, docs, small_source))
+    )
+
+
+@pytest.mark.parametrize("job", LEFT_OF_ODD_ROWS)
+def test_each_stage_alone_on_null_empty_long_and_repeated_rows(stages_alone, job):
+    found = stages_alone[job].result()
+    assert sorted((row[:2] for row in found), key=repr) == sorted(LEFT_OF_ODD_ROWS[job], key=repr)
+    if job == "bpe_encoding":
+        assert all(bool(row.n_tokens) == bool(row.text) for row in found)
+
+
+def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, tmp_path):
+    stored = files.join(shared_folder(spark), "*", "*")
+    before = len(files.glob(spark, stored))
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = small_frame(spark, [], "item_id long, text string")
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(files.glob(spark, stored)) == before + 1

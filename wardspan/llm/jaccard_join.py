@@ -60,6 +60,7 @@ def similarity_groups(
 
     A null or wordless text has no shingles and links with nothing. Rows that share an id are one
     document for linking, and each is returned. A null id links with nothing and has no component.
+    An empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
