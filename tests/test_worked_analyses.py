@@ -160,6 +160,19 @@ def test_job_gives_the_rows_worked_out_by_hand(results, job):
     assert_same_rows(results[job].result(), CASES[job][1])
 
 
+@pytest.mark.parametrize(
+    ("rate", "hours"), [(1.0, lambda days: (240, 264)), (0.0, lambda days: (0, 24 * days))]
+)
+def test_care_periods_do_not_change_where_a_stay_becomes_very_long(spark, tmp_path, rate, hours):
+    ward = Ward()
+    for days in (1000, 1001):
+        ward.patient(str(days)).visits((0, 24 * days)).observations(*range(240, 264))
+    config = StudyConfig(rate_min_threshold=rate, min_types_threshold=0)
+    found = jobs()["icu_care_periods"](spark, ward.write(tmp_path), config)
+    expected = [(f"{days - 999}-1-1", 1, *map(at, hours(days))) for days in (1000, 1001)]
+    assert_same_rows((row[:4] for row in rows_of(found)), expected)
+
+
 def test_survival_curves(spark):
     stays = small_frame(spark, FOLLOWED, INDEX_STAY)
     curves = survival.survival_curves(stays, StudyConfig(follow_up_days=3))

@@ -10,7 +10,7 @@ from wardspan.sources.scratch import materialize_and_count
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN
 from wardspan.stays.markers import mark_chains
-from wardspan.stays.monitoring import charted_measurements
+from wardspan.stays.monitoring import charted_events
 from wardspan.stays.treatment import icu_procedures, iv_vasopressors
 
 # A stay longer than this was probably never closed, and may reach centuries ahead.
@@ -25,7 +25,8 @@ def icu_care_periods(
 
     Each block is judged like a stay of one visit, with rates over its own hours.
     """
-    blocks = mark_chains(_day_blocks(chains, tables), tables, config).where("icu_level_care")
+    marked = mark_chains(_day_blocks(chains, tables, config), tables, config)
+    blocks = marked.where("icu_level_care")
     in_order = Window.partitionBy("stay").orderBy("number")
     periods = (
         blocks.withColumn("run", F.col("number") - F.row_number().over(in_order))
@@ -47,15 +48,21 @@ def icu_care_periods(
     )
 
 
-def _day_blocks(chains: DataFrame, tables: ClinicalTables) -> DataFrame:
-    """Each ``stay``'s numbered blocks as chains; of a very long one, those that evidence spans."""
+def _idle_day_is_intensive(config: StudyConfig) -> bool:
+    """Whether the thresholds are so low that a block needs no record at all to meet them."""
+    lower_rate = min(config.rate_min_threshold, config.rate_raw_threshold)
+    return config.min_types_threshold <= 0 and lower_rate <= 0
+
+
+def _day_blocks(chains: DataFrame, tables: ClinicalTables, config: StudyConfig) -> DataFrame:
+    """Each ``stay``'s numbered blocks as chains, less those of a very long one that can't count."""
     start, last_moment = F.col("chain_start"), F.col("chain_end") - MICROSECOND
     stays = chains.withColumns({"first": start, "last": last_moment})
     very_long = F.col("chain_end") - start > LONG_STAY
     patients, found = materialize_and_count(
         distinct_keys(stays.where(very_long), ["person_id"]), F.lit(True)
     )
-    if found:
+    if found and not _idle_day_is_intensive(config):
         spans = _evidence_spans(tables.for_patients(patients))
         clipped = {"first": F.greatest("first", "earliest"), "last": F.least("last", "latest")}
         narrowed = stays.where(very_long).join(spans, "person_id").withColumns(clipped)
@@ -86,7 +93,7 @@ def _evidence_spans(tables: ClinicalTables) -> DataFrame:
     times = (
         icu_procedures(tables),
         iv_vasopressors(tables).select("person_id", drug_times),
-        charted_measurements(tables).select("person_id", "charted_at"),
+        charted_events(tables).select("person_id", "charted_at"),
     )
     return (
         stack(rows.toDF("person_id", "time") for rows in times)
