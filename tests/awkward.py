@@ -69,7 +69,7 @@ class _Records:
         """Add a row under a new id, now and then twice under new ids or resent under one."""
         for _ in range(self.pick([1] * 9 + [2])):
             record = dict(zip(INPUT_TABLES[table], (next(self.ids), *values), strict=True))
-            resent = table in ("measurement", "observation", "visit_correction")
+            resent = table in ("measurement", "observation", "visit_correction", "chart_review")
             self.tables[table] += [record] * (self.pick([1] * 9 + [3]) if resent else 1)
 
     def visit(self, patient: int) -> tuple:
@@ -117,6 +117,12 @@ class _Records:
             *details,
         )
 
+    def add_review(self) -> None:
+        visit = self.pick(self.tables["visit_occurrence"])["visit_occurrence_id"]
+        time = self.pick([None, datetime(2025, 1, 1), datetime(2025, 1, 2)])
+        verdict = self.pick(["yes", " YES ", "no", "No", "\tno", "yes?", "", None])
+        self.add("chart_review", self.maybe(visit), self.maybe(1), time, verdict)
+
 
 def add_awkward_rows(sample: Path, folder: Path, seed: int = 0) -> None:
     """Write the ``sample`` tables to ``folder`` with the awkward patients added."""
@@ -125,6 +131,8 @@ def add_awkward_rows(sample: Path, folder: Path, seed: int = 0) -> None:
         records.add_patient(patient)
     for _ in range(120):
         records.add_correction()
+    for _ in range(400):
+        records.add_review()
     for name in INPUT_TABLES:
         added = arrow_table(name, records.tables[name])
         given = pq.read_table(sample / f"{name}.parquet").cast(added.schema)

@@ -19,7 +19,8 @@ DEFINED_ALIKE = """
     chart_review_sample visit_screening source_quality_checks overlapping_chains
     linked_visit_episodes survival_curves insulin_logrank_test hospital_free_days
     glucose_unit_audit measurement_coverage correction_impact discharge_competing_risks
-    icu_care_periods stay_history_features
+    icu_care_periods stay_history_features icu_flag_validation reidentification_risk
+    insulin_outcome_scan
 """.split()
 
 DEFINITIONS = {

@@ -49,17 +49,19 @@ class Ward:
     def _event(self, table: str, *values) -> "Ward":
         return self._row(table, next(self._ids), len(self.patients), *values)
 
-    def patient(self, name: str, born: int | None = 1960) -> "Ward":
+    def patient(self, name: str, born: int | None = 1960, sex: int | None = 8507) -> "Ward":
         self.patients[name] = len(self.patients) + 1
-        return self._row("person", self.patients[name], 8507, born)
+        return self._row("person", self.patients[name], sex, born)
 
     def visits(self, *spans: tuple, site: str | None = "1", kind: int = 9201) -> "Ward":
         for start, end in spans:
             self._event("visit_occurrence", kind, _time(start), _time(end), site)
         return self
 
-    def procedure(self, hour: float | None, day: date | None = None) -> "Ward":
-        return self._event("procedure_occurrence", VENTILATION, day, _time(hour))
+    def procedure(
+        self, hour: float | None, day: date | None = None, code: int = VENTILATION
+    ) -> "Ward":
+        return self._event("procedure_occurrence", code, day, _time(hour))
 
     def infusion(self, start: float, end: float, route: int | None = INTRAVENOUS) -> "Ward":
         return self._event("drug_exposure", DOPAMINE, route, None, at(start), None, at(end))
@@ -100,5 +102,16 @@ class Ward:
     def died(self, january_day: int) -> "Ward":
         return self._row("death", len(self.patients), date(2024, 1, january_day))
 
+    def review(self, verdict: str, hour: float | None = 0) -> "Ward":
+        """Review the visit that was added last."""
+        visit = self.records["visit_occurrence"][-1]["visit_occurrence_id"]
+        return self._row("chart_review", next(self._ids), visit, None, _time(hour), verdict)
+
+    def descendant(self, ancestor: int, code: int, *attributes: str | None) -> "Ward":
+        """Put a code under another, and with a domain and further attributes in the vocabulary."""
+        if attributes:
+            self._row("concept", code, "Some code", *attributes)
+        return self._row("concept_ancestor", ancestor, code)
+
     def write(self, folder: Path) -> str:
         return write_source(folder, **self.records)

@@ -10,6 +10,7 @@ from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN
 
 LOOK_BACK_DAYS = (365, 30)
+LOOKBACKS = ("n_ever", *(f"n_{days}_days" for days in LOOK_BACK_DAYS))
 # Each table's code, and its times in order of preference.
 _EVENT_COLUMNS = {
     "condition_occurrence": ("condition_concept_id", "condition_start_date"),
@@ -26,6 +27,13 @@ def _day(*times: str) -> Column:
     return F.unix_date(event_time(*times).cast("date")).alias("day")
 
 
+def under_ancestors(coded: DataFrame, tables: ClinicalTables) -> DataFrame:
+    """Each stored row under its own ``code`` and each listed ancestor, as its ``concept_id``."""
+    listed = tables.read("concept_ancestor").toDF("concept_id", "code")
+    inherited = coded.join(listed.where("concept_id != code").distinct(), "code")
+    return stack([coded.withColumn("concept_id", F.col("code")), inherited])
+
+
 def _daily_events(tables: ClinicalTables) -> DataFrame:
     """Each patient's ``events`` per ``day`` under every ``concept_id``, descendants included."""
     events = stack(
@@ -35,10 +43,8 @@ def _daily_events(tables: ClinicalTables) -> DataFrame:
         for name, (code, *times) in _EVENT_COLUMNS.items()
     )
     per_code = materialize(events.dropna().where("code != 0").groupBy(events.columns).count())
-    listed = tables.read("concept_ancestor").toDF("concept_id", "code")
-    inherited = per_code.join(listed.where("concept_id != code").distinct(), "code")
     return (
-        stack([per_code.withColumn("concept_id", F.col("code")), inherited])
+        under_ancestors(per_code, tables)
         .groupBy("person_id", "concept_id", "day")
         .agg(F.sum("count").alias("events"))
     )

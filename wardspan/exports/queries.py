@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.cohort.assembly import cohort_stays, final_cohort
 from wardspan.config import PROTOCOL, StudyConfig
+from wardspan.exports import disclosure
 from wardspan.exports.extracts import write_extract
 from wardspan.exports.pseudonyms import deidentify, keyed_digest
 from wardspan.operators.frames import distinct_keys
@@ -43,6 +44,22 @@ def deidentified_example(
     return deidentified_cohort(spark, source, EXAMPLE_KEY, config)
 
 
+def reidentification_risk(
+    spark: SparkSession,
+    source: Source,
+    key: str | None = None,
+    config: StudyConfig = PROTOCOL,
+    fewest: int = disclosure.FEWEST_PATIENTS,
+) -> DataFrame:
+    """Before a release: how many patients share each age, sex, site and length of stay.
+
+    Only the sites' pseudonyms depend on ``key``; without one, the public example key is used.
+    """
+    cohort = final_cohort(ClinicalTables(spark, source), config)
+    shared = deidentify(cohort, keyed_digest(key or EXAMPLE_KEY))
+    return disclosure.reidentification_risk(shared, fewest)
+
+
 def cohort_source_extract(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL, output: str | None = None
 ) -> DataFrame:

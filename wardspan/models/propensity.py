@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from wardspan.cohort.assembly import RISK_TERMS
 from wardspan.models.logistic import fit_logistic, probability
+from wardspan.models.wide_logistic import fitted_probability
 
 
-def with_propensity(stays: DataFrame) -> DataFrame:
-    """Add each index stay's probability of insulin and its untrimmed stabilized weight."""
+def with_propensity(stays: DataFrame, n_features: int = 0) -> DataFrame:
+    """Add each index stay's probability of insulin and its untrimmed stabilized weight.
+
+    With ``n_features``, the model also has that many indicators, listed in a stay's ``features``.
+    """
     treated_share = stays.agg(F.avg("insulin")).first()[0]
     if treated_share in (None, 0, 1):
         certain = F.col("insulin").cast("double")
         return stays.withColumns({"propensity": certain, "stabilized_weight": F.lit(1.0)})
-    fit = fit_logistic(stays, RISK_TERMS, "insulin")
+    if n_features:
+        fitted = fitted_probability(stays, RISK_TERMS, "features", n_features, "insulin")
+    else:
+        fitted = probability(RISK_TERMS, fit_logistic(stays, RISK_TERMS, "insulin").coefficients)
     propensity = F.col("propensity")
     weight = F.when(F.col("insulin") == 1, treated_share / propensity).otherwise(
         (1 - treated_share) / (1 - propensity)
     )
-    scored = stays.withColumn("propensity", probability(RISK_TERMS, fit.coefficients))
-    return scored.withColumn("stabilized_weight", weight)
+    return stays.withColumn("propensity", fitted).withColumn("stabilized_weight", weight)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardspan.cohort import assembly, comorbidities
+from wardspan.cohort import assembly, comorbidities, history
 from wardspan.cohort.queries import index_stays
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import LEVELS
@@ -12,9 +12,12 @@ from wardspan.glucose.first_day import holds_of_all_chains
 from wardspan.models import (
     bootstrap,
     checks,
+    confounders,
+    early_warning,
     imputation,
     matching,
     mixture,
+    outcome_scan,
     prediction,
     propensity,
     sites,
@@ -25,7 +28,7 @@ from wardspan.models import (
 from wardspan.operators.frames import order_by_level
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
-from wardspan.stays.chaining import CHAIN, WINDOW
+from wardspan.stays.chaining import CHAIN, WINDOW, stored_chains
 from wardspan.stays.markers import stored_markers
 
 
@@ -33,6 +36,13 @@ def _stored_stays(spark: SparkSession, source: Source, config: StudyConfig) -> D
     return materialize(index_stays(spark, source, config))
 
 
+def _dated_stays(tables: ClinicalTables, config: StudyConfig) -> DataFrame:
+    """The stored index stays, each with its ``chain_start``."""
+    markers = stored_markers(tables, config)
+    stays = assembly.index_stays(markers, tables, config)
+    return materialize(stays.join(markers.select(CHAIN, "chain_start"), CHAIN), replacing=markers)
+
+
 def _by_category(report: DataFrame) -> DataFrame:
     return order_by_level(report, "glucose_category_twa", LEVELS["glucose_category_twa"])
 
@@ -70,6 +80,14 @@ def mortality_hazard_model(
     return survival.cox_model(stays, [*assembly.RISK_TERMS, "insulin"])
 
 
+def proportional_hazards_check(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Whether the effects in the hazard model stay constant over the follow-up, as it assumes."""
+    stays = _stored_stays(spark, source, config)
+    return survival.proportional_hazards_check(stays, [*assembly.RISK_TERMS, "insulin"])
+
+
 def bootstrap_mortality_intervals(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -100,6 +118,37 @@ def insulin_propensity_weights(
     return scored.select("person_id", "insulin", "propensity", "stabilized_weight")
 
 
+def high_dimensional_propensity(
+    spark: SparkSession,
+    source: Source,
+    config: StudyConfig = PROTOCOL,
+    selected: int = confounders.SELECTED_FEATURES,
+) -> DataFrame:
+    """History features ranked as confounders, and insulin's effect adjusted for the first ones."""
+    tables = ClinicalTables(spark, source)
+    stays = _dated_stays(tables, config)
+    features = history.stay_history_features(stays, tables)
+    return confounders.high_dimensional_propensity(stays, features, selected)
+
+
+def insulin_outcome_scan(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Every diagnosis tested for newly appearing more or less often after first-day insulin."""
+    tables = ClinicalTables(spark, source)
+    return outcome_scan.insulin_outcome_scan(_dated_stays(tables, config), tables, config)
+
+
+def hypoglycemia_early_warning(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """At each glucose reading, the risk of a low one within six hours, from what is known then."""
+    tables = ClinicalTables(spark, source)
+    events = glucose_readings(tables), insulin_doses(tables)
+    in_context = early_warning.readings_in_context(stored_chains(tables, config), *events, config)
+    return early_warning.hypoglycemia_early_warning(in_context, config)
+
+
 def propensity_matched_pairs(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:

@@ -4,7 +4,9 @@ Most need totals over the patients still at risk at each time. These are running
 blocks of follow-up time, so no large site or group is ever sorted in one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.numbers import sum_or_zero
 from wardspan.functions.times import DAY, elapsed, event_time
-from wardspan.models.newton import Derivatives, linear_predictor, maximize
+from wardspan.models.newton import Derivatives, Fit, linear_predictor, maximize
 from wardspan.operators.frames import small_frame
 from wardspan.operators.scans import Running, crowded_keys, running_aggregates
 from wardspan.sources.scratch import working_copy
@@ -139,46 +141,85 @@ def cox_model(stays: DataFrame, terms: Sequence[str]) -> DataFrame:
     Ties follow Breslow's rule. Half the squared coefficients are subtracted from the partial log
     likelihood, which keeps the fit unique where a term is constant or nobody dies.
     """
+    with _cox_fit(stays, terms) as (fit, _):
+        rows = zip(terms, np.exp(fit.coefficients[0]), np.sqrt(fit.variances[0]))
+    columns = "term string, hazard_ratio double, std_error double"
+    return small_frame(stays.sparkSession, rows, columns)
+
+
+def proportional_hazards_check(stays: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Whether the effects in ``cox_model`` drift with time, by Grambsch and Therneau's test.
+
+    Each term has the ``slope`` of its log hazard ratio per day and a ``chi_square`` with one degree
+    of freedom; the row ``global`` tests all at once. Both need deaths at two different times.
+    """
+    time = F.col("survival_time")
+    timing = F.avg(time), F.var_pop(time), F.min(time) < F.max(time)
+    mean, variance, varied = stays.where("status = 1").agg(*timing).first()
+    rows = [(term, None, None) for term in (*terms, "global")]
+    if varied:
+        with _cox_fit(stays, terms) as (fit, deaths):
+            residuals = (F.expr(_residual(place)) for place in range(len(terms)))
+            trend = np.array(deaths.agg(*(F.sum((time - mean) * own) for own in residuals)).first())
+        slopes = fit.covariance[0] @ trend / variance
+        rows = [*zip(terms, slopes, slopes**2 * variance / fit.variances[0])]
+        rows.append(("global", None, trend @ slopes))
+    return small_frame(stays.sparkSession, rows, "term string, slope double, chi_square double")
+
+
+@contextmanager
+def _cox_fit(stays: DataFrame, terms: Sequence[str]) -> Iterator[tuple[Fit, DataFrame]]:
+    """The fit, and for the length of the block its ``_death_times``."""
     folded = stays.groupBy(F.lit(0).alias("model"), "src_name", "survival_time", *terms).agg(
         F.count("*").alias("patients"), F.sum("status").alias("deaths")
     )
     with working_copy(folded) as cells:
         crowded = not crowded_keys(cells, ["src_name"]).isEmpty()
+        deaths_at = partial(_death_times, cells, terms, crowded)
         start, ridge = np.zeros((1, len(terms))), np.ones(len(terms))
-        fit = maximize(lambda at: _partial_likelihood(cells, terms, at, crowded), start, ridge)
-    rows = zip(terms, np.exp(fit.coefficients[0]), np.sqrt(fit.variances[0]))
-    columns = "term string, hazard_ratio double, std_error double"
-    return small_frame(stays.sparkSession, rows, columns)
+        fit = maximize(lambda at: _partial_likelihood(deaths_at(at), len(terms)), start, ridge)
+        yield fit, deaths_at(fit.coefficients)
 
 
-def _partial_likelihood(
-    cells: DataFrame, terms: Sequence[str], at: np.ndarray, crowded: bool
-) -> Derivatives:
-    """The derivatives at ``at``; ``s`` is the hazard at risk, times the terms it is indexed by."""
+def _pairs(n_terms: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(n_terms), 2))
+
+
+def _death_times(
+    cells: DataFrame, terms: Sequence[str], crowded: bool, at: np.ndarray
+) -> DataFrame:
+    """Sums at each site's times of death; ``s`` is the hazard at risk, times the terms it names."""
     places = range(len(terms))
-    pairs = list(combinations_with_replacement(places, 2))
     scored = cells.selectExpr(
         "*", f"{linear_predictor(terms, at)} AS eta", "patients * exp(eta) AS hazard"
     )
     moments = {
         "s": "hazard",
         **{f"s_{j}": f"hazard * {terms[j]}" for j in places},
-        **{f"s_{j}_{k}": f"hazard * {terms[j]} * {terms[k]}" for j, k in pairs},
+        **{f"s_{j}_{k}": f"hazard * {terms[j]} * {terms[k]}" for j, k in _pairs(len(terms))},
     }
     of_the_dead = {
         "dying": "deaths",
         "dying_eta": "deaths * eta",
         **{f"dying_{j}": f"deaths * {terms[j]}" for j in places},
     }
+    return risk_sets(scored, ["src_name"], moments, of_the_dead, crowded).where("dying > 0")
+
+
+def _residual(place: int) -> str:
+    """The Schoenfeld residuals of a term, summed over the deaths at one time."""
+    return f"dying_{place} - dying * s_{place} / s"
+
+
+def _partial_likelihood(deaths: DataFrame, n_terms: int) -> Derivatives:
     contributions = [
         "dying_eta - dying * ln(s)",
-        *(f"dying_{j} - dying * s_{j} / s" for j in places),
-        *(f"dying * (s_{j}_{k} - s_{j} / s * s_{k}) / s" for j, k in pairs),
+        *map(_residual, range(n_terms)),
+        *(f"dying * (s_{j}_{k} - s_{j} / s * s_{k}) / s" for j, k in _pairs(n_terms)),
     ]
     totals = ", ".join(f"coalesce(sum({item}), 0)" for item in contributions)
-    deaths = risk_sets(scored, ["src_name"], moments, of_the_dead, crowded).where("dying > 0")
     value, *rest = deaths.selectExpr(f"array({totals})").collect()[0][0]
-    information = np.zeros((len(terms), len(terms)))
-    for (j, k), entry in zip(pairs, rest[len(terms) :]):
+    information = np.zeros((n_terms, n_terms))
+    for (j, k), entry in zip(_pairs(n_terms), rest[n_terms:]):
         information[j, k] = information[k, j] = entry
-    return Derivatives(np.array([value]), np.array([rest[: len(terms)]]), information[None])
+    return Derivatives(np.array([value]), np.array([rest[:n_terms]]), information[None])

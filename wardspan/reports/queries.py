@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.reports import diagnostics, thresholds, tuning
+from wardspan.reports import diagnostics, thresholds, tuning, validation
+from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
+from wardspan.stays.chaining import chain_membership, eligible_visits
 from wardspan.stays.markers import chain_markers, stored_markers
 
 
@@ -22,6 +24,17 @@ def chart_review_sample(
     return diagnostics.chart_review_sample(stored_markers(ClinicalTables(spark, source), config))
 
 
+def icu_flag_validation(
+    spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """The ICU flag's sensitivity, specificity and predictive values per site, by chart review."""
+    tables = ClinicalTables(spark, source)
+    columns = "chart_review_id", "visit_occurrence_id", "review_datetime", "icu_verdict"
+    membership = chain_membership(materialize(eligible_visits(tables, config)), config)
+    decisions = validation.review_decisions(tables.read("chart_review", *columns), membership)
+    return validation.icu_flag_validation(chain_markers(tables, config), decisions)
+
+
 def approx_site_thresholds(
     spark: SparkSession, source: Source, config: StudyConfig = PROTOCOL
 ) -> DataFrame:

@@ -84,6 +84,13 @@ INPUT_TABLES: dict[str, Columns] = {
         "change_type": "string",
         **_VISIT,
     },
+    "chart_review": {
+        "chart_review_id": "bigint",
+        "visit_occurrence_id": "bigint",
+        "reviewer_id": "bigint",
+        "review_datetime": "timestamp_ntz",
+        "icu_verdict": "string",
+    },
 }
 
 CHAINS: Columns = {
