@@ -15,12 +15,16 @@ from wardspan.llm.frames import materialize_and_free
 from wardspan.llm.pruned_graph import GraphSettings, beam_search, build_edges, on_sphere
 from wardspan.llm.text import expand_ranges, lists_of, offsets_of
 
-SHARD_ROWS = 4096
-BLOCK_ROWS = 8192
+# Every query searches every shard, so shards grow with the table once there are enough to keep a
+# cluster busy. These are the bounds on their rows, and that number.
+SHARD_ROWS = 4096, 65_536
+ENOUGH_SHARDS = 256
+BLOCK_ROWS = 16_384
 # Each task widens its beam until this many of its queries agree well enough with a full scan.
 TRIAL_QUERIES = 96
 BEAM_GROWTH = 1.3
 
+_BEAM_ENTRIES_AT_ONCE = 1 << 20
 _NODE = (
     "dimensions int, shard int, node int, vec_ids array<long>, vector array<double>,"
     " edges array<int>"
@@ -28,7 +32,7 @@ _NODE = (
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: GraphSettings = GraphSettings()
+    vectors: DataFrame, shard_rows: int | None = None, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
     """A stored table with a row per node: its ``shard``, ``vector``, ``vec_ids`` and ``edges``.
 
@@ -37,7 +41,10 @@ def build_index(
     component. All others are indexed, and equal vectors of a shard share a node. The table can be
     written anywhere and searched later. An empty input gives an empty one.
     """
-    dealt = _dealt(vectors, "shard", _parts(vectors, shard_rows))
+    n_rows = vectors.count()
+    shards = _parts(n_rows, shard_rows or np.clip(n_rows / ENOUGH_SHARDS, *SHARD_ROWS))
+    # A shard is small for the work that it takes, so Spark would otherwise put many in one task.
+    dealt = _dealt(vectors, "shard", shards).repartitionById(shards, "shard")
 
     def build(shard: pa.Table) -> pa.Table:
         return _shard_graph(shard, settings)
@@ -57,7 +64,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = _parts(queries, BLOCK_ROWS)
+    blocks = _parts(queries.count(), BLOCK_ROWS)
     tile = "dimensions", "shard", "block"
 
     def in_every(rows: DataFrame, name: str, count: int) -> DataFrame:
@@ -76,8 +83,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.
     )
 
 
-def _parts(rows: DataFrame, rows_per_part: int) -> int:
-    return max(math.ceil(rows.count() / rows_per_part), 1)
+def _parts(n_rows: int, rows_per_part: float) -> int:
+    return max(math.ceil(n_rows / rows_per_part), 1)
 
 
 def _dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
@@ -139,12 +146,15 @@ class _Shard:
         """The nodes that a beam search finds for each query, padded with -1."""
         return beam_search(self.points, self.edges, on_sphere(queries, common_scale=False), width)
 
-    def scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Inner products summed in the order of the components, so equal vectors always tie."""
-        totals = np.zeros(nodes.shape)
+    def best(self, queries: np.ndarray, width: int, count: int) -> list[np.ndarray]:
+        """The ``count`` best nodes of each query's beam, end to end, and their exact scores."""
+        found = self.beams(queries, width)
+        # Products are summed in the order of the components, so that equal vectors always tie.
+        scores = np.zeros(found.shape)
         for own, others in zip(queries.T, self.vectors.T):
-            totals += own[:, None] * others.take(nodes)
-        return totals
+            scores += own[:, None] * others.take(found)
+        order = np.lexsort((found, -scores, found < 0))[:, :count]
+        return [np.take_along_axis(values, order, axis=1).ravel() for values in (found, scores)]
 
     def beam_width(
         self, ids: np.ndarray, queries: np.ndarray, least: int, depth: int, recall: float
@@ -174,10 +184,8 @@ def _shard_matches(nodes: pa.Table, block: pa.Table, k: int, depth: int, recall:
     wanted = k + 1
     width = shard.beam_width(ids[trial], queries[trial], 2 * wanted, depth, recall)
 
-    found = shard.beams(queries, width)
-    scores = shard.scores(queries, found)
-    best = np.lexsort((found, -scores, found < 0))[:, :wanted]
-    found, scores = (np.take_along_axis(values, best, axis=1).ravel() for values in (found, scores))
+    parts = np.array_split(queries, _parts(len(queries) * width, _BEAM_ENTRIES_AT_ONCE))
+    found, scores = map(np.concatenate, zip(*(shard.best(part, width, wanted) for part in parts)))
     sizes = np.minimum(shard.sizes[found], wanted) * (found >= 0)
     query_ids = np.repeat(ids, wanted).repeat(sizes)
     vec_ids = shard.ids[expand_ranges(shard.firsts[found], sizes)]
