@@ -48,6 +48,12 @@ def test_the_main_job_scans_each_large_table_once_and_only_three_of_its_columns(
     assert measurement.partition("ReadSchema")[2].count(",") == 2
 
 
+def test_the_main_job_counts_distinct_values_in_plain_hash_aggregates(markers):
+    plan = plan_of(markers)
+    assert "partial_bit_or" in plan
+    assert not re.search("ObjectHashAggregate|SortAggregate|collect_", plan)
+
+
 def test_the_cohort_filters_codes_at_the_scan_and_reads_diagnoses_once(tables, markers):
     plan = plan_of(merged_cohort(materialize(markers), tables))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
@@ -94,8 +100,10 @@ def test_a_flood_of_copies_is_split_over_tasks_and_counted_whole(spark):
 def test_crowded_patients_get_shorter_blocks_and_the_same_counts(spark, monkeypatch, source, sql):
     monkeypatch.setattr("wardspan.operators.scans.CROWDED_ROWS", 3)
     stays = [(n, person, at(n), at(n + 1)) for n in range(0, 700, 100) for person in (1, 2 + n)]
-    blocks = intervals.Segments(small_frame(spark, stays, WINDOWS)).blocks()
-    assert blocks.where("person_id = 1").distinct().count() >= 7
+    windows = small_frame(spark, stays, WINDOWS)
+    admissions = windows.selectExpr("person_id", "chain_start AS time").where("person_id = 1")
+    located = intervals.Segments(windows).locate(admissions, "time")
+    assert located.select(intervals.BLOCK).distinct().count() >= 7
     assert_as_defined(monitoring_intensity(spark, source), sql, "monitoring_intensity")
 
 

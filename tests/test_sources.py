@@ -13,11 +13,10 @@ from tests.ward import Ward
 from wardspan import ClinicalTables, Database, Namespace, StudyConfig
 from wardspan.operators.frames import small_frame
 from wardspan.quality.queries import visit_screening
-from wardspan.sources import batch_log, files, jdbc
+from wardspan.sources import files, jdbc
 from wardspan.sources.catalog import Layout, publish_table
 from wardspan.sources.csv_files import read_csv, write_csv
 from wardspan.sources.job_folder import job_folder
-from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import SchemaError, ddl
 from wardspan.stays.chaining import eligible_visits
 from wardspan.stays.queries import database_visit_extract
@@ -206,67 +205,6 @@ def test_database_settings_come_from_the_environment_and_stay_out_of_logs():
         Database.from_environment({})
 
 
-def test_one_patient_reads_a_small_part_of_a_long_log(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_log, "ROWS_PER_FILE", 50)
-    monkeypatch.setattr(batch_log, "FAN_IN", 2)
-    log, shard = batch_log.BatchLog(spark, str(tmp_path)), batch_log.shard_of("id")
-    for batch_id in (0, 1, 2, 3, 3, 4, 5):
-        log.append(spark.range(500), shard, batch_id)
-    added = log.append(spark.range(7, 8), shard, 6)
-    history = log.read_near(added, added.schema)
-    assert_same_rows(rows_of(history.where("id = 7").select("batch")), zip(range(7)))
-    assert len(list(tmp_path.iterdir())) == 3
-    assert len(history.inputFiles()) <= 5 and len(list(tmp_path.glob("*/*.parquet"))) > 60
-    with pytest.raises(ValueError, match="expects batch 7"):
-        log.append(spark.range(1), shard, 8)
-
-    restarted = batch_log.BatchLog(spark, str(tmp_path))
-    added = restarted.append(spark.range(500), shard, 7)
-    assert restarted.read_near(added, added.schema).count() == 3501
-    assert len(list(tmp_path.iterdir())) == 4
-
-
-def test_keyed_table_can_drop_the_history_that_it_wrote(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], 1, keep_history=False)
-    for version in range(4):
-        table.upsert(spark.range(version, version + 1), version=version)
-    assert table.read().count() == 4
-    assert sorted(int(folder.stem) for folder in tmp_path.iterdir()) == [2, 3, 3]
-
-
-def test_keyed_table_replaces_and_removes_keys_across_snapshots(spark, tmp_path):
-    columns = {"key": "int", "value": "int"}
-    table = KeyedTable(spark, str(tmp_path), columns, ["key"], snapshot_every=3)
-    updates = [
-        ([(1, 1), (1, 2), (2, 3)], []),
-        ([(1, 4), (3, 5)], [1]),
-        ([], [2, 9]),
-        ([(2, 6), (2, 6)], [3]),
-        ([(3, 7)], [1]),
-    ]
-    assert rows_of(table.read()) == []
-    states = [[]]
-    for rows, removed in updates:
-        keys = small_frame(spark, [(key,) for key in removed], "key int")
-        table.upsert(small_frame(spark, rows, ddl(columns)), keys)
-        replaced = {*removed, *(key for key, _ in rows)}
-        states.append([row for row in states[-1] if row[0] not in replaced] + rows)
-    for version, state in enumerate(states[1:]):
-        assert_same_rows(rows_of(table.read(as_of=version)), state)
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
-
-
-def test_keyed_table_ignores_a_failed_update_and_a_replayed_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
-    table.upsert(spark.range(2), version=0)
-    with pytest.raises(Exception, match="lost"):
-        table.upsert(spark.range(9).where(F.raise_error(F.lit("lost")).isNull()), version=1)
-    table.upsert(spark.range(5), version=0)
-    assert table.read().count() == 2
-    table.upsert(spark.range(3), version=1)
-    assert table.read().count() == 3
-
-
 def test_screening_quarantines_what_would_fail_chaining(spark, tmp_path):
     ward = Ward().patient("only").visits((0, 0), site=" 03").visits((2, 1), (None, 1), site="3b")
     visit_screening(spark, ward.write(tmp_path / "source"), output=str(tmp_path))

@@ -56,7 +56,7 @@ def test_a_chain_refresh_survives_a_stop_and_a_repeat(spark, small_source, tmp_p
         UNION SELECT person_id FROM visit_occurrence
         SEMI JOIN visit_correction USING (visit_occurrence_id)
     """
-    first, _, last = sorted(Path(tmp_path, "chains").glob("*.changes"))
+    first, last = (Path(tmp_path, "chains", f"{n:010d}-{n + 1:010d}") for n in (1, 3))
     rewritten = rows_of(spark.read.parquet(str(first)).select("person_id").dropna())
     assert rewritten and set(rewritten) <= set(sql.sql(touched).fetchall())
     assert spark.read.parquet(str(last)).isEmpty()

@@ -1,12 +1,12 @@
-"""Exact sets of integers as rows of 64-bit words, for counting distinct values.
+"""Exact sets of integers as bitmaps of 64-bit words, for counting distinct values.
 
-A set has a row for every stretch of 64 integers that holds a member: the stretch's number ``word``,
-and ``bits``. A row's state is of fixed width, so sets are built and united by plain hash aggregates
-in generated code, which thin rows out before a shuffle and spill as any sum does. ``collect_set``
-keeps an object per group instead, and sorts its whole input once it has met 128 groups.
+A bitmap's state is of fixed width, so sets are built and united by plain hash aggregates in
+generated code. ``collect_set`` keeps an object per group instead, and sorts its whole input once it
+has met 128 groups. Small integers fit the columns of a ``Bitmap``; any others take a row per word.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +15,51 @@ WORD_BITS = 64
 _PLACE_BITS = 6
 
 
+@dataclass(frozen=True)
+class Bitmap:
+    """SQL for a set of the integers below ``size``, kept in the columns ``<name>_0`` and so on."""
+
+    name: str
+    words: int
+
+    @property
+    def size(self) -> int:
+        """The number of bits."""
+        return self.words * WORD_BITS
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the words."""
+        return [f"{self.name}_{word}" for word in range(self.words)]
+
+    def built_from(self, member: str) -> list[str]:
+        """Aggregates that gather the values of ``member``, except any null or out of range."""
+        word, bit = f"shiftright({member}, {_PLACE_BITS})", _bit(member)
+        numbered = enumerate(self.columns)
+        return [f"bit_or(if({word} = {at}, {bit}, 0L)) AS {column}" for at, column in numbered]
+
+    def united(self) -> list[str]:
+        """Aggregates that unite the sets of a group's rows."""
+        return [f"bit_or({column}) AS {column}" for column in self.columns]
+
+    def count(self) -> str:
+        """The number of members in a row's set."""
+        return " + ".join(f"bit_count({column})" for column in self.columns)
+
+    def united_count(self) -> str:
+        """An aggregate: the number of members in the union of a group's sets."""
+        return " + ".join(f"bit_count(bit_or({column}))" for column in self.columns)
+
+
+def _bit(member: str) -> str:
+    return f"shiftleft(1L, CAST({member} & {WORD_BITS - 1} AS int))"
+
+
 def bitmap_words(rows: DataFrame, keys: Sequence[str], member: Column) -> DataFrame:
-    """Each key's set of non-null ``member`` values, with the ``rows`` that went into each word."""
+    """Each key's set of ``member`` values, as the ``bits`` of each ``word`` that has any."""
     word = F.shiftright("_member", _PLACE_BITS).alias("word")
-    bit = F.expr(f"shiftleft(1L, CAST(_member & {WORD_BITS - 1} AS int))")
-    return (
-        rows.withColumn("_member", member.cast("long"))
-        .groupBy(*keys, word)
-        .agg(F.bit_or(bit).alias("bits"), F.count("_member").alias("rows"))
-    )
-
-
-def unite(words: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The union of all sets that share ``keys``: a member counts once, and ``rows`` add up."""
-    united = F.bit_or("bits").alias("bits"), F.sum("rows").alias("rows")
-    return words.groupBy(*keys, "word").agg(*united)
+    members = rows.withColumn("_member", member.cast("long"))
+    return members.groupBy(*keys, word).agg(F.expr(f"bit_or({_bit('_member')}) AS bits"))
 
 
 def holds(word: Column, bits: Column, member: Column) -> Column:

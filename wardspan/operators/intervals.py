@@ -8,7 +8,6 @@ numbers wrap around, a window left open until the year 9999 still costs at most
 The windows are counted before they are joined, so they should be cheap to read.
 """
 
-import copy
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -205,12 +204,6 @@ class Segments:
             self._block_width = f"coalesce({_OWN_BLOCK_WIDTH}, {_BLOCK_WIDTH})"
         self._windows = self._in_blocks(usable)
 
-    def narrowed(self, windows: DataFrame) -> "Segments":
-        """The same blocks, for handing summaries to only some of the windows."""
-        subset = copy.copy(self)
-        subset._windows = self._in_blocks(windows)
-        return subset
-
     def _with_widths(self, rows: DataFrame) -> DataFrame:
         return rows if self._crowded is None else rows.join(self._crowded, PERSON, "left")
 
@@ -218,10 +211,12 @@ class Segments:
         blocks = _spread(self._with_widths(windows), *self._bounds, self._block_width, BLOCK)
         return blocks.drop(_OWN_BLOCK_WIDTH)
 
-    def summarize(
-        self, events: DataFrame, time: str, aggregates: Sequence[Column], by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Aggregate the events that lie in any window, per ``SEGMENT`` and ``by``."""
+    def summarize(self, events: DataFrame, time: str, aggregates: Sequence[Column]) -> DataFrame:
+        """Aggregate the events that lie in any window, per ``SEGMENT``."""
+        return self.locate(events, time).groupBy(*SEGMENT).agg(*aggregates)
+
+    def locate(self, events: DataFrame, time: str) -> DataFrame:
+        """The events that lie in any window, each once, with its ``SEGMENT``."""
         start, end = self._bounds
         sweep = Window.partitionBy(PERSON, BLOCK).orderBy(SEGMENT_START)
         cuts = f"stack(2, {start}, 1, {end}, -1) AS ({SEGMENT_START}, _opening)"
@@ -237,8 +232,6 @@ class Segments:
             .withColumn(_CELL, _cell_of(time, self._width))
             .join(_shuffled_if(self._large, cells), [PERSON, _CELL])
             .where(_within(time, SEGMENT_START, _SEGMENT_END))
-            .groupBy(*SEGMENT, *by)
-            .agg(*aggregates)
         )
 
     def per_window(self, summaries: DataFrame) -> DataFrame:
@@ -246,10 +239,6 @@ class Segments:
         windows = _shuffled_if(self._large, self._windows)
         return windows.join(summaries, [PERSON, BLOCK]).where(_within(SEGMENT_START, *self._bounds))
 
-    def blocks(self) -> DataFrame:
-        """The person and ``BLOCK``, with repeats, of every block that a window touches."""
-        return _shuffled_if(self._large, self._windows.select(PERSON, BLOCK))
-
     def _cells_in_own_block(self, segments: DataFrame) -> DataFrame:
         """A copy of each segment for every cell of its block that it touches, and for no other."""
         per_block, cycle = (f"({span} div {self._width})" for span in (self._block_width, _CYCLE))

@@ -10,36 +10,38 @@ from pyspark.sql.types import StructType
 from wardspan.operators.frames import empty_frame, stack
 from wardspan.sources import files
 from wardspan.sources.scratch import materialize
+from wardspan.sources.tiers import Tiers
 
 SHARDS = 1 << 18
+PERIODS = 1024
 ROWS_PER_FILE = 1_000_000
-# This many folders with equally many batches are merged into one.
-FAN_IN = 4
 
 
-def shard_of(patient: Column | str, period: Column | None = None, periods: int = 1024) -> Column:
-    """A shard by the hash of the patient, within their ``period`` modulo ``periods`` if given."""
+def shard_of(patient: Column | str, period: Column | None = None) -> Column:
+    """A shard by the hash of the patient, within their ``period`` modulo ``PERIODS`` if given.
+
+    Only a period keeps a whole batch to a small part of a log: its patients hash to every shard.
+    """
     if period is None:
         return F.pmod(F.hash(patient), F.lit(SHARDS))
-    buckets = SHARDS // periods
-    return F.pmod(period, F.lit(periods)) * buckets + F.pmod(F.hash(patient), F.lit(buckets))
+    buckets = SHARDS // PERIODS
+    return F.pmod(period, F.lit(PERIODS)) * buckets + F.pmod(F.hash(patient), F.lit(buckets))
 
 
 class BatchLog:
     """The rows of batches numbered from 0, in files that each hold a narrow range of shards.
 
-    A folder holds consecutive batches, sorted by shard, and counts once its index of files is
-    marked complete. Folders are merged as they pile up, so n batches lie in about log n of them.
-    Merged folders are removed if this object wrote them, and otherwise ignored.
+    A folder holds consecutive batches, sorted by shard, with an index of its files. Folders are
+    merged in ``Tiers``, and those merged are removed if this object wrote them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._own = files.OwnFolders(spark)
+        self._tiers = Tiers(spark, path)
 
     def __len__(self) -> int:
-        return max((end for _, end in self._folders()), default=0)
+        return self._tiers.end()
 
     def append(self, rows: DataFrame, shard: Column, batch_id: int) -> DataFrame:
         """Log ``rows`` with their ``shard`` and ``batch``, and return them as a stored table.
@@ -47,26 +49,24 @@ class BatchLog:
         Spark replays a batch that was interrupted; one that the log has already isn't added again.
         """
         marks = {"shard": shard.cast("int"), "batch": F.lit(batch_id).cast("long")}
-        added, end, logged = materialize(rows.withColumns(marks)), batch_id + 1, len(self)
+        added, logged = materialize(rows.withColumns(marks)), len(self)
         if batch_id > logged:
             raise ValueError(f"{self.path} expects batch {logged} next, not {batch_id}")
         if batch_id == logged:
-            size = 1
-            while end % (size * FAN_IN) == 0:
-                size *= FAN_IN
-            reader = self.spark.read.schema(added.schema)
-            merged = [path for (first, _), path in self._folders().items() if first >= end - size]
-            self._write(stack([added, *map(reader.parquet, merged)]), end - size, end)
-            self._own.keep_only(self._folders().values())
+            self._write(added, batch_id, batch_id + 1)
+            if due := self._tiers.due():
+                merged = self.spark.read.schema(added.schema).parquet(*(run.path for run in due))
+                self._write(merged, due[0].first, due[-1].end)
+                self._tiers.remove_superseded()
         return added
 
     def read_near(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """The logged rows of the files that cover any ``shard`` that ``rows`` has."""
         wanted = sorted(rows.select("shard").distinct().toArrow()["shard"].to_pylist())
         paths = [
-            files.join(folder, name)
-            for folder in self._folders().values()
-            for name, low, high in json.loads(files.read_text(self.spark, _index(folder)))
+            files.join(run.path, name)
+            for run in self._tiers.live()
+            for name, low, high in json.loads(files.read_text(self.spark, _index(run.path)))
             if bisect_left(wanted, low) < bisect_right(wanted, high)
         ]
         if not paths:
@@ -74,8 +74,7 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, first: int, end: int) -> None:
-        folder = files.join(self.path, f"{first:010d}-{end:010d}")
-        self._own.claim(folder)
+        folder = self._tiers.claim(first, end)
         # The hash lets a crowded shard be divided among tasks.
         ordered = rows.repartitionByRange("shard", F.hash(*rows.columns))
         writer = ordered.sortWithinPartitions("shard").write
@@ -85,16 +84,6 @@ class BatchLog:
         files.write_text(self.spark, _index(folder), json.dumps(ranges.collect()))
         files.mark_complete(self.spark, folder)
 
-    def _folders(self) -> dict[tuple[int, int], str]:
-        """The complete folders that no other includes, by their first batch and the one after."""
-        live, reached = {}, 0
-        for marker in files.glob(self.spark, files.join(self.path, "*-*", files.COMPLETE)):
-            folder = marker.rpartition("/")[0]
-            first, end = map(int, folder.rpartition("/")[2].split("-"))
-            if end > reached:
-                live[first], reached = (end, folder), end
-        return {(first, end): folder for first, (end, folder) in live.items()}
-
 
 def _index(folder: str) -> str:
     return files.join(folder, "_shards.json")

@@ -1,6 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The path, size and modification time of every data file at or below ``paths``."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
@@ -112,21 +118,3 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     make_folder(spark, path)
     system, location = _resolve(spark, path)
     system.deleteOnExit(location)
-
-
-class OwnFolders:
-    """The folders that one writer has made in this run, and so may remove once superseded."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._removers: dict[str, Callable[[], None]] = {}
-
-    def claim(self, path: str) -> None:
-        """Create the folder, unless an earlier run has left one there."""
-        if not exists(self._spark, path):
-            self._removers[absolute(self._spark, path)] = make_folder(self._spark, path)
-
-    def keep_only(self, paths: Iterable[str]) -> None:
-        """Remove the claimed folders other than ``paths``."""
-        for path in self._removers.keys() - {absolute(self._spark, path) for path in paths}:
-            self._removers.pop(path)()

@@ -2,12 +2,12 @@
 
 import json
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wardspan.config import StudyConfig
 from wardspan.sources import files
-from wardspan.sources.schemas import Columns, ddl
 from wardspan.sources.scratch import scratch_path
 
 
@@ -20,20 +20,15 @@ def job_folder(spark: SparkSession, output: str | None, config: StudyConfig) ->
     if output is None:
         return scratch_path(spark, "job")
     record = files.join(output, "_settings")
-    path = files.join(record, "study.json")
-    if not files.is_complete(spark, record):
-        files.write_text(spark, path, json.dumps(config.as_json()))
-        files.mark_complete(spark, record)
-    elif json.loads(files.read_text(spark, path)) != config.as_json():
-        raise ValueError(f"{output} was built with the other settings in {path}; use a new folder")
+    if recorded_once(spark, record, config.as_json) != config.as_json():
+        raise ValueError(f"{output} was built with other settings, see {record}; use a new folder")
     return output
 
 
-def stored_once(
-    spark: SparkSession, path: str, columns: Columns, compute: Callable[[], DataFrame]
-) -> DataFrame:
-    """The table at ``path``, which the first run computes and all later runs find unchanged."""
-    if not files.is_complete(spark, path):
-        compute().write.parquet(path, mode="overwrite")
-        files.mark_complete(spark, path)
-    return spark.read.schema(ddl(columns)).parquet(path)
+def recorded_once(spark: SparkSession, folder: str, compute: Callable[[], Any]) -> Any:
+    """A small JSON value that the first run computes and all later runs find unchanged."""
+    path = files.join(folder, "value.json")
+    if not files.is_complete(spark, folder):
+        files.write_text(spark, path, json.dumps(compute()))
+        files.mark_complete(spark, folder)
+    return json.loads(files.read_text(spark, path))

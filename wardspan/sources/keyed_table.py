@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from wardspan.operators.frames import distinct_keys, empty_frame, stack
 from wardspan.sources import files
 from wardspan.sources.schemas import Columns, ddl
+from wardspan.sources.tiers import Run, Tiers
 
 
 class KeyedTable:
@@ -16,9 +17,9 @@ class KeyedTable:
 
     Each update is a numbered version in a folder of its own and counts only once it is marked
     complete, so a job that stops halfway leaves the table as it was. A version holds just the
-    changed keys, which makes an update cost what it changes. Every ``snapshot_every``-th holds the
-    whole table, which bounds what ``read`` has to merge; versions before it are needed only to
-    look back. Without ``keep_history``, those that this object wrote go at the snapshot after next.
+    changed keys, which makes an update cost what it changes. Versions are merged in ``Tiers``,
+    which bounds what ``read`` has to put together; those merged are needed only to look back.
+    Without ``keep_history``, the ones that this object wrote go at the next merge.
     """
 
     def __init__(
@@ -27,44 +28,28 @@ class KeyedTable:
         path: str,
         columns: Columns,
         keys: Sequence[str],
-        snapshot_every: int = 16,
         keep_history: bool = True,
     ):
         self.spark = spark
-        self.path = path
         self.columns = columns
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
         self.keep_history = keep_history
-        self._own = files.OwnFolders(spark)
+        self._tiers = Tiers(spark, path)
 
     def latest_version(self) -> int | None:
         """The number of the last complete version; None for a table that was never written."""
-        return max(self._live_versions(), default=None)
+        return end - 1 if (end := self._tiers.end()) else None
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``. Later updates don't alter them."""
-        versions = list(self._live_versions(as_of).items())
-        if not versions:
+        runs = self._tiers.live(None if as_of is None else as_of + 1)
+        if not runs:
             return empty_frame(self.spark, StructType.fromDDL(ddl(self.columns)))
-        snapshot = self.spark.read.schema(ddl(self.columns)).parquet(versions[0][1])
-        if len(versions) == 1:
-            return snapshot
-        reader = self.spark.read.schema(ddl({**self.columns, "_removal": "boolean"}))
-        changes = stack(
-            reader.parquet(folder).withColumn("_version", F.lit(version))
-            for version, folder in versions[1:]
-        )
-        newest = changes.groupBy(self.keys).agg(F.max("_version").alias("_version"))
-        unchanged = snapshot.join(newest, self.keys, "left_anti")
-        changed = changes.where(F.col("_removal").isNull()).join(
-            newest, [*self.keys, "_version"], "left_semi"
-        )
-        return stack([unchanged, changed]).select(*self.columns)
+        return self._merged(runs).select(*self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.select(*self.columns), self._next_version(), "snapshot")
+        self._commit(rows.select(*self.columns), 0, self._tiers.end() + 1)
 
     def upsert(
         self, rows: DataFrame, remove: DataFrame | None = None, version: int | None = None
@@ -73,47 +58,39 @@ class KeyedTable:
 
         A stream passes its batch number as ``version``, so that a replayed batch is skipped.
         """
-        live = self._live_versions()
-        if version is None:
-            version = self._next_version()
-        elif live and version <= max(live):
-            return
-        rows = rows.select(*self.columns)
-        if not live:
-            self._commit(rows, version, "snapshot")
+        unused = self._tiers.end()
+        version = unused if version is None else version
+        if version < unused:
             return
         removals = [] if remove is None else [distinct_keys(remove, self.keys)]
         marked = [keys.withColumn("_removal", F.lit(True)) for keys in removals]
-        self._commit(stack([rows, *marked]), version, "changes")
-        if len(live) >= self.snapshot_every:
-            self.compact()
+        self._commit(stack([rows.select(*self.columns), *marked]), unused, version + 1)
+        self._merge(self._tiers.due())
 
     def compact(self) -> None:
-        """Write the current rows as one plain Parquet folder, without any superseded ones."""
-        live = self._live_versions()
-        if len(live) > 1:
-            if not self.keep_history:
-                self._own.keep_only(live.values())
-            self._commit(self.read(), max(live), "snapshot")
+        """Write the current rows as one Parquet folder, without any superseded ones."""
+        self._merge(self._tiers.live())
 
-    def _next_version(self) -> int:
-        return max(self._live_versions(), default=-1) + 1
+    def _merge(self, runs: list[Run]) -> None:
+        if len(runs) > 1:
+            if not self.keep_history:
+                self._tiers.remove_superseded()
+            self._commit(self._merged(runs), runs[0].first, runs[-1].end)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = files.join(self.path, f"{version:010d}.{kind}")
-        self._own.claim(folder)
+    def _merged(self, runs: list[Run]) -> DataFrame:
+        """Each key's rows in the newest run that has it, and removals that older runs need."""
+        reader = self.spark.read.schema(ddl({**self.columns, "_removal": "boolean"}))
+        rows = reader.parquet(runs[0].path)
+        if len(runs) > 1:
+            changes = stack(
+                reader.parquet(run.path).withColumn("_run", F.lit(run.end)) for run in runs[1:]
+            )
+            newest = changes.groupBy(self.keys).agg(F.max("_run").alias("_run"))
+            changed = changes.join(newest, [*self.keys, "_run"], "left_semi").drop("_run")
+            rows = stack([rows.join(newest, self.keys, "left_anti"), changed])
+        return rows if runs[0].first else rows.where(F.isnull("_removal")).select(*self.columns)
+
+    def _commit(self, rows: DataFrame, first: int, end: int) -> None:
+        folder = self._tiers.claim(first, end)
         rows.write.parquet(folder, mode="overwrite")
         files.mark_complete(self.spark, folder)
-
-    def _live_versions(self, as_of: int | None = None) -> dict[int, str]:
-        """The folders of the last complete snapshot and of the changes after it, in order."""
-        live: dict[int, str] = {}
-        for marker in files.glob(self.spark, files.join(self.path, "[0-9]*.*", files.COMPLETE)):
-            folder = marker.rpartition("/")[0]
-            number, kind = folder.rpartition("/")[2].split(".")
-            if as_of is not None and int(number) > as_of:
-                break
-            if kind == "snapshot":
-                live = {}
-            live[int(number)] = folder
-        return live

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import combined_rate, monitoring_rule
 from wardspan.functions.numbers import hourly_rate
-from wardspan.functions.times import MINUTE, elapsed, time_index
+from wardspan.functions.times import elapsed
 from wardspan.operators.frames import fill_zero, stack
-from wardspan.operators.intervals import BLOCK, SEGMENT_START, Segments
+from wardspan.operators.intervals import SEGMENT, Segments
+from wardspan.session import concurrently
 from wardspan.sources.tables import ClinicalTables
+from wardspan.stays import digests
 from wardspan.stays.chaining import CHAIN, WINDOW
 
 COUNTS = (
@@ -37,95 +39,20 @@ def charted_events(tables: ClinicalTables) -> DataFrame:
     return stack([charted_measurements(tables), observed])
 
 
-def digest_aggregates() -> list[Column]:
-    """The number of ``rows`` and the distinct ``codes`` and ``minutes`` of a group of events."""
-    return [
-        F.count("*").alias("rows"),
-        F.collect_set("code").alias("codes"),
-        F.collect_set("minute").alias("minutes"),
-    ]
-
-
-def charting_digests(segments: Segments, events: DataFrame) -> DataFrame:
-    """The ``digest_aggregates`` of each segment, for measurements and observations apart.
-
-    However many events a segment has, its digest is bounded by the vocabulary and by the minutes
-    in a block.
-    """
-    timed = events.withColumn("minute", time_index("charted_at", MINUTE))
-    return segments.summarize(timed, "charted_at", digest_aggregates(), by=["measured"])
-
-
-def merge_digests(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the digests of several batches: rows add up, and a code or minute counts once."""
-    items = digests.selectExpr("*", "posexplode(arrays_zip(codes, minutes)) AS (place, item)")
-    return items.groupBy(*keys).agg(
-        F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("rows"),
-        F.collect_set("item.codes").alias("codes"),
-        F.collect_set("item.minutes").alias("minutes"),
-    )
-
-
-def _with_novelty(digests: DataFrame) -> DataFrame:
-    """Add to each digest the minutes and codes that the one before it in its block lacks."""
-    previous = F.lag(F.struct("measured", SEGMENT_START, "last_minute", "codes")).over(
-        Window.partitionBy("person_id", BLOCK).orderBy("measured", SEGMENT_START)
-    )
-    return (
-        digests.selectExpr(
-            "* EXCEPT (minutes)",
-            "size(minutes) AS minutes",
-            "array_min(minutes) AS first_minute",
-            "array_max(minutes) AS last_minute",
-        )
-        .withColumn("previous", previous)
-        .selectExpr(
-            "* EXCEPT (previous)",
-            f"if(previous.measured = measured, previous.{SEGMENT_START}, NULL) AS previous_start",
-            "minutes - if(previous.last_minute = first_minute, 1, 0) AS new_minutes",
-            "array_except(codes, previous.codes) AS new_codes",
-        )
-    )
+def window_digests(
+    segments: Segments, events: DataFrame, keys: Sequence[str], common: Sequence[int]
+) -> DataFrame:
+    """The merged digests of each window, handling an event once however many windows hold it."""
+    located = segments.locate(digests.with_minute(events), "charted_at")
+    return digests.merge(segments.per_window(digests.digest(located, SEGMENT, common)), keys)
 
 
-def counts_from_digests(segments: Segments, digests: DataFrame, keys: list[str]) -> DataFrame:
-    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event.
-
-    A window's first digest in a block counts whole, and each later one adds only what is new. So a
-    minute that a cut divides counts once, and a window collects at most one code list per block.
-    """
-    later = "previous_start >= chain_start"
-    # A digest becomes one row per new code, and only the first of them carries its counts.
-    once = "coalesce(place, 0) = 0"
-    per_block = (
-        segments.per_window(_with_novelty(digests))
-        .selectExpr(
-            "*",
-            f"if({later}, NULL, codes) AS first_codes",
-            f"posexplode_outer(if({later}, new_codes, NULL)) AS (place, code)",
-        )
-        .groupBy("person_id", BLOCK, *keys, "measured", "first_codes", "code")
-        .agg(
-            F.expr(f"sum(if({once}, rows, 0)) AS rows"),
-            F.expr(f"sum(if({once}, if({later}, new_minutes, minutes), 0)) AS minutes"),
-            F.expr("min(first_minute) AS first_minute"),
-        )
+def charting_counts(windows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event."""
+    segments, common = concurrently(
+        events.sparkSession, lambda: Segments(windows), lambda: digests.common_codes(events)
     )
-    codes = "array_union(flatten(collect_list(first_codes)), collect_set(code))"
-    return per_block.groupBy(keys).agg(
-        F.expr("sum(if(measured, rows, 0)) AS num_measurements"),
-        F.expr(f"CAST(size({codes}) AS bigint) AS num_measurement_types"),
-        F.expr("sum(if(measured, minutes, 0)) AS distinct_minute_events"),
-        F.expr("sum(if(measured, 0, rows)) AS num_observations"),
-        F.expr("sum(if(measured, 0, minutes)) AS obs_distinct_minute_events"),
-        F.expr("min(first_minute) AS first_minute"),
-    )
-
-
-def charting_counts(windows: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
-    """Count the events of each window, handling an event once however many windows hold it."""
-    segments = Segments(windows)
-    return counts_from_digests(segments, charting_digests(segments, events), keys)
+    return digests.counts(window_digests(segments, events, keys, common), keys)
 
 
 def with_counts(chains: DataFrame, counts: DataFrame, config: StudyConfig, how: str) -> DataFrame:

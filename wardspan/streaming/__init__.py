@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current while the sites' feeds arrive.
 
 Records can be months late and still change a result, so no job sets a watermark. They keep what
-they must remember in sorted logs on shared storage, where it costs no executor memory, and read
-only the files that cover a batch's patients and times.
+they must remember in logs on shared storage, sorted by time, and read only the files that cover a
+batch's days. What can't be narrowed down by time is recalled from keyed state.
 """

@@ -17,6 +17,7 @@ from wardspan.sources import files
 from wardspan.sources.batch_log import BatchLog, shard_of
 from wardspan.sources.scratch import materialize
 from wardspan.stays.chaining import CHAIN
+from wardspan.streaming.chain_calendar import ChainCalendar
 from wardspan.streaming.evidence import evidence_job
 from wardspan.streaming.job import AppendedTable, StreamJob
 
@@ -33,9 +34,9 @@ _FIRST_DAY_GLUCOSE = {
 
 
 def first_day_glucose(
-    chains: DataFrame, readings: DataFrame, folder: str, config: StudyConfig = PROTOCOL
+    known: ChainCalendar, readings: DataFrame, folder: str, config: StudyConfig = PROTOCOL
 ) -> StreamJob:
-    """Maintain the first-day glucose of known ``chains`` from a stream of ``readings``.
+    """Maintain the first-day glucose of the ``known`` chains from a stream of ``readings``.
 
     A late reading changes how long its neighbour holds, so an average can't be updated by itself.
     The first-day readings are kept, and those of a chain that gets a new one are averaged again.
@@ -47,7 +48,8 @@ def first_day_glucose(
         return first_day.first_day_glucose(hold_durations(standing, [CHAIN], *series), config)
 
     def first_day_readings(batch: DataFrame) -> DataFrame:
-        standing = standing_readings(batch, ["person_id"], *series)
+        standing = materialize(standing_readings(batch, ["person_id"], *series))
+        chains = known.around(standing, "reading_time")
         matched = first_day.first_day_readings(chains, standing, config)
         return matched.select(CHAIN, "window_end", *series)
 

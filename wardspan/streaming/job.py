@@ -8,9 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardspan.operators.frames import empty_frame
+from wardspan.session import temporary_settings
 from wardspan.sources import files
 from wardspan.sources.scratch import scratch_scope
 
+# Keyed state lies on the executors' disks, and only its changes are sent to the shared folder.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -57,7 +66,8 @@ class StreamJob:
 
         progress = files.join(self.folder, "progress")
         writer = self.feed.writeStream.foreachBatch(process).option("checkpointLocation", progress)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with temporary_settings(self.feed.sparkSession, _STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).outputMode("update").start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the maintained table."""

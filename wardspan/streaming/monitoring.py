@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.functions.clinical import monitoring_rule
-from wardspan.functions.times import DAY, HOUR, MINUTE, index_start, time_index
+from wardspan.functions.times import DAY, HOUR, index_start, time_index
 from wardspan.sources import files
 from wardspan.sources.batch_log import shard_of
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
-from wardspan.stays import monitoring
+from wardspan.stays import digests, monitoring
 from wardspan.stays.chaining import CHAIN
+from wardspan.streaming.chain_calendar import ChainCalendar
 from wardspan.streaming.evidence import evidence_job
 from wardspan.streaming.job import StreamJob
-from wardspan.updates.charting_log import ChartingLog, chains_of_patients
+from wardspan.updates.charting_log import ChartingLog, lasting_codes
 
 ALERT_WINDOW = DAY
 ALERT_SLIDE = timedelta(hours=6)
@@ -35,12 +36,12 @@ _ALERT = {
 
 
 def chain_monitoring(
-    chains: DataFrame, events: DataFrame, folder: str, config: StudyConfig = PROTOCOL
+    known: ChainCalendar, events: DataFrame, folder: str, config: StudyConfig = PROTOCOL
 ) -> StreamJob:
-    """Maintain the monitoring counts and flag of known ``chains`` from a stream of charted events.
+    """Maintain the monitoring counts and flag of the ``known`` chains from a stream of events.
 
-    Each batch logs one digest per segment that it falls in, and the chains that contain those
-    segments are totalled again from their digests. The chains must stay the same from run to run.
+    Each batch logs the digests of the chains that it falls in, and those chains are totalled again
+    from all their digests.
     """
     spark = events.sparkSession
     columns = {name: CHAIN_MARKERS[name] for name in _MONITORED}
@@ -48,7 +49,7 @@ def chain_monitoring(
     log = ChartingLog(spark, files.join(folder, "digests"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        counted = log.recount(chains_of_patients(chains, batch), batch, config, batch_id)
+        counted = log.recount(known.around(batch, "charted_at"), batch, config, batch_id)
         current.upsert(monitoring.with_monitoring_rates(counted, config), version=batch_id)
 
     return StreamJob(events, recount, folder, current.read)
@@ -68,27 +69,24 @@ def monitoring_alerts(
     each_period = F.explode(F.sequence(*periods))
 
     def alerting_windows(history: DataFrame) -> DataFrame:
-        rate = F.col("distinct_minutes") / (ALERT_WINDOW / HOUR)
-        types = F.size(F.array_distinct(F.flatten(F.collect_list("codes"))))
-        return (
-            monitoring.merge_digests(history, [*keys, "pane"])
-            .withColumn("window", F.explode(F.sequence(first_window, last_window)))
-            .where(F.floor(F.col("window") / _WINDOWS_PER_PERIOD) == F.col("period"))
-            .groupBy(*keys, index_start("window", ALERT_SLIDE).alias("window_start"))
-            .agg(
-                F.sum(F.size("minutes")).alias("distinct_minutes"),
-                types.cast("long").alias("measurement_types"),
-            )
-            .where(monitoring_rule(rate, F.col("measurement_types"), config))
+        windowed = history.withColumn("window", F.explode(F.sequence(first_window, last_window)))
+        own = windowed.where(F.floor(F.col("window") / _WINDOWS_PER_PERIOD) == F.col("period"))
+        window = [*keys, "window"]
+        counted = digests.counts(digests.merge(own, window), window).select(
+            *keys,
+            index_start("window", ALERT_SLIDE).alias("window_start"),
+            F.col("distinct_minute_events").alias("distinct_minutes"),
+            F.col("num_measurement_types").alias("measurement_types"),
         )
+        rate = F.col("distinct_minutes") / (ALERT_WINDOW / HOUR)
+        return counted.where(monitoring_rule(rate, F.col("measurement_types"), config))
 
     def digest(batch: DataFrame) -> DataFrame:
-        panes = batch.groupBy("person_id", "pane").agg(*monitoring.digest_aggregates())
+        panes = digests.digest(batch, ["person_id", "pane"], lasting_codes(folder, batch))
         return panes.withColumn("period", each_period)
 
-    timed = measurements.dropna(subset="charted_at").withColumns(
-        {"pane": time_index("charted_at", ALERT_SLIDE), "minute": time_index("charted_at", MINUTE)}
-    )
+    pane = time_index("charted_at", ALERT_SLIDE)
+    timed = digests.with_minute(measurements.dropna(subset="charted_at")).withColumn("pane", pane)
     shard = shard_of("person_id", F.col("period"))
     job = evidence_job(timed, folder, _ALERT, keys, digest, shard, alerting_windows)
     return replace(job, result=lambda: job.result().drop("period"))

@@ -12,12 +12,12 @@ from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.glucose.events import glucose_readings, insulin_doses
 from wardspan.session import concurrently
 from wardspan.sources import files
-from wardspan.sources.job_folder import job_folder, stored_once
-from wardspan.sources.schemas import CHAINS
+from wardspan.sources.job_folder import job_folder
 from wardspan.sources.tables import ClinicalTables, Source
 from wardspan.stays.chaining import chain_visits, eligible_visits
 from wardspan.stays.monitoring import charted_events, charted_measurements
 from wardspan.streaming import glucose, ingest, monitoring, stays
+from wardspan.streaming.chain_calendar import ChainCalendar
 from wardspan.streaming.feeds import BATCH_BYTES, replay
 
 
@@ -36,14 +36,12 @@ def _streamed(
     return tables.replacing(**dict(zip(names, feeds))), folder
 
 
-def _known_chains(tables: ClinicalTables, config: StudyConfig, folder: str) -> DataFrame:
+def _known_chains(tables: ClinicalTables, config: StudyConfig, folder: str) -> ChainCalendar:
     """The stays as of the job's first run, which all its evidence has been matched with."""
-    return stored_once(
-        tables.spark,
-        files.join(folder, "known_chains"),
-        CHAINS,
-        lambda: chain_visits(eligible_visits(tables, config), config),
-    )
+    calendar = ChainCalendar(tables.spark, files.join(folder, "known_chains"))
+    if not calendar.is_filled():
+        calendar.fill(chain_visits(eligible_visits(tables, config), config))
+    return calendar
 
 
 def stream_measurement_ingest(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from wardspan.config import PROTOCOL, StudyConfig
-from wardspan.sources.batch_log import shard_of
+from wardspan.sources import files
+from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAINS
-from wardspan.stays.chaining import PATIENT_AT_SITE, chain_visits
-from wardspan.streaming.evidence import evidence_job
+from wardspan.stays.chaining import PATIENT_AT_SITE, VISIT_TIMES, chain_visits
 from wardspan.streaming.job import StreamJob
+from wardspan.streaming.recall import Recall
 
 
 def visit_chains(eligible: DataFrame, folder: str, config: StudyConfig = PROTOCOL) -> StreamJob:
@@ -16,12 +17,11 @@ def visit_chains(eligible: DataFrame, folder: str, config: StudyConfig = PROTOCO
     A late visit can extend, join, split or renumber any of its patient's chains at that site. So
     these are chained again and replaced together, which also removes the superseded ones.
     """
-    return evidence_job(
-        eligible,
-        folder,
-        CHAINS,
-        PATIENT_AT_SITE,
-        extract=lambda batch: batch,
-        shard=shard_of("person_id"),
-        conclude=lambda visits: chain_visits(visits, config),
-    )
+    spark, keys = eligible.sparkSession, PATIENT_AT_SITE
+    table = KeyedTable(spark, files.join(folder, "current"), CHAINS, keys, keep_history=False)
+    visits = Recall(eligible.select(*keys, *VISIT_TIMES), keys, files.join(folder, "evidence"))
+
+    def rechain(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(chain_visits(visits.history(batch, batch_id), config), version=batch_id)
+
+    return StreamJob(visits.feed, rechain, folder, table.read)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardspan.config import PROTOCOL, StudyConfig
+from wardspan.operators.frames import distinct_keys
 from wardspan.sources import files
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import CHAIN_MARKERS
@@ -14,7 +15,7 @@ from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, chain_visits, eligible_visits
 from wardspan.stays.markers import mark_chains, with_icu_verdict
 from wardspan.stays.monitoring import COUNTS
-from wardspan.updates.charting_log import ChartingLog, chains_of_patients
+from wardspan.updates.charting_log import ChartingLog
 
 
 class _StoredChains:
@@ -68,7 +69,8 @@ class MarkerStore(_StoredChains):
     def deliver(self, events: DataFrame, number: int) -> None:
         """Recount the chains that charted ``events`` fall in. Deliveries are numbered from 1."""
         arrived = materialize(events)
-        chains = chains_of_patients(self.first().drop(*COUNTS), arrived)
+        patients = distinct_keys(arrived, ["person_id"])
+        chains = materialize(self.first().drop(*COUNTS).join(patients, "person_id", "left_semi"))
         recounted = self._log.recount(chains, arrived, self._config, number)
         self._table.upsert(with_icu_verdict(recounted, self._config), version=number)
 

@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardspan.config import StudyConfig
+from wardspan.functions.times import DAY, time_index
 from wardspan.operators.frames import content_stamp, distinct_keys
-from wardspan.operators.intervals import BLOCK, CELLS, CELLS_PER_BLOCK, PERSON, SEGMENT, Segments
+from wardspan.operators.intervals import Segments
+from wardspan.sources import files
 from wardspan.sources.batch_log import BatchLog, shard_of
-from wardspan.sources.scratch import materialize
-from wardspan.stays import monitoring
-from wardspan.stays.chaining import CHAIN
+from wardspan.sources.job_folder import recorded_once
+from wardspan.stays import digests, monitoring
+from wardspan.stays.chaining import CHAIN, WINDOW
+
+
+def lasting_codes(folder: str, events: DataFrame) -> list[int]:
+    """The common codes of a job's first batch, with which all its digests have to be made."""
+    record = files.join(folder, "_common_codes")
+    return recorded_once(events.sparkSession, record, lambda: digests.common_codes(events))
 
 
 class ChartingLog:
-    """The digests of every batch of events, by segment of chains that must stay the same."""
+    """The digests of every batch of events, by the day on which their chain began."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._log = BatchLog(spark, path)
@@ -28,28 +36,20 @@ class ChartingLog:
     ) -> DataFrame:
         """Log a batch of ``events``; return the chains that it falls in with all their counts.
 
-        ``chains`` is a stored table with every chain of the batch's patients. With ``how`` as
-        ``left``, which suits the first batch, the other chains are returned with counts of 0.
+        ``chains`` is a stored table with at least those chains, whose bounds must never change.
+        With ``how`` as ``left``, which suits the first batch, the others are returned with counts
+        of 0.
 
         Raises:
             ValueError: if a batch of that number was logged with other events.
         """
-        segments, repeated = Segments(chains), batch_id < len(self._log)
-        shard = shard_of(PERSON, F.col(BLOCK), CELLS // CELLS_PER_BLOCK)
-        added = self._log.append(monitoring.charting_digests(segments, events), shard, batch_id)
-        touched = materialize(distinct_keys(segments.per_window(added), chains.columns))
-        stale = segments.narrowed(touched)
-        near = self._log.read_near(stale.blocks().withColumn("shard", shard), added.schema)
-        history = near.join(stale.blocks(), [PERSON, BLOCK], "left_semi")
-        if repeated:
-            versions = added, history.where(F.col("batch") == batch_id)
-            if len({content_stamp(rows.select(*SEGMENT, "rows")) for rows in versions}) > 1:
-                raise ValueError(f"Batch {batch_id} of {self._log.path} held other events before")
-        merged = monitoring.merge_digests(history, [*SEGMENT, "measured"])
-        counts = monitoring.counts_from_digests(stale, merged, [CHAIN])
+        repeated = batch_id < len(self._log)
+        segments, common = Segments(chains.select(*WINDOW)), lasting_codes(self._log.path, events)
+        new = monitoring.window_digests(segments, events, [CHAIN, "chain_start"], common)
+        added = self._log.append(new, shard_of(CHAIN, time_index("chain_start", DAY)), batch_id)
+        near = self._log.read_near(added, added.schema)
+        if repeated and content_stamp(added) != content_stamp(near.where(f"batch = {batch_id}")):
+            raise ValueError(f"Batch {batch_id} of {self._log.path} held other events before")
+        history = near.join(distinct_keys(added, [CHAIN]), CHAIN, "left_semi")
+        counts = digests.counts(digests.merge(history, [CHAIN]), [CHAIN])
         return monitoring.with_counts(chains, counts, config, how)
-
-
-def chains_of_patients(chains: DataFrame, events: DataFrame) -> DataFrame:
-    """A stored table of the chains of every patient who has one of the ``events``."""
-    return materialize(chains.join(distinct_keys(events, [PERSON]), PERSON, "left_semi"))
