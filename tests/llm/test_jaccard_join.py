@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -15,11 +16,13 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from wardspan.llm import voronoi
+from wardspan.llm import components, voronoi
 from wardspan.llm.components import connected_components
 from wardspan.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from wardspan.operators import scans
 from wardspan.operators.frames import small_frame
+from wardspan.sources import files
+from wardspan.sources.scratch import materialize_and_count, shared_folder
 
 
 def drifting_sets(seed: int, count: int) -> list[tuple[int, set]]:
@@ -79,12 +82,38 @@ def test_a_region_too_large_for_a_task_is_cut_and_tiled_without_loss(spark):
     assert brute_force.components(dict(sets), links) == brute_force.similar_groups(sets, threshold)
 
 
-def test_components_of_a_path_a_hub_and_repeated_links(spark):
+def test_texts_in_a_region_too_large_for_a_task_go_through_pivots_and_windows(spark, monkeypatch):
+    cut, depths = voronoi._cut_regions, []
+
+    def cut_and_note(*arguments):
+        depths.append(arguments[-1])
+        return cut(*arguments)
+
+    monkeypatch.setattr(voronoi, "_cut_regions", cut_and_note)
+    firsts = accumulate(random.Random(5).choices([1, 3, 4, 5], k=150))
+    rows = [(first, numbered_words(first, first + 82)) for first in firsts]
+    found = similarity_groups(documents(spark, rows), 3, 0.9, 80 * voronoi.LIGHTEST_SET).collect()
+    sets = [(doc_id, brute_force.shingle_set(text, 3)) for doc_id, text in rows]
+    expected = brute_force.similar_groups(sets, Fraction(9, 10))
+    assert {row.doc_id: row.component_id for row in found} == expected
+    assert depths and 10 < len(set(expected.values())) < 100
+
+
+def test_components_of_a_path_a_hub_and_repeated_links_in_bounded_room(spark, monkeypatch):
+    stored, held = files.join(shared_folder(spark), "*", "*"), []
+
+    def store_and_note(*arguments):
+        step = materialize_and_count(*arguments)
+        held.append(len(files.glob(spark, stored)))
+        return step
+
+    monkeypatch.setattr(components, "materialize_and_count", store_and_note)
     path = random.Random(3).sample(range(100, 140), 40)
     links = [*zip(path, path[1:]), *((leaf, 50) for leaf in range(30)), (7, 50), (-2, -1), (9, 9)]
     found = connected_components(small_frame(spark, links, "doc_id long, linked_id long")).collect()
     expected = brute_force.components({node for link in links for node in link}, links)
     assert sorted(map(tuple, found)) == sorted(expected.items())
+    assert len(held) > 5 and len(set(held)) == 1
 
 
 def test_groups_equal_brute_force_on_odd_rows(spark, monkeypatch):
