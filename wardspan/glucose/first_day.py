@@ -15,6 +15,7 @@ from wardspan.glucose.events import glucose_readings, harmonized_glucose
 from wardspan.operators.frames import fill_zero
 from wardspan.operators.intervals import events_in_first_hours, events_in_first_hours_clipped
 from wardspan.operators.timeseries import hold_durations, standing_readings, time_weighted_average
+from wardspan.session import concurrently
 from wardspan.sources.tables import ClinicalTables
 from wardspan.stays.chaining import CHAIN, WINDOW, stored_chains
 
@@ -55,7 +56,10 @@ def glucose_holds(
 
 def holds_of_all_chains(tables: ClinicalTables, config: StudyConfig = PROTOCOL) -> DataFrame:
     """The ``glucose_holds`` of every stay in ``tables``."""
-    return glucose_holds(stored_chains(tables, config), glucose_readings(tables), config)
+    chains, readings = concurrently(
+        tables.spark, lambda: stored_chains(tables, config), lambda: glucose_readings(tables)
+    )
+    return glucose_holds(chains, readings, config)
 
 
 def first_day_glucose(holds: DataFrame, config: StudyConfig = PROTOCOL) -> DataFrame:

@@ -140,8 +140,10 @@ class Study:
             if self.chain_file:
                 raise ValueError(f"this study takes its chains from {self.chain_file}")
             markers = materialize(chain_markers(self.tables, self.config, **known_sets))
-            self.write(CHAIN_TABLE, markers)
-            logger.info("The chain table has %d chains", markers.count())
+            count, _ = concurrently(
+                self.spark, markers.count, lambda: self.write(CHAIN_TABLE, markers)
+            )
+            logger.info("The chain table has %d chains", count)
             return scope.keep(markers)
 
     def reload_chain_table(self) -> DataFrame:

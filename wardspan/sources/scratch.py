@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardspan.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass
@@ -81,7 +82,7 @@ def materialize(
     path = scratch_path(spark, name or "table")
     with ExitStack() as on_failure:
         remove = on_failure.callback(files.make_folder(spark, path))
-        rows.write.parquet(path, mode="append")
+        rows.write.option(_SUCCESS_MARKER, False).parquet(path, mode="append")
         on_failure.pop_all()
     stored = spark.read.schema(rows.schema).parquet(path)
     _removers[stored] = remove

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.config import PROTOCOL, StudyConfig
 from wardspan.operators.frames import presence_flag
+from wardspan.session import concurrently
 from wardspan.sources.jdbc import Database, scan_jdbc
 from wardspan.sources.scratch import materialize
 from wardspan.sources.tables import ClinicalTables, Source
@@ -88,7 +89,9 @@ def monitoring_intensity(
 ) -> DataFrame:
     """Each stay's measurements and observations: rows, kinds and distinct minutes charted."""
     tables = ClinicalTables(spark, source)
-    chains, events = stored_chains(tables, config), monitoring.charted_events(tables)
+    chains, events = concurrently(
+        spark, lambda: stored_chains(tables, config), lambda: monitoring.charted_events(tables)
+    )
     return monitoring.monitoring_intensity(chains, events, config).select(CHAIN, *monitoring.COUNTS)
 
 
