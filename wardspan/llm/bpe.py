@@ -63,7 +63,8 @@ def encode(
 
     Each match of the split pattern is encoded alone and no token is special. A null or empty text
     has no ids, a text or word of any length is encoded whole, and of equally ranked pairs the
-    leftmost merges first. Ids are only passed on, so they may be null or repeated.
+    leftmost merges first. Ids are only passed on, so they may be null or repeated. An empty table
+    gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
     folded = _fold_merges(F.col("unmerged"), vocabulary.ranks)
@@ -82,12 +83,14 @@ def encode(
 
     def assemble(encoded: Column) -> Column:
         def one(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["words"], lambda word: encoded[word]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("token_ids"))
+            ids = F.transform(doc["words"], lambda word: encoded[word])
+            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids_by_word"))
 
         return F.transform("docs", one)
 
-    return blocks.select(F.inline(let(F.concat("merged", folded), assemble)))
+    # Outside the lambdas, flattening runs in generated code and boxes no id.
+    by_word = blocks.select(F.inline(let(F.concat("merged", folded), assemble)))
+    return by_word.select("doc_id", F.flatten("ids_by_word").alias("token_ids"))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -36,7 +36,8 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if lambdas in ``body`` use it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing hands its start straight to its finishing function, and allocates nothing.
+    return F.aggregate(F.array(), value, lambda start, _: start, body)
 
 
 def join_findings(

@@ -40,17 +40,13 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _list_digest(column: str) -> Column:
-    return F.sha2(F.array_join(F.col(column).cast("array<string>"), ","), 256)
-
-
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = multilingual_vocabulary(tokenizers)
     return bpe.encode(read_table(spark, source, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _list_digest("token_ids").alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -68,7 +64,7 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        _list_digest("item_ids").alias("items_sha256"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
 
