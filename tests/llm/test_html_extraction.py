@@ -66,6 +66,16 @@ ARTICLES = {
         ["News", *BODY_BLOCKS, f"See {LINKED}.", THIRD],
     ),
     "plain text": (FIRST, [FIRST]),
+    "contents and linked subheadings": (
+        f'<main><h1>Guide</h1><nav>{MENU}</nav>{BODY}<h2><a href="#next">Next</a></h2>'
+        f"<p>{THIRD}</main>",
+        ["Guide", *BODY_BLOCKS, "Next", THIRD],
+    ),
+    "nested sections, code and a table": (
+        f"<main><h1>Guide</h1><section>{BODY}<section><h3>Use</h3><div><pre>make all</pre></div>"
+        f"</section></section><table><tr><th>Key<th>Value<tr><td>a<td>1</table><p>{THIRD}</main>",
+        ["Guide", *BODY_BLOCKS, "Use", "make all", "Key", "Value", "a", "1", THIRD],
+    ),
     "inline adverts": (
         f'<article><h1>News</h1><p>{FIRST} <span class="advert">Buy this now!</span> {THIRD}</p>'
         f'<span class="advert">{ASIDE}</span><p>{SECOND}</article>',
@@ -80,8 +90,13 @@ ARTICLES = {
 
 
 @pytest.fixture(scope="module")
-def tree():
-    return train_block_classifier()
+def seen():
+    return labelled_blocks()
+
+
+@pytest.fixture(scope="module")
+def tree(seen):
+    return train_block_classifier(seen)
 
 
 def texts(page: str, tree=True) -> list[str]:
@@ -107,8 +122,8 @@ def test_held_out_accuracy(tree):
     assert np.mean([classify(tree, features) == label for features, label in unseen]) > 0.98
 
 
-def test_neighbours_decide_where_markup_is_withheld():
-    seen, unseen = labelled_blocks(), labelled_blocks(range(5000, 5200))
+def test_neighbours_decide_where_markup_is_withheld(seen):
+    unseen = labelled_blocks(range(5000, 5200))
 
     def errors(*withheld: str) -> float:
         blank = dict.fromkeys(withheld, 0)

@@ -53,7 +53,7 @@ def dense_audit(rows: list[tuple], min_documents: int, weight: int = 1) -> list[
 
 ROWS = [
     *((n, prose(n, 5 + n % 60), "aa", f"site {n % 7 % 5}") for n in range(120)),
-    *((n, prose(n, 40, "cc"), None if n % 2 else "", [None, "", "é", "z"][n % 4]) for n in range(40)),
+    *((n, prose(n, 40, "cc"), ["", None][n % 2], [None, "", "é", "z"][n % 4]) for n in range(40)),
     *((None, text, "aa", "odd") for text in ODD_TEXTS),
     *[(1, "Tied É ～ 🙂 z9z_Z", "aa", "ties")] * 10,
     (2, None, "aa", "no terms"),

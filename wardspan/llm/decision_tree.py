@@ -22,16 +22,24 @@ def _entropy(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def fit_tree(
-    rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, least_gain: float = 0.0
+    rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, leaf_cost: float = 0.0
 ) -> Tree:
     """Grow a tree on a matrix of features and boolean labels. A tied or empty leaf says True.
 
-    A split must raise the log likelihood by ``least_gain``, which keeps out chance splits.
+    Branches are pruned unless each leaf that they add saves more than ``leaf_cost`` errors.
     """
+    return _grow(rows, labels, max_depth, min_leaf, leaf_cost)[0]
+
+
+def _grow(
+    rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, leaf_cost: float
+) -> tuple[Tree, float]:
+    """A pruned tree, and its errors plus the cost of its leaves."""
     total, positive = len(labels), int(labels.sum())
-    majority = 2 * positive >= total
-    if max_depth == 0 or positive in (0, total):
-        return majority
+    errors = min(positive, total - positive)
+    leaf = 2 * positive >= total, errors + leaf_cost
+    if max_depth == 0 or errors <= leaf_cost:
+        return leaf
 
     order = np.argsort(rows, axis=0, kind="stable")
     values = np.take_along_axis(rows, order, axis=0)
@@ -40,16 +48,17 @@ def fit_tree(
     hits_below = np.cumsum(labels[order], axis=0)[:-1]
     impurity = _entropy(hits_below, n_below) + _entropy(positive - hits_below, n_above)
     allowed = (values[:-1] < values[1:]) & (np.minimum(n_below, n_above) >= min_leaf)
-    allowed &= impurity <= _entropy(positive, total) - least_gain
     if not allowed.any():
-        return majority
+        return leaf
 
     place, feature = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), allowed.shape)
     threshold = float(values[place : place + 2, feature].mean())
     low = rows[:, feature] <= threshold
-    below = fit_tree(rows[low], labels[low], max_depth - 1, min_leaf, least_gain)
-    above = fit_tree(rows[~low], labels[~low], max_depth - 1, min_leaf, least_gain)
-    return below if below == above else Split(int(feature), threshold, below, above)
+    (below, cost_below), (above, cost_above) = (
+        _grow(rows[side], labels[side], max_depth - 1, min_leaf, leaf_cost) for side in (low, ~low)
+    )
+    cost = cost_below + cost_above
+    return (Split(int(feature), threshold, below, above), cost) if cost < leaf[1] else leaf
 
 
 def classify(tree: Tree, row) -> bool:

@@ -31,6 +31,9 @@ class _PageMaker:
             bare_menu = f"<nav>{self.words(OTHER_WORD, 1, 9)}</nav>"
             return self.pick(bare_menu, self.header() + self.advert() + self.footer())
         thread = self.part("section", self.pick("comments", "discussion"), self.comments())
+        # Nobody could tell unmarked comments from an article that is shorter than they are.
+        if story.count(ARTICLE_WORD) < thread.count(OTHER_WORD):
+            thread = f'<div id="comments">{thread}</div>'
         story += self.maybe(0.3, self.teasers()) + self.maybe(0.5, thread)
         if self.chance(0.5):
             story = self.part("main", "content", story)
@@ -55,38 +58,53 @@ class _PageMaker:
         return f"<{tag}>{inner}</{tag.split()[0]}>" if self.chance(0.12) else inner
 
     def article(self) -> str:
-        tag = "div" if self.style != "flat" and self.chance(0.15) else "p"
+        unusual = self.style != "flat" and self.chance(0.25)
+        tag = self.pick("div", "div", "br", "boxed") if unusual else "p"
         body = self.paragraph(tag)
         for _ in range(self.pick(0, 0, 1, 2, 4, 6, 10)):
-            body += self.maybe(0.15, self.block("h2", ARTICLE_WORD, 1, 8)) + self.paragraph(tag)
+            body += self.maybe(0.15, self.heading(self.pick("h2", "h3"))) + self.paragraph(tag)
             items = self.several(2, 5, lambda: self.block("li", ARTICLE_WORD, 1, 15))
             body += self.maybe(0.08, f"<ul>{items}</ul>")
             body += self.maybe(0.05, self.block("blockquote", ARTICLE_WORD, 3, 40))
-            cells = self.several(2, 4, lambda: self.block("td", ARTICLE_WORD, 1, 4))
-            body += self.maybe(0.04, f"<table><tr>{cells}</tr></table>")
+            body += self.maybe(0.05, self.paragraph("boxed")) + self.maybe(0.04, self.table())
             body += self.maybe(0.06, self.advert()) + self.maybe(0.1, self.inset())
         if self.style != "flat" and self.chance(0.3):
-            body = self.pick(body, f"<div>{body}</div>") + self.several(1, 3, self.section)
+            rank = self.pick("h1", "h2", "h2", "h2", "h3")
+            sections = self.several(1, 3, lambda: self.section(rank))
+            body = self.pick(body, f"<div>{body}</div>", self.section(rank)) + sections
         if self.chance(0.3):
             body = self.part("div", "entry-content", body)
         further = self.block("h3", OTHER_WORD, 1, 3) + self.link_list(3, 9)
         body += self.maybe(0.15, self.link_row()) + self.maybe(0.1, further)
         if self.style in STYLES[:2]:
             body += self.maybe(0.15, f'<section id="comments">{self.comments()}</section>')
-        return self.maybe(0.75, self.headline()) + body
+        contents = self.maybe(0.1, f"<nav>{self.link_list(1, 5)}</nav>")
+        return self.maybe(0.75, self.headline()) + contents + body
 
     def headline(self) -> str:
-        words = self.words(ARTICLE_WORD, 1, 14)
-        headline = f'<h1><a href="/">{words}</a></h1>' if self.chance(0.2) else f"<h1>{words}</h1>"
+        headline = self.heading(self.pick("h1", "h1", "h1", "h2"), 14)
         if self.style in STYLES[:2] and self.chance(0.25):
             byline = self.maybe(0.8, self.block("p", OTHER_WORD, 2, 8))
             return f"<header>{headline}{byline}</header>"
         return headline
 
-    def section(self) -> str:
+    def heading(self, tag: str, most: int = 8) -> str:
+        words = self.words(ARTICLE_WORD, 1, most)
+        shown = self.pick(words, words, words, f'<a href="/">{words}</a>')
+        return f"<{tag}>{shown}</{tag}>"
+
+    def table(self) -> str:
+        def row() -> str:
+            return "<tr>" + self.several(2, 4, lambda: self.block("td", ARTICLE_WORD, 1, 4))
+
+        return f"<table>{self.several(1, 4, row)}</table>"
+
+    def section(self, rank: str) -> str:
         name = self.pick("", "", "methods", "side-effects", "discussion", "related-work")
-        title = self.maybe(0.8, self.block(self.pick("h2", "h2", "h3"), ARTICLE_WORD, 1, 6))
-        return f'<div id="{name}">{title}{self.several(1, 4, lambda: self.paragraph("p"))}</div>'
+        title = self.maybe(0.8, self.heading(rank))
+        text = self.several(1, 4, lambda: self.paragraph("p"))
+        inner = self.section("h4") if self.chance(0.15) else ""
+        return f'<div id="{name}">{title}{text}{inner}</div>'
 
     def inset(self) -> str:
         """Text that only its markup tells from an article's, so only marked-up pages have it."""
@@ -101,12 +119,15 @@ class _PageMaker:
         elif self.chance(0.25):
             text = f'<a href="/">{self.words(ARTICLE_WORD, 1, 5)}</a> {text}'
         advert = f' <span class="advert">{self.sentence(OTHER_WORD, 1, 15)}</span>'
-        return f"<{tag}>{text}{self.maybe(0.02, advert)}</{tag}>"
+        text += self.maybe(0.02, advert)
+        unusual = {"br": f"{text}<br><br>", "boxed": f"<div><p>{text}</p></div>"}
+        return unusual.get(tag, f"<{tag}>{text}</{tag}>")
 
     def header(self) -> str:
         menu = self.link_list(1, 2) if self.chance(0.6) else self.link_row()
-        tag = "h1" if self.style != "flat" and self.chance(0.3) else "div"
-        motto = self.maybe(0.5, self.block(tag, OTHER_WORD, 1, 7))
+        tag = "h1" if self.style != "flat" and self.chance(0.4) else "div"
+        name = self.pick(self.words(OTHER_WORD, 1, 7), self.link(1, 4))
+        motto = self.maybe(0.6, f"<{tag}>{name}</{tag}>")
         return self.part("header", "header", motto + self.part("nav", "menu", menu))
 
     def footer(self) -> str:
@@ -194,7 +215,7 @@ class _PageMaker:
         return self.random.choice(options)
 
 
-def labelled_blocks(seeds: range = range(3000)) -> list[tuple[Features, bool]]:
+def labelled_blocks(seeds: range = range(5000)) -> list[tuple[Features, bool]]:
     """The features of every block of one page per seed, and whether the block is main text."""
     blocks = (block for seed in seeds for block in page_blocks(_PageMaker(seed).page()))
     return [(features, text.startswith(ARTICLE_WORD)) for text, features in blocks]

@@ -16,7 +16,7 @@ def train_block_classifier(
     labelled: Sequence[tuple[Features, bool]] | None = None,
     max_depth: int = 16,
     min_leaf: int = 5,
-    least_gain: float = 7.0,
+    leaf_cost: float = 2.0,
 ) -> Tree:
     """Fit the tree to a small table of blocks and whether each is main text.
 
@@ -25,7 +25,7 @@ def train_block_classifier(
     table = labelled_blocks() if labelled is None else labelled
     rows = np.array([features for features, _ in table], float)
     labels = np.array([label for _, label in table], bool)
-    return fit_tree(rows, labels, max_depth, min_leaf, least_gain)
+    return fit_tree(rows, labels, max_depth, min_leaf, leaf_cost)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:

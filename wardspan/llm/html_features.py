@@ -12,6 +12,7 @@ from wardspan.llm.html_blocks import CLEAR, HEADINGS, PROSE, Block, Element, par
 # A block's surroundings reach this many blocks to either side.
 REACH = 3
 FURNITURE_WEIGHT, HEADLINE_WEIGHT = 0.05, 4
+_PROSE_AND_CELLS = PROSE | {"td", "th"}
 _SENTENCE_ENDS = tuple(".!?:…。！？")
 _CLOSING_MARKS = "\"')]»”’"
 
@@ -21,7 +22,8 @@ class Features(NamedTuple):
 
     Plain words are those outside links. A block's *group* is the blocks that share its container.
     Two blocks *meet* in the smallest element around both; if that takes in most of the page's
-    links, they belong to different parts of the page.
+    links, they belong to different parts of the page. Each one's *branch* is the child of that
+    element that holds it. *Scraps* are blocks that are neither prose nor sentences, like bylines.
     """
 
     words: int
@@ -37,6 +39,9 @@ class Features(NamedTuple):
     group_share_of_wordiest: float
     levels_above_wordiest: int
     links_where_it_meets_wordiest: float
+    blocks_where_it_meets_wordiest: float
+    branch_link_density: float
+    branch_share_of_scraps: float
 
     ends_sentence: bool
 
@@ -53,8 +58,8 @@ class Features(NamedTuple):
     links_where_it_meets_headline: float
 
 
-NEIGHBOUR_FEATURES = Features._fields[2:12]
-MARKUP_FEATURES = Features._fields[13:]
+NEIGHBOUR_FEATURES = Features._fields[2:15]
+MARKUP_FEATURES = Features._fields[16:]
 
 
 class _Meeting(NamedTuple):
@@ -62,18 +67,32 @@ class _Meeting(NamedTuple):
 
     Attributes:
         levels: How far above the landmark that is.
-        links: The share of the links outside the landmark that lie within there.
-        content: The hint of content there.
+        links: The share of the bare links outside the landmark that lie within there.
+        element: The element in which they meet.
+        branch: The child of that element on the way down, or the element itself.
         furniture: The strongest hint of furniture on the way down. A form is a clear one here, as
             it can't be of the kind that wraps a whole page.
     """
 
     levels: int
     links: float
-    content: int
+    element: Element
+    branch: Element
     furniture: int = 0
 
 
+def _ends_sentence(block: Block) -> bool:
+    return block.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS)
+
+
+def _is_bare_link(block: Block) -> bool:
+    return block.link_density > 0.5 and not (_ends_sentence(block) or _heading_rank(block.element))
+
+
+def _is_scrap(block: Block) -> bool:
+    return block.element.tag not in _PROSE_AND_CELLS and not _ends_sentence(block)
+
+
 def _heading_rank(element: Element) -> int:
     return 7 - int(element.tag[1]) if element.tag in HEADINGS else 0
 
@@ -92,8 +111,9 @@ class _Page:
         self.blocks, self.elements = blocks, elements
         self.plain = self._totals(lambda block: block.plain_words)
         self.linked = self._totals(lambda block: block.words - block.plain_words)
-        n_blocks = self._totals(lambda block: 1)
-        self.groups = [_group_of(block.element, n_blocks[block.element]) for block in blocks]
+        self.scraps, self.bare_links = self._totals(_is_scrap), self._totals(_is_bare_link)
+        self.n_blocks = self._totals(lambda block: 1)
+        self.groups = [_group_of(block.element, self.n_blocks[block.element]) for block in blocks]
         self.group_plain, self.group_words, self.group_heading = Counter(), Counter(), {}
         for group, block in zip(self.groups, blocks):
             self.group_plain[group] += block.plain_words
@@ -104,8 +124,12 @@ class _Page:
         self.has_content = any(self.content[block.element] for block in blocks)
         self.wordiest = max(self.group_plain, key=lambda at: self.group_plain[at] * weight[at])
         self.to_wordiest = self._meetings(self.wordiest)
-        titles = [place for place, block in enumerate(blocks) if block.element.tag == "h1"]
-        self.headline = min(titles, key=lambda at: self.to_wordiest[self.groups[at]], default=None)
+        titles = {
+            place: self.to_wordiest[block.element].levels
+            for place, block in enumerate(blocks)
+            if block.element.tag == "h1"
+        }
+        self.headline = min(titles, key=titles.get, default=None)
         if self.headline is not None:
             self.to_headline = self._meetings(self.groups[self.headline])
 
@@ -120,7 +144,8 @@ class _Page:
     def _inherited_hints(self) -> tuple[dict, dict, dict]:
         """Around each element: the best hint of content, the likeliest furniture, and a weight.
 
-        Words weigh more under a headline, and little within clear furniture that holds none.
+        Words weigh more under a headline, and little within clear furniture, unless that holds
+        both a headline and most of the page.
         """
         root, *inner = self.elements
         headlines = self._totals(lambda block: block.element.tag == "h1")
@@ -130,24 +155,26 @@ class _Page:
             content[element] = max(element.content, content[element.parent])
             furniture[element] = element if element.furniture >= max(outer.furniture, 1) else outer
             weight[element] = weight[element.parent]
-            if element.furniture == CLEAR and not headlines[element]:
+            wraps_page = headlines[element] and 2 * self.plain[element] > self.plain[root]
+            if element.furniture == CLEAR and not wraps_page:
                 weight[element] *= FURNITURE_WEIGHT
             elif headlines[element] and self.plain[element] < self.plain[element.parent]:
                 weight[element] *= HEADLINE_WEIGHT
         return content, furniture, weight
 
     def _meetings(self, landmark: Element) -> dict[Element, _Meeting]:
-        within, meetings = self.linked[landmark], {}
-        elsewhere = max(self.linked[self.elements[0]] - within, 1)
+        within, meetings = self.bare_links[landmark], {}
+        elsewhere = max(self.bare_links[self.elements[0]] - within, 1)
         while landmark:
-            links = (self.linked[landmark] - within) / elsewhere
-            meetings[landmark] = _Meeting(len(meetings), links, self.content[landmark])
+            links = (self.bare_links[landmark] - within) / elsewhere
+            meetings[landmark] = _Meeting(len(meetings), links, landmark, landmark)
             landmark = landmark.parent
         for element in self.elements:
             if element not in meetings:
-                outer = meetings[element.parent]
-                own = CLEAR if element.tag == "form" else element.furniture
-                meetings[element] = _Meeting(*outer[:3], own) if own > outer.furniture else outer
+                levels, links, around, branch, hint = meetings[element.parent]
+                hint = max(hint, CLEAR if element.tag == "form" else element.furniture)
+                branch = element if branch is around else branch
+                meetings[element] = _Meeting(levels, links, around, branch, hint)
         return meetings
 
     def features(self, place: int) -> Features:
@@ -156,7 +183,7 @@ class _Page:
         after = self.blocks[place + 1 : place + 1 + REACH]
         element, furniture = block.element, self.furniture[block.element]
         to_wordiest = self.to_wordiest[element]
-        to_headline = 0, -1, -1
+        branch, to_headline = to_wordiest.branch, (0, -1, -1)
         if self.headline is not None:
             to_headline = -1 if place < self.headline else 1, *self.to_headline[element][:2]
         return Features(
@@ -169,12 +196,15 @@ class _Page:
             self.group_plain[group] / max(self.group_plain[self.wordiest], 1),
             to_wordiest.levels,
             to_wordiest.links,
-            block.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS),
+            self.n_blocks[to_wordiest.element] / len(self.blocks),
+            self.linked[branch] / (self.linked[branch] + self.plain[branch]),
+            self.scraps[branch] / self.n_blocks[branch],
+            _ends_sentence(block),
             _heading_rank(element),
             self.group_heading[group],
-            element.tag in PROSE,
+            element.tag in _PROSE_AND_CELLS,
             self.content[element] or -self.has_content,
-            to_wordiest.content,
+            self.content[to_wordiest.element],
             furniture.furniture,
             to_wordiest.furniture,
             self.plain[furniture] / max(self.plain[self.elements[0]], 1),
