@@ -1,7 +1,6 @@
 """Monitoring counts that grow batch by batch, without reading any earlier event again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardspan.config import StudyConfig
 from wardspan.functions.times import DAY, time_index
