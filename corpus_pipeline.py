@@ -54,9 +54,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its ``token_ids`` and ``n_tokens``, which replace columns of those names.
+    """Each row's ``doc_id``, its ``token_ids`` and their number, ``n_tokens``.
 
-    Null and empty texts have no tokens, and repeated rows are each encoded.
+    Null and empty texts have no tokens, a null id is passed on, and repeated rows are each encoded.
     """
     encoded = bpe.encode(docs, multilingual_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
