@@ -99,25 +99,28 @@ LEFT_OF_ODD_ROWS = {
     "jaccard_join": ODD_ROWS[:-1],
     "substring_dedup": ODD_ROWS,
     "decontamination": ODD_ROWS,
-    "bpe_encoding": ODD_ROWS,
+    "bpe_encoding": [(doc_id, text or "") for doc_id, text in ODD_ROWS],
 }
 
 
 @pytest.fixture(scope="module")
 def stages_alone(request, spark, small_source):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    stages = dict(corpus_pipeline.STAGES)
-    yield from side_by_side(
-        request, lambda name: collect_untouched(stages[name](spark, docs, small_source))
-    )
+
+    def run(name: str) -> list:
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_source)
+        if name != "bpe_encoding":
+            return collect_untouched(result)
+        decoded = bpe.decode("token_ids", queries.multilingual_vocabulary())
+        return result.select("doc_id", decoded.cast("string").alias("text")).collect()
+
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("job", LEFT_OF_ODD_ROWS)
 def test_each_stage_alone_on_null_empty_long_and_repeated_rows(stages_alone, job):
     found = stages_alone[job].result()
     assert sorted((row[:2] for row in found), key=repr) == sorted(LEFT_OF_ODD_ROWS[job], key=repr)
-    if job == "bpe_encoding":
-        assert all(bool(row.n_tokens) == bool(row.text) for row in found)
 
 
 def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, tmp_path):
