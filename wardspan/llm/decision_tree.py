@@ -38,27 +38,31 @@ def _grow(
     total, positive = len(labels), int(labels.sum())
     errors = min(positive, total - positive)
     leaf = 2 * positive >= total, errors + leaf_cost
-    if max_depth == 0 or errors <= leaf_cost:
+    if max_depth == 0 or errors <= leaf_cost or not (cut := _purest_cut(rows, labels, min_leaf)):
         return leaf
-
-    order = np.argsort(rows, axis=0, kind="stable")
-    values = np.take_along_axis(rows, order, axis=0)
-    n_below = np.arange(1, total)[:, None]
-    n_above = total - n_below
-    hits_below = np.cumsum(labels[order], axis=0)[:-1]
-    impurity = _entropy(hits_below, n_below) + _entropy(positive - hits_below, n_above)
-    allowed = (values[:-1] < values[1:]) & (np.minimum(n_below, n_above) >= min_leaf)
-    if not allowed.any():
-        return leaf
-
-    place, feature = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), allowed.shape)
-    threshold = float(values[place : place + 2, feature].mean())
+    feature, threshold = cut
     low = rows[:, feature] <= threshold
     (below, cost_below), (above, cost_above) = (
         _grow(rows[side], labels[side], max_depth - 1, min_leaf, leaf_cost) for side in (low, ~low)
     )
     cost = cost_below + cost_above
-    return (Split(int(feature), threshold, below, above), cost) if cost < leaf[1] else leaf
+    return (Split(feature, threshold, below, above), cost) if cost < leaf[1] else leaf
+
+
+def _purest_cut(rows: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+    """The feature and threshold that leave the least entropy, if any leave ``min_leaf`` a side."""
+    n_below = np.arange(1, len(labels))
+    n_above = len(labels) - n_below
+    cuts = []
+    for feature, column in enumerate(rows.T):
+        order = np.argsort(column, kind="stable")
+        values, hits = column[order], np.cumsum(labels[order])
+        impurity = _entropy(hits[:-1], n_below) + _entropy(hits[-1] - hits[:-1], n_above)
+        allowed = (values[:-1] < values[1:]) & (np.minimum(n_below, n_above) >= min_leaf)
+        if allowed.any():
+            place = np.where(allowed, impurity, np.inf).argmin()
+            cuts.append((impurity[place], place, feature, float(values[place : place + 2].mean())))
+    return min(cuts)[2:] if cuts else None
 
 
 def classify(tree: Tree, row) -> bool:
