@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
+from pyspark.sql.conf import RuntimeConfig
 
 from tests.awkward import add_awkward_rows
 from tests.support import connect, start_session
@@ -29,6 +30,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def cluster_warehouse(spark, monkeypatch, tmp_path) -> Path:
+    """Let the session report a cluster whose shared warehouse has Spark's default name."""
+    warehouse, setting = tmp_path / "spark-warehouse", RuntimeConfig.get
+
+    def reported(config, name, *default):
+        is_warehouse = name == "spark.sql.warehouse.dir"
+        return f"file:{warehouse}" if is_warehouse else setting(config, name, *default)
+
+    # The address is made up for the tests; nothing connects to it.
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.invalid:7077")
+    monkeypatch.setattr(RuntimeConfig, "get", reported)
+    return warehouse
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, rows_of
 from tests.ward import Ward
@@ -147,6 +148,25 @@ def test_publishing_replaces_the_files_of_a_table_that_the_catalog_forgot(spark,
     assert publish_table(spark.range(2), "forgotten", "stays", folder=str(tmp_path)).count() == 2
 
 
+def test_a_cluster_publishes_to_a_shared_warehouse_of_the_default_name(spark, cluster_warehouse):
+    schema, layout = "site int, person long, flag boolean", Layout("site", "person", ("flag",), 4)
+    stays = [(1, 2**53 + 1, True), (2, 2, False)]
+    table = publish_table(small_frame(spark, stays, schema), "mounted", "stays", layout)
+    assert_same_rows(rows_of(table), stays)
+    assert len(list(cluster_warehouse.glob("mounted.db/stays/site=*"))) == 2
+
+
+def test_publishing_fails_if_the_files_never_reach_the_table(spark, monkeypatch, tmp_path):
+    rows, save = spark.range(5), DataFrameWriter.saveAsTable
+
+    def save_out_of_sight(writer, name, **options) -> None:
+        save(rows.limit(0).write, name, path=str(tmp_path), **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", save_out_of_sight)
+    with pytest.raises(OSError, match="that all executors share"):
+        publish_table(rows, "unshared", "stays")
+
+
 def test_tables_can_be_read_from_a_catalog_namespace(spark, small_source):
     deaths = ClinicalTables(spark, small_source).read("death")
     publish_table(deaths, "records", "death")

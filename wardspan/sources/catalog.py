@@ -50,6 +50,10 @@ def publish_table(
     A missing namespace is created. With a metastore, the warehouse holds the files. Without one,
     Spark forgets its tables when the application ends, so the files go to a known place under
     ``folder`` or else the warehouse, where they last and where a later application replaces them.
+
+    Raises:
+        OSError: if the table doesn't end up with as many rows as were written, as when executors
+            don't share its folder. A folder's name doesn't tell whether they do.
     """
     if not namespace:
         return None
@@ -57,18 +61,16 @@ def publish_table(
     writer = write_clustered(rows, layout) if layout else rows.write
     create, arguments = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace]
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        home = files.absolute(spark, files.join(folder or _warehouse(spark), f"{namespace}.db"))
+        parent = folder or spark.conf.get("spark.sql.warehouse.dir")
+        home = files.absolute(spark, files.join(parent, f"{namespace}.db"))
         create, arguments = f"{create} LOCATION ?", [namespace, home]
         writer = writer.options(path=files.join(home, name), partitionOverwriteMode="static")
     spark.sql(create, arguments)
     writer.saveAsTable(table, format="parquet", mode="overwrite")
-    return spark.table(table).select(rows.columns)
-
-
-def _warehouse(spark: SparkSession) -> str:
-    """The warehouse folder. Spark's default lies on one machine, so a cluster can't use it."""
-    folder = spark.conf.get("spark.sql.warehouse.dir")
-    unset = folder.startswith("file:") and folder.endswith("/spark-warehouse")
-    if unset and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("Name an output folder, or set spark.sql.warehouse.dir to a shared one")
-    return folder
+    published = spark.table(table).select(rows.columns)
+    if published.count() != rows.count():
+        raise OSError(
+            f"{table} doesn't hold the rows that were written: name an output folder,"
+            " or set spark.sql.warehouse.dir to one, that all executors share"
+        )
+    return published
