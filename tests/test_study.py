@@ -16,7 +16,7 @@ from wardspan import Database, Study, StudyConfig, resume_study
 from wardspan.cli import jobs, main
 from wardspan.definitions import definition
 from wardspan.plans import outputs
-from wardspan.plans.queries import publish_chain_table
+from wardspan.plans.queries import publish_chain_table, study_from_chain_file
 from wardspan.plans.study import PUBLISHED_TABLE, StepFailed
 from wardspan.sources import jdbc
 from wardspan.sources.schemas import OMOP_TABLES, SchemaError
@@ -128,6 +128,16 @@ def test_later_steps_take_a_chain_file_that_the_caller_names(spark, ward_source,
         Study(spark, None, chain_file=str(tmp_path / "absent.csv")).build_site_summary()
 
 
+def test_a_chain_file_is_studied_on_a_cluster(spark, ward_source, tmp_path, cluster_warehouse):
+    chains = tmp_path / "chains.csv"
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    rows.to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+    sites = study_from_chain_file(spark, ward_source, str(chains), namespace="clustered")
+    counts = sites.select("src_name", "chains", "published_rows", "cohort_rows")
+    assert_same_rows(rows_of(counts), [(2, 1, 1, 0), (10, 2, 2, 1)])
+    assert (cluster_warehouse / "clustered.db" / PUBLISHED_TABLE).is_dir()
+
+
 def test_a_published_table_outlasts_its_application(spark, ward_source, tmp_path):
     script = (
         "import sys, wardspan, wardspan.plans.queries as jobs;"
