@@ -16,7 +16,7 @@ from tests.support import arrow_table, assert_same_rows, at, rows_of
 from tests.ward import GLUCOSE, Ward
 from wardspan.sources import batch_log
 from wardspan.stays.queries import chain_visits
-from wardspan.streaming import queries, recall
+from wardspan.streaming import evidence, queries, recall
 
 JOBS = (
     "stream_visit_chains",
@@ -120,3 +120,17 @@ def test_patients_on_both_sides_of_the_state_limit_are_chained_alike(spark, tmp_
         pq.write_table(visits, landing / f"{part}.parquet")
     streamed = queries.stream_visit_chains(spark, tmp_path, output=str(tmp_path / "job"))
     assert_same_rows(rows_of(streamed), rows_of(chain_visits(spark, tmp_path)))
+
+
+def test_alerts_of_a_long_history_are_found_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evidence, "ROWS_PER_TASK", 100, raising=False)
+    deliver(tmp_path, "measurement", range(12))
+    alerts = queries.stream_monitoring_alerts(spark, tmp_path, output=str(tmp_path / "job"))
+    expected = [
+        (patient, at(6 * (hour // 6 - earlier)), 24, 12)
+        for (patient, hour), earlier in product(admissions(range(12)), range(4))
+    ]
+    assert_same_rows(rows_of(alerts), expected)
+    # Each task writes one file, and a row of evidence raises at most four alerts.
+    written = (tmp_path / "job" / "current").rglob("*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in written) <= 4 * 100

@@ -3,6 +3,9 @@
 A digest row covers a span of about 17 hours, with one bitmap of its minutes and one of the common
 codes. Any other code gets a row of its own. So digests are built and merged by plain hash
 aggregates, and however many events there are, they are bounded by time and by the vocabulary.
+
+Once a stretch of time has all its events, its digests can be condensed: no other stretch holds the
+same minutes, so their number will do in place of the bitmap.
 """
 
 from collections import Counter
@@ -21,6 +24,7 @@ _MINUTES, _CODES = Bitmap("minutes", words=16), Bitmap("codes", words=2)
 # What a row is about; the span of a rare code's row is that code.
 _MEASURED, _OBSERVED, _RARE_CODE = range(3)
 _ROW = "kind", "span"
+_MERGED_TOTALS = "sum(rows) AS rows", "min(first_minute) AS first_minute"
 
 
 def common_codes(events: DataFrame) -> list[int]:
@@ -63,14 +67,36 @@ def digest(events: DataFrame, keys: Sequence[str], common: Sequence[int]) -> Dat
 
 def merge(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the digests that share ``keys``: rows add up, and a minute or code counts once."""
-    totals = "sum(rows) AS rows", "min(first_minute) AS first_minute"
-    aggregates = *totals, *_MINUTES.united(), *_CODES.united()
+    aggregates = *_MERGED_TOTALS, *_MINUTES.united(), *_CODES.united()
     return digests.groupBy(*keys, *_ROW).agg(*map(F.expr, aggregates))
 
 
 def counts(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The five monitoring counts and the ``first_minute`` of digests ``merged`` by ``keys``."""
+    return _totals(_with_minutes_counted(merged), keys)
+
+
+def condense(merged: DataFrame, shared_minute: str = "NULL") -> DataFrame:
+    """Narrow rows for ``joint_counts``, from ``merged`` digests of stretches that don't overlap.
+
+    A row keeps a span only if another stretch may count the same thing: a rare code, or a minute
+    that a bound cuts. Such a minute needs a digest of its own, keyed by ``shared_minute``.
+    """
+    span = F.expr(f"if(kind = {_RARE_CODE}, span, {shared_minute})")
+    return _with_minutes_counted(merged).withColumn("span", span)
+
+
+def joint_counts(condensed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``counts``, over all the ``condensed`` stretches that share ``keys``."""
+    aggregates = *_MERGED_TOTALS, "if(span IS NULL, sum(minutes), 1) AS minutes", *_CODES.united()
+    return _totals(condensed.groupBy(*keys, *_ROW).agg(*map(F.expr, aggregates)), keys)
+
+
+def _with_minutes_counted(merged: DataFrame) -> DataFrame:
+    return merged.selectExpr("*", f"{_MINUTES.count()} AS minutes").drop(*_MINUTES.columns)
+
 
+def _totals(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     def total(value: str, kind: int) -> str:
         return f"sum(if(kind = {kind}, {value}, 0))"
 
@@ -82,5 +108,4 @@ def counts(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"{total('minutes', _OBSERVED)} AS obs_distinct_minute_events",
         "min(first_minute) AS first_minute",
     )
-    counted = merged.selectExpr("*", f"{_MINUTES.count()} AS minutes")
     return counted.groupBy(*keys).agg(*map(F.expr, aggregates))

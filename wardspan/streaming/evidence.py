@@ -1,16 +1,18 @@
 """Remember what a stream has seen, and recompute the results that a new batch affects."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from wardspan.operators.frames import distinct_keys
 from wardspan.sources import files
 from wardspan.sources.batch_log import BatchLog
 from wardspan.sources.keyed_table import KeyedTable
 from wardspan.sources.schemas import Columns
 from wardspan.streaming.job import StreamJob
 
+ROWS_PER_TASK = 200_000
+
 
 def evidence_job(
     feed: DataFrame,
@@ -34,7 +36,19 @@ def evidence_job(
     def update(batch: DataFrame, batch_id: int) -> None:
         added = log.append(extract(batch), shard, batch_id)
         history = log.read_near(added, added.schema).drop("shard", "batch")
-        touched = history.join(distinct_keys(added, table.keys), table.keys, "left_semi")
-        table.upsert(conclude(touched), version=batch_id)
+        table.upsert(conclude(_touched(history, added, table.keys)), version=batch_id)
 
     return StreamJob(feed, update, folder, table.read)
+
+
+def _touched(history: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``history`` of the keys in ``added``, dealt out by key, about ``ROWS_PER_TASK`` at most.
+
+    Spark would size the tasks by compressed bytes, which are a small part of the memory that
+    evidence takes once it is grouped.
+    """
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(history.count() / ROWS_PER_TASK), cores)
+    wanted = added.select(keys).repartition(tasks, *keys).distinct()
+    # Spark would move a semi-join below the repartitioning, and shuffle the history twice.
+    return history.repartition(tasks, *keys).join(wanted, keys)

@@ -61,7 +61,7 @@ def monitoring_alerts(
     """Maintain the sliding day-long windows in which a patient's charting met the monitoring rule.
 
     This needs no visits, so it works before a stay has ended. Rows are digested once per pane
-    between two window starts, and a window is put together from its four panes.
+    between two window starts, and a window is put together from the counts of its four panes.
     """
     keys = "person_id", "period"
     first_window, last_window = F.col("pane") - (_PANES_PER_WINDOW - 1), F.col("pane")
@@ -69,10 +69,10 @@ def monitoring_alerts(
     each_period = F.explode(F.sequence(*periods))
 
     def alerting_windows(history: DataFrame) -> DataFrame:
-        windowed = history.withColumn("window", F.explode(F.sequence(first_window, last_window)))
+        panes = digests.condense(digests.merge(history, [*keys, "pane"]))
+        windowed = panes.withColumn("window", F.explode(F.sequence(first_window, last_window)))
         own = windowed.where(F.floor(F.col("window") / _WINDOWS_PER_PERIOD) == F.col("period"))
-        window = [*keys, "window"]
-        counted = digests.counts(digests.merge(own, window), window).select(
+        counted = digests.joint_counts(own, [*keys, "window"]).select(
             *keys,
             index_start("window", ALERT_SLIDE).alias("window_start"),
             F.col("distinct_minute_events").alias("distinct_minutes"),
