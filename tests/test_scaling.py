@@ -1,6 +1,8 @@
 """What the plans must look like for the jobs to hold up on large and skewed data."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -54,6 +56,44 @@ def test_the_main_job_counts_distinct_values_in_plain_hash_aggregates(markers):
     assert not re.search("ObjectHashAggregate|SortAggregate|collect_", plan)
 
 
+def test_the_main_job_shuffles_narrow_events_and_its_wide_rows_only_once(spark, tables):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with temporary_settings(spark, as_if_large), redirect_stdout(StringIO()) as plan:
+        chain_markers(tables).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    shuffles = [set(re.findall(r"(\w+)#", columns)) for columns in shuffled]
+    (events,) = (columns for columns in shuffles if "charted_at" in columns)
+    assert events == {"person_id", "charted_at", "code", "measured", "_cell"}
+    assert sum(columns.count("#") > 16 for columns in shuffled) == 1
+
+
+def test_many_stays_are_sieved_before_they_meet_their_treatments(spark, monkeypatch, source, sql):
+    monkeypatch.setattr(intervals, "MAX_BROADCAST_CELLS", 0)
+    markers = chain_markers(ClinicalTables(spark, source))
+    assert len(re.findall("BroadcastHashJoin .*_word.* LeftSemi", plan_of(markers))) == 2
+    assert assert_as_defined(markers, sql, "chain_markers") > 0
+
+
+def test_a_minute_that_several_segments_share_counts_once(spark):
+    def second(number: int):
+        return at(number / 3600)
+
+    bounds = [(0, 300), (70, 80), (100, 190), (240, 300)]
+    stays = [(stay, 1, second(start), second(end)) for stay, (start, end) in enumerate(bounds)]
+    charted = [(1, second(n), n // 100, kind) for n in range(0, 310, 5) for kind in (True, False)]
+    schema = "person_id long, charted_at timestamp_ntz, code long, measured boolean"
+    windows, events = small_frame(spark, stays, WINDOWS), small_frame(spark, charted, schema)
+    assert sorted(charting_counts(windows, events, ["stay"]).drop("first_minute").collect()) == [
+        (0, 60, 3, 5, 60, 5),
+        (1, 2, 1, 1, 2, 1),
+        (2, 18, 1, 3, 18, 3),
+        (3, 12, 1, 1, 12, 1),
+    ]
+
+
 def test_the_cohort_filters_codes_at_the_scan_and_reads_diagnoses_once(tables, markers):
     plan = plan_of(merged_cohort(materialize(markers), tables))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)

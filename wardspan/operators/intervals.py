@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardspan.functions.times import DAY, MINUTE, capped_horizon, time_index
 from wardspan.operators import scans
+from wardspan.operators.bitmaps import bitmap_words, holds
 from wardspan.operators.frames import stack
 from wardspan.operators.scans import Running, running_aggregates
 from wardspan.sources.scratch import materialize, materialize_and_count
@@ -23,6 +24,7 @@ from wardspan.sources.scratch import materialize, materialize_and_count
 CELLS = 1024
 CELLS_PER_BLOCK = 32
 MAX_BROADCAST_CELLS = 500_000
+_SIEVE_BITS = 1 << 24
 
 PERSON = "person_id"
 BLOCK = "_block"
@@ -87,6 +89,18 @@ def _sized(cells: DataFrame) -> DataFrame:
     return _shuffled_if(_too_large_to_broadcast(cells), cells)
 
 
+def _sieved(cells: DataFrame, events: DataFrame) -> DataFrame:
+    """Spare the shuffle most of those ``cells`` that none of ``events`` is in, if they are many.
+
+    The events' cells are hashed into a bitmap of fixed size, so no cell with an event is lost.
+    """
+    if not _too_large_to_broadcast(cells):
+        return cells
+    slot = F.pmod(F.xxhash64(F.concat_ws(":", PERSON, _CELL)), F.lit(_SIEVE_BITS))
+    sieve = F.broadcast(bitmap_words(events, [], slot).toDF("_word", "_bits"))
+    return cells.join(sieve, holds(F.col("_word"), F.col("_bits"), slot), "left_semi")
+
+
 def _within(time: str, start: str, end: str) -> str:
     return f"{start} <= {time} AND {time} < {end}"
 
@@ -125,7 +139,7 @@ def events_with_any_chain(chains: DataFrame, events: DataFrame, time: str) -> Da
 def chains_with_event(chains: DataFrame, events: DataFrame, time: str) -> DataFrame:
     """The chains that ``events_in_window`` would pair, some repeated, without forming pairs."""
     placed = events.withColumn(_CELL, _cell_of(time)).alias("event")
-    cells = _chain_cells(chains).alias("chain")
+    cells = _sieved(_chain_cells(chains), placed).alias("chain")
     return cells.join(placed, _overlap_in_cell(time, time), "left_semi").drop(_CELL)
 
 
@@ -174,9 +188,9 @@ def events_overlapping(chains: DataFrame, events: DataFrame, start: str, end: st
 
 def chains_overlapped(chains: DataFrame, events: DataFrame, start: str, end: str) -> DataFrame:
     """The chains that ``events_overlapping`` would pair, some repeated, without forming pairs."""
-    chain_cells = _either_way(chains, "chain_start", "chain_end").alias("chain")
     event_cells = _sized(_either_way(events, start, end)).alias("event")
-    return chain_cells.join(event_cells, _overlap_in_cell(start, end), "left_semi").drop(_CELL)
+    cells = _sieved(_either_way(chains, "chain_start", "chain_end"), event_cells).alias("chain")
+    return cells.join(event_cells, _overlap_in_cell(start, end), "left_semi").drop(_CELL)
 
 
 class Segments:
@@ -234,6 +248,11 @@ class Segments:
             .where(_within(time, SEGMENT_START, _SEGMENT_END))
         )
 
+    @staticmethod
+    def holds_bound(minute: Column) -> Column:
+        """Whether a located event's segment starts or ends in ``minute``, and so may share it."""
+        return minute.isin(*(time_index(bound, MINUTE) for bound in (SEGMENT_START, _SEGMENT_END)))
+
     def per_window(self, summaries: DataFrame) -> DataFrame:
         """Every pair of a window and the summary of a segment inside it."""
         windows = _shuffled_if(self._large, self._windows)

@@ -48,7 +48,7 @@ def mark_chains(
 ) -> DataFrame:
     """Add every marker column to the result of ``chain_visits``.
 
-    Each event table is scanned once and reduced to one row per chain before anything is combined.
+    Each event table is reduced to one row per chain before anything is combined.
     A concept set that isn't given is rebuilt from the vocabulary. A caller that keeps digests of
     the charted events passes its own way to ``count`` them.
     """

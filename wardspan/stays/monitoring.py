@@ -39,20 +39,33 @@ def charted_events(tables: ClinicalTables) -> DataFrame:
     return stack([charted_measurements(tables), observed])
 
 
+def _located(segments: Segments, events: DataFrame) -> DataFrame:
+    # Locating may shuffle every event, so the minute is added only afterwards.
+    return digests.with_minute(segments.locate(events, "charted_at"))
+
+
 def window_digests(
     segments: Segments, events: DataFrame, keys: Sequence[str], common: Sequence[int]
 ) -> DataFrame:
     """The merged digests of each window, handling an event once however many windows hold it."""
-    located = segments.locate(digests.with_minute(events), "charted_at")
+    located = _located(segments, events)
     return digests.merge(segments.per_window(digests.digest(located, SEGMENT, common)), keys)
 
 
 def charting_counts(windows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event."""
+    """The five ``COUNTS`` and the ``first_minute`` of each window that holds an event.
+
+    Segments hand their windows numbers of minutes, so the bitmaps are shuffled only once.
+    """
     segments, common = concurrently(
         events.sparkSession, lambda: Segments(windows), lambda: digests.common_codes(events)
     )
-    return digests.counts(window_digests(segments, events, keys, common), keys)
+    minute = F.col("minute")
+    shared = F.when(segments.holds_bound(minute), minute)
+    located = _located(segments, events).withColumn("shared_minute", shared)
+    digested = digests.digest(located, [*SEGMENT, "shared_minute"], common)
+    condensed = digests.condense(digested, "shared_minute")
+    return digests.joint_counts(segments.per_window(condensed), keys)
 
 
 def with_counts(chains: DataFrame, counts: DataFrame, config: StudyConfig, how: str) -> DataFrame:
