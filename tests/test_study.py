@@ -5,6 +5,7 @@ import logging
 import os
 import subprocess
 import sys
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from wardspan.definitions import definition
 from wardspan.plans import outputs
 from wardspan.plans.queries import publish_chain_table, study_from_chain_file
 from wardspan.plans.study import PUBLISHED_TABLE, StepFailed
-from wardspan.sources import jdbc
+from wardspan.sources import files, jdbc
 from wardspan.sources.schemas import OMOP_TABLES, SchemaError
 from wardspan.sources.tables import scan_table
 
@@ -138,6 +139,38 @@ def test_a_chain_file_is_studied_on_a_cluster(spark, ward_source, tmp_path, clus
     assert (cluster_warehouse / "clustered.db" / PUBLISHED_TABLE).is_dir()
 
 
+def test_a_chain_file_is_studied_whatever_time_it_shows(spark, ward_source, tmp_path, monkeypatch):
+    chains, listing, seconds = tmp_path / "chains.csv", files.listing, count(1)
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    rows.to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+
+    def listing_on_another_host(*arguments):
+        # The times are made up for the test, to stand for hosts that disagree about a shared file.
+        os.utime(chains, (0, next(seconds)))
+        return listing(*arguments)
+
+    monkeypatch.setattr(files, "listing", listing_on_another_host)
+    sites = study_from_chain_file(spark, ward_source, str(chains), namespace="drifting")
+    counts = sites.select("src_name", "chains", "published_rows", "cohort_rows")
+    assert_same_rows(rows_of(counts), [(2, 1, 1, 0), (10, 2, 2, 1)])
+
+
+def test_a_chain_file_edit_that_keeps_size_and_time_is_noticed(spark, ward_source, tmp_path):
+    chains, out = tmp_path / "chains.csv", str(tmp_path / "out")
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    text = rows.to_csv(index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+
+    def study_of(content: str) -> Study:
+        chains.write_text(content)
+        os.utime(chains, (1, 1))
+        return Study(spark, None, output=out, chain_file=str(chains))
+
+    study_of(text).build_site_summary()
+    assert study_of(text).read(outputs.SITE_SUMMARY).count() == 2
+    with pytest.raises(FileNotFoundError, match="stale"):
+        study_of(text.replace(",10,", ",11,")).read(outputs.SITE_SUMMARY)
+
+
 def test_a_published_table_outlasts_its_application(spark, ward_source, tmp_path):
     script = (
         "import sys, wardspan, wardspan.plans.queries as jobs;"

@@ -95,6 +95,7 @@ class Study:
         self.output = output or scratch_path(spark, "study")
         self.chain_file = chain_file
         self._lasting_output = output
+        self._stamp_by_listing: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """The folder of a named output."""
@@ -277,9 +278,20 @@ class Study:
     def _origin(self, name: str) -> str | None:
         """What identifies the chain table that an output is, or was made from."""
         if name == CHAIN_TABLE and self.chain_file:
-            return content_stamp(files.listing(self.spark, [self.chain_file]))
+            return self._chain_file_stamp()
         record = files.join(self.path(name), _ORIGIN)
         return files.read_text(self.spark, record) if files.exists(self.spark, record) else None
 
+    def _chain_file_stamp(self) -> str:
+        """A stamp of the chain file's lines, which are read again only if its listing changes.
+
+        The listing itself won't do, as hosts may report different times for one shared file.
+        """
+        listed = content_stamp(files.listing(self.spark, [self.chain_file]))
+        if not (stamp := self._stamp_by_listing.get(listed)):
+            stamp = content_stamp(self.spark.read.text(self.chain_file))
+            self._stamp_by_listing = {listed: stamp}
+        return stamp
+
     def _write_report(self, name: str, report: DataFrame, *order: str) -> DataFrame:
         return self.write(name, diagnostics.order_by_site(materialize(report), *order))
