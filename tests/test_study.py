@@ -3,6 +3,7 @@
 import csv
 import logging
 import os
+import re
 import subprocess
 import sys
 from itertools import count
@@ -18,8 +19,9 @@ from wardspan.cli import jobs, main
 from wardspan.definitions import definition
 from wardspan.plans import outputs
 from wardspan.plans.queries import publish_chain_table, study_from_chain_file
+from wardspan.plans.resume import STAGES
 from wardspan.plans.study import PUBLISHED_TABLE, StepFailed
-from wardspan.sources import files, jdbc
+from wardspan.sources import files, jdbc, scratch
 from wardspan.sources.schemas import OMOP_TABLES, SchemaError
 from wardspan.sources.tables import scan_table
 
@@ -47,6 +49,25 @@ def ward_source(tmp_path):
     return two_site_ward().write(tmp_path / "source")
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """Gains the file format of each scan in a frame that is written, counted or collected."""
+    formats, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            formats.extend(re.findall(r"Relation .*\] (\w+)", plan))
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    return formats
+
+
 def test_one_command_runs_the_study_and_steps_can_follow(spark, ward_source, tmp_path, caplog):
     out = tmp_path / "new" / "folder"
     options = ["--source", ward_source, "--output", str(out)]
@@ -220,6 +241,42 @@ def test_resuming_redoes_exactly_what_is_damaged_or_out_of_date(spark, ward_sour
     assert len(csv_rows(out / outputs.CHAIN_TABLE)) == 2
 
 
+def test_a_restart_parses_the_chain_table_once_at_most(spark, ward_source, tmp_path, scans):
+    out, later = tmp_path / "out", ("site_summary", "site_thresholds", "icu_cohort")
+    tables = files.join(scratch.shared_folder(spark), "*", "table-*")
+    before = files.glob(spark, tables)
+    built = resume_study(Study(spark, ward_source, output=str(out)), later)
+    assert [result.n_rows for result in built] == [3, 2, 2, 1]
+    assert scans.count("csv") == 0
+
+    for stage in later:
+        (out / "_stages" / f"{stage}.json").unlink()
+    assert outcomes(Study(spark, ward_source, output=str(out)), *later)[1:] == ["built"] * 3
+    assert scans.count("csv") == 1
+    assert files.glob(spark, tables) == before
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_stored_chains_give_what_each_step_gives_alone(spark, source, tmp_path, empty):
+    source = write_source(tmp_path / "empty") if empty else source
+    study, names = Study(spark, source, output=str(tmp_path)), list(outputs.output_columns())
+    results = resume_study(study)
+    shared = {name: rows_of(study.read(name)) for name in names}
+    assert [result.n_rows for result in results] == [len(shared[name]) for name in names]
+    for stage in list(STAGES.values())[1:]:
+        stage.build(study)
+        assert_same_rows(rows_of(study.read(stage.output)), shared[stage.output])
+
+
+def test_stored_chains_never_pass_for_a_newer_chain_table(spark, ward_source, tmp_path):
+    study = Study(spark, ward_source, output=str(tmp_path))
+    sharing = study.with_stored_chains(study.build_chain_table())
+    Study(spark, ward_source, StudyConfig(gap_hours=12), str(tmp_path)).build_chain_table()
+    sharing.build_site_summary()
+    with pytest.raises(FileNotFoundError, match="stale"):
+        study.read(outputs.SITE_SUMMARY)
+
+
 def test_a_study_runs_on_a_plain_omop_database(spark, small_source, monkeypatch, tmp_path):
     monkeypatch.setenv("OMOP_JDBC_URL", f"jdbc:derby:memory:{uuid4().hex};create=true")
     monkeypatch.setenv("OMOP_SCHEMA", "omop")

Share one stored chain table among study_resumed_run's stages

Symptom: Every stage of a restarted study parsed the chain CSV again, and each output was read once more only to count it.
Evidence: At 0.12 GB study_resumed_run scanned the chain CSV 18 times, in 180 scans and 283 stages that read 45,076,870 rows.
Fix: Later stages use the table that the chain stage has stored, or parse the CSV once. Rows are counted as they are written, and the small reports are sorted without a sampling pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1947 -> 1873 s, shuffle 5.99 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 4.32 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 6368 -> 5305 s, shuffle 36.44 -> 36.44 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 25.56 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1878 -> 2043 s, shuffle 5.26 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 4.29 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 596 -> 596 MB.

@@ -67,22 +67,35 @@ def resume_study(study: Study, stages: Iterable[str] = tuple(STAGES)) -> list[St
     tables = study.tables
     stamps = content_stamps({name: tables.identity(name) for name in sources if tables.has(name)})
     settings, results = study.config.as_json(), []
-    for name, stage in plan.items():
-        recipe = {"settings": settings, "inputs": {key: stamps.get(key) for key in stage.inputs}}
-        record_path = study.path(f"_stages/{name}.json")
-        record = _read_record(study, record_path)
-        reusable = record.get("recipe") == recipe and record["files"] == _output_stamp(study, stage)
-        if not reusable:
-            with scratch_scope():
-                rows = stage.build(study).count()
-            record = {"recipe": recipe, "files": _output_stamp(study, stage), "rows": rows}
-            files.write_text(study.spark, record_path, json.dumps(record))
-        stamps[stage.output] = record["files"]
-        results.append(StageResult(name, "reused" if reusable else "built", record["rows"]))
-        logger.info("Stage %s: %s, %d rows", *results[-1])
+    with scratch_scope():
+        for name, stage in plan.items():
+            inputs = {key: stamps.get(key) for key in stage.inputs}
+            recipe = {"settings": settings, "inputs": inputs}
+            record_path = study.path(f"_stages/{name}.json")
+            record = _read_record(study, record_path)
+            current = record.get("recipe") == recipe
+            reusable = current and record["files"] == _output_stamp(study, stage)
+            if not reusable:
+                study = _build(study, stage)
+                rows = study.rows_written[stage.output]
+                record = {"recipe": recipe, "files": _output_stamp(study, stage), "rows": rows}
+                files.write_text(study.spark, record_path, json.dumps(record))
+            stamps[stage.output] = record["files"]
+            results.append(StageResult(name, "reused" if reusable else "built", record["rows"]))
+            logger.info("Stage %s: %s, %d rows", *results[-1])
     return results
 
 
+def _build(study: Study, stage: Stage) -> Study:
+    """Run a stage, and return the study with its chains stored for the stages that follow."""
+    if stage.output == outputs.CHAIN_TABLE:
+        return study.with_stored_chains(stage.build(study))
+    study = study.with_stored_chains()
+    with scratch_scope():
+        stage.build(study)
+    return study
+
+
 def _output_stamp(study: Study, stage: Stage) -> str | None:
     path = study.path(stage.output)
     if not files.is_complete(study.spark, path):

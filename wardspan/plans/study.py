@@ -1,12 +1,14 @@
 """The study's jobs. Each reads what it needs from the output folder, so each can be run alone."""
 
+import copy
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardspan.cohort import assembly, summaries
@@ -50,6 +52,13 @@ class StepFailed(RuntimeError):
     """A step of the study couldn't be completed; the cause is attached."""
 
 
+class _StoredChains(NamedTuple):
+    """A stored copy of the chain table, and what identified that table when it was copied."""
+
+    rows: DataFrame
+    origin: str | None
+
+
 @contextmanager
 def _step(description: str) -> Iterator[Scope]:
     logger.info("Starting to %s", description)
@@ -78,7 +87,7 @@ class Study:
     Without ``output``, the files go to a scratch folder that lasts until the application ends.
     With ``chain_file``, a CSV file or folder made elsewhere, the later steps take their chains from
     it. A step computes its whole result before it replaces an output, and raises ``StepFailed`` if
-    it can't.
+    it can't. ``rows_written`` has the size of each output that this study has written.
     """
 
     def __init__(
@@ -94,8 +103,25 @@ class Study:
         self.config = config
         self.output = output or scratch_path(spark, "study")
         self.chain_file = chain_file
+        self.rows_written: dict[str, int] = {}
         self._lasting_output = output
         self._stamp_by_listing: dict[str, str] = {}
+        self._chains: _StoredChains | None = None
+
+    def with_stored_chains(self, built: DataFrame | None = None) -> "Study":
+        """The same study for a series of later steps, which share one stored copy of the chains.
+
+        That is the table that ``build_chain_table`` has just ``built``. Otherwise the CSV is parsed
+        now, into a table that lasts as long as the caller's scratch scope.
+        """
+        if self._chains and built is None:
+            return self
+        with _step("read the chain table") as scope:
+            written, origin = self.read(CHAIN_TABLE), self._origin(CHAIN_TABLE)
+            rows = scope.keep(materialize(written)) if built is None else built
+        sharing = copy.copy(self)
+        sharing._chains = _StoredChains(rows, origin)
+        return sharing
 
     def path(self, name: str) -> str:
         """The folder of a named output."""
@@ -108,6 +134,8 @@ class Study:
             FileNotFoundError: if it is missing, unfinished, or made from another chain table.
         """
         columns = output_columns(self.config)[name]
+        if name == CHAIN_TABLE and self._chains:
+            return self._chains.rows
         if name == CHAIN_TABLE and self.chain_file:
             return read_foreign_csv(self.spark, self.chain_file, columns)
         if not files.is_complete(self.spark, self.path(name)):
@@ -118,8 +146,13 @@ class Study:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a named output with ``rows`` and return it as written."""
+        if name == CHAIN_TABLE:
+            self._chains = None
         origin = uuid4().hex if name == CHAIN_TABLE else self._origin(CHAIN_TABLE)
-        write_csv(rows, self.path(name))
+        # The count is taken in the stage that writes, where a retried task counts only once.
+        written = Observation()
+        write_csv(rows.observe(written, F.count("*").alias("rows")), self.path(name))
+        self.rows_written[name] = written.get["rows"]
         files.write_text(self.spark, files.join(self.path(name), _ORIGIN), origin or "")
         files.mark_complete(self.spark, self.path(name))
         logger.info("Wrote %s", self.path(name))
@@ -141,10 +174,8 @@ class Study:
             if self.chain_file:
                 raise ValueError(f"this study takes its chains from {self.chain_file}")
             markers = materialize(chain_markers(self.tables, self.config, **known_sets))
-            count, _ = concurrently(
-                self.spark, markers.count, lambda: self.write(CHAIN_TABLE, markers)
-            )
-            logger.info("The chain table has %d chains", count)
+            self.write(CHAIN_TABLE, markers)
+            logger.info("The chain table has %d chains", self.rows_written[CHAIN_TABLE])
             return scope.keep(markers)
 
     def reload_chain_table(self) -> DataFrame:
@@ -277,6 +308,8 @@ class Study:
 
     def _origin(self, name: str) -> str | None:
         """What identifies the chain table that an output is, or was made from."""
+        if name == CHAIN_TABLE and self._chains:
+            return self._chains.origin
         if name == CHAIN_TABLE and self.chain_file:
             return self._chain_file_stamp()
         record = files.join(self.path(name), _ORIGIN)
@@ -294,4 +327,6 @@ class Study:
         return stamp
 
     def _write_report(self, name: str, report: DataFrame, *order: str) -> DataFrame:
-        return self.write(name, diagnostics.order_by_site(materialize(report), *order))
+        # A report has a few rows per site. In one partition, sorting it needs no sampling pass.
+        stored = materialize(report).coalesce(1)
+        return self.write(name, diagnostics.order_by_site(stored, *order))
