@@ -1,6 +1,7 @@
 """The session and the data sets that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,25 @@ def cluster_warehouse(spark, monkeypatch, tmp_path) -> Path:
     return warehouse
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """Gains the file format of each scan in a frame that is written, counted or collected."""
+    formats, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            formats.extend(re.findall(r"Relation .*\] (\w+)", plan))
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    for name in ("count", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    return formats
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -2,12 +2,13 @@
 
 import random
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_defined, side_by_side
+from tests.support import arrow_table, assert_as_defined, assert_same_rows, at, side_by_side
 from tests.test_definitions import DEFINITIONS
 from tests.ward import Ward
 from wardspan import Namespace
@@ -61,6 +62,35 @@ def test_a_resumed_stream_equals_the_batch_result(resumed, sql, job):
     assert assert_as_defined(resumed[job].result(), sql, DEFINITIONS[job]) > 0
 
 
+def ingest(spark, folder: Path, *records: tuple) -> list:
+    """Deliver one more file of ids, hours and load dates, and report on all that was ingested."""
+    landing = folder / "measurement.parquet"
+    landing.mkdir(exist_ok=True)
+    rows = (
+        dict(measurement_id=record, measurement_datetime=hour and at(hour), load_date=loaded)
+        for record, hour, loaded in records
+    )
+    pq.write_table(arrow_table("measurement", rows), landing / f"{len(list(landing.iterdir()))}.pq")
+    report = queries.stream_measurement_ingest(spark, folder, output=str(folder / "job"))
+    return report.select("load_date", "n_stored", "n_quarantined").collect()
+
+
+def test_ingest_reads_the_ids_of_a_batch_back_only_to_index_them(spark, tmp_path, scans):
+    assert ingest(spark, tmp_path, (1, 5, None), (2, None, None)) == [(None, 1, 1)]
+    # Besides the index, each of the two tables looks up the ids seen, and the report reads both.
+    assert scans.count("parquet") == 1 + 2 + 2
+
+
+def test_ingest_copes_with_resends_nulls_and_empty_batches(spark, tmp_path):
+    day = date(2024, 1, 1)
+    first = [(1, 5, day), (1, 5, day), (2, None, day), (3, 5, None), (None, 5, day), (None, 6, day)]
+    assert ingest(spark, tmp_path) == []
+    assert_same_rows(ingest(spark, tmp_path, *first), [(day, 2, 1), (None, 1, 0)])
+    # A resend is dropped even if it has lost or gained a time. A null id matches no earlier one.
+    later = [(1, None, day), (2, 5, day), (3, 5, None), (4, None, None), (None, 5, day)]
+    assert_same_rows(ingest(spark, tmp_path, *later), [(day, 3, 1), (None, 1, 1)])
+
+
 def test_a_stay_may_reach_into_months_in_which_nothing_was_charted(spark, tmp_path):
     source = Ward().patient("only").visits((0, 5000)).vitals((1, 7), (2, 8)).write(tmp_path)
     (stay,) = queries.stream_chain_monitoring(spark, source).collect()

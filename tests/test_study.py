@@ -3,7 +3,6 @@
 import csv
 import logging
 import os
-import re
 import subprocess
 import sys
 from itertools import count
@@ -49,25 +48,6 @@ def ward_source(tmp_path):
     return two_site_ward().write(tmp_path / "source")
 
 
-@pytest.fixture
-def scans(spark, monkeypatch) -> list[str]:
-    """Gains the file format of each scan in a frame that is written, counted or collected."""
-    formats, frame = [], type(spark.range(0))
-
-    def noting(action):
-        def noted(rows):
-            plan = rows._jdf.queryExecution().optimizedPlan().toString()
-            formats.extend(re.findall(r"Relation .*\] (\w+)", plan))
-            return action(rows)
-
-        return noted
-
-    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
-    for name in ("count", "collect"):
-        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
-    return formats
-
-
 def test_one_command_runs_the_study_and_steps_can_follow(spark, ward_source, tmp_path, caplog):
     out = tmp_path / "new" / "folder"
     options = ["--source", ward_source, "--output", str(out)]

@@ -2,6 +2,7 @@
 
 import json
 from bisect import bisect_left, bisect_right
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +40,28 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self._tiers = Tiers(spark, path)
+        self._shards: WeakKeyDictionary[DataFrame, list[int]] = WeakKeyDictionary()
 
     def __len__(self) -> int:
         return self._tiers.end()
 
-    def append(self, rows: DataFrame, shard: Column, batch_id: int) -> DataFrame:
+    def append(
+        self, rows: DataFrame, shard: Column, batch_id: int, store: bool = True
+    ) -> DataFrame:
         """Log ``rows`` with their ``shard`` and ``batch``, and return them as a stored table.
 
         Spark replays a batch that was interrupted; one that the log has already isn't added again.
+        Without ``store``, the rows go straight to the log and are returned uncomputed. That suits
+        rows that come out of a shuffle and that the caller only hands to ``read_near``.
         """
         marks = {"shard": shard.cast("int"), "batch": F.lit(batch_id).cast("long")}
-        added, logged = materialize(rows.withColumns(marks)), len(self)
+        added, logged = rows.withColumns(marks), len(self)
+        if store:
+            added = materialize(added)
         if batch_id > logged:
             raise ValueError(f"{self.path} expects batch {logged} next, not {batch_id}")
         if batch_id == logged:
-            self._write(added, batch_id, batch_id + 1)
+            self._shards[added] = self._write(added, batch_id, batch_id + 1)
             if due := self._tiers.due():
                 merged = self.spark.read.schema(added.schema).parquet(*(run.path for run in due))
                 self._write(merged, due[0].first, due[-1].end)
@@ -62,7 +70,8 @@ class BatchLog:
 
     def read_near(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """The logged rows of the files that cover any ``shard`` that ``rows`` has."""
-        wanted = sorted(rows.select("shard").distinct().toArrow()["shard"].to_pylist())
+        if (wanted := self._shards.get(rows)) is None:
+            wanted = sorted(rows.select("shard").distinct().toArrow()["shard"].to_pylist())
         paths = [
             files.join(run.path, name)
             for run in self._tiers.live()
@@ -73,16 +82,20 @@ class BatchLog:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, first: int, end: int) -> None:
+    def _write(self, rows: DataFrame, first: int, end: int) -> list[int]:
+        """Write a folder and its index, and return the shards that it holds, in order."""
         folder = self._tiers.claim(first, end)
         # The hash lets a crowded shard be divided among tasks.
         ordered = rows.repartitionByRange("shard", F.hash(*rows.columns))
         writer = ordered.sortWithinPartitions("shard").write
         writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder, mode="overwrite")
         written = self.spark.read.schema(rows.schema).parquet(folder)
-        ranges = written.groupBy("_metadata.file_name").agg(F.min("shard"), F.max("shard"))
-        files.write_text(self.spark, _index(folder), json.dumps(ranges.collect()))
+        # Files hardly overlap, so their sets together hold little more than SHARDS numbers at most.
+        held = written.groupBy("_metadata.file_name").agg(F.collect_set("shard")).collect()
+        ranges = [(name, min(shards), max(shards)) for name, shards in held]
+        files.write_text(self.spark, _index(folder), json.dumps(ranges))
         files.mark_complete(self.spark, folder)
+        return sorted({shard for _, shards in held for shard in shards})
 
 
 def _index(folder: str) -> str:

@@ -28,7 +28,7 @@ def measurement_ingest(feed: DataFrame, folder: str) -> StreamJob:
     timed = F.col("measurement_datetime").isNotNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        ids = log.append(batch.select(record, "load_date").distinct(), shard, batch_id)
+        ids = log.append(batch.select(record, "load_date").distinct(), shard, batch_id, store=False)
         seen = log.read_near(ids, ids.schema).where(F.col("batch") < batch_id)
 
         def unseen(records: DataFrame) -> DataFrame:
