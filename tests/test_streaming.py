@@ -13,8 +13,11 @@ from tests.test_definitions import DEFINITIONS
 from tests.ward import Ward
 from wardspan import Namespace
 from wardspan.sources.catalog import publish_table
+from wardspan.sources.files import COMPLETE
+from wardspan.sources.schemas import INPUT_TABLES
 from wardspan.sources.tables import scan_table
 from wardspan.streaming import queries
+from wardspan.streaming.ingest import QUARANTINE, STORED
 
 FEEDS = {
     "stream_measurement_ingest": ["measurement"],
@@ -77,8 +80,31 @@ def ingest(spark, folder: Path, *records: tuple) -> list:
 
 def test_ingest_reads_the_ids_of_a_batch_back_only_to_index_them(spark, tmp_path, scans):
     assert ingest(spark, tmp_path, (1, 5, None), (2, None, None)) == [(None, 1, 1)]
-    # Besides the index, each of the two tables looks up the ids seen, and the report reads both.
-    assert scans.count("parquet") == 1 + 2 + 2
+    # Besides the index, one lookup of the ids seen serves both tables, and the report reads both.
+    assert scans.count("parquet") == 1 + 1 + 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_ingest_keeps_a_copy_per_table_of_an_id_with_and_without_a_time(spark, tmp_path):
+    records = [(1, 5, None), (1, None, None), (None, 5, None), (None, None, None)]
+    assert ingest(spark, tmp_path, *records, *records) == [(None, 2, 2)]
+    for name, time in ((STORED, at(5)), (QUARANTINE, None)):
+        table = spark.read.parquet(str(tmp_path / "job" / name))
+        assert table.columns == [*INPUT_TABLES["measurement"], "batch"]
+        written = table.select("measurement_id", "measurement_datetime").collect()
+        assert_same_rows(written, [(1, time), (None, time)])
+
+
+@pytest.mark.parametrize("unfinished", [STORED, QUARANTINE])
+def test_ingest_completes_a_batch_that_reached_only_one_table(spark, tmp_path, unfinished):
+    job = tmp_path / "job"
+    ingest(spark, tmp_path, (1, 5, None), (2, None, None))
+    # The damage is made up for the test, to stand for a stop halfway through the batch.
+    next(job.glob(f"{unfinished}/batch=0/part-*")).write_bytes(b"PAR1")
+    for mark in [job / unfinished / "batch=0" / COMPLETE, *job.glob("progress/commits/*0*")]:
+        mark.unlink()
+    assert ingest(spark, tmp_path, (1, 5, None), (3, 5, None)) == [(None, 2, 1)]
+    assert not list(job.glob("staging-*"))
 
 
 def test_ingest_copes_with_resends_nulls_and_empty_batches(spark, tmp_path):

Write both tables of stream_measurement_ingest in one pass

Symptom: Every batch was read three times and the ids seen so far twice, because the stored table and the quarantine each dropped resends on their own.
Evidence: For 7.7 million input rows (0.07 GB), stream_measurement_ingest read 50,649,002 rows in 38 scans and 55 stages, and shuffled 386 MB.
Fix: Drop resends once for both tables, write the result partitioned by table without a sort, and move each part into its usual folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1570 -> 1278 s, shuffle 4.80 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.47 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7196 -> 5944 s, shuffle 28.25 -> 24.37 GB, spill 6.49 -> 6.86 GB, read 30.42 -> 15.31 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1380 -> 1199 s, shuffle 4.60 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.46 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -113,6 +113,16 @@ def make_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     return lambda: system.delete(location, True)
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> bool:
+    """Rename a folder unless ``target`` is taken, and return whether that worked."""
+    system, location = _resolve(spark, path)
+    _, destination = _resolve(spark, target)
+    if system.exists(destination):
+        return False
+    system.mkdirs(destination.getParent())
+    return system.rename(location, destination)
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes when the application ends."""
     make_folder(spark, path)

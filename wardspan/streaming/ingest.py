@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardspan.operators.frames import stack
-from wardspan.session import concurrently
 from wardspan.sources import files
 from wardspan.sources.batch_log import BatchLog, shard_of
-from wardspan.streaming.job import AppendedTable, StreamJob
+from wardspan.streaming.job import AppendedTable, StreamJob, append_routed
 
 STORED = "measurements"
 QUARANTINE = "quarantine"
@@ -20,27 +19,31 @@ def measurement_ingest(feed: DataFrame, folder: str) -> StreamJob:
     The ids seen are therefore logged by that day. The job's result is the rows of both tables.
     """
     spark, record = feed.sparkSession, "measurement_id"
-    stored, quarantine = (
-        AppendedTable(spark, files.join(folder, name), feed.schema) for name in (STORED, QUARANTINE)
-    )
+    tables = {
+        name: AppendedTable(spark, files.join(folder, name), feed.schema)
+        for name in (STORED, QUARANTINE)
+    }
     log = BatchLog(spark, files.join(folder, "seen"))
     shard = shard_of(record, F.coalesce(F.unix_date("load_date"), F.lit(0)))
-    timed = F.col("measurement_datetime").isNotNull()
+    route = F.when(F.col("measurement_datetime").isNotNull(), STORED).otherwise(QUARANTINE)
+    details = F.struct(*(name for name in feed.columns if name != record))
+    first_copies = [F.first(F.when(route == name, details), ignorenulls=True) for name in tables]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         ids = log.append(batch.select(record, "load_date").distinct(), shard, batch_id, store=False)
         seen = log.read_near(ids, ids.schema).where(F.col("batch") < batch_id)
-
-        def unseen(records: DataFrame) -> DataFrame:
-            return records.dropDuplicates([record]).join(seen, record, "left_anti")
-
-        concurrently(
-            spark,
-            lambda: stored.append(unseen(batch.where(timed)), batch_id),
-            lambda: quarantine.append(unseen(batch.where(~timed)), batch_id),
+        # An id keeps one copy per table. Grouping by the id alone lets the join share the shuffle.
+        unseen = (
+            batch.groupBy(record)
+            .agg(F.array(*first_copies).alias("copies"))
+            .join(seen, record, "left_anti")
+            .select(record, F.explode("copies").alias("copy"))
+            .where(F.col("copy").isNotNull())
+            .select(record, "copy.*")
         )
+        append_routed(tables, unseen.select(batch.columns), route, batch_id, folder)
 
-    return StreamJob(feed, store, folder, lambda: stack([stored.read(), quarantine.read()]))
+    return StreamJob(feed, store, folder, lambda: stack(table.read() for table in tables.values()))
 
 
 def ingest_report(written: DataFrame) -> DataFrame:

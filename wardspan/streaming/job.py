@@ -1,9 +1,10 @@
 """Start, stop and resume a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -29,12 +30,19 @@ class AppendedTable:
     path: str
     schema: StructType
 
+    def folder(self, batch_id: int) -> str:
+        """Where a batch's files are."""
+        return files.join(self.path, f"batch={batch_id}")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been added completely."""
+        return files.is_complete(self.spark, self.folder(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's ``rows``."""
-        folder = files.join(self.path, f"batch={batch_id}")
-        if not files.is_complete(self.spark, folder):
-            rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
-            files.mark_complete(self.spark, folder)
+        if not self.has(batch_id):
+            rows.select(self.schema.names).write.parquet(self.folder(batch_id), mode="overwrite")
+            files.mark_complete(self.spark, self.folder(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -45,6 +53,34 @@ class AppendedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+def append_routed(
+    tables: Mapping[str, AppendedTable], rows: DataFrame, route: Column, batch_id: int, folder: str
+) -> None:
+    """Add each of a batch's ``rows`` to the table that ``route`` names, computing them only once.
+
+    They are written to a new folder under ``folder``, which must be on the tables' file system,
+    and each table's part is moved into place from there.
+    """
+    if all(table.has(batch_id) for table in tables.values()):
+        return
+    spark, staging = rows.sparkSession, files.join(folder, f"staging-{uuid4().hex}")
+    # With a writer to spare, a task needn't sort by route. A batch's session is its stream's own.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(tables) + 1)
+    remove_staging = files.make_folder(spark, staging)
+    try:
+        rows.withColumn("route", route).write.partitionBy("route").parquet(staging, mode="append")
+        for name, table in tables.items():
+            part, share = files.join(staging, f"route={name}"), empty_frame(spark, table.schema)
+            if files.exists(spark, part):
+                share = spark.read.schema(table.schema).parquet(part)
+                if files.move_folder(spark, part, table.folder(batch_id)):
+                    files.mark_complete(spark, table.folder(batch_id))
+            # This writes only an empty share, or one whose folder a stopped attempt left behind.
+            table.append(share, batch_id)
+    finally:
+        remove_staging()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, the ``update`` that each batch makes, and the table that results, in ``folder``.
