@@ -156,6 +156,45 @@ def test_a_chain_file_is_studied_whatever_time_it_shows(spark, ward_source, tmp_
     assert_same_rows(rows_of(counts), [(2, 1, 1, 0), (10, 2, 2, 1)])
 
 
+def test_a_chain_file_is_parsed_once_for_all_steps(spark, ward_source, tmp_path, scans):
+    chains = tmp_path / "chains.csv"
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    rows.to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+    tables = files.join(scratch.shared_folder(spark), "*", "table-*")
+    before = files.glob(spark, tables)
+    scratch.release(study_from_chain_file(spark, ward_source, str(chains), namespace="once"))
+    # The totals are read from the three reports and the cohort.
+    assert scans.count("csv") == 1 + 4
+    assert files.glob(spark, tables) == before
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_chain_file_may_be_empty_or_have_repeats_and_nulls(spark, ward_source, tmp_path, copies):
+    chains = tmp_path / "chains.csv"
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    header, *lines = rows.to_csv(index=False, date_format="%Y-%m-%dT%H:%M:%SZ").splitlines()
+    blank = ",".join("NA" for _ in rows.columns)
+    chains.write_text("\n".join([header, *[*lines, blank] * copies]))
+    sites = study_from_chain_file(spark, ward_source, str(chains), namespace="odd")
+    counts = sites.select("src_name", "chains", "published_rows", "cohort_rows")
+    expected = [(2, 2, 2, 0), (10, 4, 4, 2), (None, 2, 0, 0)] if copies else []
+    assert_same_rows(rows_of(counts), expected)
+
+
+def test_a_chain_file_edit_during_the_run_is_noticed(spark, ward_source, tmp_path, monkeypatch):
+    chains, publish = tmp_path / "chains.csv", Study.publish
+    rows = connect(ward_source).sql(definition("chain_markers")).df()
+    rows.to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+
+    def edit_and_publish(*arguments):
+        rows[:1].to_csv(chains, index=False, date_format="%Y-%m-%dT%H:%M:%SZ")
+        return publish(*arguments)
+
+    monkeypatch.setattr(Study, "publish", edit_and_publish)
+    with pytest.raises(FileNotFoundError, match="stale"):
+        study_from_chain_file(spark, ward_source, str(chains), namespace="edited")
+
+
 def test_a_chain_file_edit_that_keeps_size_and_time_is_noticed(spark, ward_source, tmp_path):
     chains, out = tmp_path / "chains.csv", str(tmp_path / "out")
     rows = connect(ward_source).sql(definition("chain_markers")).df()

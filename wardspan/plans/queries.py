Parse the chain CSV once in study_from_chain_file

Symptom: Every report, the publication and the cohort parsed the caller's CSV again, and each output that was written or read listed that file in a job of its own.
Evidence: At 0.12 GB study_from_chain_file parsed the CSV 14 times, in 91 scans and 171 stages that read 22,939,428 rows.
Fix: Parse and count the file once into a stored table that all steps share, let publication use that count, and check once at the end that the file has not changed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1319 -> 1220 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 2.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 3384 -> 3562 s, shuffle 18.69 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 30.74 -> 15.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1150 -> 1191 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.54 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 596 -> 596 MB.

@@ -8,10 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wardspan.config import CORRECTIONS, PROTOCOL, StudyConfig
-from wardspan.plans.outputs import CHAIN_TABLE
+from wardspan.plans.outputs import CHAIN_TABLE, SITE_SUMMARY
 from wardspan.plans.study import DEFAULT_NAMESPACE, Study
 from wardspan.reports import diagnostics
-from wardspan.sources.scratch import materialize
+from wardspan.sources.scratch import materialize, scratch_scope
 from wardspan.sources.tables import Source
 
 
@@ -141,5 +141,9 @@ def study_from_chain_file(
     if not chain_file:
         raise ValueError("Name the CSV file or folder that holds the chains")
     study = Study(spark, source, config, output, chain_file)
-    study.run(namespace=namespace)
-    return materialize(study.site_overview(namespace))
+    with scratch_scope() as scope:
+        sharing = study.with_stored_chains()
+        sharing.run(namespace=namespace)
+        # The outputs are refused as stale here if the file has changed since it was parsed.
+        study.read(SITE_SUMMARY)
+        return scope.keep(materialize(sharing.site_overview(namespace)))

@@ -53,9 +53,10 @@ class StepFailed(RuntimeError):
 
 
 class _StoredChains(NamedTuple):
-    """A stored copy of the chain table, and what identified that table when it was copied."""
+    """A stored copy of the chain table, its size, and what identified it when it was copied."""
 
     rows: DataFrame
+    n_rows: int
     origin: str | None
 
 
@@ -118,9 +119,14 @@ class Study:
             return self
         with _step("read the chain table") as scope:
             written, origin = self.read(CHAIN_TABLE), self._origin(CHAIN_TABLE)
-            rows = scope.keep(materialize(written)) if built is None else built
+            if built is None:
+                copied = Observation()
+                rows = scope.keep(materialize(written.observe(copied, F.count("*").alias("rows"))))
+                n_rows = copied.get["rows"]
+            else:
+                rows, n_rows = built, self.rows_written[CHAIN_TABLE]
         sharing = copy.copy(self)
-        sharing._chains = _StoredChains(rows, origin)
+        sharing._chains = _StoredChains(rows, n_rows, origin)
         return sharing
 
     def path(self, name: str) -> str:
@@ -232,9 +238,12 @@ class Study:
             return None
         with _step("publish the chain table"):
             markers = self.read(CHAIN_TABLE)
-            buckets = max(markers.count() // _CHAINS_PER_BUCKET, _FEWEST_BUCKETS)
+            n_rows = self._chains.n_rows if self._chains else markers.count()
+            buckets = max(n_rows // _CHAINS_PER_BUCKET, _FEWEST_BUCKETS)
             layout = Layout("src_name", "person_id", _ICU_FLAGS, buckets)
-            return publish_table(markers, namespace, PUBLISHED_TABLE, layout, self._lasting_output)
+            return publish_table(
+                markers, namespace, PUBLISHED_TABLE, layout, self._lasting_output, n_rows
+            )
 
     def publish_to_database(
         self, database: Database, namespace: str | None = DEFAULT_NAMESPACE

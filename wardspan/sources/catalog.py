@@ -44,12 +44,14 @@ def publish_table(
     name: str,
     layout: Layout | None = None,
     folder: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame | None:
     """Replace the table ``namespace.name`` and return it; without a namespace, do nothing.
 
     A missing namespace is created. With a metastore, the warehouse holds the files. Without one,
     Spark forgets its tables when the application ends, so the files go to a known place under
     ``folder`` or else the warehouse, where they last and where a later application replaces them.
+    A caller that knows the number of ``rows`` gives it as ``n_rows``, to save counting them.
 
     Raises:
         OSError: if the table doesn't end up with as many rows as were written, as when executors
@@ -68,7 +70,7 @@ def publish_table(
     spark.sql(create, arguments)
     writer.saveAsTable(table, format="parquet", mode="overwrite")
     published = spark.table(table).select(rows.columns)
-    if published.count() != rows.count():
+    if published.count() != (rows.count() if n_rows is None else n_rows):
         raise OSError(
             f"{table} doesn't hold the rows that were written: name an output folder,"
             " or set spark.sql.warehouse.dir to one, that all executors share"
