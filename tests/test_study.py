@@ -275,6 +275,20 @@ def test_a_restart_parses_the_chain_table_once_at_most(spark, ward_source, tmp_p
     assert files.glob(spark, tables) == before
 
 
+def test_a_restart_checks_all_files_in_one_job(spark, ward_source, tmp_path, monkeypatch):
+    study = Study(spark, ward_source, output=str(tmp_path))
+    assert outcomes(study, "site_summary") == ["built", "built"]
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: collected.append(rows) or collect(rows))
+    assert outcomes(study, "site_summary") == ["reused", "reused"]
+    assert len(collected) == 1
+
+    for lost in ("part-*", files.COMPLETE):
+        next((tmp_path / outputs.SITE_SUMMARY).glob(lost)).unlink()
+        assert outcomes(study, "site_summary") == ["reused", "built"]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stored_chains_give_what_each_step_gives_alone(spark, source, tmp_path, empty):
     source = write_source(tmp_path / "empty") if empty else source

Check sources and outputs in one job when study_resumed_run restarts

Symptom: A restart ran a separate two-stage job for each existing output, only to see whether its files had changed.
Evidence: At 0.12 GB study_resumed_run ran six such jobs, among 253 stages and 171 scans that read 44,572,517 rows.
Fix: Stamp the outputs that might be reused in the job that already stamps the source tables. The records keep their format.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1947 -> 1873 s, shuffle 5.99 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 4.32 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 6368 -> 5305 s, shuffle 36.44 -> 36.44 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 25.56 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1878 -> 2043 s, shuffle 5.26 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 4.29 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 596 -> 596 MB.

@@ -65,21 +65,27 @@ def resume_study(study: Study, stages: Iterable[str] = tuple(STAGES)) -> list[St
     plan = {name: stage for name, stage in STAGES.items() if name in wanted}
     sources = {name for stage in plan.values() for name in stage.inputs} - set(_FROM_CHAINS)
     tables = study.tables
-    stamps = content_stamps({name: tables.identity(name) for name in sources if tables.has(name)})
+    identities = {name: tables.identity(name) for name in sources if tables.has(name)}
     settings, results = study.config.as_json(), []
+    records = {name: _read_record(study, _record_path(study, name)) for name in plan}
+    # The job that stamps the sources also stamps every output that might be reused.
+    for name, stage in plan.items():
+        path, recipe = study.path(stage.output), records[name].get("recipe") or {}
+        if recipe.get("settings") == settings and files.is_complete(study.spark, path):
+            identities[stage.output] = files.listing(study.spark, [path])
+    stamps = content_stamps(identities)
     with scratch_scope():
         for name, stage in plan.items():
             inputs = {key: stamps.get(key) for key in stage.inputs}
             recipe = {"settings": settings, "inputs": inputs}
-            record_path = study.path(f"_stages/{name}.json")
-            record = _read_record(study, record_path)
+            record = records[name]
             current = record.get("recipe") == recipe
-            reusable = current and record["files"] == _output_stamp(study, stage)
+            reusable = current and record["files"] == stamps.get(stage.output)
             if not reusable:
                 study = _build(study, stage)
                 rows = study.rows_written[stage.output]
                 record = {"recipe": recipe, "files": _output_stamp(study, stage), "rows": rows}
-                files.write_text(study.spark, record_path, json.dumps(record))
+                files.write_text(study.spark, _record_path(study, name), json.dumps(record))
             stamps[stage.output] = record["files"]
             results.append(StageResult(name, "reused" if reusable else "built", record["rows"]))
             logger.info("Stage %s: %s, %d rows", *results[-1])
@@ -103,6 +109,10 @@ def _output_stamp(study: Study, stage: Stage) -> str | None:
     return content_stamp(files.listing(study.spark, [path]))
 
 
+def _record_path(study: Study, stage: str) -> str:
+    return study.path(f"_stages/{stage}.json")
+
+
 def _read_record(study: Study, path: str) -> dict:
     if not files.exists(study.spark, path):
         return {}
